@@ -1,0 +1,94 @@
+"""Binned rows packed into binary blocks, which Spark stores and shuffles at little cost per row."""
+
+from __future__ import annotations
+
+import itertools
+import math
+from collections.abc import Iterable, Iterator
+from dataclasses import dataclass
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
+
+from leadlens.forest.blueprint import Binning
+from leadlens.functions.sql import named
+from leadlens.operators.encoding import CATEGORIES, NUMBERS
+from leadlens.runtime import materialize, parallelism
+
+_BATCHES_PER_BLOCK = 8
+_ROWS_PER_PARTITION = 1_000_000
+_PAIRS_PER_PARTITION = 4_000_000
+_NUMPY_TYPES = {"bigint": "i8", "tinyint": "i1", "boolean": "?"}
+
+
+@dataclass(frozen=True)
+class Blocks:
+    """A table of (block_id, data), where data is an array of `record`s.
+
+    A record has the row's codes and the other `columns`, given as SQL name and type.
+    """
+
+    table: DataFrame
+    record: np.dtype
+    columns: tuple[tuple[str, str], ...]
+    row_count: int
+
+
+def codes_of(binning: Binning, numbers: pa.Array, categories: pa.Array) -> np.ndarray:
+    """The codes for a batch of the two columns that a feature encoder adds."""
+    return binning.codes(
+        numbers.flatten().to_numpy().reshape(len(numbers), len(binning.edges)),
+        categories.flatten().to_numpy().reshape(len(numbers), len(binning.categories)),
+    )
+
+
+def pack(encoded: DataFrame, binning: Binning, row_count: int) -> Blocks:
+    """Bin and pack about `row_count` encoded rows; the first other column must be well spread."""
+    columns = tuple(column for column in encoded.dtypes if column[0] not in (NUMBERS, CATEGORIES))
+    record = np.dtype([binning.codes_field, *((name, _NUMPY_TYPES[dtype]) for name, dtype in columns)])
+
+    def to_records(batch: pa.RecordBatch) -> bytes:
+        rows = np.empty(len(batch), record)
+        rows["codes"] = codes_of(binning, batch[NUMBERS], batch[CATEGORIES])
+        for name, _ in columns:
+            rows[name] = batch[name].to_numpy(zero_copy_only=False)
+        return rows.tobytes()
+
+    def to_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        while data := b"".join(map(to_records, itertools.islice(batches, _BATCHES_PER_BLOCK))):
+            yield pa.record_batch({"data": [data]})
+
+    partitions = max(parallelism(encoded.sparkSession), math.ceil(row_count / _ROWS_PER_PARTITION))
+    blocks = encoded.repartition(partitions, columns[0][0]).mapInArrow(to_blocks, "data binary")
+    table = materialize(blocks.selectExpr("monotonically_increasing_id() AS block_id", "data"))
+    return Blocks(table, record, columns, row_count)
+
+
+def pack_examples(encoded: DataFrame, binning: Binning, row_count: int, held_out: str = "false") -> Blocks:
+    """Pack rows with a `label`. Rows that meet the condition `held_out` are scored but not learned.
+
+    Equal rows become one record with a number of `copies`, so no flood of them reaches a task.
+    """
+    distinct = encoded.groupBy(NUMBERS, CATEGORIES, *named(label="tinyint(label)", held_out=held_out))
+    counted = distinct.agg(*named(copies="count(*)"))
+    keyed = counted.selectExpr(f"xxhash64({NUMBERS}, {CATEGORIES}, label) AS key", "*")
+    return pack(keyed, binning, row_count)
+
+
+def records_in(values: Iterable[pa.Scalar], record: np.dtype) -> np.ndarray:
+    """The records in some binary values, as one array."""
+    return np.frombuffer(b"".join(value.as_buffer() for value in values), record)
+
+
+def parcels_of(records: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    """One binary value for each stretch of `records` between consecutive `bounds`."""
+    offsets = (bounds * records.itemsize).astype(np.int32)
+    buffers = [None, pa.py_buffer(offsets), pa.py_buffer(records.view(np.uint8))]
+    return pa.Array.from_buffers(pa.binary(), len(bounds) - 1, buffers)
+
+
+def region_partitions(spark: SparkSession, trees: int, rows: int) -> int:
+    """How many tasks should share the work below the trunks of so many trees."""
+    cores = parallelism(spark)
+    return cores * min(max(1, math.ceil(trees * rows / _PAIRS_PER_PARTITION / cores)), 64)

@@ -1,0 +1,96 @@
+"""Which trees to grow for a list of forests, and how features are binned for them."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+from dataclasses import dataclass
+from functools import cached_property
+
+import numpy as np
+
+from leadlens.forest.randomness import mix
+from leadlens.forest.settings import ForestSettings
+
+_UNLIMITED = 2**31 - 1
+TREE = np.dtype(
+    [("seed", "u8"), ("slots", "i4"), ("min_leaf", "i4"), ("max_depth", "i4"), ("min_split", "i4")]
+)
+LIMITS = np.dtype([("max_depth", "i4"), ("min_split", "i4")])
+
+
+@dataclass(frozen=True)
+class Binning:
+    """Bin edges per numeric feature, and the number of categories per text feature.
+
+    A row is one small code per feature: its bin or its category. One-hot slots are never laid
+    out, because a split on one is a test for a single code.
+    """
+
+    edges: Sequence[Sequence[float]]
+    categories: Sequence[int]
+
+    @property
+    def width(self) -> int:
+        """The number of slots in the feature vector."""
+        return len(self.edges) + sum(self.categories)
+
+    @property
+    def codes_field(self) -> tuple:
+        """The record field that holds a row's codes, in the smallest type that fits."""
+        code_type = np.min_scalar_type(max(*map(len, self.edges), *self.categories, 0))
+        return "codes", code_type, (len(self.edges) + len(self.categories),)
+
+    def codes(self, numbers: np.ndarray, categories: np.ndarray) -> np.ndarray:
+        """The codes of rows, given as a matrix of numbers and a matrix of category numbers."""
+        bins = [np.searchsorted(edges, column) for edges, column in zip(self.edges, numbers.T)]
+        return np.column_stack([*bins, *categories.T]).astype(self.codes_field[1], order="C")
+
+    @cached_property
+    def first_slots(self) -> np.ndarray:
+        """Per feature, its first slot."""
+        return np.cumsum([0, *[1] * len(self.edges), *self.categories])[:-1]
+
+    @cached_property
+    def top_bins(self) -> np.ndarray:
+        """Per feature, the highest bin of one of its slots."""
+        return np.array([*map(len, self.edges), *[1] * len(self.categories)])
+
+    @cached_property
+    def strides(self) -> np.ndarray:
+        """Step lengths with which a walk around the slots visits each exactly once."""
+        steps = (mix(np.arange(1024, dtype=np.uint64)) % np.uint64(self.width)).astype(np.int64) + 1
+        return np.unique(steps[np.gcd(steps, self.width) == 1])
+
+
+@dataclass(frozen=True)
+class Blueprint:
+    """The trees that serve several forests at once.
+
+    A tree grown under loose limits on depth and node size contains the tree for any stricter
+    limits. Forests that agree in their other settings therefore share trees, and each forest
+    reads them only as far as its own `limits` allow. `members[f, t]` says whether forest f
+    has tree t.
+    """
+
+    binning: Binning
+    trees: np.ndarray
+    limits: np.ndarray
+    members: np.ndarray
+
+    @classmethod
+    def of(cls, forests: Sequence[ForestSettings], binning: Binning, seed: int) -> Blueprint:
+        """Plan the fewest trees that give every forest exactly what it would grow alone."""
+        limits = np.array([(f.max_depth or _UNLIMITED, f.min_samples_split) for f in forests], LIMITS)
+        users: dict[tuple[int, int, int], list[int]] = {}
+        for forest_no, forest in enumerate(forests):
+            family = forest.slots_per_split(binning.width), forest.min_samples_leaf
+            for place in range(forest.n_estimators):
+                users.setdefault((place, *family), []).append(forest_no)
+        trees = np.zeros(len(users), TREE)
+        members = np.zeros((len(forests), len(users)), bool)
+        for tree_no, (identity, forest_nos) in enumerate(users.items()):
+            needed = limits[forest_nos]
+            trees[tree_no] = *identity, needed["max_depth"].max(), needed["min_split"].min()
+            members[forest_nos, tree_no] = True
+        trees["seed"] = mix(mix(trees["seed"]) ^ np.uint64(seed % 2**64))
+        return cls(binning, trees, limits, members)

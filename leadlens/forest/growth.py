@@ -1,0 +1,188 @@
+"""The Spark jobs that grow deep trees: trunks by aggregation, then branches by region."""
+
+from __future__ import annotations
+
+import math
+from collections.abc import Iterator
+from dataclasses import dataclass
+from typing import NamedTuple
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+
+from leadlens.forest.blocks import Blocks, parcels_of, records_in, region_partitions
+from leadlens.forest.blueprint import Blueprint
+from leadlens.forest.splits import GROWING_NODE, VOTE, Slots, Splitter
+from leadlens.forest.walking import Router, Walker, in_batches
+from leadlens.functions.sql import named
+from leadlens.operators.weighting import ClassBalance
+from leadlens.runtime import concurrently, materialize, materialize_measured
+from leadlens.sources.tables import summary_frame
+
+_COUNTS = ("buyers", "others", "rows")
+_TREES_PER_REGION = 48
+
+
+@dataclass(frozen=True)
+class Capacity:
+    """Bounds on what one process holds. They change how the work is divided, never the trees.
+
+    A node is left to one task from `task_rows` rows down. Trees are grown in stands whose trunks
+    have about `trunk_nodes` nodes together, and one pass splits at most `pass_nodes` of them.
+    """
+
+    task_rows: int = 500_000
+    trunk_nodes: int = 500_000
+    pass_nodes: int = 20_000
+
+
+class Stand(NamedTuple):
+    """Some grown trees: one row with their trunks' `nodes`, and rows of (region, nodes) below."""
+
+    trunk: DataFrame
+    branches: DataFrame
+    size_bytes: int
+
+    def load_trunk(self) -> np.ndarray:
+        """The trunks' nodes, whose number `Capacity.trunk_nodes` bounds."""
+        return np.frombuffer(self.trunk.first()["nodes"], GROWING_NODE)
+
+
+def grow(
+    blocks: Blocks,
+    blueprint: Blueprint,
+    balance: ClassBalance,
+    first_tree: int = 0,
+    capacity: Capacity = Capacity(),
+) -> list[Stand]:
+    """Grow the blueprint's trees, from `first_tree` on, and store them in the shared folder."""
+    spark = blocks.table.sparkSession
+    splitter = Splitter(blueprint, balance.weight(1) / balance.weight(0))
+    # A trunk has a few nodes for every task that its rows fill, since splits are rarely even.
+    stand_size = max(1, capacity.trunk_nodes // (8 * math.ceil(blocks.row_count / capacity.task_rows)))
+    tree_nos = np.arange(first_tree, len(blueprint.trees))
+    stands = []
+    for start in range(0, len(tree_nos), stand_size):
+        roots = np.zeros(len(tree_nos[start : start + stand_size]), GROWING_NODE)
+        roots["tree"] = tree_nos[start : start + stand_size]
+        roots["vote"], roots["open"] = round(balance.buyer_share * VOTE), True
+        trunk = _grow_trunks(blocks, splitter, roots, capacity)
+        _assign_regions(trunk, capacity)
+        top = summary_frame(spark, [{"nodes": trunk.tobytes()}], "nodes binary")
+        below = _grow_branches(blocks, splitter, trunk, len(roots))
+        stands.append(_store(top, below, trunk.nbytes))
+    return stands
+
+
+def _store(trunk: DataFrame, branches: DataFrame, trunk_bytes: int) -> Stand:
+    stored_trunk, (stored_branches, size) = concurrently(
+        trunk.sparkSession,
+        lambda: materialize(trunk),
+        lambda: materialize_measured(branches, bytes="sum(length(nodes))"),
+    )
+    return Stand(stored_trunk, stored_branches, trunk_bytes + (size["bytes"] or 0))
+
+
+def _examples(batches: Iterator[pa.RecordBatch], record: np.dtype) -> Iterator[np.ndarray]:
+    """Block by block, the rows to learn from."""
+    for batch in batches:
+        for data in batch["data"]:
+            rows = records_in([data], record)
+            yield rows.compress(~rows["held_out"])
+
+
+def _grow_trunks(blocks: Blocks, splitter: Splitter, roots: np.ndarray, capacity: Capacity) -> np.ndarray:
+    """Split the roots, and go on until every open node fits a task."""
+    trunk = roots
+    while True:
+        too_large = (trunk["depth"] == 0) | (trunk["rows"] > capacity.task_rows)
+        waiting = np.flatnonzero(trunk["open"] & too_large)
+        if not len(waiting):
+            return trunk
+        frontier = waiting[np.argsort(trunk["tree"][waiting], kind="stable")][: capacity.pass_nodes]
+        level = trunk[frontier]
+        slots = splitter.draw_slots(level)
+        counts = _count_bins(blocks, splitter, trunk, frontier, slots)
+        children = splitter.split(level, slots, counts, len(trunk))
+        trunk[frontier] = level
+        trunk = np.concatenate([trunk, children], dtype=GROWING_NODE)
+
+
+def _count_bins(
+    blocks: Blocks, splitter: Splitter, trunk: np.ndarray, frontier: np.ndarray, slots: Slots
+) -> np.ndarray:
+    """The histogram of the `frontier` nodes, which are sorted by tree, over all rows."""
+    record = blocks.record
+    shared = blocks.table.sparkSession.sparkContext.broadcast((trunk, frontier, tuple(slots)))
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        nodes, wanted, slot_arrays = shared.value
+        walker, trees = Walker(nodes, splitter.blueprint), nodes["tree"][wanted]
+        place = np.full(len(nodes), -1)
+        place[wanted] = np.arange(len(wanted))
+        bounds = Slots(*slot_arrays).bounds()
+        turns = np.arange(len(slot_arrays[0])) * len(wanted)
+        counts = np.zeros((len(_COUNTS), bounds[-1]))
+        for rows in _examples(batches, record):
+            codes = rows["codes"].ravel()
+            for tree_nos in in_batches(np.unique(trees), len(rows)):
+                start, stop = np.searchsorted(trees, [tree_nos[0], tree_nos[-1] + 1])
+                bag = splitter.bootstrap(rows, tree_nos)
+                tips = walker.descend((tree_nos - nodes["tree"][0]).take(bag.node), bag.offset, codes)
+                some = Slots(*(array[:, start:stop] for array in slot_arrays))
+                cells = np.concatenate([np.arange(bounds[t + start], bounds[t + stop]) for t in turns])
+                counts[:, cells] += splitter.histogram(some, codes, bag.moved(place.take(tips) - start))
+        filled = np.flatnonzero(counts[-1])
+        yield pa.record_batch({"cell": filled, **dict(zip(_COUNTS, counts.take(filled, axis=1)))})
+
+    schema = ", ".join(["cell bigint", *(f"{name} double" for name in _COUNTS)])
+    sums = named(**{name: f"sum({name})" for name in _COUNTS})
+    summed = blocks.table.mapInArrow(count, schema).groupBy("cell").agg(*sums).toArrow()
+    shared.unpersist()
+    counts = np.zeros((len(_COUNTS), slots.bounds()[-1]))
+    counts[:, summed["cell"].to_numpy()] = [summed[name].to_numpy() for name in _COUNTS]
+    return counts
+
+
+def _assign_regions(trunk: np.ndarray, capacity: Capacity) -> None:
+    """Group the open nodes into regions, numbered from the most work to the least.
+
+    Nodes of different trees that are reached by the same conditions have the same rows. They
+    share a region, up to a fair amount of work, so that those rows are shuffled only once.
+    """
+    tips = np.flatnonzero(trunk["open"])
+    tips = tips[np.lexsort((trunk["tree"][tips], trunk["path"][tips]))]
+    _, first, path_no = np.unique(trunk["path"][tips], return_index=True, return_inverse=True)
+    rows = trunk["rows"][tips]
+    sharing = np.clip(8 * capacity.task_rows // rows[first], 1, _TREES_PER_REGION)
+    region = np.cumsum((np.arange(len(tips)) - first[path_no]) % sharing[path_no] == 0) - 1
+    largest_first = np.argsort(-np.bincount(region, rows), kind="stable")
+    trunk["region"][tips] = np.argsort(largest_first)[region]
+
+
+def _grow_branches(blocks: Blocks, splitter: Splitter, trunk: np.ndarray, trees: int) -> DataFrame:
+    """(region, nodes): shuffle the rows to their regions and finish the trees there."""
+    spark, record = blocks.table.sparkSession, blocks.record
+    shared = spark.sparkContext.broadcast(trunk)
+
+    def scatter(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        router = Router(shared.value, splitter.blueprint)
+        for rows in _examples(batches, record):
+            for regions, bounds, positions in router.route(np.ascontiguousarray(rows["codes"])):
+                yield pa.record_batch({"region": regions, "data": parcels_of(rows.take(positions), bounds)})
+
+    def finish(parcels: pa.Table) -> pa.Table:
+        region, nodes = parcels["region"][0], shared.value
+        roots = nodes[nodes["open"] & (nodes["region"] == region.as_py())]
+        rows = records_in(parcels["data"], record)
+        codes = rows["codes"].ravel()
+        grown = [splitter.finish(some, rows, codes).tobytes() for some in in_batches(roots, len(rows) // 2)]
+        return pa.table({"region": pa.repeat(region, len(grown)), "nodes": grown})
+
+    return (
+        blocks.table.mapInArrow(scatter, "region int, data binary")
+        .repartitionById(region_partitions(spark, trees, blocks.row_count), "region")
+        .groupBy("region")
+        .applyInArrow(finish, "region int, nodes binary")
+    )

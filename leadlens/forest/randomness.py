@@ -1,0 +1,41 @@
+"""Random numbers as pure functions of 64-bit keys, so that any task can recompute them."""
+
+from __future__ import annotations
+
+import numpy as np
+
+_TABULATED_MEANS = 32
+_TABULATED_DRAWS = 96
+
+
+def mix(keys: np.ndarray) -> np.ndarray:
+    """Scramble unsigned 64-bit keys with SplitMix64 (Steele, Lea and Flood, 2014)."""
+    keys = keys + np.uint64(0x9E3779B97F4A7C15)
+    keys = (keys ^ (keys >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
+    keys = (keys ^ (keys >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
+    return keys ^ (keys >> np.uint64(31))
+
+
+def _poisson_cdf(mean: int) -> np.ndarray:
+    terms = np.cumprod(np.r_[np.exp(-mean), mean / np.arange(1, _TABULATED_DRAWS)])
+    return np.minimum(np.cumsum(terms), 1)
+
+
+# The distribution for mean m is lifted into [m, m + 1], so one sorted search serves all means.
+_CDFS = np.concatenate([mean + _poisson_cdf(mean) for mean in range(1, _TABULATED_MEANS + 1)])
+
+
+def poisson(keys: np.ndarray, means: np.ndarray) -> np.ndarray:
+    """A Poisson draw for each key; the last axis of `keys` goes with the positive whole `means`.
+
+    Large means use the normal approximation.
+    """
+    bits = mix(keys)
+    uniform = ((bits >> np.uint64(32)).astype(np.int64) + 0.5) / 2**32
+    tabulated = np.minimum(means, _TABULATED_MEANS)
+    draws = np.searchsorted(_CDFS, tabulated + uniform) - (tabulated - 1) * _TABULATED_DRAWS
+    large = np.flatnonzero(means > _TABULATED_MEANS)
+    angle = 2 * np.pi * bits[..., large].astype(np.uint32) / 2**32
+    normal = np.sqrt(-2 * np.log(uniform[..., large])) * np.cos(angle)
+    draws[..., large] = np.maximum(np.rint(means[large] + np.sqrt(means[large]) * normal), 0)
+    return draws

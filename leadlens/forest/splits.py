@@ -1,0 +1,208 @@
+"""The Gini split search, for many nodes at a time.
+
+It has three steps: draw slots, count rows per slot and bin, and split at the best bin. Counts
+add up over any division of the rows, so trunks and branches use the same three steps.
+"""
+
+from __future__ import annotations
+
+from dataclasses import dataclass
+from typing import NamedTuple
+
+import numpy as np
+
+from leadlens.forest.blueprint import Blueprint
+from leadlens.forest.randomness import mix, poisson
+
+# Buyer shares are whole multiples of 1 / VOTE, so their sums are the same in any order.
+VOTE = 2**24
+
+# In an array of nodes the roots come first. A row goes to child `left` if its code in `column`
+# lies from `low` to `low + span`, and otherwise to `left + 1`. A leaf has a `left` of 0.
+NODE = np.dtype(
+    [
+        ("tree", "i4"),
+        ("left", "i4"),
+        ("depth", "i4"),
+        ("rows", "i4"),
+        ("vote", "i4"),
+        ("low", "u4"),
+        ("column", "u2"),
+        ("span", "u2"),
+    ]
+)
+# While growing, `open` nodes await a split, having `tried` some slots in vain. `path` hashes the
+# conditions that lead to a node, and `region` is the task that takes over an open trunk node.
+GROWING_NODE = np.dtype(
+    [*NODE.descr, ("tried", "i4"), ("path", "u8"), ("region", "i4"), ("open", "?")], align=True
+)
+
+
+class Slots(NamedTuple):
+    """Per turn and node, a slot to try. A row's bin is min(code - low, top), wrapping below 0."""
+
+    column: np.ndarray
+    low: np.ndarray
+    top: np.ndarray
+
+    def bounds(self) -> np.ndarray:
+        """Where each slot's bins start in a histogram, turn after turn, and where the last end."""
+        return np.r_[0, np.cumsum(self.top.ravel().astype(np.intp) + 1)]
+
+
+class Bag(NamedTuple):
+    """The rows in the bootstrap samples of several nodes; the first `buyers` entries are buyers.
+
+    An entry has its node, the offset of its codes, how often it was drawn, and how many
+    distinct input rows it stands for.
+    """
+
+    node: np.ndarray
+    offset: np.ndarray
+    draws: np.ndarray
+    rows: np.ndarray
+    buyers: int
+
+    def moved(self, node: np.ndarray) -> Bag:
+        """The same entries in new nodes, without those whose new node is negative."""
+        kept = np.flatnonzero(node >= 0)
+        columns = (column.take(kept) for column in (node, self.offset, self.draws, self.rows))
+        return Bag(*columns, np.searchsorted(kept, self.buyers))
+
+
+@dataclass(frozen=True)
+class Splitter:
+    """Splits the nodes of a blueprint's trees. A buyer weighs `buyer_weight` non-buyers."""
+
+    blueprint: Blueprint
+    buyer_weight: float
+
+    def bootstrap(self, rows: np.ndarray, tree_nos: np.ndarray) -> Bag:
+        """A Poisson bootstrap of the rows for each tree, in nodes numbered from 0."""
+        seeds = self.blueprint.trees["seed"][tree_nos, None]
+        classes = []
+        for label in (1, 0):
+            positions = np.flatnonzero(rows["label"] == label)
+            copies = rows["copies"][positions]
+            draws = poisson(rows["key"][positions].view(np.uint64) ^ seeds, copies)
+            node, row = np.nonzero(draws > 0)
+            drawn = draws[node, row].astype(float)
+            offset = positions.take(row) * rows["codes"].shape[1]
+            classes.append((node, offset, drawn, np.minimum(drawn, copies.take(row))))
+        return Bag(*map(np.concatenate, zip(*classes)), len(classes[0][0]))
+
+    def draw_slots(self, nodes: np.ndarray) -> Slots:
+        """Each node's next slots, along a random walk that visits every slot once."""
+        binning, trees = self.blueprint.binning, self.blueprint.trees.take(nodes["tree"])
+        luck = (mix(nodes["path"] ^ trees["seed"]) >> np.uint64(1)).astype(np.int64)
+        stride = binning.strides[(luck >> 32) % len(binning.strides)]
+        turn = np.arange(trees["slots"].max())[:, None]
+        step = nodes["tried"] + turn
+        slot = (luck % binning.width + step * stride) % binning.width
+        column = np.searchsorted(binning.first_slots, slot, side="right") - 1
+        top = binning.top_bins[column] * ((turn < trees["slots"]) & (step < binning.width))
+        code_type = binning.codes_field[1]
+        return Slots(column, (slot - binning.first_slots[column]).astype(code_type), top.astype(code_type))
+
+    @staticmethod
+    def histogram(slots: Slots, codes: np.ndarray, bag: Bag) -> np.ndarray:
+        """For every bin of `Slots.bounds`: the buyers' draws, the others' draws, and the rows."""
+        bounds, nodes = slots.bounds(), slots.top.shape[1]
+        counts = np.empty((3, bounds[-1]))
+        for turn, (column, low, top) in enumerate(zip(*slots)):
+            starts = bounds[turn * nodes : (turn + 1) * nodes + 1]
+            code = codes.take(column.take(bag.node) + bag.offset) - low.take(bag.node)
+            cell = (starts - starts[0]).take(bag.node) + np.minimum(code, top.take(bag.node))
+            part = counts[:, starts[0] : starts[-1]]
+            part[0] = np.bincount(cell[: bag.buyers], bag.draws[: bag.buyers], part.shape[1])
+            part[1] = np.bincount(cell[bag.buyers :], bag.draws[bag.buyers :], part.shape[1])
+            part[2] = np.bincount(cell, bag.rows, part.shape[1])
+        return counts
+
+    def split(self, nodes: np.ndarray, slots: Slots, counts: np.ndarray, first_child: int) -> np.ndarray:
+        """Split open `nodes` in place and return their children, to be stored from `first_child`.
+
+        A node that none of its slots can split stays open until it has tried them all.
+        """
+        bounds = slots.bounds()
+        filled = np.flatnonzero(counts[2] > 0)
+        below = np.zeros((3, len(filled) + 1))
+        np.cumsum(counts.take(filled, axis=1), axis=1, out=below[:, 1:])
+        firsts = np.searchsorted(filled, bounds)
+        totals = np.diff(below.take(firsts[: len(nodes) + 1], axis=1))
+        self._describe(nodes, totals)
+
+        slot = np.repeat(np.arange(len(bounds) - 1), np.diff(firsts))
+        cut = np.flatnonzero(slot[:-1] == slot[1:])
+        slot = slot.take(cut)
+        node = slot % len(nodes)
+        left = below.take(cut + 1, axis=1) - below.take(firsts.take(slot), axis=1)
+        right = totals.take(node, axis=1) - left
+        min_leaf = np.where(nodes["open"], self.blueprint.trees["min_leaf"][nodes["tree"]], np.inf)
+        allowed = np.minimum(left[2], right[2]) >= min_leaf.take(node)
+        cost = np.where(allowed, self._impurity(left) + self._impurity(right), np.inf)
+        least = np.full(len(nodes), np.inf)
+        np.minimum.at(least, node, cost)
+        tied = np.flatnonzero(allowed & (cost == least.take(node)))
+        parents, first_tied = np.unique(node.take(tied), return_index=True)
+        best = tied.take(first_tied)
+
+        nodes["tried"] += self.blueprint.trees["slots"][nodes["tree"]]
+        nodes["open"] &= nodes["tried"] < self.blueprint.binning.width
+        nodes["open"][parents] = False
+        nodes["left"][parents] = first_child + 2 * np.arange(len(parents))
+        nodes["column"][parents] = slots.column.take(slot[best])
+        nodes["low"][parents] = slots.low.take(slot[best])
+        nodes["span"][parents] = filled[cut[best]] - bounds[slot[best]]
+        sides = np.stack([left[:, best], right[:, best]], axis=2)
+        return self._children(nodes.take(parents), sides.reshape(3, -1))
+
+    def _impurity(self, counts: np.ndarray) -> np.ndarray:
+        """Proportional to a node's Gini impurity times its weight."""
+        return counts[0] * counts[1] / (counts[0] * self.buyer_weight + counts[1])
+
+    def _children(self, parents: np.ndarray, totals: np.ndarray) -> np.ndarray:
+        children = np.zeros(2 * len(parents), GROWING_NODE)
+        children["tree"] = parents["tree"].repeat(2)
+        children["depth"] = parents["depth"].repeat(2) + 1
+        low, column, span = (parents[name].astype(np.uint64) for name in ("low", "column", "span"))
+        fork = mix(parents["path"] ^ (low << np.uint64(32) | column << np.uint64(16) | span))
+        children["path"] = np.column_stack([fork, ~fork]).ravel()
+        self._describe(children, totals)
+        return children
+
+    def _describe(self, nodes: np.ndarray, totals: np.ndarray) -> None:
+        """Set the nodes' size and vote from their counts, and open those that may be split."""
+        buyers, others, rows = totals
+        trees = self.blueprint.trees.take(nodes["tree"])
+        weight = buyers * self.buyer_weight
+        share = np.divide(weight, weight + others, out=nodes["vote"] / VOTE, where=rows > 0)
+        nodes["vote"] = np.rint(share * VOTE)
+        nodes["rows"] = np.minimum(rows, np.iinfo(np.int32).max)
+        large = rows >= np.maximum(trees["min_split"], 2 * trees["min_leaf"])
+        nodes["open"] = large & (buyers * others > 0) & (nodes["depth"] < trees["max_depth"])
+
+    def finish(self, roots: np.ndarray, rows: np.ndarray, codes: np.ndarray) -> np.ndarray:
+        """Grow open nodes to the end from all of their `rows`, whose flat codes are `codes`."""
+        bag = self.bootstrap(rows, roots["tree"])
+        nodes = np.empty(len(roots) + 2 * len(bag.node), GROWING_NODE)
+        nodes[: len(roots)] = roots
+        size, frontier = len(roots), np.arange(len(roots))
+        while len(frontier):
+            level = nodes.take(frontier)
+            slots = self.draw_slots(level)
+            children = self.split(level, slots, self.histogram(slots, codes, bag), size)
+            nodes.put(frontier, level)
+            nodes[size : size + len(children)] = children
+            size += len(children)
+
+            left = level["left"][:, None]
+            targets = np.where(left > 0, left + (0, 1), frontier[:, None]).ravel()
+            is_open = nodes["open"][targets]
+            frontier, places = np.unique(targets[is_open], return_inverse=True)
+            moves = np.full(len(targets), -1)
+            moves[is_open] = places
+            low, span = (level[name].astype(codes.dtype).take(bag.node) for name in ("low", "span"))
+            code = codes.take(level["column"].astype(np.intp).take(bag.node) + bag.offset)
+            bag = bag.moved(moves.take(2 * bag.node + (code - low > span)))
+        return nodes[:size][list(NODE.names)].astype(NODE)

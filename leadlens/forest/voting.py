@@ -1,0 +1,175 @@
+"""The Spark jobs that score rows with deep trees, by shuffle or by broadcast."""
+
+from __future__ import annotations
+
+import itertools
+from collections.abc import Iterator, Sequence
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from leadlens.forest.blocks import Blocks, codes_of, parcels_of, records_in, region_partitions
+from leadlens.forest.blueprint import Blueprint
+from leadlens.forest.growth import Capacity, Stand
+from leadlens.forest.splits import NODE, VOTE
+from leadlens.forest.walking import Router, Voter
+from leadlens.functions.sql import derive, named
+from leadlens.operators.encoding import CATEGORIES, NUMBERS
+from leadlens.operators.joins import lookup
+from leadlens.runtime import materialize
+
+
+def score_by_shuffle(
+    blocks: Blocks, stands: Sequence[Stand], blueprint: Blueprint, capacity: Capacity = Capacity()
+) -> DataFrame:
+    """The packed rows' columns and `probabilities`, one per forest of the blueprint."""
+    record, forests = blocks.record, len(blueprint.members)
+    names = [name for name, _ in blocks.columns]
+    tallies = derive(blocks.table, {"votes": "binary(NULL)"})
+    for stand_no, stand in enumerate(stands):
+        tallies = _add_votes(materialize(tallies) if stand_no else tallies, blocks, stand, blueprint, capacity)
+
+    def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for data, votes in zip(batch["data"], batch["votes"]):
+                rows = records_in([data], record)
+                shares = records_in([votes], np.int64).reshape(forests, -1).T / _full_votes(blueprint)
+                offsets = np.arange(0, shares.size + 1, forests, dtype=np.int32)
+                probabilities = pa.ListArray.from_arrays(offsets, shares.ravel())
+                columns = {name: np.ascontiguousarray(rows[name]) for name in names}
+                yield pa.record_batch({**columns, "probabilities": probabilities})
+
+    schema = ", ".join([*map(" ".join, blocks.columns), "probabilities array<double>"])
+    return tallies.mapInArrow(unpack, schema)
+
+
+def _full_votes(blueprint: Blueprint) -> np.ndarray:
+    return blueprint.members.sum(axis=1) * VOTE
+
+
+def _ballot(forests: int) -> np.dtype:
+    return np.dtype([("position", "i4"), ("votes", "i4", (forests,))])
+
+
+def _add_votes(
+    tallies: DataFrame, blocks: Blocks, stand: Stand, blueprint: Blueprint, capacity: Capacity
+) -> DataFrame:
+    """Send each block's rows to the stand's branches, and add the votes that come back."""
+    spark, record = tallies.sparkSession, blocks.record
+    trunk = stand.load_trunk()
+    shared = spark.sparkContext.broadcast(trunk)
+    traveller = np.dtype([blueprint.binning.codes_field, ("position", "i4")])
+
+    def scatter(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        router = Router(shared.value, blueprint)
+        for batch in batches:
+            for block_id, data in zip(batch["block_id"], batch["data"]):
+                codes = np.ascontiguousarray(records_in([data], record)["codes"])
+                rows = np.empty(len(codes), traveller)
+                rows["codes"], rows["position"] = codes, np.arange(len(codes))
+                for regions, bounds, positions in router.route(codes):
+                    origin = pa.repeat(block_id, len(regions))
+                    sent = parcels_of(rows.take(positions), bounds)
+                    yield pa.record_batch({"region": regions, "block_id": origin, "data": sent})
+
+    def vote(parcels: pa.Table, branches: pa.Table) -> pa.Table:
+        rows = records_in(parcels["data"], traveller)
+        codes = np.ascontiguousarray(rows["codes"])
+        sums = np.zeros((len(blueprint.members), len(rows)), np.int64)
+        for nodes in branches["nodes"]:
+            voter = Voter(records_in([nodes], NODE), blueprint, is_branch=True)
+            sums[voter.forests] += voter.votes(codes)
+        forests = np.flatnonzero(sums.any(axis=1))
+        ballots = np.empty(len(rows), _ballot(len(forests)))
+        ballots["position"], ballots["votes"] = rows["position"], sums[forests].T
+        bounds = np.cumsum([0, *(data.as_buffer().size // traveller.itemsize for data in parcels["data"])])
+        return pa.table(
+            {
+                "block_id": parcels["block_id"],
+                "forests": pa.array([forests.tolist()] * len(parcels), pa.list_(pa.int32())),
+                "data": parcels_of(ballots, bounds),
+            }
+        )
+
+    def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        voter = Voter(shared.value, blueprint, is_branch=False)
+        entries = (entry for batch in batches for entry in batch.to_pylist())
+        for block_id, group in itertools.groupby(entries, lambda entry: entry["block_id"]):
+            block = next(group)
+            codes = np.ascontiguousarray(np.frombuffer(block["data"], record)["codes"])
+            sums = np.zeros((len(blueprint.members), len(codes)), np.int64)
+            sums[voter.forests] = voter.votes(codes)
+            if block["votes"]:
+                sums += np.frombuffer(block["votes"], np.int64).reshape(sums.shape)
+            for entry in group:
+                ballots = np.frombuffer(entry["data"], _ballot(len(entry["forests"])))
+                for forest, votes in zip(entry["forests"], ballots["votes"].T):
+                    sums[forest][ballots["position"]] += votes
+            yield pa.record_batch({"block_id": [block_id], "data": [block["data"]], "votes": [sums.tobytes()]})
+
+    parcels = blocks.table.mapInArrow(scatter, "region int, block_id bigint, data binary")
+    branches = stand.branches.select("region", "nodes")
+    if blocks.row_count > capacity.task_rows:
+        parcels, branches = _divide_busy_regions(parcels, branches, capacity.task_rows * traveller.itemsize)
+    partitions = region_partitions(spark, np.count_nonzero(trunk["depth"] == 0), blocks.row_count)
+    parcels, branches = (df.repartitionById(partitions, "region").groupBy("region") for df in (parcels, branches))
+    returned = parcels.cogroup(branches).applyInArrow(vote, "block_id bigint, forests array<int>, data binary")
+    # A block sorts before its ballots, so they stream past it one at a time.
+    return (
+        tallies.unionByName(returned, allowMissingColumns=True)
+        .repartition(blocks.table.rdd.getNumPartitions(), "block_id")
+        .sortWithinPartitions("block_id", F.expr("forests IS NOT NULL"))
+        .mapInArrow(gather, "block_id bigint, data binary, votes binary")
+    )
+
+
+def _divide_busy_regions(parcels: DataFrame, branches: DataFrame, task_bytes: int) -> tuple[DataFrame, DataFrame]:
+    """Salt the regions that draw more rows than a task should hold, replicating their branches."""
+    shares = parcels.groupBy("region").agg(*named(shares=f"ceil(sum(length(data)) / {task_bytes})"))
+    # There are no more regions than trunk nodes, so this window is bounded.
+    shares = materialize(derive(shares, {"last": "sum(shares) OVER (ORDER BY region)"}))
+    dealt = lookup(parcels, shares, ["region"], "inner").selectExpr(
+        "int(last - pmod(xxhash64(block_id), shares)) AS region", "block_id", "data"
+    )
+    replicated = lookup(branches, shares, ["region"], "inner").selectExpr(
+        "explode(sequence(int(last - shares + 1), int(last))) AS region", "nodes"
+    )
+    return dealt, replicated
+
+
+def score_by_broadcast(stands: Sequence[Stand], blueprint: Blueprint) -> Column:
+    """The first forest's probability, without a shuffle. The caller has checked the stands' size."""
+    context = stands[0].trunk.sparkSession.sparkContext
+    shared = context.broadcast(
+        [(stand.load_trunk(), stand.branches.select("region", "nodes").toArrow()) for stand in stands]
+    )
+
+    def probability(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+        local_stands = [_LocalStand(trunk, branches, blueprint) for trunk, branches in shared.value]
+        for numbers, categories in batches:
+            codes = codes_of(blueprint.binning, numbers, categories)
+            yield pa.array(sum(stand.votes(codes) for stand in local_stands) / _full_votes(blueprint)[0])
+
+    return F.arrow_udf(probability, "double", F.ArrowUDFType.SCALAR_ITER)(NUMBERS, CATEGORIES)
+
+
+class _LocalStand:
+    """All nodes of a one-forest stand, held by one task."""
+
+    def __init__(self, trunk: np.ndarray, branches: pa.Table, blueprint: Blueprint) -> None:
+        self._router = Router(trunk, blueprint)
+        self._trunk = Voter(trunk, blueprint, is_branch=False)
+        self._branches: dict[int, list[Voter]] = {}
+        for region, nodes in zip(branches["region"].to_pylist(), branches["nodes"]):
+            voter = Voter(records_in([nodes], NODE), blueprint, is_branch=True)
+            self._branches.setdefault(region, []).append(voter)
+
+    def votes(self, codes: np.ndarray) -> np.ndarray:
+        sums = self._trunk.votes(codes)[0]
+        for regions, bounds, positions in self._router.route(codes):
+            for region, rows in zip(regions, np.split(positions, bounds[1:-1])):
+                inside = codes.take(rows, axis=0)
+                sums[rows] += sum(voter.votes(inside)[0] for voter in self._branches[region])
+        return sums

@@ -1,0 +1,105 @@
+"""Sending a block of rows down grown trees, to their regions or to the trees' votes."""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+
+import numpy as np
+
+from leadlens.forest.blueprint import Blueprint
+
+# How many (tree, row) pairs are worked on at a time: enough to vectorise, few enough to cache.
+PAIRS_AT_ONCE = 2**16
+
+
+def in_batches(trees: np.ndarray, rows: int) -> Iterator[np.ndarray]:
+    """Slices of `trees` that make about PAIRS_AT_ONCE pairs with this many rows."""
+    step = max(1, PAIRS_AT_ONCE // max(1, rows))
+    return (trees[start : start + step] for start in range(0, len(trees), step))
+
+
+class Walker:
+    """Walks rows down an array of nodes. A row that has reached a leaf stays there."""
+
+    def __init__(self, nodes: np.ndarray, blueprint: Blueprint) -> None:
+        code_type = blueprint.binning.codes_field[1]
+        self.is_fork = nodes["left"] > 0
+        self.roots = np.arange(len(nodes) - 2 * np.count_nonzero(self.is_fork))
+        self._left = np.where(self.is_fork, nodes["left"], np.arange(len(nodes)))
+        self._column = nodes["column"].astype(np.intp)
+        self._low = nodes["low"].astype(code_type)
+        self._span = np.where(self.is_fork, nodes["span"].astype(code_type), np.iinfo(code_type).max)
+        self._steps_between_checks = min(4, np.ptp(nodes["depth"]))
+
+    def descend(self, node: np.ndarray, offset: np.ndarray, codes: np.ndarray) -> np.ndarray:
+        """The leaf below each `node` for the row whose codes start at `offset`."""
+        leaves, walking = np.empty_like(node), np.arange(len(node))
+        while len(node):
+            for _ in range(self._steps_between_checks):
+                code = codes.take(self._column.take(node) + offset)
+                node = self._left.take(node) + (code - self._low.take(node) > self._span.take(node))
+            leaves[walking] = node
+            going_on = np.flatnonzero(self.is_fork.take(node))
+            node, offset, walking = node.take(going_on), offset.take(going_on), walking.take(going_on)
+        return leaves
+
+    def leaves(self, roots: np.ndarray, codes: np.ndarray) -> np.ndarray:
+        """Per root and row of the matrix `codes`, the leaf."""
+        offset = np.tile(np.arange(0, codes.size, codes.shape[1]), len(roots))
+        return self.descend(roots.repeat(len(codes)), offset, codes).reshape(len(roots), len(codes))
+
+
+class Router(Walker):
+    """Finds the regions of a trunk that each row lies in, walking one tree per region."""
+
+    def __init__(self, trunk: np.ndarray, blueprint: Blueprint) -> None:
+        super().__init__(trunk, blueprint)
+        tips = np.flatnonzero(trunk["open"])
+        regions, first = np.unique(trunk["region"][tips], return_index=True)
+        self._region = np.full(len(trunk), -1, np.int32)
+        self._region[tips[first]] = regions
+        self._guides = np.flatnonzero(np.isin(trunk["tree"][self.roots], trunk["tree"][tips[first]]))
+
+    def route(self, codes: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """Batches of (regions, bounds, positions): region i has positions[bounds[i]:bounds[i + 1]]."""
+        for roots in in_batches(self._guides, len(codes)):
+            region = self._region.take(self.leaves(roots, codes)).ravel()
+            pairs = np.flatnonzero(region >= 0)
+            pairs = pairs[np.argsort(region[pairs], kind="stable")]
+            bounds = np.flatnonzero(np.diff(region[pairs], prepend=-1, append=-2))
+            yield region[pairs[bounds[:-1]]], bounds, pairs % len(codes)
+
+
+class Voter(Walker):
+    """Sums the votes of an array of nodes for each of the `forests` that have trees in it.
+
+    A branch gives only the change from the vote of its root, which its trunk has given already.
+    """
+
+    def __init__(self, nodes: np.ndarray, blueprint: Blueprint, is_branch: bool) -> None:
+        super().__init__(nodes, blueprint)
+        members = blueprint.members[:, nodes["tree"][self.roots]]
+        self.forests = np.flatnonzero(members.any(axis=1))
+        self._members = members[self.forests]
+        self._votes = [self._pruned_votes(nodes, *limits) for limits in blueprint.limits[self.forests]]
+        self._given = self._members @ nodes["vote"][self.roots].astype(np.int64) * is_branch
+
+    def _pruned_votes(self, nodes: np.ndarray, max_depth: int, min_split: int) -> np.ndarray:
+        """Per node, the vote of the highest node above it that these limits would not split."""
+        unsplit = np.flatnonzero(self.is_fork & ((nodes["depth"] >= max_depth) | (nodes["rows"] < min_split)))
+        hidden = (nodes["left"][unsplit, None] + (0, 1)).ravel()
+        speaker = np.arange(len(nodes))
+        speaker[hidden] = unsplit.repeat(2)
+        while not np.array_equal(higher := speaker[speaker[hidden]], speaker[hidden]):
+            speaker[hidden] = higher
+        return nodes["vote"][speaker]
+
+    def votes(self, codes: np.ndarray) -> np.ndarray:
+        """A matrix with a row per forest in `forests` and a column per row of `codes`."""
+        sums = np.zeros((len(self.forests), len(codes)), np.int64)
+        for roots in in_batches(self.roots, len(codes)):
+            leaves = self.leaves(roots, codes)
+            for total, members, votes in zip(sums, self._members[:, roots], self._votes):
+                if members.any():
+                    total += votes.take(leaves[members]).sum(axis=0, dtype=np.int64)
+        return sums - self._given[:, None]
