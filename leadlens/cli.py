@@ -15,7 +15,7 @@ from leadlens.jobs.register import register_files, register_table
 from leadlens.jobs.retrain import STAGES, Retraining
 from leadlens.jobs.score import score_requests
 from leadlens.jobs.train import train_model
-from leadlens.operators.forms import Form
+from leadlens.operators.forms import STANDARD_FORM, Form
 from leadlens.schema import CSV_SPEC, LABEL, TABLE_SPEC, TableSpec
 from leadlens.session import build_session
 from leadlens.sources.customers import is_csv
@@ -30,6 +30,10 @@ def _spec(args: Namespace) -> TableSpec:
     return CSV_SPEC if is_csv(args.input) else TABLE_SPEC
 
 
+def _form(spark: SparkSession, args: Namespace) -> Form:
+    return Form.from_table(read_table(spark, args.form)) if args.form else STANDARD_FORM
+
+
 def _register(spark: SparkSession, args: Namespace) -> Summary:
     """Admit, profile and store one customer table."""
     return register_table(spark, args.input, args.output, _spec(args))
@@ -63,14 +67,14 @@ def _retrain(spark: SparkSession, args: Namespace) -> Summary:
 
 def _score(spark: SparkSession, args: Namespace) -> Summary:
     """Score a table of requests with the published model."""
-    form = Form.from_table(read_table(spark, args.form))
-    return score_requests(spark, args.input, args.output, args.models, form).groupBy("valid", "priority").count()
+    outcome = score_requests(spark, args.input, args.output, args.models, _form(spark, args))
+    return outcome.groupBy("valid", "priority").count()
 
 
 def _score_posts(spark: SparkSession, args: Namespace) -> Summary:
     """Score the form submissions that land in a folder, resuming from the last run."""
     posts = read_arrivals(spark, args.input, SCHEMAS["form_posts"], args.files_per_batch)
-    job = score_posts(posts, args.output, args.models, Form.from_table(read_table(spark, args.form)))
+    job = score_posts(posts, args.output, args.models, _form(spark, args))
     if args.every:
         job.start(processingTime=args.every).awaitTermination()
     return job.catch_up().groupBy("valid", "priority").count()
@@ -96,9 +100,11 @@ def _parser() -> ArgumentParser:
     train.add_argument("--row-id", help="a unique column that orders the rows and is no feature")
     retrain = command("retrain", _retrain, "input", "output", "models")
     retrain.add_argument("--stage", choices=STAGES, help="run this stage alone")
-    command("score", _score, "input", "output", "models", "form")
-    posts = command("score-posts", _score_posts, "input", "output", "models", "form")
-    posts.add_argument("--files-per-batch", type=int, default=1000)
+    score = command("score", _score, "input", "output", "models")
+    posts = command("score-posts", _score_posts, "input", "output", "models")
+    for scoring in (score, posts):
+        scoring.add_argument("--form", help="a Parquet table that defines the form (default: the standard form)")
+    posts.add_argument("--files-per-batch", type=int, help="default: a few per core")
     posts.add_argument("--every", help="keep running with a batch per interval, such as '1 minute'")
     return parser
 

@@ -65,15 +65,14 @@ def pack(encoded: DataFrame, binning: Binning, row_count: int) -> Blocks:
     return Blocks(table, record, columns, row_count)
 
 
-def pack_examples(encoded: DataFrame, binning: Binning, row_count: int, held_out: str = "false") -> Blocks:
-    """Pack rows with a `label`. Rows that meet the condition `held_out` are scored but not learned.
+def pack_examples(examples: DataFrame, binning: Binning, row_count: int) -> Blocks:
+    """Pack `FeatureEncoder.examples`. Those with a true `held_out` are scored but not learned.
 
     Equal rows become one record with a number of `copies`, so no flood of them reaches a task.
     """
-    distinct = encoded.groupBy(NUMBERS, CATEGORIES, *named(label="tinyint(label)", held_out=held_out))
-    counted = distinct.agg(*named(copies="count(*)"))
-    keyed = counted.selectExpr(f"xxhash64({NUMBERS}, {CATEGORIES}, label) AS key", "*")
-    return pack(keyed, binning, row_count)
+    if "held_out" not in examples.columns:
+        examples = examples.selectExpr("*", "false AS held_out")
+    return pack(examples.groupBy(*examples.columns).agg(*named(copies="count(*)")), binning, row_count)
 
 
 def records_in(values: Iterable[pa.Scalar], record: np.dtype) -> np.ndarray:

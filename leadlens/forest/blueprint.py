@@ -34,26 +34,28 @@ class Binning:
         """The number of slots in the feature vector."""
         return len(self.edges) + sum(self.categories)
 
+    @cached_property
+    def code_type(self) -> np.dtype:
+        """The smallest unsigned type for a category, and for a bin with a label beside it."""
+        return np.min_scalar_type(max(*(2 * len(edges) + 1 for edges in self.edges), *self.categories, 0))
+
     @property
     def codes_field(self) -> tuple:
-        """The record field that holds a row's codes, in the smallest type that fits."""
-        code_type = np.min_scalar_type(max(*map(len, self.edges), *self.categories, 0))
-        return "codes", code_type, (len(self.edges) + len(self.categories),)
+        """The record field that holds a row's codes."""
+        return "codes", self.code_type, (len(self.edges) + len(self.categories),)
 
     def codes(self, numbers: np.ndarray, categories: np.ndarray) -> np.ndarray:
         """The codes of rows, given as a matrix of numbers and a matrix of category numbers."""
         bins = [np.searchsorted(edges, column) for edges, column in zip(self.edges, numbers.T)]
-        return np.column_stack([*bins, *categories.T]).astype(self.codes_field[1], order="C")
-
-    @cached_property
-    def first_slots(self) -> np.ndarray:
-        """Per feature, its first slot."""
-        return np.cumsum([0, *[1] * len(self.edges), *self.categories])[:-1]
+        return np.column_stack([*bins, *categories.T]).astype(self.code_type, order="C")
 
     @cached_property
-    def top_bins(self) -> np.ndarray:
-        """Per feature, the highest bin of one of its slots."""
-        return np.array([*map(len, self.edges), *[1] * len(self.categories)])
+    def slot_tables(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Per slot: its feature, the code that falls in its bin 0, and its highest bin."""
+        slots = np.array([*[1] * len(self.edges), *self.categories])
+        low = np.arange(self.width) - (slots.cumsum() - slots).repeat(slots)
+        top = np.repeat([*map(len, self.edges), *[1] * len(self.categories)], slots)
+        return np.arange(len(slots)).repeat(slots), low.astype(self.code_type), top.astype(self.code_type)
 
     @cached_property
     def strides(self) -> np.ndarray:

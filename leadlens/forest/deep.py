@@ -40,15 +40,15 @@ class DeepForest:
     @classmethod
     def fit(
         cls,
-        encoded: DataFrame,
+        examples: DataFrame,
         encoder: FeatureEncoder,
         settings: ForestSettings,
         balance: ClassBalance,
         seed: int,
     ) -> DeepForest:
-        """Grow a forest on encoded rows with a 0/1 `label`."""
+        """Grow a forest on `FeatureEncoder.examples`."""
         binning = binning_for(encoder)
-        return cls.from_blocks(pack_examples(encoded, binning, balance.rows), binning, settings, balance, seed)
+        return cls.from_blocks(pack_examples(examples, binning, balance.rows), binning, settings, balance, seed)
 
     @classmethod
     def from_blocks(
@@ -92,7 +92,7 @@ class DeepForest:
             parts = (derive(getattr(stand, name), {"stand": str(i)}) for i, stand in enumerate(self.stands))
             # Rows are large, so Parquet must check its page size after each one.
             writer = reduce(DataFrame.unionByName, parts).write.option("parquet.page.size.row.check.min", 1)
-            writer.parquet(f"{path}/{name}", mode="overwrite", partitionBy="stand")
+            writer.parquet(f"{path}/{name}", partitionBy="stand")
 
         concurrently(spark, *(lambda name=name: write(name) for name in _NODE_TABLES))
         description = {

@@ -14,13 +14,12 @@ from pyspark.sql import DataFrame
 from leadlens.forest.blocks import Blocks, parcels_of, records_in, region_partitions
 from leadlens.forest.blueprint import Blueprint
 from leadlens.forest.splits import GROWING_NODE, VOTE, Slots, Splitter
-from leadlens.forest.walking import Router, Walker, in_batches
+from leadlens.forest.walking import Router, Walker, in_batches, pick
 from leadlens.functions.sql import named
 from leadlens.operators.weighting import ClassBalance
 from leadlens.runtime import concurrently, materialize, materialize_measured
 from leadlens.sources.tables import summary_frame
 
-_COUNTS = ("buyers", "others", "rows")
 _TREES_PER_REGION = 48
 
 
@@ -123,25 +122,28 @@ def _count_bins(
         place[wanted] = np.arange(len(wanted))
         bounds = Slots(*slot_arrays).bounds()
         turns = np.arange(len(slot_arrays[0])) * len(wanted)
-        counts = np.zeros((len(_COUNTS), bounds[-1]))
+        counts = np.zeros((bounds[-1], 2), complex)
         for rows in _examples(batches, record):
             codes = rows["codes"].ravel()
             for tree_nos in in_batches(np.unique(trees), len(rows)):
                 start, stop = np.searchsorted(trees, [tree_nos[0], tree_nos[-1] + 1])
                 bag = splitter.bootstrap(rows, tree_nos)
-                tips = walker.descend((tree_nos - nodes["tree"][0]).take(bag.node), bag.offset, codes)
+                roots = (tree_nos - nodes["tree"][0]).astype(np.intp).repeat(bag.sizes)
+                node = pick(place, walker.descend(roots, bag.offset, codes))
+                order = np.argsort(node, kind="stable")
+                ends = pick(node, order).searchsorted(np.arange(start, stop + 1))
                 some = Slots(*(array[:, start:stop] for array in slot_arrays))
                 cells = np.concatenate([np.arange(bounds[t + start], bounds[t + stop]) for t in turns])
-                counts[:, cells] += splitter.histogram(some, codes, bag.moved(place.take(tips) - start))
-        filled = np.flatnonzero(counts[-1])
-        yield pa.record_batch({"cell": filled, **dict(zip(_COUNTS, counts.take(filled, axis=1)))})
+                counts[cells] += splitter.histogram(some, codes, bag.regrouped(np.diff(ends), order[ends[0] :]))
+        filled = np.flatnonzero(counts)
+        yield pa.record_batch({"cell": filled, "draws": pick(counts.real, filled), "rows": pick(counts.imag, filled)})
 
-    schema = ", ".join(["cell bigint", *(f"{name} double" for name in _COUNTS)])
-    sums = named(**{name: f"sum({name})" for name in _COUNTS})
-    summed = blocks.table.mapInArrow(count, schema).groupBy("cell").agg(*sums).toArrow()
+    partial_counts = blocks.table.mapInArrow(count, "cell bigint, draws double, rows double")
+    summed = partial_counts.groupBy("cell").agg(*named(draws="sum(draws)", rows="sum(rows)")).toArrow()
     shared.unpersist()
-    counts = np.zeros((len(_COUNTS), slots.bounds()[-1]))
-    counts[:, summed["cell"].to_numpy()] = [summed[name].to_numpy() for name in _COUNTS]
+    cell, draws, rows = (column.to_numpy() for column in summed.columns)
+    counts = np.zeros((slots.bounds()[-1], 2), complex)
+    counts.put(cell, draws + 1j * rows)
     return counts
 
 
@@ -170,7 +172,7 @@ def _grow_branches(blocks: Blocks, splitter: Splitter, trunk: np.ndarray, trees:
         router = Router(shared.value, splitter.blueprint)
         for rows in _examples(batches, record):
             for regions, bounds, positions in router.route(np.ascontiguousarray(rows["codes"])):
-                yield pa.record_batch({"region": regions, "data": parcels_of(rows.take(positions), bounds)})
+                yield pa.record_batch({"region": regions, "data": parcels_of(pick(rows, positions), bounds)})
 
     def finish(parcels: pa.Table) -> pa.Table:
         region, nodes = parcels["region"][0], shared.value

@@ -23,6 +23,7 @@ def _poisson_cdf(mean: int) -> np.ndarray:
 
 # The distribution for mean m is lifted into [m, m + 1], so one sorted search serves all means.
 _CDFS = np.concatenate([mean + _poisson_cdf(mean) for mean in range(1, _TABULATED_MEANS + 1)])
+_UNIT_STEPS = (_poisson_cdf(1)[:12] * 2**32).astype(np.uint32)
 
 
 def poisson(keys: np.ndarray, means: np.ndarray) -> np.ndarray:
@@ -31,11 +32,16 @@ def poisson(keys: np.ndarray, means: np.ndarray) -> np.ndarray:
     Large means use the normal approximation.
     """
     bits = mix(keys)
-    uniform = ((bits >> np.uint64(32)).astype(np.int64) + 0.5) / 2**32
-    tabulated = np.minimum(means, _TABULATED_MEANS)
-    draws = np.searchsorted(_CDFS, tabulated + uniform) - (tabulated - 1) * _TABULATED_DRAWS
-    large = np.flatnonzero(means > _TABULATED_MEANS)
-    angle = 2 * np.pi * bits[..., large].astype(np.uint32) / 2**32
-    normal = np.sqrt(-2 * np.log(uniform[..., large])) * np.cos(angle)
-    draws[..., large] = np.maximum(np.rint(means[large] + np.sqrt(means[large]) * normal), 0)
+    # Nearly all means are 1, and for those a few comparisons are much faster than a search.
+    lots = (bits >> np.uint64(32)).astype(np.uint32)
+    draws = sum((lots >= step).view(np.uint8) for step in _UNIT_STEPS).astype(float)
+    repeated = np.flatnonzero(means > 1)
+    draws[..., repeated] = _poisson_of_any_mean(bits[..., repeated], means[repeated])
     return draws
+
+
+def _poisson_of_any_mean(bits: np.ndarray, means: np.ndarray) -> np.ndarray:
+    uniform = ((bits >> np.uint64(32)) + 0.5) / 2**32
+    exact = np.searchsorted(_CDFS, means + uniform) - (means - 1) * _TABULATED_DRAWS
+    normal = np.sqrt(-2 * np.log(uniform)) * np.cos(2 * np.pi * bits.astype(np.uint32) / 2**32)
+    return np.where(means <= _TABULATED_MEANS, exact, np.maximum(np.rint(means + np.sqrt(means) * normal), 0))

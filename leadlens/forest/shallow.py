@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from leadlens.forest.settings import ForestSettings
 from leadlens.functions.sql import derive, literal
-from leadlens.operators.encoding import CATEGORIES, NUMBERS, FeatureEncoder
+from leadlens.operators.encoding import FeatureEncoder
 from leadlens.operators.weighting import ClassBalance
 from leadlens.runtime import materialize, parallelism
 
@@ -43,27 +43,25 @@ class ShallowForest:
     @classmethod
     def fit(
         cls,
-        encoded: DataFrame,
+        examples: DataFrame,
         encoder: FeatureEncoder,
         settings: ForestSettings,
         balance: ClassBalance,
         seed: int,
     ) -> ShallowForest:
-        """Fit a forest on encoded rows with a 0/1 `label`."""
+        """Fit a forest on `FeatureEncoder.examples`."""
         weight = f"IF(label = 1, {literal(balance.weight(1))}, {literal(balance.weight(0))})"
-        rows = derive(encoded, {"key": f"xxhash64({NUMBERS}, {CATEGORIES}, label)", "weight": weight})
+        rows = derive(examples, {"weight": weight})
         if balance.rows <= _FEW_ROWS:
-            tasks = min(parallelism(encoded.sparkSession), math.ceil(balance.rows / _ROWS_PER_SMALL_TASK))
+            tasks = min(parallelism(examples.sparkSession), math.ceil(balance.rows / _ROWS_PER_SMALL_TASK))
             rows = rows.repartition(tasks, "key")
         # MLlib draws bootstrap samples by position, so the positions are fixed and stored.
         vectors = encoder.vectorize(rows.sortWithinPartitions("key"), "_features")
-        examples = materialize(vectors.select("_features", "label", "weight"))
+        stored = materialize(vectors.select("_features", "label", "weight"))
         classifier = RandomForestClassifier(
             featuresCol="_features",
             weightCol="weight",
             probabilityCol="_classes",
-            rawPredictionCol="_votes",
-            predictionCol="_prediction",
             numTrees=settings.n_estimators,
             maxDepth=settings.max_depth,
             minInstancesPerNode=settings.min_samples_leaf,
@@ -71,18 +69,18 @@ class ShallowForest:
             featureSubsetStrategy=str(settings.slots_per_split(encoder.width)),
             seed=seed,
         )
-        return cls(classifier.fit(examples.withMetadata("label", _TWO_CLASSES)), encoder)
+        fitted = classifier.fit(stored.withMetadata("label", _TWO_CLASSES))
+        # A copy leaves the training summary behind, which would travel to every scoring task.
+        return cls(fitted.copy().setRawPredictionCol("").setPredictionCol(""), encoder)
 
     def score(self, encoded: DataFrame) -> DataFrame:
         """Add `probability` to encoded rows, inside the JVM and without a shuffle."""
         scored = self.model.transform(self.encoder.vectorize(encoded, "_features"))
-        return scored.withColumn("probability", vector_to_array("_classes")[1]).drop(
-            "_features", "_classes", "_votes", "_prediction"
-        )
+        return scored.withColumn("probability", vector_to_array("_classes")[1]).drop("_features", "_classes")
 
     def save(self, path: str) -> None:
         """Write the forest in MLlib's format."""
-        self.model.write().overwrite().save(path)
+        self.model.save(path)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str, encoder: FeatureEncoder) -> ShallowForest:

@@ -13,6 +13,7 @@ import numpy as np
 
 from leadlens.forest.blueprint import Blueprint
 from leadlens.forest.randomness import mix, poisson
+from leadlens.forest.walking import pick
 
 # Buyer shares are whole multiples of 1 / VOTE, so their sums are the same in any order.
 VOTE = 2**24
@@ -47,27 +48,29 @@ class Slots(NamedTuple):
 
     def bounds(self) -> np.ndarray:
         """Where each slot's bins start in a histogram, turn after turn, and where the last end."""
-        return np.r_[0, np.cumsum(self.top.ravel().astype(np.intp) + 1)]
+        return np.concatenate([[0], np.cumsum(self.top.ravel() + 1, dtype=np.intp)])
 
 
 class Bag(NamedTuple):
-    """The rows in the bootstrap samples of several nodes; the first `buyers` entries are buyers.
+    """The bootstrap samples of several nodes: `sizes[i]` consecutive entries for node i.
 
-    An entry has its node, the offset of its codes, how often it was drawn, and how many
-    distinct input rows it stands for.
+    An entry has the offset of a row's codes, its label and a weight. The weight's real part is
+    how often the row was drawn, and its imaginary part how many input rows it stands for, so
+    that one accumulation sums both.
     """
 
-    node: np.ndarray
+    sizes: np.ndarray
     offset: np.ndarray
-    draws: np.ndarray
-    rows: np.ndarray
-    buyers: int
+    label: np.ndarray
+    weight: np.ndarray
 
-    def moved(self, node: np.ndarray) -> Bag:
-        """The same entries in new nodes, without those whose new node is negative."""
-        kept = np.flatnonzero(node >= 0)
-        columns = (column.take(kept) for column in (node, self.offset, self.draws, self.rows))
-        return Bag(*columns, np.searchsorted(kept, self.buyers))
+    def regrouped(self, sizes: np.ndarray, entries: np.ndarray) -> Bag:
+        """Some of the entries, in the order of new nodes with these sizes."""
+        return Bag(sizes, *(pick(column, entries) for column in (self.offset, self.label, self.weight)))
+
+    def codes_above(self, codes: np.ndarray, column: np.ndarray, low: np.ndarray) -> np.ndarray:
+        """Per entry, its code in its node's `column` less the node's `low`, wrapping below 0."""
+        return pick(codes, column.repeat(self.sizes) + self.offset) - low.repeat(self.sizes)
 
 
 @dataclass(frozen=True)
@@ -78,88 +81,76 @@ class Splitter:
     buyer_weight: float
 
     def bootstrap(self, rows: np.ndarray, tree_nos: np.ndarray) -> Bag:
-        """A Poisson bootstrap of the rows for each tree, in nodes numbered from 0."""
-        seeds = self.blueprint.trees["seed"][tree_nos, None]
-        classes = []
-        for label in (1, 0):
-            positions = np.flatnonzero(rows["label"] == label)
-            copies = rows["copies"][positions]
-            draws = poisson(rows["key"][positions].view(np.uint64) ^ seeds, copies)
-            node, row = np.nonzero(draws > 0)
-            drawn = draws[node, row].astype(float)
-            offset = positions.take(row) * rows["codes"].shape[1]
-            classes.append((node, offset, drawn, np.minimum(drawn, copies.take(row))))
-        return Bag(*map(np.concatenate, zip(*classes)), len(classes[0][0]))
+        """A Poisson bootstrap of the rows, with one node for each tree."""
+        seeds, copies = self.blueprint.trees["seed"][tree_nos, None], rows["copies"].copy()
+        draws = poisson(rows["key"].view(np.uint64) ^ seeds, copies)
+        entries = np.flatnonzero(draws > 0)
+        starts = np.arange(len(tree_nos) + 1) * len(rows)
+        sizes = np.diff(np.searchsorted(entries, starts))
+        row, drawn = entries - starts[:-1].repeat(sizes), pick(draws, entries)
+        weight = drawn + 1j * np.minimum(drawn, pick(copies, row))
+        return Bag(sizes, row * rows["codes"].shape[1], pick(rows["label"], row).view(np.uint8), weight)
 
     def draw_slots(self, nodes: np.ndarray) -> Slots:
         """Each node's next slots, along a random walk that visits every slot once."""
-        binning, trees = self.blueprint.binning, self.blueprint.trees.take(nodes["tree"])
+        binning, trees = self.blueprint.binning, pick(self.blueprint.trees, nodes["tree"])
         luck = (mix(nodes["path"] ^ trees["seed"]) >> np.uint64(1)).astype(np.int64)
         stride = binning.strides[(luck >> 32) % len(binning.strides)]
         turn = np.arange(trees["slots"].max())[:, None]
         step = nodes["tried"] + turn
         slot = (luck % binning.width + step * stride) % binning.width
-        column = np.searchsorted(binning.first_slots, slot, side="right") - 1
-        top = binning.top_bins[column] * ((turn < trees["slots"]) & (step < binning.width))
-        code_type = binning.codes_field[1]
-        return Slots(column, (slot - binning.first_slots[column]).astype(code_type), top.astype(code_type))
+        column, low, top = (pick(table, slot) for table in binning.slot_tables)
+        return Slots(column, low, top * ((turn < trees["slots"]) & (step < binning.width)))
 
     @staticmethod
     def histogram(slots: Slots, codes: np.ndarray, bag: Bag) -> np.ndarray:
-        """For every bin of `Slots.bounds`: the buyers' draws, the others' draws, and the rows."""
-        bounds, nodes = slots.bounds(), slots.top.shape[1]
-        counts = np.empty((3, bounds[-1]))
-        for turn, (column, low, top) in enumerate(zip(*slots)):
-            starts = bounds[turn * nodes : (turn + 1) * nodes + 1]
-            code = codes.take(column.take(bag.node) + bag.offset) - low.take(bag.node)
-            cell = (starts - starts[0]).take(bag.node) + np.minimum(code, top.take(bag.node))
-            part = counts[:, starts[0] : starts[-1]]
-            part[0] = np.bincount(cell[: bag.buyers], bag.draws[: bag.buyers], part.shape[1])
-            part[1] = np.bincount(cell[bag.buyers :], bag.draws[bag.buyers :], part.shape[1])
-            part[2] = np.bincount(cell, bag.rows, part.shape[1])
-        return counts
+        """The summed weights, with a row for every bin of `Slots.bounds` and a column per label."""
+        bounds = slots.bounds()
+        counts = np.zeros(2 * bounds[-1], complex)
+        for column, low, top, first in zip(*slots, 2 * bounds[:-1].reshape(slots.top.shape)):
+            bins = np.minimum(bag.codes_above(codes, column, low), top.repeat(bag.sizes))
+            np.add.at(counts, first.repeat(bag.sizes) + (bins + bins + bag.label), bag.weight)
+        return counts.reshape(-1, 2)
 
     def split(self, nodes: np.ndarray, slots: Slots, counts: np.ndarray, first_child: int) -> np.ndarray:
         """Split open `nodes` in place and return their children, to be stored from `first_child`.
 
         A node that none of its slots can split stays open until it has tried them all.
         """
-        bounds = slots.bounds()
-        filled = np.flatnonzero(counts[2] > 0)
-        below = np.zeros((3, len(filled) + 1))
-        np.cumsum(counts.take(filled, axis=1), axis=1, out=below[:, 1:])
+        trees, bounds = pick(self.blueprint.trees, nodes["tree"]), slots.bounds()
+        filled = np.flatnonzero(_rows(counts) > 0)
+        below = np.zeros((len(filled) + 1, 2), complex)
+        np.cumsum(pick(counts, filled, axis=0), axis=0, out=below[1:])
         firsts = np.searchsorted(filled, bounds)
-        totals = np.diff(below.take(firsts[: len(nodes) + 1], axis=1))
-        self._describe(nodes, totals)
+        totals = np.diff(below[firsts[: len(nodes) + 1]], axis=0)
+        if not nodes["depth"].all():
+            self._describe(nodes, totals)
 
-        slot = np.repeat(np.arange(len(bounds) - 1), np.diff(firsts))
+        # A cut may follow any filled bin but the last of its slot.
+        slot = np.arange(len(bounds) - 1).repeat(firsts[1:] - firsts[:-1])
         cut = np.flatnonzero(slot[:-1] == slot[1:])
-        slot = slot.take(cut)
-        node = slot % len(nodes)
-        left = below.take(cut + 1, axis=1) - below.take(firsts.take(slot), axis=1)
-        right = totals.take(node, axis=1) - left
-        min_leaf = np.where(nodes["open"], self.blueprint.trees["min_leaf"][nodes["tree"]], np.inf)
-        allowed = np.minimum(left[2], right[2]) >= min_leaf.take(node)
+        slot = pick(slot, cut)
+        node = slot - slot // len(nodes) * len(nodes)
+        left = pick(below, cut + 1, axis=0) - pick(below, pick(firsts, slot), axis=0)
+        right = pick(totals, node, axis=0) - left
+        min_leaf = np.where(nodes["open"], trees["min_leaf"], np.inf)
+        allowed = np.minimum(_rows(left), _rows(right)) >= pick(min_leaf, node)
         cost = np.where(allowed, self._impurity(left) + self._impurity(right), np.inf)
-        least = np.full(len(nodes), np.inf)
-        np.minimum.at(least, node, cost)
-        tied = np.flatnonzero(allowed & (cost == least.take(node)))
-        parents, first_tied = np.unique(node.take(tied), return_index=True)
-        best = tied.take(first_tied)
+        parents, best = _cheapest(cost, node, len(nodes))
 
-        nodes["tried"] += self.blueprint.trees["slots"][nodes["tree"]]
+        nodes["tried"] += trees["slots"]
         nodes["open"] &= nodes["tried"] < self.blueprint.binning.width
         nodes["open"][parents] = False
-        nodes["left"][parents] = first_child + 2 * np.arange(len(parents))
-        nodes["column"][parents] = slots.column.take(slot[best])
-        nodes["low"][parents] = slots.low.take(slot[best])
+        nodes["left"][parents] = np.arange(first_child, first_child + 2 * len(parents), 2)
+        nodes["column"][parents] = pick(slots.column, slot[best])
+        nodes["low"][parents] = pick(slots.low, slot[best])
         nodes["span"][parents] = filled[cut[best]] - bounds[slot[best]]
-        sides = np.stack([left[:, best], right[:, best]], axis=2)
-        return self._children(nodes.take(parents), sides.reshape(3, -1))
+        return self._children(pick(nodes, parents), np.hstack([left[best], right[best]]).reshape(-1, 2))
 
     def _impurity(self, counts: np.ndarray) -> np.ndarray:
         """Proportional to a node's Gini impurity times its weight."""
-        return counts[0] * counts[1] / (counts[0] * self.buyer_weight + counts[1])
+        others, buyers = counts.real.T
+        return buyers * others / (buyers * self.buyer_weight + others)
 
     def _children(self, parents: np.ndarray, totals: np.ndarray) -> np.ndarray:
         children = np.zeros(2 * len(parents), GROWING_NODE)
@@ -167,42 +158,62 @@ class Splitter:
         children["depth"] = parents["depth"].repeat(2) + 1
         low, column, span = (parents[name].astype(np.uint64) for name in ("low", "column", "span"))
         fork = mix(parents["path"] ^ (low << np.uint64(32) | column << np.uint64(16) | span))
-        children["path"] = np.column_stack([fork, ~fork]).ravel()
+        children["path"][::2], children["path"][1::2] = fork, ~fork
         self._describe(children, totals)
         return children
 
     def _describe(self, nodes: np.ndarray, totals: np.ndarray) -> None:
         """Set the nodes' size and vote from their counts, and open those that may be split."""
-        buyers, others, rows = totals
-        trees = self.blueprint.trees.take(nodes["tree"])
+        (others, buyers), rows = totals.real.T, _rows(totals)
+        trees = pick(self.blueprint.trees, nodes["tree"])
         weight = buyers * self.buyer_weight
         share = np.divide(weight, weight + others, out=nodes["vote"] / VOTE, where=rows > 0)
         nodes["vote"] = np.rint(share * VOTE)
-        nodes["rows"] = np.minimum(rows, np.iinfo(np.int32).max)
+        nodes["rows"] = np.minimum(rows, 2**31 - 1)
         large = rows >= np.maximum(trees["min_split"], 2 * trees["min_leaf"])
         nodes["open"] = large & (buyers * others > 0) & (nodes["depth"] < trees["max_depth"])
 
     def finish(self, roots: np.ndarray, rows: np.ndarray, codes: np.ndarray) -> np.ndarray:
         """Grow open nodes to the end from all of their `rows`, whose flat codes are `codes`."""
         bag = self.bootstrap(rows, roots["tree"])
-        nodes = np.empty(len(roots) + 2 * len(bag.node), GROWING_NODE)
+        nodes = np.empty(len(roots) + 2 * len(bag.offset), GROWING_NODE)
         nodes[: len(roots)] = roots
         size, frontier = len(roots), np.arange(len(roots))
         while len(frontier):
-            level = nodes.take(frontier)
+            level = pick(nodes, frontier)
             slots = self.draw_slots(level)
             children = self.split(level, slots, self.histogram(slots, codes, bag), size)
             nodes.put(frontier, level)
-            nodes[size : size + len(children)] = children
+            nodes.put(np.arange(size, size + len(children)), children)
             size += len(children)
 
-            left = level["left"][:, None]
-            targets = np.where(left > 0, left + (0, 1), frontier[:, None]).ravel()
-            is_open = nodes["open"][targets]
-            frontier, places = np.unique(targets[is_open], return_inverse=True)
-            moves = np.full(len(targets), -1)
-            moves[is_open] = places
-            low, span = (level[name].astype(codes.dtype).take(bag.node) for name in ("low", "span"))
-            code = codes.take(level["column"].astype(np.intp).take(bag.node) + bag.offset)
-            bag = bag.moved(moves.take(2 * bag.node + (code - low > span)))
+            # The next level has the left children, or the unsplit nodes themselves, and then the
+            # right children, as far as they are open.
+            forked = level["left"] > 0
+            targets = np.where(forked, level["left"], frontier), np.where(forked, level["left"] + 1, frontier)
+            left_open, right_open = nodes["open"][targets[0]], nodes["open"][targets[1]] & forked
+            above = bag.codes_above(codes, level["column"].astype(np.intp), level["low"].astype(codes.dtype))
+            span = np.where(forked, level["span"].astype(codes.dtype), ~codes.dtype.type(0))
+            goes_right = above > span.repeat(bag.sizes)
+            lefts = np.flatnonzero(left_open.repeat(bag.sizes) & ~goes_right)
+            rights = np.flatnonzero(right_open.repeat(bag.sizes) & goes_right)
+            ends = bag.sizes.cumsum()
+            new_ends = [[0], lefts.searchsorted(ends[left_open]), len(lefts) + rights.searchsorted(ends[right_open])]
+            bag = bag.regrouped(np.diff(np.concatenate(new_ends)), np.concatenate([lefts, rights]))
+            frontier = np.concatenate([targets[0][left_open], targets[1][right_open]])
         return nodes[:size][list(NODE.names)].astype(NODE)
+
+
+def _rows(counts: np.ndarray) -> np.ndarray:
+    return counts.imag[:, 0] + counts.imag[:, 1]
+
+
+def _cheapest(cost: np.ndarray, owner: np.ndarray, owners: int) -> tuple[np.ndarray, np.ndarray]:
+    """The owners that have a finite cost, and where each one's least cost first occurs."""
+    least = np.full(owners, np.finfo(float).max)
+    np.minimum.at(least, owner, cost)
+    tied = np.flatnonzero(cost == pick(least, owner))
+    first = np.full(owners, len(cost))
+    np.minimum.at(first, owner[tied], tied)
+    found = np.flatnonzero(first < len(cost))
+    return found, first[found]

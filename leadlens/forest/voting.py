@@ -14,7 +14,7 @@ from leadlens.forest.blocks import Blocks, codes_of, parcels_of, records_in, reg
 from leadlens.forest.blueprint import Blueprint
 from leadlens.forest.growth import Capacity, Stand
 from leadlens.forest.splits import NODE, VOTE
-from leadlens.forest.walking import Router, Voter
+from leadlens.forest.walking import Router, Voter, pick
 from leadlens.functions.sql import derive, named
 from leadlens.operators.encoding import CATEGORIES, NUMBERS
 from leadlens.operators.joins import lookup
@@ -71,7 +71,7 @@ def _add_votes(
                 rows["codes"], rows["position"] = codes, np.arange(len(codes))
                 for regions, bounds, positions in router.route(codes):
                     origin = pa.repeat(block_id, len(regions))
-                    sent = parcels_of(rows.take(positions), bounds)
+                    sent = parcels_of(pick(rows, positions), bounds)
                     yield pa.record_batch({"region": regions, "block_id": origin, "data": sent})
 
     def vote(parcels: pa.Table, branches: pa.Table) -> pa.Table:
@@ -152,7 +152,7 @@ def score_by_broadcast(stands: Sequence[Stand], blueprint: Blueprint) -> Column:
             codes = codes_of(blueprint.binning, numbers, categories)
             yield pa.array(sum(stand.votes(codes) for stand in local_stands) / _full_votes(blueprint)[0])
 
-    return F.arrow_udf(probability, "double", F.ArrowUDFType.SCALAR_ITER)(NUMBERS, CATEGORIES)
+    return F.arrow_udf(probability, "double")(NUMBERS, CATEGORIES)
 
 
 class _LocalStand:
@@ -170,6 +170,6 @@ class _LocalStand:
         sums = self._trunk.votes(codes)[0]
         for regions, bounds, positions in self._router.route(codes):
             for region, rows in zip(regions, np.split(positions, bounds[1:-1])):
-                inside = codes.take(rows, axis=0)
+                inside = pick(codes, rows, axis=0)
                 sums[rows] += sum(voter.votes(inside)[0] for voter in self._branches[region])
         return sums

@@ -12,6 +12,11 @@ from leadlens.forest.blueprint import Blueprint
 PAIRS_AT_ONCE = 2**16
 
 
+def pick(values: np.ndarray, indices: np.ndarray, axis: int | None = None) -> np.ndarray:
+    """`values.take(indices)` for indices known to be in range; this mode is the fastest by far."""
+    return values.take(indices, axis, mode="wrap")
+
+
 def in_batches(trees: np.ndarray, rows: int) -> Iterator[np.ndarray]:
     """Slices of `trees` that make about PAIRS_AT_ONCE pairs with this many rows."""
     step = max(1, PAIRS_AT_ONCE // max(1, rows))
@@ -22,7 +27,7 @@ class Walker:
     """Walks rows down an array of nodes. A row that has reached a leaf stays there."""
 
     def __init__(self, nodes: np.ndarray, blueprint: Blueprint) -> None:
-        code_type = blueprint.binning.codes_field[1]
+        code_type = blueprint.binning.code_type
         self.is_fork = nodes["left"] > 0
         self.roots = np.arange(len(nodes) - 2 * np.count_nonzero(self.is_fork))
         self._left = np.where(self.is_fork, nodes["left"], np.arange(len(nodes)))
@@ -36,11 +41,11 @@ class Walker:
         leaves, walking = np.empty_like(node), np.arange(len(node))
         while len(node):
             for _ in range(self._steps_between_checks):
-                code = codes.take(self._column.take(node) + offset)
-                node = self._left.take(node) + (code - self._low.take(node) > self._span.take(node))
+                above = pick(codes, pick(self._column, node) + offset) - pick(self._low, node)
+                node = pick(self._left, node) + (above > pick(self._span, node))
             leaves[walking] = node
-            going_on = np.flatnonzero(self.is_fork.take(node))
-            node, offset, walking = node.take(going_on), offset.take(going_on), walking.take(going_on)
+            going_on = np.flatnonzero(pick(self.is_fork, node))
+            node, offset, walking = (pick(column, going_on) for column in (node, offset, walking))
         return leaves
 
     def leaves(self, roots: np.ndarray, codes: np.ndarray) -> np.ndarray:
@@ -63,7 +68,7 @@ class Router(Walker):
     def route(self, codes: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
         """Batches of (regions, bounds, positions): region i has positions[bounds[i]:bounds[i + 1]]."""
         for roots in in_batches(self._guides, len(codes)):
-            region = self._region.take(self.leaves(roots, codes)).ravel()
+            region = pick(self._region, self.leaves(roots, codes)).ravel()
             pairs = np.flatnonzero(region >= 0)
             pairs = pairs[np.argsort(region[pairs], kind="stable")]
             bounds = np.flatnonzero(np.diff(region[pairs], prepend=-1, append=-2))
@@ -101,5 +106,5 @@ class Voter(Walker):
             leaves = self.leaves(roots, codes)
             for total, members, votes in zip(sums, self._members[:, roots], self._votes):
                 if members.any():
-                    total += votes.take(leaves[members]).sum(axis=0, dtype=np.int64)
+                    total += pick(votes, leaves[members]).sum(axis=0, dtype=np.int64)
         return sums - self._given[:, None]

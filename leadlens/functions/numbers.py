@@ -22,9 +22,14 @@ def finite(number: str) -> str:
     return f"IF(abs(double({number})) < double('inf'), double({number}), NULL)"
 
 
+def _is_small_whole(text: str) -> str:
+    """Whether the text is one or two digits. Most fields are, and this spares them the pattern."""
+    return f"(octet_length({text}) <= 2 AND {text} >= '0' AND {text} < ':' AND right({text}, 1) BETWEEN '0' AND '9')"
+
+
 def decimal_to_double(text: str) -> str:
     """Decimal notation as a double, which overflows to infinity; null for any other text."""
-    return f"IF({matches(text, _NUMBER)}, try_cast({text} AS double), NULL)"
+    return f"IF({_is_small_whole(text)} OR {matches(text, _NUMBER)}, try_cast({text} AS double), NULL)"
 
 
 def is_number(text: str) -> str:
@@ -50,12 +55,14 @@ def narrowed(number: str, text: str, dtype: str) -> str:
 
 def field_kind(text: str) -> str:
     """A bit that says what a CSV field can be read as; see `inferred_type`."""
-    return f"""CASE WHEN {text} IS NULL OR {is_na_token(text)} THEN {_MISSING}
+    return f"""CASE WHEN {_is_small_whole(text)} THEN {_WHOLE}
+                    WHEN {text} IS NULL OR {is_na_token(text)} THEN {_MISSING}
+                    WHEN {text} >= 'A' THEN IF(
+                        octet_length({text}) <= 5 AND {matches(text, _BOOLEAN)}, {_TRUTH}, {_WORD})
                     WHEN {matches(text, _SHORT_INTEGER)} THEN {_WHOLE}
                     WHEN {is_number(text)} THEN IF(
                         {matches(text, _INTEGER)} AND try_cast({text} AS bigint) IS NOT NULL,
                         {_WHOLE}, {_FRACTIONAL})
-                    WHEN {matches(text, _BOOLEAN)} THEN {_TRUTH}
                     ELSE {_WORD} END"""
 
 

@@ -64,7 +64,7 @@ def derive(df: DataFrame, expressions: Mapping[str, str]) -> DataFrame:
     return df.withColumns({name: F.expr(sql) for name, sql in expressions.items()})
 
 
-def stacked(values: Mapping[str, Iterable[str]], *aliases: str) -> str:
+def stacked(values: Mapping[str | int, Iterable[str]], *aliases: str) -> str:
     """A generator with one row per entry: its key, then its expressions, named by `aliases`."""
     cells = ", ".join(", ".join([literal(key), *row]) for key, row in values.items())
     return f"stack({len(values)}, {cells}) AS ({listed(aliases)})"

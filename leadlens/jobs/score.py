@@ -2,31 +2,44 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from leadlens.models.scoring import score_valid_requests
 from leadlens.models.store import load_model
-from leadlens.operators.forms import Form, with_defaults
+from leadlens.operators.cleaning import trim_headers, with_table_names
+from leadlens.operators.forms import STANDARD_FORM, Form, conform_columns, validate_domains
 from leadlens.runtime import concurrently
 from leadlens.sources.customers import read_customers
 from leadlens.sources.tables import write_table
 
 
+def validate_requests(spark: SparkSession, requests_path: str, output: str, form: Form = STANDARD_FORM) -> DataFrame:
+    """Replace the tables `valid` and `quarantine` under `output`, and return their rows together."""
+    checked = validate_domains(_read_requests(spark, requests_path, form), form)
+    return _store(output, valid=checked.where("valid"), quarantine=checked.where("NOT valid"))
+
+
 def score_requests(
-    spark: SparkSession, requests_path: str, output: str, model_store: str, form: Form
+    spark: SparkSession, requests_path: str, output: str, model_store: str, form: Form = STANDARD_FORM
 ) -> DataFrame:
-    """Score a table of requests with the store's current model; repeated rows count once.
+    """Score a table of requests with the store's current model.
 
     Replaces the tables `scored` and `quarantine` under `output`, both of which keep the
-    requests' own columns, and returns their rows together. A feature column that the table
-    lacks takes the form's default.
+    requests' own columns, and returns their rows together.
     """
     model = load_model(spark, model_store)
-    requests = with_defaults(read_customers(spark, requests_path).distinct(), form)
-    scored, rejected = score_valid_requests(requests, form, model)
-    scored, rejected = concurrently(
-        spark,
-        lambda: write_table(scored, f"{output}/scored"),
-        lambda: write_table(rejected, f"{output}/quarantine"),
-    )
-    return scored.unionByName(rejected, allowMissingColumns=True)
+    scored, rejected = score_valid_requests(_read_requests(spark, requests_path, form), form, model)
+    return _store(output, scored=scored, quarantine=rejected)
+
+
+def _read_requests(spark: SparkSession, path: str, form: Form) -> DataFrame:
+    """The distinct requests, with the form's default in any feature column that they lack."""
+    return conform_columns(with_table_names(trim_headers(read_customers(spark, path))).distinct(), form)
+
+
+def _store(output: str, **tables: DataFrame) -> DataFrame:
+    writes = (partial(write_table, rows, f"{output}/{name}") for name, rows in tables.items())
+    accepted, rejected = concurrently(tables["quarantine"].sparkSession, *writes)
+    return accepted.unionByName(rejected, allowMissingColumns=True)

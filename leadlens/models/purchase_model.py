@@ -12,14 +12,12 @@ from leadlens.forest.settings import COMPACT, ForestSettings
 from leadlens.forest.shallow import ShallowForest
 from leadlens.functions.sql import derive, quoted
 from leadlens.operators.cleaning import require_columns
-from leadlens.operators.encoding import CATEGORIES, NUMBERS, FeatureEncoder, FeatureRoles
+from leadlens.operators.encoding import CATEGORIES, NUMBERS, STANDARD_ROLES, FeatureEncoder, FeatureRoles
 from leadlens.operators.weighting import ClassBalance
 from leadlens.runtime import concurrently
-from leadlens.schema import LABEL, NUMERIC_FEATURES, SEED, TEXT_FEATURES
+from leadlens.schema import LABEL, SEED
 from leadlens.sources import files
 
-STANDARD_ROLES = FeatureRoles(NUMERIC_FEATURES, TEXT_FEATURES)
-
 Forest = ShallowForest | DeepForest
 _LEARNERS = {learner.__name__: learner for learner in (ShallowForest, DeepForest)}
 
@@ -55,9 +53,9 @@ class TrainingSet:
         )
         return cls(rows, label, encoder, balance)
 
-    def encoded(self) -> DataFrame:
-        """The encoded features and `label`, as the forests take them."""
-        return self.encoder.encode(self.rows).selectExpr(NUMBERS, CATEGORIES, f"{quoted(self.label)} AS label")
+    def examples(self) -> DataFrame:
+        """The encoded rows, as the forests take them."""
+        return self.encoder.examples(self.rows, self.label)
 
 
 @dataclass(frozen=True)
@@ -79,7 +77,7 @@ class PurchaseModel:
         """Fit a forest: with MLlib if that suits the settings, unless a `learner` is named."""
         if learner is None:
             learner = ShallowForest if ShallowForest.suits(settings, training.encoder.width) else DeepForest
-        forest = learner.fit(training.encoded(), training.encoder, settings, training.balance, seed)
+        forest = learner.fit(training.examples(), training.encoder, settings, training.balance, seed)
         return cls.from_forest(training, forest, settings)
 
     @classmethod
@@ -106,9 +104,9 @@ class PurchaseModel:
         return self.forest.score(self.encoder.encode(df)).drop(NUMBERS, CATEGORIES)
 
     def save(self, spark: SparkSession, path: str) -> None:
-        """Write everything that `load` needs to the folder at `path`."""
-        self.encoder.save(spark, f"{path}/encoder")
+        """Write everything that `load` needs to a new folder at `path`."""
         self.forest.save(f"{path}/forest")
+        self.encoder.save(spark, f"{path}/encoder")
         files.write_document(spark, f"{path}/metadata.json", self.metadata)
 
     @classmethod

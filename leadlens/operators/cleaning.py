@@ -9,7 +9,9 @@ from pyspark.sql import DataFrame
 
 from leadlens.functions.sql import derive, listed, named, quoted
 from leadlens.functions.text import recoded, stripped
-from leadlens.schema import TABLE_SPEC, SchemaError, TableSpec
+from leadlens.schema import TABLE_NAMES, TABLE_SPEC, SchemaError, TableSpec
+
+_GLANCE_ROWS = 1000
 
 
 def columns_of_type(df: DataFrame, *dtypes: str) -> list[str]:
@@ -33,6 +35,11 @@ def trim_headers(df: DataFrame) -> DataFrame:
     return df.toDF(*names)
 
 
+def with_table_names(df: DataFrame) -> DataFrame:
+    """Rename the columns that go by their CSV names, so that one model serves both kinds of input."""
+    return df.toDF(*(TABLE_NAMES.get(name, name) for name in df.columns))
+
+
 def drop_columns(df: DataFrame, names: Collection[str]) -> DataFrame:
     """Drop the columns with exactly these names; `DataFrame.drop` would ignore case."""
     kept = {f"c{i}": name for i, name in enumerate(df.columns) if name not in names}
@@ -101,10 +108,15 @@ def is_constant(value: str) -> str:
 
 
 def find_constant_columns(df: DataFrame, keep: Collection[str] = ()) -> list[str]:
-    """The columns outside `keep` that carry no information, found in one pass."""
-    names = [name for name in df.columns if name not in keep]
-    verdicts = df.selectExpr(*(is_constant(quoted(name)) for name in names)).first() if names else ()
-    return [name for name, constant in zip(names, verdicts) if constant]
+    """The columns outside `keep` that carry no information.
+
+    A few rows prove most columns to vary, so the pass over all rows reads only the rest.
+    """
+    suspects = [name for name in df.columns if name not in keep]
+    for rows in (df.coalesce(1).limit(_GLANCE_ROWS), df):
+        verdicts = rows.selectExpr(*(is_constant(quoted(c)) for c in suspects)).first() if suspects else ()
+        suspects = [name for name, constant in zip(suspects, verdicts) if constant]
+    return suspects
 
 
 def drop_constant_columns(df: DataFrame, keep: Collection[str] = ()) -> DataFrame:

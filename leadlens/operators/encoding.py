@@ -14,14 +14,14 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, NumericType, StringType
 
-from leadlens.functions.numbers import finite
 from leadlens.functions.sql import derive, literal, one_of, quoted
 from leadlens.operators import statistics
 from leadlens.operators.cleaning import require_columns
+from leadlens.operators.distributions import Distribution, number_distributions
 from leadlens.operators.joins import lookup
 from leadlens.operators.ranking import with_sorted_index
 from leadlens.runtime import concurrently, materialize
-from leadlens.schema import SchemaError
+from leadlens.schema import NUMERIC_FEATURES, TEXT_FEATURES, SchemaError
 from leadlens.sources import files
 from leadlens.sources.tables import summary_frame, write_table
 
@@ -45,6 +45,9 @@ class FeatureRoles(NamedTuple):
     text: tuple[str, ...]
 
 
+STANDARD_ROLES = FeatureRoles(NUMERIC_FEATURES, TEXT_FEATURES)
+
+
 def select_features(df: DataFrame, exclude: Collection[str] = ()) -> FeatureRoles:
     """Sort the columns outside `exclude` by type; booleans count as numbers."""
     fields = [field for field in df.schema if field.name not in exclude]
@@ -66,9 +69,16 @@ class NumberFeature:
     std: float
     quantiles: Sequence[float]
 
+    @classmethod
+    def of(cls, name: str, values: Distribution) -> NumberFeature:
+        """From training values, of which there must be some."""
+        quantiles = sorted({float(values.cells.low.iloc[0]), *values.quantiles(_QUANTILE_BINS)})
+        return cls(name, values.median, *values.filled_moments(), quantiles)
+
     def filled(self) -> str:
         """SQL for the value as a double, with the median for null, NaN and infinities."""
-        return f"coalesce({finite(quoted(self.name))}, {literal(self.median)})"
+        value = f"double({quoted(self.name)})"
+        return f"IF(abs({value}) < double('inf'), {value}, {literal(self.median)})"
 
     def scaled(self) -> str:
         """SQL for the filled value in standard deviations from the mean."""
@@ -111,12 +121,12 @@ class FeatureEncoder:
     @classmethod
     def fit(cls, train: DataFrame, roles: FeatureRoles) -> FeatureEncoder:
         """Learn all statistics exactly, from every training row."""
-        return _learn(derive(train, {"fold_no": "0"}), roles, None)[0]
+        return _learn(derive(train, {"fold_no": "0"}), roles, 1)[0]
 
     @classmethod
     def fit_outside_folds(cls, folded: DataFrame, roles: FeatureRoles, folds: int) -> list[FeatureEncoder]:
         """One encoder per fold_no, learned from the other folds' rows, all in the same passes."""
-        return _learn(folded, roles, folds)
+        return _learn(_outside_each_fold(folded, folds), roles, folds)
 
     @property
     def width(self) -> int:
@@ -146,6 +156,16 @@ class FeatureEncoder:
             f"CAST(array({', '.join(category_nos)}) AS array<int>) AS {CATEGORIES}",
         )
 
+    def examples(self, df: DataFrame, label: str, *others: str) -> DataFrame:
+        """What a forest learns from: key, NUMBERS, CATEGORIES, label and `others` (SQL).
+
+        The key seeds a row's random draws. It hashes the filled values and not the scaled ones,
+        whose last bits depend on the order in which the mean was summed.
+        """
+        values = [feature.filled() for feature in (*self.numbers, *self.texts)]
+        key = f"xxhash64({', '.join([quoted(label), *values])}) AS key"
+        return self.encode(df).selectExpr(key, NUMBERS, CATEGORIES, f"tinyint({quoted(label)}) AS label", *others)
+
     def _indicator_slots(self) -> list[str]:
         """Per text feature of an encoded row, SQL for its slot; null for an unseen value."""
         firsts = accumulate((text.size for text in self.texts), initial=len(self.numbers))
@@ -172,14 +192,14 @@ class FeatureEncoder:
 
     def vectorize(self, encoded: DataFrame, output: str = "features") -> DataFrame:
         """Add the MLlib vector of each encoded row: dense while narrow, otherwise sparse."""
-        numbers = [f"{NUMBERS}[{i}]" for i in range(len(self.numbers))]
         if self.width <= _DENSE_WIDTH or not self.texts:
-            indicators = [
-                f"double({CATEGORIES}[{i}] = {no})" for i, text in enumerate(self.texts) for no in range(text.size)
+            # Each block is a window on a single 1 between zeros, which keeps generated code small.
+            blocks = [
+                f"slice({literal([0.0] * t.size + [1.0] + [0.0] * t.size)}, {t.size + 1} - {CATEGORIES}[{i}], {t.size})"
+                for i, t in enumerate(self.texts)
             ]
-            slots = f"CAST(array({', '.join(numbers + indicators)}) AS array<double>)"
-            return encoded.withColumn(output, array_to_vector(F.expr(slots)))
-        scalars = {f"_number{i}": F.expr(number) for i, number in enumerate(numbers)}
+            return encoded.withColumn(output, array_to_vector(F.expr(f"concat({', '.join([NUMBERS, *blocks])})")))
+        scalars = {f"_number{i}": F.expr(f"{NUMBERS}[{i}]") for i in range(len(self.numbers))}
         # The declared sizes spare the one-hot encoder a pass. It drops the last, unseen, category.
         indexes = {
             f"_index{i}": F.expr(f"{CATEGORIES}[{i}]").alias(
@@ -217,25 +237,21 @@ class FeatureEncoder:
         )
 
 
-def _learn(folded: DataFrame, roles: FeatureRoles, folds: int | None) -> list[FeatureEncoder]:
-    """Encoders from the rows outside each of the `folds`, or from all rows if there are none."""
+def _outside_each_fold(folded: DataFrame, folds: int) -> DataFrame:
+    """Each row once under every fold_no other than its own."""
+    others = ", ".join(f"(fold_no + {step}) % {folds}" for step in range(1, folds))
+    return derive(folded, {"fold_no": f"explode(array({others}))"})
 
-    def to_learn_from(counts: DataFrame) -> DataFrame:
-        return statistics.outside_each_fold(counts, folds) if folds else counts
+
+def _learn(folded: DataFrame, roles: FeatureRoles, folds: int) -> list[FeatureEncoder]:
+    """One encoder from the rows of each fold_no."""
 
     def learn_numbers() -> dict[tuple[int, str], NumberFeature]:
-        counts = to_learn_from(statistics.number_counts(folded, roles.numeric, ["fold_no"]))
-        learned = statistics.number_statistics(counts, ["fold_no"], _QUANTILE_BINS)
-        return {
-            (row.fold_no, row.column_name): NumberFeature(
-                row.column_name, row.median, row.mean, row.std, sorted({row.lowest, *row.quantiles})
-            )
-            for row in learned.collect()
-            if row.median is not None
-        }
+        found = number_distributions(folded, roles.numeric, "fold_no")
+        return {key: NumberFeature.of(key[1], values) for key, values in found.items() if values.count}
 
     def learn_texts() -> dict[tuple[int, str], TextFeature]:
-        return _learn_texts(materialize(to_learn_from(statistics.text_counts(folded, roles.text, ["fold_no"]))))
+        return _learn_texts(materialize(statistics.text_counts(folded, roles.text, ["fold_no"])))
 
     numbers, texts = concurrently(
         folded.sparkSession, learn_numbers if roles.numeric else dict, learn_texts if roles.text else dict
@@ -298,24 +314,27 @@ def impute_mode(df: DataFrame, train: DataFrame, columns: Sequence[str]) -> Data
 
 def fold_feature_stats(folded: DataFrame, roles: FeatureRoles, folds: int) -> DataFrame:
     """Per fold_no and feature, what an encoder would learn from the other folds' rows."""
-    by = ["fold_no"]
-    number_counts = statistics.outside_each_fold(statistics.number_counts(folded, roles.numeric, by), folds)
-    text_counts = statistics.outside_each_fold(statistics.text_counts(folded, roles.text, by), folds)
-    learned = statistics.number_statistics(number_counts, by).unionByName(
-        statistics.text_statistics(text_counts, by), allowMissingColumns=True
+    spark, outside = folded.sparkSession, _outside_each_fold(folded, folds)
+    numbers, texts = concurrently(
+        spark,
+        lambda: number_distributions(outside, roles.numeric, "fold_no"),
+        statistics.text_statistics(statistics.text_counts(outside, roles.text, ["fold_no"]), ["fold_no"]).collect,
     )
-    grid = [{"fold_no": fold, "column_name": name} for fold in range(folds) for name in roles.numeric + roles.text]
-    return (
-        summary_frame(folded.sparkSession, grid, "fold_no int, column_name string")
-        .join(learned, ["fold_no", "column_name"], "left")
-        .selectExpr(
-            "fold_no",
-            "column_name",
-            "coalesce(row_count, 0) AS fit_rows",
-            "median AS fill_number",
-            "mean",
-            "std",
-            "mode AS fill_text",
-            "nullif(categories, 0) AS categories",
-        )
+    learned = {}
+    for key, values in numbers.items():
+        figures = (values.median, *values.filled_moments()) if values.count else ()
+        learned[key] = {"fit_rows": values.row_count, **dict(zip(("fill_number", "mean", "std"), figures))}
+    for row in texts:
+        figures = {"fit_rows": row.row_count, "fill_text": row.mode, "categories": row.categories or None}
+        learned[row.fold_no, row.column_name] = figures
+    rows = [
+        {"fold_no": fold, "column_name": name, **learned.get((fold, name), {"fit_rows": 0})}
+        for fold in range(folds)
+        for name in roles.numeric + roles.text
+    ]
+    return summary_frame(
+        spark,
+        rows,
+        "fold_no int, column_name string, fit_rows bigint, fill_number double, mean double, std double, "
+        "fill_text string, categories bigint",
     )

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 
 from leadlens.functions.sql import literal, named, one_of, quoted, stacked
 from leadlens.operators.parsing import parse_columns
-from leadlens.schema import FEATURE_FIELDS, Field
+from leadlens.schema import FEATURE_FIELDS, PRODUCTS, Field
 from leadlens.sources.tables import summary_frame
 
 
@@ -63,6 +63,37 @@ class Form:
         return f"({value} IS NOT NULL AND ({' OR '.join(faults) or 'false'}))"
 
 
+# The sales form's defaults, inclusive limits and choices.
+STANDARD_FORM = Form(
+    {
+        "age": Question("Age", "35", 18.0, 100.0),
+        "type_of_contact": Question(
+            "TypeofContact", "Company Invited", allowed_texts=("Company Invited", "Self Enquiry")
+        ),
+        "city_tier": Question("CityTier", "1", allowed_numbers=(1.0, 2.0, 3.0)),
+        "duration_of_pitch": Question("DurationOfPitch", "15.0", 0.0, 120.0),
+        "occupation": Question(
+            "Occupation", "Salaried", allowed_texts=("Salaried", "Small Business", "Large Business", "Free Lancer")
+        ),
+        "gender": Question("Gender", "Male", allowed_texts=("Male", "Female")),
+        "number_of_person_visiting": Question("NumberOfPersonVisiting", "2", 1.0, 20.0),
+        "number_of_followups": Question("NumberOfFollowups", "3.0", 0.0, 20.0),
+        "product_pitched": Question("ProductPitched", "Basic", allowed_texts=PRODUCTS),
+        "preferred_property_star": Question("PreferredPropertyStar", "3.0", allowed_numbers=(3.0, 4.0, 5.0)),
+        "marital_status": Question("MaritalStatus", "Single", allowed_texts=("Single", "Married", "Divorced")),
+        "number_of_trips": Question("NumberOfTrips", "2.0", 0.0, 50.0),
+        "passport": Question("Passport", "0", allowed_numbers=(0.0, 1.0)),
+        "pitch_satisfaction_score": Question("PitchSatisfactionScore", "1", allowed_numbers=(1.0, 2.0, 3.0, 4.0, 5.0)),
+        "own_car": Question("OwnCar", "0", allowed_numbers=(0.0, 1.0)),
+        "number_of_children_visiting": Question("NumberOfChildrenVisiting", "0.0", 0.0, 10.0),
+        "designation": Question(
+            "Designation", "Executive", allowed_texts=("Executive", "Manager", "Senior Manager", "AVP", "VP")
+        ),
+        "monthly_income": Question("MonthlyIncome", "25000.0", 0.0, 1_000_000.0),
+    }
+)
+
+
 def conform_records(posts: DataFrame, form: Form) -> DataFrame:
     """Replace `answers`, a list of (field_name, field_text), by one typed column per feature.
 
@@ -84,12 +115,20 @@ def conform_records(posts: DataFrame, form: Form) -> DataFrame:
     return parse_columns(answers.selectExpr("*", *places), texts, others)
 
 
-def with_defaults(requests: DataFrame, form: Form) -> DataFrame:
-    """Add the feature columns that a typed table lacks, holding the form's defaults."""
-    absent = [field for field in form.fields if field.name not in requests.columns]
-    defaults = {name: question.default_text for name, question in form.questions.items()}
-    texts = {field: f"string({literal(defaults.get(field.name))})" for field in absent}
-    return parse_columns(requests, texts, requests.columns) if absent else requests
+def conform_columns(requests: DataFrame, form: Form) -> DataFrame:
+    """Give a table every feature column, as text or as a number like the form asks for it.
+
+    An absent column takes the form's default. Text that should be a number but is none is null.
+    """
+    dtypes, texts = dict(requests.dtypes), {}
+    for field in form.fields:
+        if field.name not in dtypes:
+            question = form.questions.get(field.name)
+            texts[field] = f"string({literal(question and question.default_text)})"
+        elif (dtypes[field.name] == "string") != (field.dtype == "string"):
+            texts[field] = f"string({quoted(field.name)})"
+    changed = {field.name for field in texts}
+    return parse_columns(requests, texts, [c for c in requests.columns if c not in changed]) if texts else requests
 
 
 def validate_domains(requests: DataFrame, form: Form) -> DataFrame:
@@ -109,19 +148,23 @@ def validate_domains(requests: DataFrame, form: Form) -> DataFrame:
 def form_coverage(df: DataFrame, form: Form) -> DataFrame:
     """Per feature, even without rows: gaps, values that break the form, and the numeric range.
 
-    Only breaking values are told apart, so nearly all rows collapse before the shuffle.
+    Rows are grouped by their breaking values alone, so nearly all collapse into one group.
     """
-    cells = {}
-    for field in form.fields:
+    broken, measures = {}, {"n": "count(*)"}
+    for i, field in enumerate(form.fields):
         value = quoted(field.name)
         number = "double(NULL)" if field.dtype == "string" else f"nanvl(double({value}) + 0D, NULL)"
         shown = value if field.dtype == "string" else number
-        broken = f"IF({form.breaks(field)}, string({shown}), NULL)"
-        cells[field.name] = [number, f"{shown} IS NULL", broken]
+        broken[f"broken{i}"] = f"IF({form.breaks(field)}, {shown}, NULL)"
+        measures |= {f"known{i}": f"count({shown})", f"low{i}": f"min({number})", f"high{i}": f"max({number})"}
+    cells = {
+        field.name: ["n", f"n - known{i}", f"string(broken{i})", f"low{i}", f"high{i}"]
+        for i, field in enumerate(form.fields)
+    }
     groups = (
-        df.selectExpr(stacked(cells, "column_name", "number", "missing", "broken"))
-        .groupBy("column_name", "broken")
-        .agg(*named(n="count(*)", gaps="count_if(missing)", low="min(number)", high="max(number)"))
+        df.groupBy(*named(**broken))
+        .agg(*named(**measures))
+        .selectExpr(stacked(cells, "column_name", "n", "gaps", "broken", "low", "high"))
     )
     names = summary_frame(df.sparkSession, [{"column_name": c} for c in cells], "column_name string")
     return (
@@ -132,7 +175,7 @@ def form_coverage(df: DataFrame, form: Form) -> DataFrame:
                 row_count="coalesce(sum(n), 0)",
                 missing_count="coalesce(sum(gaps), 0)",
                 broken_count="sum(IF(broken IS NULL, 0, n))",
-                broken_values="count(broken)",
+                broken_values="count(DISTINCT broken)",
                 lowest="min(low)",
                 highest="max(high)",
             )

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from leadlens.functions.sql import derive, listed, one_of
-from leadlens.runtime import materialize_measured, parallelism
+from leadlens.runtime import materialize_measured, shuffle_width
 
 BROADCAST_BYTES = 32 * 2**20
 
@@ -35,8 +35,10 @@ def salted_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str
     table = table.withColumns({key: F.col(key).cast(key_types[key]) for key in keys})
     key_hash = f"xxhash64({listed(keys)})"
     hot_hashes = rows.selectExpr(f"{key_hash} AS key").freqItems(["key"], HOT_SHARE).first()[0]
-    salts = f"IF({one_of(key_hash, hot_hashes)}, {parallelism(rows.sparkSession)}, 1)"
-    # Salting by content sends a row to the same task when its stage is retried.
-    dealt = derive(rows, {"_salt": f"int(pmod(xxhash64(*), {salts}))"})
+    salts = f"IF({one_of(key_hash, hot_hashes)}, {shuffle_width(rows.sparkSession)}, 1)"
+    # Salting by content sends a row to the same task when its stage is retried. Identical rows
+    # stay together, and are left to Spark's adaptive splitting of skewed partitions.
+    content = listed(name for name, dtype in rows.dtypes if "map<" not in dtype)
+    dealt = derive(rows, {"_salt": f"int(pmod(xxhash64({content}), {salts}))"})
     replicated = derive(table, {"_salt": f"explode(sequence(0, {salts} - 1))"})
     return dealt.join(replicated, [*keys, "_salt"], how).drop("_salt")

@@ -10,11 +10,12 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
-from leadlens.functions.numbers import finite
 from leadlens.functions.sql import literal, named, quoted, stacked
+from leadlens.operators.distributions import Distribution, number_distributions
+from leadlens.operators.encoding import CATEGORIES, FeatureEncoder, FeatureRoles
 from leadlens.operators.joins import lookup
-from leadlens.operators.statistics import number_counts, number_statistics, text_counts, value_counts
-from leadlens.runtime import materialize
+from leadlens.operators.statistics import text_counts, value_counts
+from leadlens.runtime import concurrently, materialize
 
 _MONTH = "trunc(date(received_at), 'month') AS month"
 _MONTH_TEXT = "left(string(month), 7) AS month"
@@ -44,15 +45,17 @@ def unseen_categories(train: DataFrame, requests: DataFrame, columns: Sequence[s
     )
 
 
-def _decile_bins(train: DataFrame, columns: Sequence[str]) -> Mapping[str, str]:
-    """Per column, SQL for how many exact training deciles lie below its value."""
-    statistics = number_statistics(number_counts(train, columns), parts=10)
-    deciles = dict(statistics.select("column_name", "quantiles").collect())
-    bins = {}
-    for name in columns:
-        passed = [f"int({quoted(name)} > {literal(edge)})" for edge in deciles.get(name, [])]
-        bins[name] = f"IF({finite(quoted(name))} IS NULL, NULL, {' + '.join(['0', *passed])})"
-    return bins
+def _drift_bins(
+    distributions: Mapping[tuple[int, str], Distribution], encoder: FeatureEncoder, roles: FeatureRoles
+) -> list[str]:
+    """Per feature, SQL for the number of an encoded row's bin; -1 for a missing value."""
+    bins = []
+    for name in roles.numeric:
+        deciles = distributions[0, name].quantiles(10) if distributions else []
+        passed = " + ".join(["0", *(f"int({quoted(name)} > {literal(edge)})" for edge in deciles)])
+        bins.append(f"IF(abs(double({quoted(name)})) < double('inf'), {passed}, -1) AS {quoted(name)}")
+    categories = {text.name: f"{CATEGORIES}[{i}]" for i, text in enumerate(encoder.texts)}
+    return bins + [f"IF({quoted(c)} IS NULL, -1, {categories.get(c, 0)}) AS {quoted(c)}" for c in roles.text]
 
 
 def _psi_term(actual: str, expected: str) -> str:
@@ -60,38 +63,38 @@ def _psi_term(actual: str, expected: str) -> str:
     return f"({actual} - {expected}) * ln({actual} / {expected})"
 
 
-def feature_drift(
-    train: DataFrame, requests: DataFrame, numeric: Sequence[str], text: Sequence[str]
-) -> DataFrame:
+def feature_drift(train: DataFrame, requests: DataFrame, roles: FeatureRoles) -> DataFrame:
     """The population stability index (psi) of every feature, per month of arrival.
 
     Numbers are binned at the training deciles. Text has a bin per training value and one for
     all other values. Missing values have a bin of their own.
     """
-    bins = {**_decile_bins(train, numeric), **{name: quoted(name) for name in text}}
-    binned = [f"{sql} AS {quoted(name)}" for name, sql in bins.items()]
-    as_text = {name: f"string({quoted(name)})" for name in bins}
-    expected = value_counts(train.selectExpr(*binned), as_text).selectExpr(
-        "column_name", "array(value) AS bin", f"row_count / {max(train.count(), 1)} AS expected"
+    distributions, encoder = concurrently(
+        train.sparkSession,
+        lambda: number_distributions(train, roles.numeric, exact_parts=10),
+        lambda: FeatureEncoder.fit(train, FeatureRoles((), roles.text)),
     )
-    arrived = requests.selectExpr("request_id", _MONTH, *binned).distinct()
-    # Wrapping the value in an array lets the join match the bin of missing values too.
-    actual = value_counts(arrived, as_text, ["month"]).selectExpr("*", "array(value) AS bin")
-    is_other = f"expected IS NULL AND value IS NOT NULL AND array_contains({literal(text)}, column_name)"
-    per_bin = (
-        actual.join(expected, ["column_name", "bin"], "left")
-        .groupBy("month", "column_name", *named(merged_bin=f"IF({is_other}, NULL, bin)"))
-        .agg(*named(row_count="sum(row_count)", expected="coalesce(max(expected), 0D)"))
+    bins = _drift_bins(distributions, encoder, roles)
+    features = {name: quoted(name) for name in roles.numeric + roles.text}
+    train_rows = max((values.row_count for values in distributions.values()), default=1)
+    expected = value_counts(encoder.encode(train).selectExpr(*bins), features).selectExpr(
+        "column_name", "value", f"row_count / {train_rows} AS expected"
     )
-    per_bin = materialize(per_bin)
-    months = per_bin.groupBy("month").agg(*named(requests=f"sum(row_count) div {len(bins)}"))
+    arrived = encoder.encode(requests).selectExpr("request_id", _MONTH, *bins).distinct()
+    expected, actual = concurrently(
+        train.sparkSession,
+        lambda: materialize(expected),
+        lambda: materialize(value_counts(arrived, features, ["month"])),
+    )
+    months = actual.groupBy("month").agg(*named(requests=f"sum(row_count) div {len(features)}"))
     # Start from the index of a month that hits no training bin, and correct it for the bins
     # that the month does hit. That spares pairing every month with every training value.
     unvisited = _psi_term("0D", "expected")
     baseline = expected.groupBy("column_name").agg(*named(baseline=f"sum({unvisited})"))
     correction = f"sum({_psi_term('row_count / requests', 'expected')} - {unvisited})"
     return (
-        lookup(per_bin, months, ["month"])
+        actual.join(expected, ["column_name", "value"], "left")
+        .join(months, "month")
         .groupBy("month", "column_name", "requests")
         .agg(*named(correction=correction))
         .join(baseline, "column_name", "left")

@@ -151,26 +151,24 @@ def distinct_records(records: DataFrame, profile: DataFrame) -> DataFrame:
 def parse_columns(df: DataFrame, texts: Mapping[Field, str], keep: Sequence[str]) -> DataFrame:
     """The `keep` columns and one typed column per field, each from a text expression.
 
-    A number column is null unless its text is a number that fits the type. The three
-    projections let each text be extracted and parsed only once.
+    A number column is null unless its text is a number that fits the type. The numbers are
+    parsed in one loop over an array: spelled out per column, the generated method would be too
+    long for the JVM to compile.
     """
-    kept = list(map(quoted, keep))
-    fields = list(enumerate(texts))
-    doubles = [
-        f"{numbers.decimal_to_double(f'_text{i}')} AS _number{i}"
-        for i, field in fields
-        if field.dtype != "string"
-    ]
-
-    def typed(i: int, field: Field) -> str:
-        if field.dtype == "string":
-            return f"_text{i}"
-        return numbers.narrowed(f"_number{i}", f"_text{i}", field.dtype)
-
+    numeric = [field for field in texts if field.dtype != "string"]
+    values = {
+        field: numbers.narrowed(f"get(_numbers, {i})", f"get(_digits, {i})", field.dtype)
+        for i, field in enumerate(numeric)
+    }
     return (
-        df.selectExpr(*kept, *(f"{texts[field]} AS _text{i}" for i, field in fields))
-        .selectExpr("*", *doubles)
-        .selectExpr(*kept, *(f"{typed(i, field)} AS {quoted(field.name)}" for i, field in fields))
+        df.selectExpr("*", f"CAST(array({', '.join(texts[f] for f in numeric)}) AS array<string>) AS _digits")
+        .selectExpr(
+            *map(quoted, keep),
+            *(f"{text} AS {quoted(field.name)}" for field, text in texts.items() if field not in values),
+            "_digits",
+            f"transform(_digits, text -> {numbers.decimal_to_double('text')}) AS _numbers",
+        )
+        .selectExpr(*map(quoted, keep), *(f"{values.get(f, quoted(f.name))} AS {quoted(f.name)}" for f in texts))
     )
 
 

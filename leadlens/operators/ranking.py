@@ -9,13 +9,14 @@ totals tells each range what lies before it.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
 from leadlens.functions.sql import derive, literal, named, over, quoted
 from leadlens.operators.joins import lookup
-from leadlens.runtime import materialize, parallelism
+from leadlens.runtime import materialize, shuffle_width
 
 RANGE = "_range"
 _SO_FAR = "ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW"
@@ -24,8 +25,7 @@ _MAX_RANGES = 2**14
 
 def range_count(spark: SparkSession) -> int:
     """Enough ranges to give every shuffle partition several."""
-    partitions = max(int(spark.conf.get("spark.sql.shuffle.partitions")), parallelism(spark))
-    return min(4 * partitions, _MAX_RANGES)
+    return min(4 * shuffle_width(spark), _MAX_RANGES)
 
 
 def quantile_edges(value: str, ranges: int) -> str:
@@ -35,17 +35,19 @@ def quantile_edges(value: str, ranges: int) -> str:
 
 
 def locate(df: DataFrame, value: str, edges: str, most_edges: int, output: str) -> DataFrame:
-    """Add the range of `value` among an ascending array of `edges`, by binary search.
+    """Add the range of `value` among an ascending array of `edges`.
 
     Even numbers lie between edges. Odd numbers equal an edge, so a value that fills a large
-    share of the rows has a range to itself. The search is unrolled to stay in generated code.
+    share of the rows has a range to itself. The search is unrolled to stay in generated code:
+    each step narrows the place down to an eighth.
     """
     columns = [f"{value} AS _value", f"{edges} AS _edges", "0 AS _below0"]
-    steps = most_edges.bit_length()
+    steps = math.ceil(most_edges.bit_length() / 3)
     for step in range(steps):
-        below, stride = f"_below{step}", 1 << (steps - step - 1)
-        passed = f"get(_edges, {below} + {stride - 1}) < _value"
-        columns.append(f"{below} + IF({passed}, {stride}, 0) AS _below{step + 1}")
+        below, stride = f"_below{step}", 8 ** (steps - step - 1)
+        probes = range(stride - 1, min(7 * stride, most_edges), stride)
+        passed = (f"IF(get(_edges, {below} + {probe}) < _value, {stride}, 0)" for probe in probes)
+        columns.append(f"{' + '.join([below, *passed])} AS _below{step + 1}")
     found = f"2 * _below{steps} + IF(get(_edges, _below{steps}) = _value, 1, 0)"
     searched = df.selectExpr("*", *columns)
     return searched.selectExpr(*map(quoted, df.columns), f"{found} AS {quoted(output)}")
@@ -109,7 +111,7 @@ def with_ranks(df: DataFrame, keys: Sequence[str], value: str, row_id: str, outp
 
     All rows in a range of ties share their rank, so such a range is dealt out by `row_id`.
     """
-    salts = parallelism(df.sparkSession)
+    salts = shuffle_width(df.sparkSession)
     salt = f"IF({RANGE} % 2 = 1, pmod(xxhash64({quoted(row_id)}), {salts}), 0)"
     ranged = derive(with_ranges(df, [value]), {"_salt": salt})
     cell = [*keys, RANGE, "_salt"]

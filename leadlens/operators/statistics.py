@@ -1,8 +1,4 @@
-"""Exact per-column statistics, computed from counts of distinct values.
-
-Counting first collapses repeated values before the shuffle. All columns share that one pass,
-and so do all cross-validation folds.
-"""
+"""Counts of distinct values and sketches, for many columns in one pass."""
 
 from __future__ import annotations
 
@@ -11,21 +7,15 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 
 from leadlens.functions.numbers import finite
-from leadlens.functions.sql import derive, named, quoted, stacked
-from leadlens.operators.ranking import running_totals, with_ranges
-from leadlens.runtime import materialize
+from leadlens.functions.sql import literal, named, quoted, stacked
 
 
 def value_counts(df: DataFrame, values: Mapping[str, str], by: Sequence[str] = ()) -> DataFrame:
     """(by, column_name, value, row_count) for named expressions of one type; null is a value."""
-    cells = stacked({name: [value] for name, value in values.items()}, "column_name", "value")
-    groups = df.selectExpr(*by, cells).groupBy(*by, "column_name", "value")
-    return groups.agg(*named(row_count="count(*)"))
-
-
-def number_counts(df: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
-    """`value_counts` of numeric columns as doubles; NaN and infinities count as null."""
-    return value_counts(df, {name: finite(quoted(name)) for name in columns}, by)
+    # Columns travel as numbers, which are cheaper to hash and to shuffle than their names.
+    cells = stacked({i: [value] for i, value in enumerate(values.values())}, "column_no", "value")
+    counts = df.selectExpr(*by, cells).groupBy(*by, "column_no", "value").agg(*named(row_count="count(*)"))
+    return counts.selectExpr(*by, f"{literal(list(values))}[column_no] AS column_name", "value", "row_count")
 
 
 def text_counts(df: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
@@ -33,58 +23,6 @@ def text_counts(df: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -
     return value_counts(df, {name: quoted(name) for name in columns}, by)
 
 
-def outside_each_fold(counts: DataFrame, folds: int) -> DataFrame:
-    """Turn value counts inside each fold_no into counts over all the other folds."""
-    others = f"explode(array_remove(sequence(0, {folds - 1}), fold_no))"
-    groups = derive(counts, {"fold_no": others}).groupBy("fold_no", "column_name", "value")
-    return groups.agg(*named(row_count="sum(row_count)"))
-
-
-def number_statistics(counts: DataFrame, by: Sequence[str] = (), parts: int = 2) -> DataFrame:
-    """Per group and column of `number_counts`: row_count, lowest, median, mean, std, quantiles.
-
-    The median is exact: the mean of the two middle values for an even count. Mean and
-    population std describe the column once its gaps hold the median. Quantiles are the distinct
-    values at positions ceil(k * n / parts), 0 < k < parts. A column without values has nulls.
-    """
-    keys = [*by, "column_name"]
-    weights = {"n": "IF(value IS NULL, 0, row_count)", "mass": "coalesce(value * row_count, 0D)"}
-    ranged = with_ranges(materialize(derive(counts, weights)), ["value"])
-    running = running_totals(ranged, keys, ["value"], ["n", "mass"])
-
-    def value_at(position: str) -> str:
-        return f"max(IF(n_so_far - n < {position} AND {position} <= n_so_far, value, NULL))"
-
-    part_before = f"(n_so_far - n) * {parts} div n_total"
-    part_after = f"least(n_so_far * {parts} div n_total, {parts - 1})"
-    sums = running.groupBy(*keys).agg(
-        *named(
-            row_count="sum(row_count)",
-            n="sum(n)",
-            lowest="min(value)",
-            highest="max(value)",
-            below=value_at("(n_total + 1) div 2"),
-            above=value_at("n_total div 2 + 1"),
-            centre="try_divide(max(mass_total), sum(n))",
-            squares="sum(n * pow(value - try_divide(mass_total, n_total), 2))",
-            quantiles=f"collect_list(IF(n > 0 AND {part_after} > {part_before}, value, NULL))",
-        )
-    )
-    filled = sums.selectExpr(
-        "*", "below / 2 + above / 2 AS median", "(row_count - n) / row_count AS gap_share"
-    )
-    variance = "(squares + n * gap_share * pow(median - centre, 2)) / row_count"
-    return filled.selectExpr(
-        *keys,
-        "row_count",
-        "lowest",
-        "median",
-        "IF(lowest = highest, lowest, centre + gap_share * (median - centre)) AS mean",
-        f"IF(lowest = highest, 0D, sqrt({variance})) AS std",
-        "sort_array(quantiles) AS quantiles",
-    )
-
-
 def text_statistics(counts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Per group and column of `text_counts`: row_count, mode, categories, category_bytes.
 

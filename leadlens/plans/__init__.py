@@ -1,6 +1,7 @@
 """Ready-made queries over a folder of the standard tables.
 
-Each is a function of `(spark, data_dir)` that returns a DataFrame. Whatever a query stores on
-the way goes to a new folder under `spark.checkpoint.dir`. The `*_sql` modules state the same
-results in plain DuckDB SQL, which the tests compare them with.
+Each is a function of `(spark, data_dir)` that returns a DataFrame. One that stores results also
+takes an `output` folder, where a rerun replaces them; by default they go to a new folder under
+`spark.checkpoint.dir`. The `*_sql` modules state the same results in plain DuckDB SQL, which the
+tests compare them with.
 """

@@ -5,22 +5,25 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from leadlens.functions.sql import derive
+from leadlens.jobs.load import load_records
 from leadlens.jobs.prepare_files import prepare_files
 from leadlens.jobs.register import register_files
 from leadlens.operators import parsing
 from leadlens.runtime import scratch_folder, spread
-from leadlens.schema import CSV_SPEC
 from leadlens.sources.deliveries import Deliveries, write_deliveries
 from leadlens.sources.tables import load_table, write_table
 
 
+def _deliveries(spark: SparkSession, data_dir: str) -> Deliveries:
+    return Deliveries(load_table(spark, data_dir, "csv_files"), spread(load_table(spark, data_dir, "csv_lines")))
+
+
 def _headers(spark: SparkSession, data_dir: str) -> DataFrame:
     return parsing.parse_headers(load_table(spark, data_dir, "csv_files"))
 
 
 def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    headers = parsing.with_positions(_headers(spark, data_dir), CSV_SPEC.required)
-    return parsing.classify_lines(spread(load_table(spark, data_dir, "csv_lines"), "line_id"), headers)
+    return parsing.classify_lines(_deliveries(spark, data_dir).lines, _headers(spark, data_dir))
 
 
 def _column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,15 +38,15 @@ def _exported(spark: SparkSession, data_dir: str) -> str:
     return folder
 
 
-def register_csv_files(spark: SparkSession, data_dir: str) -> DataFrame:
+def register_csv_files(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Admit each file against the required columns; report shape, repeats, labels and gaps."""
-    summary = register_files(spark, _exported(spark, data_dir), scratch_folder(spark, "registered"))
+    summary = register_files(spark, _exported(spark, data_dir), output or scratch_folder(spark, "registered"))
     return derive(summary, {"file_id": "bigint(file_id)"})
 
 
-def prepare_csv_files(spark: SparkSession, data_dir: str) -> DataFrame:
+def prepare_csv_files(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Clean, prune and split each file from CSV to CSV; report what was removed and what remains."""
-    summary = prepare_files(spark, _exported(spark, data_dir), scratch_folder(spark, "prepared"))
+    summary = prepare_files(spark, _exported(spark, data_dir), output or scratch_folder(spark, "prepared"))
     return summary.selectExpr(
         "bigint(file_id) AS file_id",
         "prepared",
@@ -58,14 +61,14 @@ def prepare_csv_files(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+def csv_scan(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Load the records of all files, whatever their headers, into one stored, typed table."""
-    return write_table(parsing.typed_records(_lines(spark, data_dir)), scratch_folder(spark, "records"))
+    return load_records(_deliveries(spark, data_dir), output or scratch_folder(spark, "records"))
 
 
-def csv_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+def csv_quarantine(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store the lines that would break a load or spoil a number column, each with its reason."""
-    return write_table(parsing.faulty_lines(_lines(spark, data_dir)), scratch_folder(spark, "quarantine"))
+    return write_table(parsing.faulty_lines(_lines(spark, data_dir)), output or scratch_folder(spark, "quarantine"))
 
 
 def csv_column_types(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -56,15 +56,15 @@ def roc_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluation.score_metrics(_scores(spark, data_dir), _RUN).select("run_id", "roc_auc")
 
 
-def report_sink(spark: SparkSession, data_dir: str) -> DataFrame:
+def report_sink(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Each run's confusion counts and metrics, as read back from a stored JSON report."""
-    return write_report(_metrics(spark, data_dir), scratch_folder(spark, "metrics"))
+    return write_report(_metrics(spark, data_dir), output or scratch_folder(spark, "metrics"))
 
 
-def evaluation_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+def evaluation_reports(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store a JSON metrics record, ROC AUC included, for every known run; return them as stored."""
     reports = run_history.run_reports(load_table(spark, data_dir, "model_runs"), _scores(spark, data_dir))
-    return write_report(reports, scratch_folder(spark, "run-reports"))
+    return write_report(reports, output or scratch_folder(spark, "run-reports"))
 
 
 def confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -72,10 +72,10 @@ def confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluation.confusion_matrix(_counts(spark, data_dir), _RUN)
 
 
-def classification_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def classification_report(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store and return each run's measures per class, with their macro and weighted averages."""
     report = evaluation.classification_report(_counts(spark, data_dir), _RUN)
-    return write_report(report, scratch_folder(spark, "class-reports"))
+    return write_report(report, output or scratch_folder(spark, "class-reports"))
 
 
 def roc_curve(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,10 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from leadlens.models.purchase_model import STANDARD_ROLES
 from leadlens.operators import encoding, splitting, statistics, weighting
-from leadlens.operators.encoding import FeatureEncoder, FeatureRoles
-from leadlens.runtime import scratch_folder
+from leadlens.operators.encoding import STANDARD_ROLES, FeatureEncoder, FeatureRoles
+from leadlens.runtime import scratch_folder, spread
 from leadlens.schema import FOLDS, LABEL, NUMERIC_FEATURES, TEXT_FEATURES
 from leadlens.sources.tables import load_table, write_table
 
@@ -71,12 +70,12 @@ def one_hot(spark: SparkSession, data_dir: str) -> DataFrame:
     return slots.selectExpr("request_id", f"{encoder.width} AS width", "hot_slots")
 
 
-def assemble_features(spark: SparkSession, data_dir: str) -> DataFrame:
+def assemble_features(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store a labelled feature vector per row of both splits; return the vectors slot by slot."""
     encoder = FeatureEncoder.fit(_train(spark, data_dir), STANDARD_ROLES)
-    encoded = encoder.encode(_both_splits(spark, data_dir, "*"))
+    encoded = encoder.encode(spread(_both_splits(spark, data_dir, "*")))
     vectors = encoder.vectorize(encoded).select("split", "lead_id", LABEL, "features")
-    write_table(vectors, scratch_folder(spark, "feature-vectors"))
+    write_table(vectors, output or scratch_folder(spark, "feature-vectors"))
     return encoder.slot_values(encoded, ["split", "lead_id"])
 
 

@@ -9,7 +9,7 @@ from leadlens.functions.sql import literal, named
 from leadlens.jobs import prepare, register
 from leadlens.operators import cleaning, profiling, splitting
 from leadlens.operators.forms import Form
-from leadlens.runtime import materialize, scratch_folder
+from leadlens.runtime import materialize, scratch_folder, spread
 from leadlens.schema import FEATURES, LABEL, TABLE_SPEC, TEXT_FEATURES
 from leadlens.sources.csv import read_csv, write_csv
 from leadlens.sources.tables import load_table, summary_frame, table_path
@@ -23,9 +23,10 @@ def _prospects(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
     return prospects.selectExpr("row_no", *columns) if columns else prospects
 
 
-def register_table(spark: SparkSession, data_dir: str) -> DataFrame:
+def register_table(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Admit and store the table; one row with its shape, extra columns, repeats and gaps."""
-    summary = register.register_table(spark, table_path(data_dir, "prospects"), scratch_folder(spark, "registered"))
+    folder = output or scratch_folder(spark, "registered")
+    summary = register.register_table(spark, table_path(data_dir, "prospects"), folder)
     row = summary | {
         "unexpected_columns": ",".join(summary["unexpected_columns"]),
         "missing_cells": sum(summary["missing_values"].values()),
@@ -84,9 +85,10 @@ def recode_values(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaning.recode_values(_prospects(spark, data_dir, *TABLE_SPEC.synonyms), TABLE_SPEC.synonyms)
 
 
-def clean_table(spark: SparkSession, data_dir: str) -> DataFrame:
+def clean_table(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store the clean, labelled rows that training starts from; return them with their row_no."""
-    cleaned = prepare.clean_table(spark, table_path(data_dir, "prospects"), scratch_folder(spark, "cleaned"))
+    folder = output or scratch_folder(spark, "cleaned")
+    cleaned = prepare.clean_table(spark, table_path(data_dir, "prospects"), folder)
     return cleaned.selectExpr("row_no", LABEL, *FEATURES)
 
 
@@ -134,9 +136,10 @@ def preparation_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return stratified_split(spark, data_dir).groupBy("split", LABEL).agg(*named(row_count="count(*)"))
 
 
-def prepare_train_test(spark: SparkSession, data_dir: str) -> DataFrame:
+def prepare_train_test(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Run the preparation job; one row that says what it removed and what it wrote."""
-    summary = prepare.prepare_table(spark, table_path(data_dir, "prospects"), scratch_folder(spark, "prepared"))
+    folder = output or scratch_folder(spark, "prepared")
+    summary = prepare.prepare_table(spark, table_path(data_dir, "prospects"), folder)
     row = summary | {"constant_columns": ",".join(sorted(summary["constant_columns"]))}
     for stage in ("raw", "clean", *prepare.SPLITS):
         row[f"{stage}_rows"], row[f"{stage}_columns"] = summary[f"{stage}_shape"]
@@ -151,17 +154,17 @@ def prepare_train_test(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _through_csv(df: DataFrame) -> DataFrame:
-    folder = scratch_folder(df.sparkSession, "handover")
+def _through_csv(df: DataFrame, output: str | None) -> DataFrame:
+    folder = output or scratch_folder(df.sparkSession, "handover")
     write_csv(df, folder)
     return read_csv(df.sparkSession, folder, df.schema)
 
 
-def csv_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+def csv_round_trip(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The raw table as it comes back from headered CSV."""
-    return _through_csv(_prospects(spark, data_dir))
+    return _through_csv(spread(_prospects(spark, data_dir)), output)
 
 
-def csv_sink(spark: SparkSession, data_dir: str) -> DataFrame:
+def csv_sink(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The cleaned rows as training reads them from CSV: text that trimmed to an NA token is null."""
-    return _through_csv(cleaning.clean_rows(_prospects(spark, data_dir, LABEL, *FEATURES)))
+    return _through_csv(cleaning.clean_rows(_prospects(spark, data_dir, LABEL, *FEATURES)), output)

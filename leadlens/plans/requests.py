@@ -4,11 +4,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from leadlens.jobs.score import validate_requests
 from leadlens.operators import forms, monitoring
+from leadlens.operators.encoding import STANDARD_ROLES
 from leadlens.operators.forms import Form
-from leadlens.runtime import concurrently, scratch_folder
-from leadlens.schema import FEATURES, NUMERIC_FEATURES, TEXT_FEATURES
-from leadlens.sources.tables import load_table, write_table
+from leadlens.runtime import scratch_folder, spread
+from leadlens.schema import FEATURES, TEXT_FEATURES
+from leadlens.sources.tables import load_table, table_path
 
 
 def load_form(spark: SparkSession, data_dir: str) -> Form:
@@ -22,20 +24,15 @@ def _requests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def conform_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each distinct form submission as the model's typed columns, with the form's defaults."""
-    posts = load_table(spark, data_dir, "form_posts").select("post_id", "answers")
+    posts = spread(load_table(spark, data_dir, "form_posts").select("post_id", "answers"))
     return forms.conform_records(posts, load_form(spark, data_dir)).distinct()
 
 
-def validate_domains(spark: SparkSession, data_dir: str) -> DataFrame:
+def validate_domains(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store valid and rejected requests apart; return each distinct request's verdict."""
-    checked = forms.validate_domains(_requests(spark, data_dir).distinct(), load_form(spark, data_dir))
-    output = scratch_folder(spark, "validated")
-    valid, rejected = concurrently(
-        spark,
-        lambda: write_table(checked.where("valid"), f"{output}/valid"),
-        lambda: write_table(checked.where("NOT valid"), f"{output}/quarantine"),
-    )
-    return valid.unionByName(rejected).select("request_id", "valid", "broken_count", "broken_fields")
+    requests, form = table_path(data_dir, "score_requests"), load_form(spark, data_dir)
+    checked = validate_requests(spark, requests, output or scratch_folder(spark, "validated"), form)
+    return checked.select("request_id", "valid", "broken_count", "broken_fields")
 
 
 def form_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,7 +52,7 @@ def unseen_categories(spark: SparkSession, data_dir: str) -> DataFrame:
 def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Month by month, how far each feature of the requests has moved from the training data."""
     train = load_table(spark, data_dir, "train_leads")
-    return monitoring.feature_drift(train, _requests(spark, data_dir), NUMERIC_FEATURES, TEXT_FEATURES)
+    return monitoring.feature_drift(train, _requests(spark, data_dir), STANDARD_ROLES)
 
 
 def request_conversion(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -27,21 +27,21 @@ def batch_score(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.select("request_id", *scoring.VERDICT_COLUMNS)
 
 
-def batch_score_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+def batch_score_requests(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Publish a model and run the scoring job; every distinct request's validity and verdict."""
     store = new_store(spark, fit_compact_model(spark, data_dir))
-    requests, output = table_path(data_dir, "score_requests"), scratch_folder(spark, "scored")
-    outcome = score_requests(spark, requests, output, store, load_form(spark, data_dir))
+    requests, folder = table_path(data_dir, "score_requests"), output or scratch_folder(spark, "scored")
+    outcome = score_requests(spark, requests, folder, store, load_form(spark, data_dir))
     return outcome.select("request_id", "valid", *scoring.VERDICT_COLUMNS)
 
 
-def pre_contact_call_list(spark: SparkSession, data_dir: str) -> DataFrame:
+def pre_contact_call_list(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store and return the undecided customers in call order, judged without any pitch feature."""
     train = load_table(spark, data_dir, "train_leads")
     roles = select_features(train, exclude=["lead_id", LABEL, *PITCH_FEATURES])
     model = PurchaseModel.fit(TrainingSet.of(train, roles))
     calls = scoring.call_list(_undecided(spark, data_dir, PRE_CONTACT_FEATURES), model)
-    return write_table(calls, scratch_folder(spark, "call-list"))
+    return write_table(calls, output or scratch_folder(spark, "call-list"))
 
 
 def what_if_products(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,10 +14,10 @@ def _log(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     return load_table(spark, data_dir, "search_candidates"), load_table(spark, data_dir, "fold_scores")
 
 
-def cv_results(spark: SparkSession, data_dir: str) -> DataFrame:
+def cv_results(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store as CSV, and return, every candidate's fold scores, means, spreads, timings and rank."""
     results = materialize(search_log.cv_results(*_log(spark, data_dir)))
-    write_csv(results, scratch_folder(spark, "cv-results"))
+    write_csv(results, output or scratch_folder(spark, "cv-results"))
     return results
 
 

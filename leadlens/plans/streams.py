@@ -11,7 +11,7 @@ from leadlens.models.store import publish_model
 from leadlens.operators.cleaning import clean_rows
 from leadlens.plans.requests import load_form
 from leadlens.plans.training import fit_compact_model, new_store
-from leadlens.runtime import concurrently, materialize, parallelism, scratch_folder
+from leadlens.runtime import concurrently, materialize, scratch_folder
 from leadlens.schema import FEATURES, LABEL
 from leadlens.sources.tables import SCHEMAS, load_table
 from leadlens.streaming import ingest, monitoring, scoring
@@ -103,6 +103,6 @@ def stream_model_rollover(spark: SparkSession, data_dir: str) -> DataFrame:
     for model, arrives in zip(models, (is_early, ~is_early)):
         publish_model(spark, model, store)
         requests.where(arrives).write.mode("append").parquet(landing)
-        arrivals = read_arrivals(spark, landing, SCHEMAS["score_requests"], 4 * parallelism(spark))
+        arrivals = read_arrivals(spark, landing, SCHEMAS["score_requests"])
         outcome = scoring.score_requests(arrivals, f"{folder}/output", store, form).catch_up()
     return outcome.select("request_id", "model_version", "valid", *VERDICT_COLUMNS)

@@ -9,8 +9,9 @@ from leadlens.functions.scores import prediction
 from leadlens.jobs.retrain import Retraining
 from leadlens.jobs.train import train_model
 from leadlens.models import inspection, tuning, validation
-from leadlens.models.purchase_model import STANDARD_ROLES, PurchaseModel, TrainingSet, labelled_rows
+from leadlens.models.purchase_model import PurchaseModel, TrainingSet, labelled_rows
 from leadlens.models.store import load_model, publish_model
+from leadlens.operators.encoding import STANDARD_ROLES
 from leadlens.runtime import concurrently, scratch_folder
 from leadlens.schema import FEATURES, LABEL, PRE_CONTACT_FEATURES
 from leadlens.sources.csv import write_csv
@@ -108,10 +109,10 @@ def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     return inspection.permutation_importance(model, _test(spark, data_dir), FEATURES, "lead_id")
 
 
-def random_search(spark: SparkSession, data_dir: str) -> DataFrame:
+def random_search(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Cross-validate twelve random settings; store every fit with its times, return its scores."""
     trials = tuning.random_search(_train(spark, data_dir), STANDARD_ROLES, LABEL, "lead_id", draw_candidates())
-    fits = write_table(tuning.fits_table(spark, trials), scratch_folder(spark, "fold-scores"))
+    fits = write_table(tuning.fits_table(spark, trials), output or scratch_folder(spark, "fold-scores"))
     return fits.drop("fit_seconds", "score_seconds")
 
 
@@ -120,16 +121,16 @@ def halving_search(spark: SparkSession, data_dir: str) -> DataFrame:
     return tuning.halving_search(_train(spark, data_dir), STANDARD_ROLES, LABEL, "lead_id", draw_candidates())
 
 
-def grow_forest_until_stable(spark: SparkSession, data_dir: str) -> DataFrame:
+def grow_forest_until_stable(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Add trees until validation stops improving; store the model and return its learning curve."""
     model, curve = tuning.grow_until_stable(_train(spark, data_dir), STANDARD_ROLES, LABEL, "lead_id")
-    new_store(spark, model)
+    publish_model(spark, model, output or scratch_folder(spark, "models"))
     return curve
 
 
-def train_tuned_model(spark: SparkSession, data_dir: str) -> DataFrame:
+def train_tuned_model(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Hand both splits to the training job as CSV; one row with the winner and its test metrics."""
-    folder = scratch_folder(spark, "training")
+    folder = output or scratch_folder(spark, "training")
     train, test, reports, store = (f"{folder}/{name}" for name in ("train", "test", "reports", "models"))
     concurrently(
         spark, lambda: write_csv(_train(spark, data_dir), train), lambda: write_csv(_test(spark, data_dir), test)
@@ -144,9 +145,9 @@ def train_tuned_model(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def retrain_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
+def retrain_end_to_end(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Register, prepare and train on the raw table and publish the model; one summary row."""
-    folder = scratch_folder(spark, "retraining")
+    folder = output or scratch_folder(spark, "retraining")
     stages = Retraining(spark, table_path(data_dir, "prospects"), f"{folder}/run", f"{folder}/models").run()
     return summary_frame(
         spark,

@@ -58,13 +58,18 @@ def parallelism(spark: SparkSession) -> int:
     return spark.sparkContext.defaultParallelism
 
 
-def spread(df: DataFrame, key: str) -> DataFrame:
-    """Repartition a scan by a unique `key` if it has too few splits to keep the cores busy.
+def shuffle_width(spark: SparkSession) -> int:
+    """Over how many tasks a shuffle can be expected to spread."""
+    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), parallelism(spark))
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Deal out the rows of a scan that has too few splits to keep the cores busy.
 
     Worth calling before costly per-row work. Large inputs pass through unshuffled.
     """
     cores = parallelism(df.sparkSession)
-    return df.repartition(cores, key) if 2 * df.rdd.getNumPartitions() <= cores else df
+    return df.repartition(cores) if 2 * df.rdd.getNumPartitions() <= cores else df
 
 
 def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:

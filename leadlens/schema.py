@@ -40,6 +40,7 @@ REQUIRED_FIELDS = (
     Field("prod_taken", "int", "ProdTaken"),
     *FEATURE_FIELDS,
 )
+TABLE_NAMES = {f.csv_name: f.name for f in REQUIRED_FIELDS}
 
 LABEL = "prod_taken"
 FEATURES = tuple(f.name for f in FEATURE_FIELDS)

@@ -47,8 +47,7 @@ def write_deliveries(deliveries: Deliveries, path: str, part_lines: int = LINES_
         .repartition("file_id", "part")
         .sortWithinPartitions("file_id", "part", "line_id")
     )
-    writer = ordered.drop("line_id").write.mode("overwrite").partitionBy("file_id", "part")
-    writer.option("partitionOverwriteMode", "static").text(path, lineSep="\r\n")
+    files.replacing(ordered.drop("line_id"), path).partitionBy("file_id", "part").text(path, lineSep="\r\n")
 
 
 def read_deliveries(spark: SparkSession, path: str) -> Deliveries:

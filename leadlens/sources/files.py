@@ -3,9 +3,12 @@
 from __future__ import annotations
 
 import json
+from collections.abc import Iterator
 from typing import Any
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+
+_LEFT_BY_A_FAILED_WRITE = ("_temporary", "part-", ".part-", "file_id=")
 
 
 def _locate(spark: SparkSession, path: str):
@@ -31,16 +34,27 @@ def full_uri(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(location).toUri().toString()
 
 
+def _entry_names(spark: SparkSession, path: str) -> Iterator[str]:
+    file_system, location = _locate(spark, path)
+    if file_system.exists(location):
+        yield from (status.getPath().getName() for status in file_system.listStatus(location))
+
+
 def numbered_folders(spark: SparkSession, path: str, key: str) -> list[int]:
     """The numbers n of the folders `path/key=n`, ascending."""
-    file_system, location = _locate(spark, path)
-    if not file_system.exists(location):
-        return []
-    names = (status.getPath().getName() for status in file_system.listStatus(location))
-    parts = (name.partition("=") for name in names)
+    parts = (name.partition("=") for name in _entry_names(spark, path))
     return sorted(int(number) for prefix, _, number in parts if prefix == key)
 
 
+def replacing(df: DataFrame, path: str) -> DataFrameWriter:
+    """A writer that replaces an earlier output at `path`, but refuses to replace anything else."""
+    if not exists(df.sparkSession, f"{path}/_SUCCESS"):
+        for name in _entry_names(df.sparkSession, path):
+            if not name.startswith(_LEFT_BY_A_FAILED_WRITE):
+                raise FileExistsError(f"{path} holds {name}, which is not part of an earlier output.")
+    return df.write.mode("overwrite").option("partitionOverwriteMode", "static")
+
+
 def touch(spark: SparkSession, path: str) -> bool:
     """Create an empty marker file; false if it was there already."""
     file_system, location = _locate(spark, path)

@@ -71,13 +71,13 @@ def read_table(spark: SparkSession, path: str) -> DataFrame:
 
 def write_table(df: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
     """Replace the Parquet table at `path` and return it as stored."""
-    df.write.option("partitionOverwriteMode", "static").parquet(path, "overwrite", partition_by)
+    files.replacing(df, path).parquet(path, partitionBy=partition_by)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def write_report(df: DataFrame, path: str) -> DataFrame:
     """Replace the report at `path` with one JSON record per row and return it as stored."""
-    df.write.mode("overwrite").json(path, ignoreNullFields=False)
+    files.replacing(df, path).json(path, ignoreNullFields=False)
     return df.sparkSession.read.schema(df.schema).json(path, mode="FAILFAST")
 
 

@@ -9,7 +9,7 @@ from leadlens.operators import parsing
 from leadlens.operators.cleaning import nan_to_null, tidy_text
 from leadlens.runtime import concurrently
 from leadlens.schema import CSV_SPEC, FEATURES, LABEL, TableSpec
-from leadlens.streaming.job import StreamJob
+from leadlens.streaming.job import StreamJob, first_arrivals
 from leadlens.streaming.tables import AppendTable, KeyedTable, held, newest
 
 _LINE_COUNTS = ("records", "blank_lines", "malformed_lines", "buyers", "unlabeled", "missing_cells")
@@ -37,8 +37,7 @@ def register_counts(lines: DataFrame, headers: DataFrame, output: str, spec: Tab
 def clean_prospects(prospects: DataFrame, output: str) -> StreamJob:
     """Clean customer rows and append them to the table `labeled` or `unlabeled`.
 
-    A redelivery has the same row_no and may come at any time, so the state keeps every row_no
-    and nothing else. The result has both tables' rows, told apart by `destination`.
+    A redelivery has the same row_no. The result has both tables' rows, told apart by `destination`.
     """
     spark = prospects.sparkSession
     routes = {"labeled": f"{LABEL} IS NOT NULL", "unlabeled": f"{LABEL} IS NULL"}
@@ -54,7 +53,7 @@ def clean_prospects(prospects: DataFrame, output: str) -> StreamJob:
         labeled, unlabeled = (derive(tables[name].read(), {"destination": f"'{name}'"}) for name in routes)
         return labeled.unionByName(unlabeled)
 
-    cleaned = tidy_text(nan_to_null(prospects.dropDuplicates(["row_no"])))
+    cleaned = tidy_text(nan_to_null(first_arrivals(prospects, "row_no")))
     return StreamJob(cleaned, write_batch, output, result)
 
 

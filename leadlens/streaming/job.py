@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from typing import Any
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
@@ -14,6 +16,7 @@ from leadlens.runtime import parallelism, scratch_folder
 from leadlens.sources.tables import SCHEMAS, load_table, table_path
 
 REPLAY_BATCHES = 3
+_FILES_PER_CORE = 8
 
 
 @dataclass(frozen=True)
@@ -47,19 +50,36 @@ class StreamJob:
         return self.result()
 
 
-def read_arrivals(spark: SparkSession, path: str, schema: str, files_per_batch: int) -> DataFrame:
-    """The Parquet files that land in a folder, oldest first."""
-    return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(path)
+def first_arrivals(stream: DataFrame, key: str) -> DataFrame:
+    """Drop the rows whose whole-number `key` has been seen, however long ago.
+
+    The state keeps every key and nothing else. Spark's streaming deduplication does not combine
+    before its shuffle, so copies are first thinned out where they are read; a flood of one row
+    would otherwise reach a single task.
+    """
+
+    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.take(np.unique(batch[key].to_numpy(), return_index=True)[1])
+
+    return stream.mapInArrow(thin_out, stream.schema).dropDuplicates([key])
+
+
+def read_arrivals(spark: SparkSession, path: str, schema: str, files_per_batch: int | None = None) -> DataFrame:
+    """The Parquet files that land in a folder, oldest first; by default a few per core at a time."""
+    limit = files_per_batch or _FILES_PER_CORE * parallelism(spark)
+    return spark.readStream.schema(schema).option("maxFilesPerTrigger", limit).parquet(path)
 
 
 def replay_table(spark: SparkSession, data_dir: str, name: str, batches: int = REPLAY_BATCHES) -> DataFrame:
-    """A standard table as a stream of several batches, as for a backfill.
+    """A standard table as a stream of at least so many batches, as for a backfill.
 
     A table of many files is read where it lies. One with too few is first cut into parts.
     """
     table, path = load_table(spark, data_dir, name), table_path(data_dir, name)
     file_count = len(table.inputFiles())
     if file_count < batches:
-        path, file_count = scratch_folder(spark, name), batches * max(1, parallelism(spark) // batches)
+        path, file_count = scratch_folder(spark, name), batches * math.ceil(parallelism(spark) / 2)
         table.repartition(file_count).write.parquet(path)
-    return read_arrivals(spark, path, SCHEMAS[name], math.ceil(file_count / batches))
+    files_per_batch = min(file_count // batches, _FILES_PER_CORE * parallelism(spark))
+    return read_arrivals(spark, path, SCHEMAS[name], files_per_batch)

@@ -8,7 +8,7 @@ from leadlens.functions.sql import named, quoted
 from leadlens.operators.cleaning import nan_to_null
 from leadlens.operators.evaluation import CELL_COUNTS, IS_USABLE, count_metrics
 from leadlens.operators.forms import Form, validate_domains
-from leadlens.streaming.job import StreamJob
+from leadlens.streaming.job import StreamJob, first_arrivals
 from leadlens.streaming.tables import KeyedTable, newest
 
 LATE_AFTER_SECONDS = 3600
@@ -33,13 +33,10 @@ def request_quality(requests: DataFrame, output: str, form: Form) -> StreamJob:
         "late": f"received_at > submitted_at + INTERVAL {LATE_AFTER_SECONDS} SECONDS",
         "anonymous": "customer_id IS NULL",
     }
-    days = (
-        validate_domains(nan_to_null(requests), form)
-        .select("request_id", *named(request_day="date(coalesce(submitted_at, received_at))", **flags))
-        .dropDuplicates(["request_id"])
-        .groupBy("request_day")
-        .agg(*named(requests="count(*)", **{flag: f"count_if({flag})" for flag in flags}))
-    )
+    day = "date(coalesce(submitted_at, received_at))"
+    flagged = validate_domains(nan_to_null(requests), form).select("request_id", *named(request_day=day, **flags))
+    counts = named(requests="count(*)", **{flag: f"count_if({flag})" for flag in flags})
+    days = first_arrivals(flagged, "request_id").groupBy("request_day").agg(*counts)
     return _mirrored(days, output, "days")
 
 

@@ -11,7 +11,7 @@ from leadlens.models.store import load_model
 from leadlens.operators.forms import Form, conform_records
 from leadlens.runtime import concurrently
 from leadlens.schema import FEATURES
-from leadlens.streaming.job import StreamJob
+from leadlens.streaming.job import StreamJob, first_arrivals
 from leadlens.streaming.tables import AppendTable, KeyedTable, held
 
 
@@ -20,9 +20,9 @@ def score_requests(
 ) -> StreamJob:
     """Append each typed request to the table `scored`, or to `quarantine` if it breaks the form.
 
-    A repeated `key` is dropped however late it comes, so the state keeps every key. Rows record
-    their model_version. The model is no part of the checkpoint, so restarting the job after a
-    retraining moves it to the new model without losing or repeating a request.
+    A repeated `key` is dropped, and rows record their model_version. The model is no part of
+    the checkpoint, so restarting the job after a retraining moves it to the new model without
+    losing or repeating a request.
     """
     spark = requests.sparkSession
     model = load_model(spark, model_store)
@@ -38,7 +38,7 @@ def score_requests(
     def result() -> DataFrame:
         return scored.read().unionByName(quarantine.read(), allowMissingColumns=True)
 
-    return StreamJob(requests.dropDuplicates([key]), write_batch, output, result)
+    return StreamJob(first_arrivals(requests, key), write_batch, output, result)
 
 
 def score_posts(posts: DataFrame, output: str, model_store: str, form: Form) -> StreamJob:
@@ -68,4 +68,4 @@ def customer_priority(requests: DataFrame, output: str, model_store: str) -> Str
     known = requests.where("customer_id IS NOT NULL").selectExpr(
         "request_id", "customer_id", "coalesce(submitted_at, received_at) AS requested_at", *FEATURES
     )
-    return StreamJob(known.dropDuplicates(["request_id"]), write_batch, output, customers.read)
+    return StreamJob(first_arrivals(known, "request_id"), write_batch, output, customers.read)

@@ -31,7 +31,7 @@ class AppendTable:
 
     def append(self, rows: DataFrame, batch_id: int) -> None:
         """Store the rows of one batch."""
-        rows.write.mode("overwrite").parquet(self.folder(batch_id))
+        files.replacing(rows, self.folder(batch_id)).parquet(self.folder(batch_id))
 
     def folder(self, batch_id: int) -> str:
         """Where a batch is stored."""

@@ -6,7 +6,9 @@ import pytest
 from hypothesis import HealthCheck, settings
 
 from leadlens.session import build_session
+from leadlens.sources.tables import SCHEMAS, table_path
 from tests.awkward_tables import write_awkward_tables
+from tests.support import write_rows
 
 settings.register_profile(
     "spark", max_examples=6, deadline=None, derandomize=True, database=None, suppress_health_check=list(HealthCheck)
@@ -41,3 +43,27 @@ def small_dir(data_root):
 @pytest.fixture(scope="session")
 def awkward_dir(spark, tmp_path_factory):
     return write_awkward_tables(str(tmp_path_factory.mktemp("awkward")))
+
+
+@pytest.fixture(scope="session")
+def empty_dir(spark, tmp_path_factory):
+    """Files, form and runs are defined, but no row has arrived."""
+    folder = write_awkward_tables(str(tmp_path_factory.mktemp("empty")))
+    for name in SCHEMAS.keys() - {"csv_files", "form_fields", "model_runs"}:
+        write_rows(table_path(folder, name), SCHEMAS[name], [])
+    return folder
+
+
+@pytest.fixture
+def settings_override(spark):
+    """Changes Spark settings for the length of one test."""
+    before = {}
+
+    def override(changes):
+        for key, value in changes.items():
+            before.setdefault(key, spark.conf.get(key))
+            spark.conf.set(key, value)
+
+    yield override
+    for key, value in before.items():
+        spark.conf.set(key, value)

@@ -1,4 +1,4 @@
-"""Every query that SQL can state returns what that SQL returns, on ordinary and on awkward tables."""
+"""Every query that SQL can state returns what that SQL returns, on ordinary, awkward and empty tables."""
 
 import importlib
 import inspect
@@ -19,7 +19,7 @@ def queries_with_sql():
 
 
 @pytest.mark.parametrize("query, sql", list(queries_with_sql()))
-@pytest.mark.parametrize("tables", ["tiny_dir", "awkward_dir"])
+@pytest.mark.parametrize("tables", ["tiny_dir", "awkward_dir", "empty_dir"])
 def test_query_matches_its_sql(spark, request, tables, query, sql):
     data_dir = request.getfixturevalue(tables)
     assert_matches_sql(query(spark, data_dir), duck(data_dir), sql)
