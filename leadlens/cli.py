@@ -3,27 +3,31 @@
 from __future__ import annotations
 
 import json
-from argparse import ArgumentParser, Namespace
+from argparse import ArgumentParser, ArgumentTypeError, Namespace
 from collections.abc import Callable, Sequence
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
+from leadlens.jobs.load import load_records
 from leadlens.jobs.prepare import prepare_table
 from leadlens.jobs.prepare_files import prepare_files
 from leadlens.jobs.register import register_files, register_table
 from leadlens.jobs.retrain import STAGES, Retraining
-from leadlens.jobs.score import score_requests
+from leadlens.jobs.score import score_answers, score_requests
 from leadlens.jobs.train import train_model
 from leadlens.operators.forms import STANDARD_FORM, Form
-from leadlens.schema import CSV_SPEC, LABEL, TABLE_SPEC, TableSpec
+from leadlens.plans.catalog import QUERIES
+from leadlens.schema import CSV_SPEC, LABEL, TABLE_SPEC, SchemaError, TableSpec
 from leadlens.session import build_session
 from leadlens.sources.customers import is_csv
-from leadlens.sources.tables import SCHEMAS, read_table
-from leadlens.streaming.job import read_arrivals
-from leadlens.streaming.scoring import score_posts
+from leadlens.sources.deliveries import read_deliveries
+from leadlens.sources.tables import SCHEMAS, read_table, write_table
+from leadlens.streaming import ingest, monitoring, scoring
+from leadlens.streaming.job import StreamJob, read_arrivals
 
 Summary = dict[str, Any] | DataFrame
+Command = Callable[[SparkSession, Namespace], Summary]
 
 
 def _spec(args: Namespace) -> TableSpec:
@@ -34,6 +38,23 @@ def _form(spark: SparkSession, args: Namespace) -> Form:
     return Form.from_table(read_table(spark, args.form)) if args.form else STANDARD_FORM
 
 
+def _answer(argument: str) -> tuple[str, str]:
+    name, equals, text = argument.partition("=")
+    if not equals:
+        raise ArgumentTypeError(f"expected FIELD=VALUE, not {argument!r}")
+    return name, text
+
+
+def _arrivals(spark: SparkSession, args: Namespace, table: str) -> DataFrame:
+    return read_arrivals(spark, args.input, SCHEMAS[table], args.files_per_batch)
+
+
+def _run(job: StreamJob, args: Namespace) -> DataFrame:
+    if args.every:
+        job.start(processingTime=args.every).awaitTermination()
+    return job.catch_up()
+
+
 def _register(spark: SparkSession, args: Namespace) -> Summary:
     """Admit, profile and store one customer table."""
     return register_table(spark, args.input, args.output, _spec(args))
@@ -44,6 +65,11 @@ def _register_files(spark: SparkSession, args: Namespace) -> Summary:
     return register_files(spark, args.input, args.output)
 
 
+def _load_files(spark: SparkSession, args: Namespace) -> Summary:
+    """Load every CSV delivery in a folder into one typed table."""
+    return load_records(read_deliveries(spark, args.input), args.output).groupBy("file_id").count()
+
+
 def _prepare(spark: SparkSession, args: Namespace) -> Summary:
     """Clean one customer table and split it into train and test."""
     return prepare_table(spark, args.input, args.output, _spec(args))
@@ -71,28 +97,84 @@ def _score(spark: SparkSession, args: Namespace) -> Summary:
     return outcome.groupBy("valid", "priority").count()
 
 
-def _score_posts(spark: SparkSession, args: Namespace) -> Summary:
-    """Score the form submissions that land in a folder, resuming from the last run."""
-    posts = read_arrivals(spark, args.input, SCHEMAS["form_posts"], args.files_per_batch)
-    job = score_posts(posts, args.output, args.models, _form(spark, args))
-    if args.every:
-        job.start(processingTime=args.every).awaitTermination()
-    return job.catch_up().groupBy("valid", "priority").count()
+def _predict(spark: SparkSession, args: Namespace) -> Summary:
+    """Score one customer; fields that are left out take the form's defaults."""
+    return score_answers(spark, dict(args.answers), args.models, _form(spark, args))
+
+
+def _query(spark: SparkSession, args: Namespace) -> Summary:
+    """Run a ready-made query over a folder of the standard tables."""
+    result = QUERIES[args.name](spark, args.data_dir)
+    return write_table(result, args.save) if args.save else result
+
+
+def _stream_lines(spark: SparkSession, args: Namespace) -> Summary:
+    """Keep each delivery's counts current while its lines arrive."""
+    lines, headers = _arrivals(spark, args, "csv_lines"), read_table(spark, args.headers)
+    return _run(ingest.register_counts(lines, headers, args.output), args)
+
+
+def _stream_clean(spark: SparkSession, args: Namespace) -> Summary:
+    """Clean arriving customer rows and route them by whether they have a label."""
+    job = ingest.clean_prospects(_arrivals(spark, args, "prospects"), args.output)
+    return _run(job, args).groupBy("destination").count()
+
+
+def _stream_upsert(spark: SparkSession, args: Namespace) -> Summary:
+    """Keep one current row per customer."""
+    return _run(ingest.upsert_prospects(_arrivals(spark, args, "prospects"), args.output), args)
+
+
+def _stream_quality(spark: SparkSession, args: Namespace) -> Summary:
+    """Count the rejected, incomplete and late requests of each day."""
+    requests = _arrivals(spark, args, "score_requests")
+    return _run(monitoring.request_quality(requests, args.output, _form(spark, args)), args)
+
+
+def _stream_metrics(spark: SparkSession, args: Namespace) -> Summary:
+    """Keep each run's metrics current as its scored outcomes arrive."""
+    return _run(monitoring.run_metrics(_arrivals(spark, args, "holdout_scores"), args.output), args)
+
+
+def _stream_requests(spark: SparkSession, args: Namespace) -> Summary:
+    """Validate and score typed requests as they arrive."""
+    job = scoring.score_requests(_arrivals(spark, args, "score_requests"), args.output, args.models, _form(spark, args))
+    return _run(job, args).groupBy("valid", "priority").count()
+
+
+def _stream_posts(spark: SparkSession, args: Namespace) -> Summary:
+    """Conform, validate and score form submissions as they arrive."""
+    job = scoring.score_posts(_arrivals(spark, args, "form_posts"), args.output, args.models, _form(spark, args))
+    return _run(job, args).groupBy("valid", "priority").count()
+
+
+def _stream_priorities(spark: SparkSession, args: Namespace) -> Summary:
+    """Keep each customer's contact priority current from their latest request."""
+    job = scoring.customer_priority(_arrivals(spark, args, "score_requests"), args.output, args.models)
+    return _run(job, args).groupBy("priority").count()
 
 
 def _parser() -> ArgumentParser:
     parser = ArgumentParser(prog="leadlens", description=__doc__)
-    commands = parser.add_subparsers(required=True)
+    commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
-    def command(name: str, job: Callable[[SparkSession, Namespace], Summary], *paths: str) -> ArgumentParser:
+    def command(name: str, job: Command, *paths: str, form: bool = False) -> ArgumentParser:
         arguments = commands.add_parser(name, help=job.__doc__, description=job.__doc__)
         arguments.set_defaults(job=job)
         for path in paths:
             arguments.add_argument(path)
+        if form:
+            arguments.add_argument("--form", help="a Parquet table that defines the form (default: the standard form)")
         return arguments
 
+    def stream(name: str, job: Command, *paths: str, form: bool = False) -> None:
+        arguments = command(name, job, "input", "output", *paths, form=form)
+        arguments.add_argument("--files-per-batch", type=int, help="default: a few per core")
+        arguments.add_argument("--every", help="keep running with a batch per interval, such as '1 minute'")
+
     command("register", _register, "input", "output")
     command("register-files", _register_files, "input", "output")
+    command("load-files", _load_files, "input", "output")
     command("prepare", _prepare, "input", "output")
     command("prepare-files", _prepare_files, "input", "output")
     train = command("train", _train, "train", "test", "output", "models")
@@ -100,19 +182,31 @@ def _parser() -> ArgumentParser:
     train.add_argument("--row-id", help="a unique column that orders the rows and is no feature")
     retrain = command("retrain", _retrain, "input", "output", "models")
     retrain.add_argument("--stage", choices=STAGES, help="run this stage alone")
-    score = command("score", _score, "input", "output", "models")
-    posts = command("score-posts", _score_posts, "input", "output", "models")
-    for scoring in (score, posts):
-        scoring.add_argument("--form", help="a Parquet table that defines the form (default: the standard form)")
-    posts.add_argument("--files-per-batch", type=int, help="default: a few per core")
-    posts.add_argument("--every", help="keep running with a batch per interval, such as '1 minute'")
+    command("score", _score, "input", "output", "models", form=True)
+    predict = command("predict", _predict, "models", form=True)
+    predict.add_argument("answers", nargs="*", type=_answer, metavar="FIELD=VALUE")
+    query = command("query", _query)
+    query.add_argument("name", choices=QUERIES, metavar="name", help="one of: %(choices)s")
+    query.add_argument("data_dir")
+    query.add_argument("--save", help="store the whole result as a Parquet table here")
+    stream("stream-lines", _stream_lines, "headers")
+    stream("stream-clean", _stream_clean)
+    stream("stream-upsert", _stream_upsert)
+    stream("stream-quality", _stream_quality, form=True)
+    stream("stream-metrics", _stream_metrics)
+    stream("stream-requests", _stream_requests, "models", form=True)
+    stream("stream-posts", _stream_posts, "models", form=True)
+    stream("stream-priorities", _stream_priorities, "models")
     return parser
 
 
 def main(argv: Sequence[str] | None = None) -> None:
-    """Run the job that the arguments name."""
+    """Run the job that the arguments name. A wrong path or column ends with a message and status 1."""
     args = _parser().parse_args(argv)
-    summary = args.job(build_session(), args)
+    try:
+        summary = args.job(build_session(), args)
+    except (FileNotFoundError, FileExistsError, SchemaError) as error:
+        raise SystemExit(f"leadlens: {error}") from error
     if isinstance(summary, DataFrame):
         summary.show(100, truncate=False)
     else:

@@ -12,13 +12,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from leadlens.forest.blueprint import Binning
-from leadlens.functions.sql import named
-from leadlens.operators.encoding import CATEGORIES, NUMBERS
+from leadlens.forest.examples import keyed_examples
+from leadlens.functions.sql import named, quoted
+from leadlens.operators.encoding import CATEGORIES, NUMBERS, FeatureEncoder
 from leadlens.runtime import materialize, parallelism
 
 _BATCHES_PER_BLOCK = 8
 _ROWS_PER_PARTITION = 1_000_000
 _PAIRS_PER_PARTITION = 4_000_000
+_IDS_PER_PARTITION = 2**33
 _NUMPY_TYPES = {"bigint": "i8", "tinyint": "i1", "boolean": "?"}
 
 
@@ -26,10 +28,11 @@ _NUMPY_TYPES = {"bigint": "i8", "tinyint": "i1", "boolean": "?"}
 class Blocks:
     """A table of (block_id, data), where data is an array of `record`s.
 
-    A record has the row's codes and the other `columns`, given as SQL name and type.
+    A record has the row's codes under `binning` and the other `columns`, given as SQL name and type.
     """
 
     table: DataFrame
+    binning: Binning
     record: np.dtype
     columns: tuple[tuple[str, str], ...]
     row_count: int
@@ -61,18 +64,23 @@ def pack(encoded: DataFrame, binning: Binning, row_count: int) -> Blocks:
 
     partitions = max(parallelism(encoded.sparkSession), math.ceil(row_count / _ROWS_PER_PARTITION))
     blocks = encoded.repartition(partitions, columns[0][0]).mapInArrow(to_blocks, "data binary")
-    table = materialize(blocks.selectExpr("monotonically_increasing_id() AS block_id", "data"))
-    return Blocks(table, record, columns, row_count)
+    # Counting across the partitions gives small ids, which can be dealt out to tasks evenly.
+    block_id = f"int(monotonically_increasing_id() % {_IDS_PER_PARTITION} * {partitions} + spark_partition_id())"
+    table = materialize(blocks.selectExpr(f"{block_id} AS block_id", "data"))
+    return Blocks(table, binning, record, columns, row_count)
 
 
-def pack_examples(examples: DataFrame, binning: Binning, row_count: int) -> Blocks:
-    """Pack `FeatureEncoder.examples`. Those with a true `held_out` are scored but not learned.
+def pack_examples(
+    rows: DataFrame, label: str, encoder: FeatureEncoder, row_count: int, held_out: str = "false"
+) -> Blocks:
+    """Pack labelled rows. Those that meet the condition `held_out` are scored but not learned.
 
     Equal rows become one record with a number of `copies`, so no flood of them reaches a task.
     """
-    if "held_out" not in examples.columns:
-        examples = examples.selectExpr("*", "false AS held_out")
-    return pack(examples.groupBy(*examples.columns).agg(*named(copies="count(*)")), binning, row_count)
+    examples = keyed_examples(rows, label, encoder, f"{held_out} AS _held_out")
+    distinct = examples.groupBy(*map(quoted, examples.columns)).agg(*named(_copies="count(*)"))
+    columns = (f"_{name} AS {name}" for name in ("key", "label", "held_out", "copies"))
+    return pack(encoder.encode(distinct).selectExpr(*columns, NUMBERS, CATEGORIES), Binning.of(encoder), row_count)
 
 
 def records_in(values: Iterable[pa.Scalar], record: np.dtype) -> np.ndarray:

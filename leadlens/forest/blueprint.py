@@ -10,6 +10,7 @@ import numpy as np
 
 from leadlens.forest.randomness import mix
 from leadlens.forest.settings import ForestSettings
+from leadlens.operators.encoding import FeatureEncoder
 
 _UNLIMITED = 2**31 - 1
 TREE = np.dtype(
@@ -29,6 +30,11 @@ class Binning:
     edges: Sequence[Sequence[float]]
     categories: Sequence[int]
 
+    @classmethod
+    def of(cls, encoder: FeatureEncoder) -> Binning:
+        """Bins at the training quantiles that the encoder has learned."""
+        return cls([number.bin_edges() for number in encoder.numbers], [text.size for text in encoder.texts])
+
     @property
     def width(self) -> int:
         """The number of slots in the feature vector."""
@@ -36,8 +42,8 @@ class Binning:
 
     @cached_property
     def code_type(self) -> np.dtype:
-        """The smallest unsigned type for a category, and for a bin with a label beside it."""
-        return np.min_scalar_type(max(*(2 * len(edges) + 1 for edges in self.edges), *self.categories, 0))
+        """The smallest unsigned type for all codes. An unseen category, -1, wraps to an unused one."""
+        return np.min_scalar_type(max(*map(len, self.edges), *self.categories, 0))
 
     @property
     def codes_field(self) -> tuple:

@@ -10,7 +10,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 
 from leadlens.forest.blocks import Blocks, pack, pack_examples
 from leadlens.forest.blueprint import Binning, Blueprint
-from leadlens.forest.growth import Capacity, Stand, grow
+from leadlens.forest.examples import TrainingSet
+from leadlens.forest.growth import Stand, grow
 from leadlens.forest.settings import ForestSettings
 from leadlens.forest.voting import score_by_broadcast, score_by_shuffle
 from leadlens.functions.sql import derive
@@ -23,11 +24,6 @@ from leadlens.sources import files
 _NODE_TABLES = {"trunk": "nodes binary, stand int", "branches": "region int, nodes binary, stand int"}
 
 
-def binning_for(encoder: FeatureEncoder) -> Binning:
-    """Bins at the training quantiles that the encoder has learned."""
-    return Binning([number.bin_edges() for number in encoder.numbers], [t.size for t in encoder.texts])
-
-
 @dataclass(frozen=True)
 class DeepForest:
     """The stands of trees that make up one forest."""
@@ -38,24 +34,16 @@ class DeepForest:
     stands: Sequence[Stand]
 
     @classmethod
-    def fit(
-        cls,
-        examples: DataFrame,
-        encoder: FeatureEncoder,
-        settings: ForestSettings,
-        balance: ClassBalance,
-        seed: int,
-    ) -> DeepForest:
-        """Grow a forest on `FeatureEncoder.examples`."""
-        binning = binning_for(encoder)
-        return cls.from_blocks(pack_examples(examples, binning, balance.rows), binning, settings, balance, seed)
+    def fit(cls, training: TrainingSet, settings: ForestSettings, seed: int) -> DeepForest:
+        """Grow a forest whose rows are weighted by class."""
+        blocks = pack_examples(training.rows, training.label, training.encoder, training.balance.rows)
+        return cls.from_blocks(blocks, settings, training.balance, seed)
 
     @classmethod
-    def from_blocks(
-        cls, blocks: Blocks, binning: Binning, settings: ForestSettings, balance: ClassBalance, seed: int
-    ) -> DeepForest:
+    def from_blocks(cls, blocks: Blocks, settings: ForestSettings, balance: ClassBalance, seed: int) -> DeepForest:
         """Grow a forest on rows that are packed already."""
-        return cls(settings, binning, seed, grow(blocks, Blueprint.of([settings], binning, seed), balance))
+        stands = grow(blocks, Blueprint.of([settings], blocks.binning, seed), balance)
+        return cls(settings, blocks.binning, seed, stands)
 
     def extended(self, blocks: Blocks, balance: ClassBalance, trees: int) -> DeepForest:
         """This forest with more trees, the same as if all had been grown at once."""
@@ -111,4 +99,4 @@ class DeepForest:
             Stand(*(table.where(f"stand = {i}").drop("stand") for table in tables), size_bytes)
             for i, size_bytes in enumerate(description["stand_bytes"])
         ]
-        return cls(ForestSettings(**description["settings"]), binning_for(encoder), description["seed"], stands)
+        return cls(ForestSettings(**description["settings"]), Binning.of(encoder), description["seed"], stands)

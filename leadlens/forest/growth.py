@@ -13,28 +13,35 @@ from pyspark.sql import DataFrame
 
 from leadlens.forest.blocks import Blocks, parcels_of, records_in, region_partitions
 from leadlens.forest.blueprint import Blueprint
-from leadlens.forest.splits import GROWING_NODE, VOTE, Slots, Splitter
-from leadlens.forest.walking import Router, Walker, in_batches, pick
-from leadlens.functions.sql import named
+from leadlens.forest.histograms import COUNTS, PACKED_LIMIT, Histogram, Slots
+from leadlens.forest.nodes import GROWING_NODE, VOTE, in_batches, pick
+from leadlens.forest.splits import Splitter
+from leadlens.forest.walking import Router, Walker
 from leadlens.operators.weighting import ClassBalance
 from leadlens.runtime import concurrently, materialize, materialize_measured
 from leadlens.sources.tables import summary_frame
 
 _TREES_PER_REGION = 48
+_PAIRS_PER_BRANCH_ROW = 2**18
 
 
 @dataclass(frozen=True)
 class Capacity:
     """Bounds on what one process holds. They change how the work is divided, never the trees.
 
-    A node is left to one task from `task_rows` rows down. Trees are grown in stands whose trunks
-    have about `trunk_nodes` nodes together, and one pass splits at most `pass_nodes` of them.
+    A node is left to one task once its bootstrap sample has at most `task_rows` rows. Trees are
+    grown in stands whose trunks have about `trunk_nodes` nodes together, and one pass over the
+    rows splits at most `pass_nodes` of them.
     """
 
-    task_rows: int = 500_000
+    task_rows: int = 800_000
     trunk_nodes: int = 500_000
     pass_nodes: int = 20_000
 
+    def __post_init__(self) -> None:
+        if self.task_rows > PACKED_LIMIT:
+            raise ValueError(f"A task can count at most {PACKED_LIMIT} rows.")
+
 
 class Stand(NamedTuple):
     """Some grown trees: one row with their trunks' `nodes`, and rows of (region, nodes) below."""
@@ -95,55 +102,60 @@ def _grow_trunks(blocks: Blocks, splitter: Splitter, roots: np.ndarray, capacity
     """Split the roots, and go on until every open node fits a task."""
     trunk = roots
     while True:
-        too_large = (trunk["depth"] == 0) | (trunk["rows"] > capacity.task_rows)
+        too_large = (trunk["depth"] == 0) | (trunk["draws"] > capacity.task_rows)
         waiting = np.flatnonzero(trunk["open"] & too_large)
         if not len(waiting):
             return trunk
         frontier = waiting[np.argsort(trunk["tree"][waiting], kind="stable")][: capacity.pass_nodes]
         level = trunk[frontier]
         slots = splitter.draw_slots(level)
-        counts = _count_bins(blocks, splitter, trunk, frontier, slots)
-        children = splitter.split(level, slots, counts, len(trunk))
+        histogram = _sum_histograms(blocks, splitter, trunk, frontier, slots)
+        children = splitter.split(level, slots, histogram, len(trunk))
         trunk[frontier] = level
         trunk = np.concatenate([trunk, children], dtype=GROWING_NODE)
 
 
-def _count_bins(
+def _sum_histograms(
     blocks: Blocks, splitter: Splitter, trunk: np.ndarray, frontier: np.ndarray, slots: Slots
-) -> np.ndarray:
-    """The histogram of the `frontier` nodes, which are sorted by tree, over all rows."""
+) -> Histogram:
+    """The histogram of the `frontier` nodes over all rows; `Capacity.pass_nodes` bounds its size."""
     record = blocks.record
     shared = blocks.table.sparkSession.sparkContext.broadcast((trunk, frontier, tuple(slots)))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        nodes, wanted, slot_arrays = shared.value
-        walker, trees = Walker(nodes, splitter.blueprint), nodes["tree"][wanted]
-        place = np.full(len(nodes), -1)
-        place[wanted] = np.arange(len(wanted))
-        bounds = Slots(*slot_arrays).bounds()
-        turns = np.arange(len(slot_arrays[0])) * len(wanted)
-        counts = np.zeros((bounds[-1], 2), complex)
-        for rows in _examples(batches, record):
-            codes = rows["codes"].ravel()
-            for tree_nos in in_batches(np.unique(trees), len(rows)):
-                start, stop = np.searchsorted(trees, [tree_nos[0], tree_nos[-1] + 1])
-                bag = splitter.bootstrap(rows, tree_nos)
-                roots = (tree_nos - nodes["tree"][0]).astype(np.intp).repeat(bag.sizes)
-                node = pick(place, walker.descend(roots, bag.offset, codes))
-                order = np.argsort(node, kind="stable")
-                ends = pick(node, order).searchsorted(np.arange(start, stop + 1))
-                some = Slots(*(array[:, start:stop] for array in slot_arrays))
-                cells = np.concatenate([np.arange(bounds[t + start], bounds[t + stop]) for t in turns])
-                counts[cells] += splitter.histogram(some, codes, bag.regrouped(np.diff(ends), order[ends[0] :]))
-        filled = np.flatnonzero(counts)
-        yield pa.record_batch({"cell": filled, "draws": pick(counts.real, filled), "rows": pick(counts.imag, filled)})
-
-    partial_counts = blocks.table.mapInArrow(count, "cell bigint, draws double, rows double")
-    summed = partial_counts.groupBy("cell").agg(*named(draws="sum(draws)", rows="sum(rows)")).toArrow()
+        nodes, places, slot_arrays = shared.value
+        counts = _count_partition(_examples(batches, record), splitter, nodes, places, Slots(*slot_arrays))
+        cells = np.flatnonzero(counts[-1])
+        yield pa.record_batch({"cell": cells, **dict(zip(COUNTS, pick(counts, cells, axis=1)))})
+
+    partial_counts = blocks.table.mapInArrow(count, ", ".join(f"{name} bigint" for name in ("cell", *COUNTS)))
+    summed = partial_counts.groupBy("cell").sum(*COUNTS).toArrow().sort_by("cell")
     shared.unpersist()
-    cell, draws, rows = (column.to_numpy() for column in summed.columns)
-    counts = np.zeros((slots.bounds()[-1], 2), complex)
-    counts.put(cell, draws + 1j * rows)
+    cells, *counts = (column.to_numpy() for column in summed.columns)
+    return Histogram(cells, np.stack(counts))
+
+
+def _count_partition(
+    examples: Iterator[np.ndarray], splitter: Splitter, trunk: np.ndarray, frontier: np.ndarray, slots: Slots
+) -> np.ndarray:
+    """One partition's COUNTS for every cell of the `frontier` nodes, which are sorted by tree."""
+    walker, trees, bounds = Walker(trunk, splitter.blueprint), trunk["tree"][frontier], slots.bounds()
+    place = np.full(len(trunk), -1)
+    place[frontier] = np.arange(len(frontier))
+    turns = np.arange(0, slots.top.size, len(frontier))
+    counts = np.zeros((len(COUNTS), bounds[-1]), np.int64)
+    for rows in examples:
+        codes = rows["codes"].ravel()
+        for tree_nos in in_batches(np.unique(trees), len(rows)):
+            bag = splitter.bootstrap(rows, tree_nos)
+            roots = (tree_nos - trunk["tree"][0]).astype(np.intp).repeat(bag.sizes)
+            node = pick(place, walker.descend(roots, bag.offset, codes))
+            order = np.argsort(node, kind="stable")
+            start, stop = np.searchsorted(trees, [tree_nos[0], tree_nos[-1] + 1])
+            ends = pick(node, order).searchsorted(np.arange(start, stop + 1))
+            own_slots = Slots(*(array[:, start:stop] for array in slots))
+            own_cells = np.concatenate([np.arange(bounds[turn + start], bounds[turn + stop]) for turn in turns])
+            counts[:, own_cells] += bag.regrouped(np.diff(ends), order[ends[0] :]).count(codes, own_slots)
     return counts
 
 
@@ -156,7 +168,7 @@ def _assign_regions(trunk: np.ndarray, capacity: Capacity) -> None:
     tips = np.flatnonzero(trunk["open"])
     tips = tips[np.lexsort((trunk["tree"][tips], trunk["path"][tips]))]
     _, first, path_no = np.unique(trunk["path"][tips], return_index=True, return_inverse=True)
-    rows = trunk["rows"][tips]
+    rows = trunk["draws"][tips]
     sharing = np.clip(8 * capacity.task_rows // rows[first], 1, _TREES_PER_REGION)
     region = np.cumsum((np.arange(len(tips)) - first[path_no]) % sharing[path_no] == 0) - 1
     largest_first = np.argsort(-np.bincount(region, rows), kind="stable")
@@ -179,7 +191,8 @@ def _grow_branches(blocks: Blocks, splitter: Splitter, trunk: np.ndarray, trees:
         roots = nodes[nodes["open"] & (nodes["region"] == region.as_py())]
         rows = records_in(parcels["data"], record)
         codes = rows["codes"].ravel()
-        grown = [splitter.finish(some, rows, codes).tobytes() for some in in_batches(roots, len(rows) // 2)]
+        batches = in_batches(roots, len(rows), _PAIRS_PER_BRANCH_ROW)
+        grown = [splitter.finish(some, rows, codes).tobytes() for some in batches]
         return pa.table({"region": pa.repeat(region, len(grown)), "nodes": grown})
 
     return (

@@ -1,0 +1,106 @@
+"""Bootstrap samples, and their class counts per slot and bin.
+
+Counts add up over any division of the rows, so the same histograms serve a task that holds all
+rows of a node and a Spark aggregation over many tasks.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator, Sequence
+from typing import NamedTuple
+
+import numpy as np
+
+from leadlens.forest.nodes import pick
+from leadlens.forest.randomness import poisson
+
+# The draws of non-buyers, the draws of buyers, and how many input rows were drawn at all.
+COUNTS = ("non_buyers", "buyers", "rows")
+
+# Counts up to this fit side by side in one 64-bit word, so that one addition sums all three.
+PACKED_LIMIT = 2**21 - 1
+_SHIFTS = np.array([[0], [21], [42]])
+
+
+class Slots(NamedTuple):
+    """Per turn and node, a slot to try. A row's bin is min(code - low, top), wrapping below 0."""
+
+    column: np.ndarray
+    low: np.ndarray
+    top: np.ndarray
+
+    def bounds(self) -> np.ndarray:
+        """The cell of each slot's first bin, turn after turn, and the number of all cells."""
+        return np.concatenate([[0], np.cumsum(self.top.ravel().astype(np.intp) + 1)])
+
+
+class Histogram(NamedTuple):
+    """The ascending `cells` that hold rows, and a row of `counts` for each of COUNTS."""
+
+    cells: np.ndarray
+    counts: np.ndarray
+
+
+class Bag(NamedTuple):
+    """The bootstrap samples of several nodes: `sizes[i]` consecutive entries for node i.
+
+    An entry has the `offset` of a row in the flat array of codes, and its COUNTS as `weight`.
+    """
+
+    sizes: np.ndarray
+    offset: np.ndarray
+    weight: np.ndarray
+
+    @classmethod
+    def drawn(cls, rows: np.ndarray, tree_seeds: np.ndarray) -> Bag:
+        """A Poisson bootstrap of the rows, with one node for each tree."""
+        copies = rows["copies"].copy()
+        draws = poisson(rows["key"].view(np.uint64) ^ tree_seeds[:, None], copies)
+        entries = np.flatnonzero(draws > 0)
+        starts = np.arange(len(tree_seeds) + 1) * len(rows)
+        sizes = np.diff(np.searchsorted(entries, starts))
+        row, draws = entries - starts[:-1].repeat(sizes), pick(draws, entries)
+        buyers = draws * pick(rows["label"], row)
+        weight = np.stack([draws - buyers, buyers, np.minimum(draws, pick(copies, row))])
+        return cls(sizes, row * rows["codes"].shape[1], weight)
+
+    @classmethod
+    def joined(cls, bags: Sequence[Bag]) -> Bag:
+        """The nodes of all bags, one bag after the other."""
+        return bags[0] if len(bags) == 1 else cls(*(np.concatenate(parts, axis=-1) for parts in zip(*bags)))
+
+    def packed(self) -> Bag:
+        """The bag with one word per weight; no node may have more than PACKED_LIMIT draws."""
+        return self._replace(weight=(self.weight << _SHIFTS).sum(axis=0))
+
+    def regrouped(self, sizes: np.ndarray, entries: np.ndarray) -> Bag:
+        """Some of the entries, in the order of new nodes with these sizes."""
+        return Bag(sizes, pick(self.offset, entries), pick(self.weight, entries, axis=-1))
+
+    def codes_above(self, codes: np.ndarray, column: np.ndarray, low: np.ndarray) -> np.ndarray:
+        """Per entry, its code in its node's `column` less the node's `low`, wrapping below 0."""
+        places = column.repeat(self.sizes)
+        places += self.offset
+        return pick(codes, places) - low.repeat(self.sizes)
+
+    def _cells(self, codes: np.ndarray, slots: Slots, bounds: np.ndarray) -> Iterator[np.ndarray]:
+        """Turn by turn, the cell of every entry."""
+        for column, low, top, first in zip(*slots, bounds[:-1].reshape(slots.top.shape)):
+            cells = first.repeat(self.sizes)
+            cells += np.minimum(self.codes_above(codes, column, low), top.repeat(self.sizes))
+            yield cells
+
+    def count(self, codes: np.ndarray, slots: Slots) -> np.ndarray:
+        """The summed weights of every cell, empty ones included."""
+        bounds, weights = slots.bounds(), np.atleast_2d(self.weight)
+        sums = np.zeros((len(weights), bounds[-1]), np.int64)
+        for cells in self._cells(codes, slots, bounds):
+            for total, weight in zip(sums, weights):
+                np.add.at(total, cells, weight)
+        return sums
+
+    def histogram(self, codes: np.ndarray, slots: Slots) -> Histogram:
+        """The histogram of a `packed` bag."""
+        (words,) = self.count(codes, slots)
+        cells = np.flatnonzero(words > 0)
+        return Histogram(cells, (pick(words, cells) >> _SHIFTS) & PACKED_LIMIT)

@@ -1,0 +1,46 @@
+"""How tree nodes are laid out in arrays."""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+
+import numpy as np
+
+# Buyer shares are whole multiples of 1 / VOTE, so their sums are the same in any order.
+VOTE = 2**24
+
+# In an array of nodes the roots come first. A row goes to child `left` if its code in `column`
+# lies from `low` to `low + span`, and otherwise to `left + 1`. A leaf has a `left` of 0.
+NODE = np.dtype(
+    [
+        ("tree", "i4"),
+        ("left", "i4"),
+        ("depth", "i4"),
+        ("rows", "i4"),
+        ("vote", "i4"),
+        ("low", "u4"),
+        ("column", "u2"),
+        ("span", "u2"),
+    ]
+)
+
+# While growing, `open` nodes await a split, having `tried` some slots in vain. `path` hashes the
+# conditions that lead to a node, `draws` is the size of its bootstrap sample, and `region` is
+# the task that takes over an open trunk node.
+GROWING_NODE = np.dtype(
+    [*NODE.descr, ("tried", "i4"), ("path", "u8"), ("draws", "i8"), ("region", "i4"), ("open", "?")], align=True
+)
+
+# How many (tree, row) pairs are worked on at a time: enough to vectorise, few enough to cache.
+PAIRS_AT_ONCE = 2**15
+
+
+def pick(values: np.ndarray, indices: np.ndarray, axis: int | None = None) -> np.ndarray:
+    """`values.take(indices)` for indices known to be in range; this mode is the fastest by far."""
+    return values.take(indices, axis, mode="wrap")
+
+
+def in_batches(trees: np.ndarray, rows: int, pairs: int = PAIRS_AT_ONCE) -> Iterator[np.ndarray]:
+    """Slices of `trees` that make about so many `pairs` with this many rows."""
+    step = max(1, pairs // max(1, rows))
+    return (trees[start : start + step] for start in range(0, len(trees), step))

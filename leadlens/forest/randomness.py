@@ -34,7 +34,7 @@ def poisson(keys: np.ndarray, means: np.ndarray) -> np.ndarray:
     bits = mix(keys)
     # Nearly all means are 1, and for those a few comparisons are much faster than a search.
     lots = (bits >> np.uint64(32)).astype(np.uint32)
-    draws = sum((lots >= step).view(np.uint8) for step in _UNIT_STEPS).astype(float)
+    draws = sum((lots >= step).view(np.uint8) for step in _UNIT_STEPS).astype(np.int64)
     repeated = np.flatnonzero(means > 1)
     draws[..., repeated] = _poisson_of_any_mean(bits[..., repeated], means[repeated])
     return draws

@@ -9,10 +9,10 @@ from pyspark.ml.classification import RandomForestClassificationModel, RandomFor
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 
+from leadlens.forest.examples import TrainingSet, keyed_examples
 from leadlens.forest.settings import ForestSettings
-from leadlens.functions.sql import derive, literal
+from leadlens.functions.sql import literal
 from leadlens.operators.encoding import FeatureEncoder
-from leadlens.operators.weighting import ClassBalance
 from leadlens.runtime import materialize, parallelism
 
 # MLlib holds all nodes in one process, and a dense row of bins for every training row.
@@ -41,23 +41,17 @@ class ShallowForest:
         )
 
     @classmethod
-    def fit(
-        cls,
-        examples: DataFrame,
-        encoder: FeatureEncoder,
-        settings: ForestSettings,
-        balance: ClassBalance,
-        seed: int,
-    ) -> ShallowForest:
-        """Fit a forest on `FeatureEncoder.examples`."""
-        weight = f"IF(label = 1, {literal(balance.weight(1))}, {literal(balance.weight(0))})"
-        rows = derive(examples, {"weight": weight})
+    def fit(cls, training: TrainingSet, settings: ForestSettings, seed: int) -> ShallowForest:
+        """Fit a forest whose rows are weighted by class."""
+        encoder, balance = training.encoder, training.balance
+        rows = keyed_examples(training.rows, training.label, encoder)
         if balance.rows <= _FEW_ROWS:
-            tasks = min(parallelism(examples.sparkSession), math.ceil(balance.rows / _ROWS_PER_SMALL_TASK))
-            rows = rows.repartition(tasks, "key")
+            tasks = min(parallelism(rows.sparkSession), math.ceil(balance.rows / _ROWS_PER_SMALL_TASK))
+            rows = rows.repartition(tasks, "_key")
         # MLlib draws bootstrap samples by position, so the positions are fixed and stored.
-        vectors = encoder.vectorize(rows.sortWithinPartitions("key"), "_features")
-        stored = materialize(vectors.select("_features", "label", "weight"))
+        vectors = encoder.vectorize(encoder.encode(rows.sortWithinPartitions("_key")), "_features")
+        weight = f"IF(_label = 1, {literal(balance.weight(1))}, {literal(balance.weight(0))})"
+        stored = materialize(vectors.selectExpr("_features", "_label AS label", f"{weight} AS weight"))
         classifier = RandomForestClassifier(
             featuresCol="_features",
             weightCol="weight",

@@ -1,76 +1,19 @@
-"""The Gini split search, for many nodes at a time.
-
-It has three steps: draw slots, count rows per slot and bin, and split at the best bin. Counts
-add up over any division of the rows, so trunks and branches use the same three steps.
-"""
+"""The Gini split search, for many nodes at a time: draw slots, count their bins, take the best cut."""
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
-from typing import NamedTuple
 
 import numpy as np
 
 from leadlens.forest.blueprint import Blueprint
-from leadlens.forest.randomness import mix, poisson
-from leadlens.forest.walking import pick
-
-# Buyer shares are whole multiples of 1 / VOTE, so their sums are the same in any order.
-VOTE = 2**24
-
-# In an array of nodes the roots come first. A row goes to child `left` if its code in `column`
-# lies from `low` to `low + span`, and otherwise to `left + 1`. A leaf has a `left` of 0.
-NODE = np.dtype(
-    [
-        ("tree", "i4"),
-        ("left", "i4"),
-        ("depth", "i4"),
-        ("rows", "i4"),
-        ("vote", "i4"),
-        ("low", "u4"),
-        ("column", "u2"),
-        ("span", "u2"),
-    ]
-)
-# While growing, `open` nodes await a split, having `tried` some slots in vain. `path` hashes the
-# conditions that lead to a node, and `region` is the task that takes over an open trunk node.
-GROWING_NODE = np.dtype(
-    [*NODE.descr, ("tried", "i4"), ("path", "u8"), ("region", "i4"), ("open", "?")], align=True
-)
-
-
-class Slots(NamedTuple):
-    """Per turn and node, a slot to try. A row's bin is min(code - low, top), wrapping below 0."""
-
-    column: np.ndarray
-    low: np.ndarray
-    top: np.ndarray
-
-    def bounds(self) -> np.ndarray:
-        """Where each slot's bins start in a histogram, turn after turn, and where the last end."""
-        return np.concatenate([[0], np.cumsum(self.top.ravel() + 1, dtype=np.intp)])
-
-
-class Bag(NamedTuple):
-    """The bootstrap samples of several nodes: `sizes[i]` consecutive entries for node i.
-
-    An entry has the offset of a row's codes, its label and a weight. The weight's real part is
-    how often the row was drawn, and its imaginary part how many input rows it stands for, so
-    that one accumulation sums both.
-    """
-
-    sizes: np.ndarray
-    offset: np.ndarray
-    label: np.ndarray
-    weight: np.ndarray
-
-    def regrouped(self, sizes: np.ndarray, entries: np.ndarray) -> Bag:
-        """Some of the entries, in the order of new nodes with these sizes."""
-        return Bag(sizes, *(pick(column, entries) for column in (self.offset, self.label, self.weight)))
-
-    def codes_above(self, codes: np.ndarray, column: np.ndarray, low: np.ndarray) -> np.ndarray:
-        """Per entry, its code in its node's `column` less the node's `low`, wrapping below 0."""
-        return pick(codes, column.repeat(self.sizes) + self.offset) - low.repeat(self.sizes)
+from leadlens.forest.histograms import Bag, Histogram, Slots
+from leadlens.forest.nodes import GROWING_NODE, NODE, PAIRS_AT_ONCE, VOTE, in_batches, pick
+from leadlens.forest.randomness import mix
+
+# The places of some open nodes in their array, and their samples.
+Work = tuple[np.ndarray, Bag]
 
 
 @dataclass(frozen=True)
@@ -81,61 +24,43 @@ class Splitter:
     buyer_weight: float
 
     def bootstrap(self, rows: np.ndarray, tree_nos: np.ndarray) -> Bag:
-        """A Poisson bootstrap of the rows, with one node for each tree."""
-        seeds, copies = self.blueprint.trees["seed"][tree_nos, None], rows["copies"].copy()
-        draws = poisson(rows["key"].view(np.uint64) ^ seeds, copies)
-        entries = np.flatnonzero(draws > 0)
-        starts = np.arange(len(tree_nos) + 1) * len(rows)
-        sizes = np.diff(np.searchsorted(entries, starts))
-        row, drawn = entries - starts[:-1].repeat(sizes), pick(draws, entries)
-        weight = drawn + 1j * np.minimum(drawn, pick(copies, row))
-        return Bag(sizes, row * rows["codes"].shape[1], pick(rows["label"], row).view(np.uint8), weight)
+        """What each of the trees draws from the rows."""
+        return Bag.drawn(rows, self.blueprint.trees["seed"][tree_nos])
 
     def draw_slots(self, nodes: np.ndarray) -> Slots:
         """Each node's next slots, along a random walk that visits every slot once."""
         binning, trees = self.blueprint.binning, pick(self.blueprint.trees, nodes["tree"])
         luck = (mix(nodes["path"] ^ trees["seed"]) >> np.uint64(1)).astype(np.int64)
-        stride = binning.strides[(luck >> 32) % len(binning.strides)]
+        stride = pick(binning.strides, _remainder(luck >> 32, len(binning.strides)))
         turn = np.arange(trees["slots"].max())[:, None]
         step = nodes["tried"] + turn
-        slot = (luck % binning.width + step * stride) % binning.width
+        slot = _remainder(_remainder(luck, binning.width) + step * stride, binning.width)
         column, low, top = (pick(table, slot) for table in binning.slot_tables)
         return Slots(column, low, top * ((turn < trees["slots"]) & (step < binning.width)))
 
-    @staticmethod
-    def histogram(slots: Slots, codes: np.ndarray, bag: Bag) -> np.ndarray:
-        """The summed weights, with a row for every bin of `Slots.bounds` and a column per label."""
-        bounds = slots.bounds()
-        counts = np.zeros(2 * bounds[-1], complex)
-        for column, low, top, first in zip(*slots, 2 * bounds[:-1].reshape(slots.top.shape)):
-            bins = np.minimum(bag.codes_above(codes, column, low), top.repeat(bag.sizes))
-            np.add.at(counts, first.repeat(bag.sizes) + (bins + bins + bag.label), bag.weight)
-        return counts.reshape(-1, 2)
-
-    def split(self, nodes: np.ndarray, slots: Slots, counts: np.ndarray, first_child: int) -> np.ndarray:
+    def split(self, nodes: np.ndarray, slots: Slots, histogram: Histogram, first_child: int) -> np.ndarray:
         """Split open `nodes` in place and return their children, to be stored from `first_child`.
 
         A node that none of its slots can split stays open until it has tried them all.
         """
         trees, bounds = pick(self.blueprint.trees, nodes["tree"]), slots.bounds()
-        filled = np.flatnonzero(_rows(counts) > 0)
-        below = np.zeros((len(filled) + 1, 2), complex)
-        np.cumsum(pick(counts, filled, axis=0), axis=0, out=below[1:])
-        firsts = np.searchsorted(filled, bounds)
-        totals = np.diff(below[firsts[: len(nodes) + 1]], axis=0)
+        below = np.zeros((3, len(histogram.cells) + 1))
+        below[:, 1:] = histogram.counts.cumsum(axis=1)
+        slot = pick(np.arange(slots.top.size).repeat(np.diff(bounds)), histogram.cells)
+        firsts = np.concatenate([[0], np.bincount(slot, minlength=slots.top.size).cumsum()])
+        totals = np.diff(pick(below, firsts[: len(nodes) + 1], axis=1))
         if not nodes["depth"].all():
             self._describe(nodes, totals)
 
         # A cut may follow any filled bin but the last of its slot.
-        slot = np.arange(len(bounds) - 1).repeat(firsts[1:] - firsts[:-1])
         cut = np.flatnonzero(slot[:-1] == slot[1:])
         slot = pick(slot, cut)
-        node = slot - slot // len(nodes) * len(nodes)
-        left = pick(below, cut + 1, axis=0) - pick(below, pick(firsts, slot), axis=0)
-        right = pick(totals, node, axis=0) - left
+        node = _remainder(slot, len(nodes))
+        left = pick(below, cut + 1, axis=1) - pick(below, pick(firsts, slot), axis=1)
+        right = pick(totals, node, axis=1) - left
         min_leaf = np.where(nodes["open"], trees["min_leaf"], np.inf)
-        allowed = np.minimum(_rows(left), _rows(right)) >= pick(min_leaf, node)
-        cost = np.where(allowed, self._impurity(left) + self._impurity(right), np.inf)
+        cost = self._impurity(left) + self._impurity(right)
+        cost[np.minimum(left[-1], right[-1]) < pick(min_leaf, node)] = np.inf
         parents, best = _cheapest(cost, node, len(nodes))
 
         nodes["tried"] += trees["slots"]
@@ -144,68 +69,89 @@ class Splitter:
         nodes["left"][parents] = np.arange(first_child, first_child + 2 * len(parents), 2)
         nodes["column"][parents] = pick(slots.column, slot[best])
         nodes["low"][parents] = pick(slots.low, slot[best])
-        nodes["span"][parents] = filled[cut[best]] - bounds[slot[best]]
-        return self._children(pick(nodes, parents), np.hstack([left[best], right[best]]).reshape(-1, 2))
+        nodes["span"][parents] = histogram.cells[cut[best]] - bounds[slot[best]]
+        sides = np.stack([pick(left, best, axis=1), pick(right, best, axis=1)], axis=-1)
+        return self._children(pick(nodes, parents), sides.reshape(3, -1))
 
     def _impurity(self, counts: np.ndarray) -> np.ndarray:
         """Proportional to a node's Gini impurity times its weight."""
-        others, buyers = counts.real.T
-        return buyers * others / (buyers * self.buyer_weight + others)
+        non_buyers, buyers, _ = counts
+        return buyers * non_buyers / (buyers * self.buyer_weight + non_buyers)
 
-    def _children(self, parents: np.ndarray, totals: np.ndarray) -> np.ndarray:
+    def _children(self, parents: np.ndarray, counts: np.ndarray) -> np.ndarray:
         children = np.zeros(2 * len(parents), GROWING_NODE)
         children["tree"] = parents["tree"].repeat(2)
         children["depth"] = parents["depth"].repeat(2) + 1
         low, column, span = (parents[name].astype(np.uint64) for name in ("low", "column", "span"))
         fork = mix(parents["path"] ^ (low << np.uint64(32) | column << np.uint64(16) | span))
         children["path"][::2], children["path"][1::2] = fork, ~fork
-        self._describe(children, totals)
+        self._describe(children, counts)
         return children
 
-    def _describe(self, nodes: np.ndarray, totals: np.ndarray) -> None:
+    def _describe(self, nodes: np.ndarray, counts: np.ndarray) -> None:
         """Set the nodes' size and vote from their counts, and open those that may be split."""
-        (others, buyers), rows = totals.real.T, _rows(totals)
+        non_buyers, buyers, rows = counts
         trees = pick(self.blueprint.trees, nodes["tree"])
         weight = buyers * self.buyer_weight
-        share = np.divide(weight, weight + others, out=nodes["vote"] / VOTE, where=rows > 0)
+        share = np.divide(weight, weight + non_buyers, out=nodes["vote"] / VOTE, where=rows > 0)
         nodes["vote"] = np.rint(share * VOTE)
         nodes["rows"] = np.minimum(rows, 2**31 - 1)
+        nodes["draws"] = non_buyers + buyers
         large = rows >= np.maximum(trees["min_split"], 2 * trees["min_leaf"])
-        nodes["open"] = large & (buyers * others > 0) & (nodes["depth"] < trees["max_depth"])
+        nodes["open"] = large & (buyers * non_buyers > 0) & (nodes["depth"] < trees["max_depth"])
 
     def finish(self, roots: np.ndarray, rows: np.ndarray, codes: np.ndarray) -> np.ndarray:
-        """Grow open nodes to the end from all of their `rows`, whose flat codes are `codes`."""
-        bag = self.bootstrap(rows, roots["tree"])
-        nodes = np.empty(len(roots) + 2 * len(bag.offset), GROWING_NODE)
-        nodes[: len(roots)] = roots
-        size, frontier = len(roots), np.arange(len(roots))
-        while len(frontier):
-            level = pick(nodes, frontier)
+        """Grow open nodes to the end from all of their `rows`, whose flat codes are `codes`.
+
+        The newest work is done first, while its rows are still in the processor's cache.
+        """
+        pending = [
+            (places, self.bootstrap(rows, roots["tree"][places]).packed())
+            for places in in_batches(np.arange(len(roots)), len(rows))
+        ]
+        nodes = np.empty(len(roots) + 2 * sum(len(bag.offset) for _, bag in pending), GROWING_NODE)
+        nodes[: len(roots)], size = roots, len(roots)
+        while pending:
+            places, bag = _pop_enough(pending)
+            level = pick(nodes, places)
             slots = self.draw_slots(level)
-            children = self.split(level, slots, self.histogram(slots, codes, bag), size)
-            nodes.put(frontier, level)
+            children = self.split(level, slots, bag.histogram(codes, slots), size)
+            nodes.put(places, level)
             nodes.put(np.arange(size, size + len(children)), children)
             size += len(children)
-
-            # The next level has the left children, or the unsplit nodes themselves, and then the
-            # right children, as far as they are open.
-            forked = level["left"] > 0
-            targets = np.where(forked, level["left"], frontier), np.where(forked, level["left"] + 1, frontier)
-            left_open, right_open = nodes["open"][targets[0]], nodes["open"][targets[1]] & forked
-            above = bag.codes_above(codes, level["column"].astype(np.intp), level["low"].astype(codes.dtype))
-            span = np.where(forked, level["span"].astype(codes.dtype), ~codes.dtype.type(0))
-            goes_right = above > span.repeat(bag.sizes)
-            lefts = np.flatnonzero(left_open.repeat(bag.sizes) & ~goes_right)
-            rights = np.flatnonzero(right_open.repeat(bag.sizes) & goes_right)
-            ends = bag.sizes.cumsum()
-            new_ends = [[0], lefts.searchsorted(ends[left_open]), len(lefts) + rights.searchsorted(ends[right_open])]
-            bag = bag.regrouped(np.diff(np.concatenate(new_ends)), np.concatenate([lefts, rights]))
-            frontier = np.concatenate([targets[0][left_open], targets[1][right_open]])
+            pending += _open_sides(level, places, bag, codes, nodes["open"])
         return nodes[:size][list(NODE.names)].astype(NODE)
 
 
-def _rows(counts: np.ndarray) -> np.ndarray:
-    return counts.imag[:, 0] + counts.imag[:, 1]
+def _pop_enough(pending: list[Work]) -> Work:
+    """Take work off the end of the list until it is worth vectorising."""
+    taken, entries = [], 0
+    while pending and entries < PAIRS_AT_ONCE:
+        taken.append(pending.pop())
+        entries += len(taken[-1][1].offset)
+    places, bags = zip(*taken)
+    return np.concatenate(places), Bag.joined(bags)
+
+
+def _open_sides(
+    level: np.ndarray, places: np.ndarray, bag: Bag, codes: np.ndarray, is_open: np.ndarray
+) -> Iterator[Work]:
+    """The open left and right children of nodes just tried. An unsplit node is its own left side."""
+    forked = level["left"] > 0
+    above = bag.codes_above(codes, level["column"].astype(np.intp), level["low"].astype(codes.dtype))
+    span = np.where(forked, level["span"].astype(codes.dtype), np.iinfo(codes.dtype).max)
+    goes_right, ends = above > span.repeat(bag.sizes), bag.sizes.cumsum()
+    left = np.where(forked, level["left"], places)
+    for side, exists, goes in ((left, True, ~goes_right), (left + forked, forked, goes_right)):
+        wanted = is_open[side] & exists
+        entries = np.flatnonzero(wanted.repeat(bag.sizes) & goes)
+        if len(entries):
+            yield side[wanted], bag.regrouped(np.diff(entries.searchsorted(ends[wanted]), prepend=0), entries)
+
+
+def _remainder(values: np.ndarray, divisor: int) -> np.ndarray:
+    """`values % divisor`, which numpy computes far more slowly than the quotient."""
+    return values - values // divisor * divisor
 
 
 def _cheapest(cost: np.ndarray, owner: np.ndarray, owners: int) -> tuple[np.ndarray, np.ndarray]:

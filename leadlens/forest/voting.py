@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 from leadlens.forest.blocks import Blocks, codes_of, parcels_of, records_in, region_partitions
 from leadlens.forest.blueprint import Blueprint
 from leadlens.forest.growth import Capacity, Stand
-from leadlens.forest.splits import NODE, VOTE
-from leadlens.forest.walking import Router, Voter, pick
+from leadlens.forest.nodes import NODE, VOTE, pick
+from leadlens.forest.walking import Router, Voter
 from leadlens.functions.sql import derive, named
 from leadlens.operators.encoding import CATEGORIES, NUMBERS
 from leadlens.operators.joins import lookup
@@ -107,21 +107,22 @@ def _add_votes(
                 ballots = np.frombuffer(entry["data"], _ballot(len(entry["forests"])))
                 for forest, votes in zip(entry["forests"], ballots["votes"].T):
                     sums[forest][ballots["position"]] += votes
-            yield pa.record_batch({"block_id": [block_id], "data": [block["data"]], "votes": [sums.tobytes()]})
+            origin = pa.array([block_id], pa.int32())
+            yield pa.record_batch({"block_id": origin, "data": [block["data"]], "votes": [sums.tobytes()]})
 
-    parcels = blocks.table.mapInArrow(scatter, "region int, block_id bigint, data binary")
+    parcels = blocks.table.mapInArrow(scatter, "region int, block_id int, data binary")
     branches = stand.branches.select("region", "nodes")
     if blocks.row_count > capacity.task_rows:
         parcels, branches = _divide_busy_regions(parcels, branches, capacity.task_rows * traveller.itemsize)
     partitions = region_partitions(spark, np.count_nonzero(trunk["depth"] == 0), blocks.row_count)
     parcels, branches = (df.repartitionById(partitions, "region").groupBy("region") for df in (parcels, branches))
-    returned = parcels.cogroup(branches).applyInArrow(vote, "block_id bigint, forests array<int>, data binary")
+    returned = parcels.cogroup(branches).applyInArrow(vote, "block_id int, forests array<int>, data binary")
     # A block sorts before its ballots, so they stream past it one at a time.
     return (
         tallies.unionByName(returned, allowMissingColumns=True)
-        .repartition(blocks.table.rdd.getNumPartitions(), "block_id")
+        .repartitionById(blocks.table.rdd.getNumPartitions(), "block_id")
         .sortWithinPartitions("block_id", F.expr("forests IS NOT NULL"))
-        .mapInArrow(gather, "block_id bigint, data binary, votes binary")
+        .mapInArrow(gather, "block_id int, data binary, votes binary")
     )
 
 
@@ -131,7 +132,7 @@ def _divide_busy_regions(parcels: DataFrame, branches: DataFrame, task_bytes: in
     # There are no more regions than trunk nodes, so this window is bounded.
     shares = materialize(derive(shares, {"last": "sum(shares) OVER (ORDER BY region)"}))
     dealt = lookup(parcels, shares, ["region"], "inner").selectExpr(
-        "int(last - pmod(xxhash64(block_id), shares)) AS region", "block_id", "data"
+        "int(last - block_id % shares) AS region", "block_id", "data"
     )
     replicated = lookup(branches, shares, ["region"], "inner").selectExpr(
         "explode(sequence(int(last - shares + 1), int(last))) AS region", "nodes"

@@ -7,20 +7,7 @@ from collections.abc import Iterator
 import numpy as np
 
 from leadlens.forest.blueprint import Blueprint
-
-# How many (tree, row) pairs are worked on at a time: enough to vectorise, few enough to cache.
-PAIRS_AT_ONCE = 2**16
-
-
-def pick(values: np.ndarray, indices: np.ndarray, axis: int | None = None) -> np.ndarray:
-    """`values.take(indices)` for indices known to be in range; this mode is the fastest by far."""
-    return values.take(indices, axis, mode="wrap")
-
-
-def in_batches(trees: np.ndarray, rows: int) -> Iterator[np.ndarray]:
-    """Slices of `trees` that make about PAIRS_AT_ONCE pairs with this many rows."""
-    step = max(1, PAIRS_AT_ONCE // max(1, rows))
-    return (trees[start : start + step] for start in range(0, len(trees), step))
+from leadlens.forest.nodes import in_batches, pick
 
 
 class Walker:

@@ -2,22 +2,25 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from functools import partial
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
 from leadlens.models.scoring import score_valid_requests
 from leadlens.models.store import load_model
 from leadlens.operators.cleaning import trim_headers, with_table_names
-from leadlens.operators.forms import STANDARD_FORM, Form, conform_columns, validate_domains
+from leadlens.operators.forms import STANDARD_FORM, Form, conform_columns, conform_records, validate_domains
 from leadlens.runtime import concurrently
+from leadlens.schema import SchemaError
 from leadlens.sources.customers import read_customers
-from leadlens.sources.tables import write_table
+from leadlens.sources.tables import ANSWER_COLUMN, summary_frame, write_table
 
 
 def validate_requests(spark: SparkSession, requests_path: str, output: str, form: Form = STANDARD_FORM) -> DataFrame:
     """Replace the tables `valid` and `quarantine` under `output`, and return their rows together."""
-    checked = validate_domains(_read_requests(spark, requests_path, form), form)
+    checked = _checked_requests(spark, requests_path, form)
     return _store(output, valid=checked.where("valid"), quarantine=checked.where("NOT valid"))
 
 
@@ -30,13 +33,27 @@ def score_requests(
     requests' own columns, and returns their rows together.
     """
     model = load_model(spark, model_store)
-    scored, rejected = score_valid_requests(_read_requests(spark, requests_path, form), form, model)
+    scored, rejected = score_valid_requests(_checked_requests(spark, requests_path, form), model)
     return _store(output, scored=scored, quarantine=rejected)
 
 
-def _read_requests(spark: SparkSession, path: str, form: Form) -> DataFrame:
-    """The distinct requests, with the form's default in any feature column that they lack."""
-    return conform_columns(with_table_names(trim_headers(read_customers(spark, path))).distinct(), form)
+def score_answers(
+    spark: SparkSession, answers: Mapping[str, str], model_store: str, form: Form = STANDARD_FORM
+) -> dict[str, Any]:
+    """Score one filled-in form, given by field name: the record with its verdict or its broken_fields."""
+    unknown = set(answers).difference(question.field_name for question in form.questions.values())
+    if unknown:
+        raise SchemaError(f"The form has no such fields: {', '.join(sorted(unknown))}.")
+    post = summary_frame(spark, [{"answers": list(answers.items())}], ANSWER_COLUMN)
+    checked = validate_domains(conform_records(post, form), form)
+    scored, rejected = score_valid_requests(checked, load_model(spark, model_store))
+    return (rejected.first() or scored.first()).asDict()
+
+
+def _checked_requests(spark: SparkSession, path: str, form: Form) -> DataFrame:
+    """The distinct requests, validated. A feature column that they lack takes the form's default."""
+    requests = with_table_names(trim_headers(read_customers(spark, path))).distinct()
+    return validate_domains(conform_columns(requests, form), form)
 
 
 def _store(output: str, **tables: DataFrame) -> DataFrame:

@@ -8,56 +8,17 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 
 from leadlens.forest.deep import DeepForest
+from leadlens.forest.examples import TrainingSet
 from leadlens.forest.settings import COMPACT, ForestSettings
 from leadlens.forest.shallow import ShallowForest
-from leadlens.functions.sql import derive, quoted
-from leadlens.operators.cleaning import require_columns
-from leadlens.operators.encoding import CATEGORIES, NUMBERS, STANDARD_ROLES, FeatureEncoder, FeatureRoles
-from leadlens.operators.weighting import ClassBalance
-from leadlens.runtime import concurrently
-from leadlens.schema import LABEL, SEED
+from leadlens.operators.encoding import CATEGORIES, NUMBERS, FeatureEncoder
+from leadlens.schema import SEED
 from leadlens.sources import files
 
 Forest = ShallowForest | DeepForest
 _LEARNERS = {learner.__name__: learner for learner in (ShallowForest, DeepForest)}
 
 
-def labelled_rows(df: DataFrame, label: str = LABEL) -> DataFrame:
-    """The rows labelled 0 or 1, with the label as an int."""
-    require_columns(df, [label])
-    number = f"try_cast({quoted(label)} AS double)"
-    return derive(df.where(f"{number} IN (0, 1)"), {label: f"int({number})"})
-
-
-@dataclass(frozen=True)
-class TrainingSet:
-    """Labelled rows with what must be learned from them before any tree is grown."""
-
-    rows: DataFrame
-    label: str
-    encoder: FeatureEncoder
-    balance: ClassBalance
-
-    def __post_init__(self) -> None:
-        if not self.balance.rows:
-            raise ValueError(f"There is no training row whose {self.label} is 0 or 1.")
-        if not self.encoder.width:
-            raise ValueError("No feature has a value in the training rows.")
-
-    @classmethod
-    def of(cls, train: DataFrame, roles: FeatureRoles = STANDARD_ROLES, label: str = LABEL) -> TrainingSet:
-        """Learn the encoding and the class sizes from the rows labelled 0 or 1."""
-        rows = labelled_rows(train, label)
-        encoder, balance = concurrently(
-            train.sparkSession, lambda: FeatureEncoder.fit(rows, roles), lambda: ClassBalance.of(rows, label)
-        )
-        return cls(rows, label, encoder, balance)
-
-    def examples(self) -> DataFrame:
-        """The encoded rows, as the forests take them."""
-        return self.encoder.examples(self.rows, self.label)
-
-
 @dataclass(frozen=True)
 class PurchaseModel:
     """Gives customers a purchase probability. `metadata` is stored with it as JSON."""
@@ -77,8 +38,7 @@ class PurchaseModel:
         """Fit a forest: with MLlib if that suits the settings, unless a `learner` is named."""
         if learner is None:
             learner = ShallowForest if ShallowForest.suits(settings, training.encoder.width) else DeepForest
-        forest = learner.fit(training.examples(), training.encoder, settings, training.balance, seed)
-        return cls.from_forest(training, forest, settings)
+        return cls.from_forest(training, learner.fit(training, settings, seed), settings)
 
     @classmethod
     def from_forest(cls, training: TrainingSet, forest: Forest, settings: ForestSettings) -> PurchaseModel:

@@ -10,7 +10,6 @@ from leadlens.functions import scores
 from leadlens.functions.sql import derive, literal, over, quoted
 from leadlens.models.purchase_model import PurchaseModel
 from leadlens.operators.cleaning import latest_rows, tidy_text
-from leadlens.operators.forms import Form, validate_domains
 from leadlens.operators.ranking import with_ranges, with_row_numbers
 from leadlens.runtime import materialize
 
@@ -28,13 +27,12 @@ def with_priority(df: DataFrame) -> DataFrame:
     )
 
 
-def score_valid_requests(requests: DataFrame, form: Form, model: PurchaseModel) -> tuple[DataFrame, DataFrame]:
-    """The requests that keep the form's rules, scored, and the others with their broken_fields.
+def score_valid_requests(checked: DataFrame, model: PurchaseModel) -> tuple[DataFrame, DataFrame]:
+    """Of the requests that `validate_domains` has checked: the valid ones, scored, and the others.
 
-    Both carry model_version. `requests` is read once for each.
+    Both carry model_version. `checked` is read once for each.
     """
-    version = f"int({literal(model.metadata.get('version'))})"
-    checked = derive(validate_domains(requests, form), {"model_version": version})
+    checked = derive(checked, {"model_version": f"int({literal(model.metadata.get('version'))})"})
     accepted = checked.where("valid").drop("broken_count", "broken_fields")
     return with_priority(model.score(accepted)), checked.where("NOT valid")
 

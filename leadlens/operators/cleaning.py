@@ -112,11 +112,14 @@ def find_constant_columns(df: DataFrame, keep: Collection[str] = ()) -> list[str
 
     A few rows prove most columns to vary, so the pass over all rows reads only the rest.
     """
-    suspects = [name for name in df.columns if name not in keep]
-    for rows in (df.coalesce(1).limit(_GLANCE_ROWS), df):
-        verdicts = rows.selectExpr(*(is_constant(quoted(c)) for c in suspects)).first() if suspects else ()
-        suspects = [name for name, constant in zip(suspects, verdicts) if constant]
-    return suspects
+
+    def constant_in(rows: DataFrame, names: list[str]) -> list[str]:
+        verdicts = rows.selectExpr(*(is_constant(quoted(name)) for name in names)).first() if names else ()
+        return [name for name, constant in zip(names, verdicts) if constant]
+
+    # One task stops after its first rows, whereas a plain limit would open every file.
+    first_rows = df.coalesce(1).limit(_GLANCE_ROWS)
+    return constant_in(df, constant_in(first_rows, [name for name in df.columns if name not in keep]))
 
 
 def drop_constant_columns(df: DataFrame, keep: Collection[str] = ()) -> DataFrame:

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, NumericType, StringType
 
+from leadlens.functions.numbers import finite
 from leadlens.functions.sql import derive, literal, one_of, quoted
 from leadlens.operators import statistics
 from leadlens.operators.cleaning import require_columns
@@ -77,8 +78,7 @@ class NumberFeature:
 
     def filled(self) -> str:
         """SQL for the value as a double, with the median for null, NaN and infinities."""
-        value = f"double({quoted(self.name)})"
-        return f"IF(abs({value}) < double('inf'), {value}, {literal(self.median)})"
+        return f"coalesce({finite(quoted(self.name))}, {literal(self.median)})"
 
     def scaled(self) -> str:
         """SQL for the filled value in standard deviations from the mean."""
@@ -133,22 +133,31 @@ class FeatureEncoder:
         """The number of slots."""
         return len(self.numbers) + sum(text.size for text in self.texts)
 
+    @property
+    def names(self) -> list[str]:
+        """The features that have slots, in the order of their slots."""
+        return [feature.name for feature in (*self.numbers, *self.texts)]
+
     def restricted_to(self, names: Collection[str]) -> FeatureEncoder:
         """The encoder for some of the features; their statistics do not depend on the others."""
         return FeatureEncoder(*([f for f in kind if f.name in names] for kind in (self.numbers, self.texts)))
 
+    def fill(self, df: DataFrame) -> DataFrame:
+        """Replace the gaps in the features by the training medians and modes."""
+        require_columns(df, self.names)
+        return derive(df, {feature.name: feature.filled() for feature in (*self.numbers, *self.texts)})
+
     def encode(self, df: DataFrame) -> DataFrame:
-        """Add the arrays NUMBERS (scaled values) and CATEGORIES (numbers; `size` if unseen)."""
-        require_columns(df, [feature.name for feature in (*self.numbers, *self.texts)])
+        """Add the arrays NUMBERS (scaled values) and CATEGORIES (numbers; -1 if unseen)."""
+        require_columns(df, self.names)
         joined, category_nos = df, []
         for i, text in enumerate(self.texts):
             if text.vocabulary is None:
-                place = f"int(array_position({literal(text.categories)}, {text.filled()}))"
-                category_nos.append(f"pmod({place} - 1, {text.size + 1})")
+                category_nos.append(f"int(array_position({literal(text.categories)}, {text.filled()})) - 1")
             else:
                 keyed = derive(joined, {f"_category{i}": text.filled()})
                 joined = lookup(keyed, text.vocabulary.toDF(f"_category{i}", f"_no{i}"), [f"_category{i}"])
-                category_nos.append(f"coalesce(_no{i}, {text.size})")
+                category_nos.append(f"coalesce(_no{i}, -1)")
         scaled = ", ".join(number.scaled() for number in self.numbers)
         return joined.selectExpr(
             *map(quoted, df.columns),
@@ -156,23 +165,10 @@ class FeatureEncoder:
             f"CAST(array({', '.join(category_nos)}) AS array<int>) AS {CATEGORIES}",
         )
 
-    def examples(self, df: DataFrame, label: str, *others: str) -> DataFrame:
-        """What a forest learns from: key, NUMBERS, CATEGORIES, label and `others` (SQL).
-
-        The key seeds a row's random draws. It hashes the filled values and not the scaled ones,
-        whose last bits depend on the order in which the mean was summed.
-        """
-        values = [feature.filled() for feature in (*self.numbers, *self.texts)]
-        key = f"xxhash64({', '.join([quoted(label), *values])}) AS key"
-        return self.encode(df).selectExpr(key, NUMBERS, CATEGORIES, f"tinyint({quoted(label)}) AS label", *others)
-
     def _indicator_slots(self) -> list[str]:
         """Per text feature of an encoded row, SQL for its slot; null for an unseen value."""
         firsts = accumulate((text.size for text in self.texts), initial=len(self.numbers))
-        return [
-            f"{first} + nullif({CATEGORIES}[{i}], {text.size})"
-            for i, (text, first) in enumerate(zip(self.texts, firsts))
-        ]
+        return [f"{first} + nullif({CATEGORIES}[{i}], -1)" for i, first in zip(range(len(self.texts)), firsts)]
 
     def hot_slots(self) -> str:
         """SQL for the ascending slots of an encoded row's indicators that are 1."""
@@ -202,7 +198,7 @@ class FeatureEncoder:
         scalars = {f"_number{i}": F.expr(f"{NUMBERS}[{i}]") for i in range(len(self.numbers))}
         # The declared sizes spare the one-hot encoder a pass. It drops the last, unseen, category.
         indexes = {
-            f"_index{i}": F.expr(f"{CATEGORIES}[{i}]").alias(
+            f"_index{i}": F.expr(f"pmod({CATEGORIES}[{i}], {text.size + 1})").alias(
                 f"_index{i}", metadata={"ml_attr": {"type": "nominal", "num_vals": text.size + 1}}
             )
             for i, text in enumerate(self.texts)
@@ -261,7 +257,7 @@ def _learn(folded: DataFrame, roles: FeatureRoles, folds: int) -> list[FeatureEn
             [numbers[fold, name] for name in roles.numeric if (fold, name) in numbers],
             [texts[fold, name] for name in roles.text if (fold, name) in texts],
         )
-        for fold in range(folds or 1)
+        for fold in range(folds)
     ]
 
 

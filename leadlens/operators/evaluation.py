@@ -10,7 +10,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from leadlens.functions.scores import METRICS, is_probability, outcome_text, prediction, ratio
+from leadlens.functions.scores import METRICS, is_probability, outcome_text, prediction
 from leadlens.functions.sql import derive, named, over, stacked
 from leadlens.operators.ranking import RANGE, cut_groups, running_totals, with_ranges
 

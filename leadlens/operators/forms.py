@@ -51,16 +51,18 @@ class Form:
             return "false"
         faults = []
         if field.dtype == "string":
-            choices = question.allowed_texts
+            choices, present = question.allowed_texts, f"{value} IS NOT NULL"
         else:
-            choices, value = question.allowed_numbers, f"nanvl(double({value}) + 0D, NULL)"
+            value = f"double({value})"
+            choices, present = question.allowed_numbers, f"{value} IS NOT NULL AND NOT isnan({value})"
             if question.min_value is not None:
                 faults.append(f"{value} < {literal(question.min_value)}")
             if question.max_value is not None:
                 faults.append(f"{value} > {literal(question.max_value)}")
         if choices is not None:
-            faults.append(f"NOT {one_of(value, choices)}")
-        return f"({value} IS NOT NULL AND ({' OR '.join(faults) or 'false'}))"
+            # An IN list generates code for every choice, too much for the JVM to compile.
+            faults.append(f"NOT array_contains({literal([c for c in choices if c is not None])}, {value})")
+        return f"({present} AND ({' OR '.join(faults) or 'false'}))"
 
 
 # The sales form's defaults, inclusive limits and choices.
@@ -139,7 +141,7 @@ def validate_domains(requests: DataFrame, form: Form) -> DataFrame:
     checked = requests.selectExpr("*", *(f"{form.breaks(f)} AS {flag}" for flag, f in flags.items()))
     return checked.selectExpr(
         *map(quoted, requests.columns),
-        f"{count} = 0 AS valid",
+        f"NOT ({' OR '.join(flags)}) AS valid",
         f"{count} AS broken_count",
         f"concat_ws(',', {names}) AS broken_fields",
     )

@@ -6,20 +6,25 @@ columns that it reads.
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from leadlens.functions.sql import literal, named, quoted, stacked
-from leadlens.operators.distributions import Distribution, number_distributions
+from leadlens.functions.numbers import finite
+from leadlens.functions.sql import derive, listed, literal, named, quoted, stacked
+from leadlens.operators.distributions import number_distributions
 from leadlens.operators.encoding import CATEGORIES, FeatureEncoder, FeatureRoles
 from leadlens.operators.joins import lookup
-from leadlens.operators.statistics import text_counts, value_counts
-from leadlens.runtime import concurrently, materialize
+from leadlens.operators.ranking import locate
+from leadlens.operators.statistics import text_counts
+from leadlens.runtime import concurrently, materialize, materialize_measured
 
 _MONTH = "trunc(date(received_at), 'month') AS month"
 _MONTH_TEXT = "left(string(month), 7) AS month"
 
+_DRIFT_BINS = 10
+_MISSING_BIN = -2
+
 # Shares are raised to this, so that an empty bin has a finite logarithm.
 _LEAST_SHARE = "0.0001D"
 
@@ -45,17 +50,27 @@ def unseen_categories(train: DataFrame, requests: DataFrame, columns: Sequence[s
     )
 
 
-def _drift_bins(
-    distributions: Mapping[tuple[int, str], Distribution], encoder: FeatureEncoder, roles: FeatureRoles
-) -> list[str]:
-    """Per feature, SQL for the number of an encoded row's bin; -1 for a missing value."""
-    bins = []
-    for name in roles.numeric:
-        deciles = distributions[0, name].quantiles(10) if distributions else []
-        passed = " + ".join(["0", *(f"int({quoted(name)} > {literal(edge)})" for edge in deciles)])
-        bins.append(f"IF(abs(double({quoted(name)})) < double('inf'), {passed}, -1) AS {quoted(name)}")
+def _as_numbers(df: DataFrame, encoder: FeatureEncoder, roles: FeatureRoles) -> DataFrame:
+    """Every feature as a finite number or null. Text becomes its category's number."""
     categories = {text.name: f"{CATEGORIES}[{i}]" for i, text in enumerate(encoder.texts)}
-    return bins + [f"IF({quoted(c)} IS NULL, -1, {categories.get(c, 0)}) AS {quoted(c)}" for c in roles.text]
+    numbers = {name: finite(quoted(name)) for name in roles.numeric}
+    numbers |= {name: f"IF({quoted(name)} IS NULL, NULL, {categories.get(name, -1)})" for name in roles.text}
+    return derive(encoder.encode(df), numbers)
+
+
+def _bin_counts(numbers: DataFrame, roles: FeatureRoles, deciles: Sequence[Sequence[float]], *by: str) -> DataFrame:
+    """(by, column_no, bin, row_count) from `_as_numbers`; `deciles` go with the numeric features."""
+    values = f"array({listed(roles.numeric + roles.text)})"
+    cells = numbers.selectExpr(*by, f"posexplode_outer({values}) AS (column_no, value)")
+    edges = f"get(CAST({literal(deciles)} AS array<array<double>>), column_no)"
+    own_bin = f"""CASE WHEN value IS NULL THEN {_MISSING_BIN}
+                       WHEN column_no < {len(deciles)} THEN place div 2
+                       ELSE int(value) END"""
+    return (
+        locate(cells, "value", edges, _DRIFT_BINS - 1, "place")
+        .groupBy(*by, "column_no", *named(bin=own_bin))
+        .agg(*named(row_count="count(*)"))
+    )
 
 
 def _psi_term(actual: str, expected: str) -> str:
@@ -71,36 +86,34 @@ def feature_drift(train: DataFrame, requests: DataFrame, roles: FeatureRoles) ->
     """
     distributions, encoder = concurrently(
         train.sparkSession,
-        lambda: number_distributions(train, roles.numeric, exact_parts=10),
+        lambda: number_distributions(train, roles.numeric, exact_parts=_DRIFT_BINS),
         lambda: FeatureEncoder.fit(train, FeatureRoles((), roles.text)),
     )
-    bins = _drift_bins(distributions, encoder, roles)
-    features = {name: quoted(name) for name in roles.numeric + roles.text}
-    train_rows = max((values.row_count for values in distributions.values()), default=1)
-    expected = value_counts(encoder.encode(train).selectExpr(*bins), features).selectExpr(
-        "column_name", "value", f"row_count / {train_rows} AS expected"
-    )
-    arrived = encoder.encode(requests).selectExpr("request_id", _MONTH, *bins).distinct()
-    expected, actual = concurrently(
+    deciles = [distributions[0, name].quantiles(_DRIFT_BINS) if distributions else [] for name in roles.numeric]
+    features = roles.numeric + roles.text
+    trained = _bin_counts(_as_numbers(train, encoder, roles), roles, deciles)
+    arrived = _as_numbers(requests, encoder, roles).selectExpr("request_id", _MONTH, *map(quoted, features))
+    (expected, totals), actual = concurrently(
         train.sparkSession,
-        lambda: materialize(expected),
-        lambda: materialize(value_counts(arrived, features, ["month"])),
+        lambda: materialize_measured(trained, rows=f"sum(row_count) div {len(features)}"),
+        lambda: materialize(_bin_counts(arrived.distinct(), roles, deciles, "month")),
     )
+    expected = expected.selectExpr("column_no", "bin", f"row_count / {totals['rows'] or 1} AS expected")
     months = actual.groupBy("month").agg(*named(requests=f"sum(row_count) div {len(features)}"))
     # Start from the index of a month that hits no training bin, and correct it for the bins
     # that the month does hit. That spares pairing every month with every training value.
     unvisited = _psi_term("0D", "expected")
-    baseline = expected.groupBy("column_name").agg(*named(baseline=f"sum({unvisited})"))
+    baseline = expected.groupBy("column_no").agg(*named(baseline=f"sum({unvisited})"))
     correction = f"sum({_psi_term('row_count / requests', 'expected')} - {unvisited})"
     return (
-        actual.join(expected, ["column_name", "value"], "left")
+        actual.join(expected, ["column_no", "bin"], "left")
         .join(months, "month")
-        .groupBy("month", "column_name", "requests")
+        .groupBy("month", "column_no", "requests")
         .agg(*named(correction=correction))
-        .join(baseline, "column_name", "left")
+        .join(baseline, "column_no", "left")
         .selectExpr(
             _MONTH_TEXT,
-            "column_name",
+            f"{literal(features)}[column_no] AS column_name",
             "requests",
             "greatest(coalesce(baseline, 0D) + correction, 0D) AS psi",
         )

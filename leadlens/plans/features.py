@@ -73,10 +73,10 @@ def one_hot(spark: SparkSession, data_dir: str) -> DataFrame:
 def assemble_features(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store a labelled feature vector per row of both splits; return the vectors slot by slot."""
     encoder = FeatureEncoder.fit(_train(spark, data_dir), STANDARD_ROLES)
-    encoded = encoder.encode(spread(_both_splits(spark, data_dir, "*")))
-    vectors = encoder.vectorize(encoded).select("split", "lead_id", LABEL, "features")
+    rows = _both_splits(spark, data_dir, "*")
+    vectors = encoder.vectorize(encoder.encode(spread(rows))).select("split", "lead_id", LABEL, "features")
     write_table(vectors, output or scratch_folder(spark, "feature-vectors"))
-    return encoder.slot_values(encoded, ["split", "lead_id"])
+    return encoder.slot_values(encoder.encode(rows), ["split", "lead_id"])
 
 
 def fold_feature_stats(spark: SparkSession, data_dir: str) -> DataFrame:

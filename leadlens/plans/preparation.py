@@ -8,7 +8,7 @@ from leadlens.functions.scores import outcome_text, yes_or_no
 from leadlens.functions.sql import literal, named
 from leadlens.jobs import prepare, register
 from leadlens.operators import cleaning, profiling, splitting
-from leadlens.operators.forms import Form
+from leadlens.plans.inputs import load_form
 from leadlens.runtime import materialize, scratch_folder, spread
 from leadlens.schema import FEATURES, LABEL, TABLE_SPEC, TEXT_FEATURES
 from leadlens.sources.csv import read_csv, write_csv
@@ -101,7 +101,7 @@ def constant_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def category_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
     """What cleaning makes of each raw spelling, and whether the form offers the outcome."""
-    form = Form.from_table(load_table(spark, data_dir, "form_fields"))
+    form = load_form(spark, data_dir)
     texts = _prospects(spark, data_dir, *TEXT_FEATURES).distinct()
     return profiling.category_spellings(texts, form.offered_texts(), TABLE_SPEC.synonyms)
 

@@ -7,17 +7,12 @@ from pyspark.sql import DataFrame, SparkSession
 from leadlens.jobs.score import validate_requests
 from leadlens.operators import forms, monitoring
 from leadlens.operators.encoding import STANDARD_ROLES
-from leadlens.operators.forms import Form
+from leadlens.plans.inputs import load_form
 from leadlens.runtime import scratch_folder, spread
 from leadlens.schema import FEATURES, TEXT_FEATURES
 from leadlens.sources.tables import load_table, table_path
 
 
-def load_form(spark: SparkSession, data_dir: str) -> Form:
-    """The form as the table form_fields defines it."""
-    return Form.from_table(load_table(spark, data_dir, "form_fields"))
-
-
 def _requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return load_table(spark, data_dir, "score_requests")
 

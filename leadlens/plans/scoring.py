@@ -4,12 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from leadlens.forest.examples import TrainingSet
 from leadlens.jobs.score import score_requests
 from leadlens.models import scoring
-from leadlens.models.purchase_model import PurchaseModel, TrainingSet
+from leadlens.models.purchase_model import PurchaseModel
 from leadlens.operators.encoding import select_features
-from leadlens.plans.requests import load_form
-from leadlens.plans.training import fit_compact_model, new_store
+from leadlens.plans.inputs import fit_compact_model, load_form, stock_store
 from leadlens.runtime import scratch_folder
 from leadlens.schema import FEATURES, LABEL, PITCH_FEATURES, PRE_CONTACT_FEATURES, PRODUCTS
 from leadlens.sources.tables import load_table, table_path, write_table
@@ -29,7 +29,7 @@ def batch_score(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def batch_score_requests(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Publish a model and run the scoring job; every distinct request's validity and verdict."""
-    store = new_store(spark, fit_compact_model(spark, data_dir))
+    store = stock_store(spark, data_dir, scratch_folder(spark, "models"))
     requests, folder = table_path(data_dir, "score_requests"), output or scratch_folder(spark, "scored")
     outcome = score_requests(spark, requests, folder, store, load_form(spark, data_dir))
     return outcome.select("request_id", "valid", *scoring.VERDICT_COLUMNS)

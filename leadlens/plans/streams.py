@@ -1,84 +1,95 @@
-"""Queries that replay a standard table through a streaming job and return what the job stored."""
+"""Queries that replay a standard table through a streaming job and return what the job stored.
+
+A query that is run again on the same `output` resumes from its checkpoint there.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from leadlens.models.purchase_model import PurchaseModel, TrainingSet
+from leadlens.forest.examples import TrainingSet
+from leadlens.models.purchase_model import PurchaseModel
 from leadlens.models.scoring import VERDICT_COLUMNS
 from leadlens.models.store import publish_model
 from leadlens.operators.cleaning import clean_rows
-from leadlens.plans.requests import load_form
-from leadlens.plans.training import fit_compact_model, new_store
+from leadlens.plans.inputs import fit_compact_model, load_form, stock_store
 from leadlens.runtime import concurrently, materialize, scratch_folder
 from leadlens.schema import FEATURES, LABEL
-from leadlens.sources.tables import SCHEMAS, load_table
+from leadlens.sources import files
+from leadlens.sources.tables import SCHEMAS, load_table, table_path, write_table
 from leadlens.streaming import ingest, monitoring, scoring
 from leadlens.streaming.job import read_arrivals, replay_table
 
 
-def _stream_and_store(spark: SparkSession, data_dir: str, name: str) -> list:
+def _replay(spark: SparkSession, data_dir: str, name: str, folder: str) -> DataFrame:
+    return replay_table(spark, table_path(data_dir, name), SCHEMAS[name], f"{folder}/landing")
+
+
+def _replay_and_store(spark: SparkSession, data_dir: str, name: str, folder: str) -> list:
     """A table's replay, and a store that holds a model fitted on train_leads."""
     return concurrently(
-        spark,
-        lambda: replay_table(spark, data_dir, name),
-        lambda: new_store(spark, fit_compact_model(spark, data_dir)),
+        spark, lambda: _replay(spark, data_dir, name, folder), lambda: stock_store(spark, data_dir, f"{folder}/models")
     )
 
 
-def stream_register_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_register_counts(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Each delivered file's registration counts, kept current while its lines arrive."""
-    lines, headers = replay_table(spark, data_dir, "csv_lines"), load_table(spark, data_dir, "csv_files")
-    return ingest.register_counts(lines, headers, scratch_folder(spark, "line-counts")).catch_up()
+    folder = output or scratch_folder(spark, "line-counts")
+    lines, headers = _replay(spark, data_dir, "csv_lines", folder), load_table(spark, data_dir, "csv_files")
+    return ingest.register_counts(lines, headers, folder).catch_up()
 
 
-def stream_clean_prospects(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_clean_prospects(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Customer rows cleaned on arrival and routed by whether their outcome is known."""
-    job = ingest.clean_prospects(replay_table(spark, data_dir, "prospects"), scratch_folder(spark, "routed"))
+    folder = output or scratch_folder(spark, "routed")
+    job = ingest.clean_prospects(_replay(spark, data_dir, "prospects", folder), folder)
     return job.catch_up().selectExpr("row_no", "customer_id", "destination", LABEL, *FEATURES)
 
 
-def stream_upsert_prospects(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_upsert_prospects(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """One current row per customer, maintained as revisions and late outcomes arrive."""
-    prospects = replay_table(spark, data_dir, "prospects")
-    return ingest.upsert_prospects(prospects, scratch_folder(spark, "customers")).catch_up()
+    folder = output or scratch_folder(spark, "customers")
+    return ingest.upsert_prospects(_replay(spark, data_dir, "prospects", folder), folder).catch_up()
 
 
-def stream_request_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_request_quality(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Per day of submission: requests, and the rejected, incomplete, late and anonymous ones."""
-    requests, form = replay_table(spark, data_dir, "score_requests"), load_form(spark, data_dir)
-    return monitoring.request_quality(requests, scratch_folder(spark, "request-quality"), form).catch_up()
+    folder = output or scratch_folder(spark, "request-quality")
+    requests = _replay(spark, data_dir, "score_requests", folder)
+    return monitoring.request_quality(requests, folder, load_form(spark, data_dir)).catch_up()
 
 
-def stream_run_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_run_metrics(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Each run's confusion counts and metrics, kept current as scored outcomes arrive."""
-    scores = replay_table(spark, data_dir, "holdout_scores")
-    return monitoring.run_metrics(scores, scratch_folder(spark, "run-metrics")).catch_up()
+    folder = output or scratch_folder(spark, "run-metrics")
+    return monitoring.run_metrics(_replay(spark, data_dir, "holdout_scores", folder), folder).catch_up()
 
 
-def stream_score(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_score(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Typed requests validated and scored on arrival, with the same outcome as in a batch."""
-    requests, store = _stream_and_store(spark, data_dir, "score_requests")
-    job = scoring.score_requests(requests, scratch_folder(spark, "scored"), store, load_form(spark, data_dir))
+    folder = output or scratch_folder(spark, "scored")
+    requests, store = _replay_and_store(spark, data_dir, "score_requests", folder)
+    job = scoring.score_requests(requests, folder, store, load_form(spark, data_dir))
     return job.catch_up().select("request_id", "valid", *VERDICT_COLUMNS)
 
 
-def stream_score_posts(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_score_posts(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Form submissions conformed, validated and scored on arrival."""
-    posts, store = _stream_and_store(spark, data_dir, "form_posts")
-    job = scoring.score_posts(posts, scratch_folder(spark, "scored"), store, load_form(spark, data_dir))
+    folder = output or scratch_folder(spark, "scored")
+    posts, store = _replay_and_store(spark, data_dir, "form_posts", folder)
+    job = scoring.score_posts(posts, folder, store, load_form(spark, data_dir))
     return job.catch_up().select("post_id", "valid", *VERDICT_COLUMNS)
 
 
-def stream_customer_priority(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_customer_priority(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Every customer's contact priority, kept current from their latest request."""
-    requests, store = _stream_and_store(spark, data_dir, "score_requests")
-    job = scoring.customer_priority(requests, scratch_folder(spark, "priorities"), store)
-    return job.catch_up().drop("requested_at")
+    folder = output or scratch_folder(spark, "priorities")
+    requests, store = _replay_and_store(spark, data_dir, "score_requests", folder)
+    return scoring.customer_priority(requests, folder, store).catch_up().drop("requested_at")
 
 
-def stream_model_rollover(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_model_rollover(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Every distinct request with its verdict and the model_version that gave it.
 
     The earlier half of the requests arrives under a model of train_leads. The job is stopped, a
@@ -86,23 +97,25 @@ def stream_model_rollover(spark: SparkSession, data_dir: str) -> DataFrame:
     the later half.
     """
     requests, form = load_table(spark, data_dir, "score_requests"), load_form(spark, data_dir)
-    folder = scratch_folder(spark, "rollover")
+    folder = output or scratch_folder(spark, "rollover")
     landing, store = f"{folder}/landing", f"{folder}/models"
+    midpoint = requests.selectExpr("percentile_approx(date(received_at), 0.5)").first()[0]
+    day = F.to_date("received_at")
+
+    def serve(model: PurchaseModel, half: str, arriving: DataFrame) -> DataFrame:
+        if not files.is_complete(spark, f"{landing}/{half}"):
+            publish_model(spark, model, store)
+            write_table(arriving, f"{landing}/{half}")
+        arrivals = read_arrivals(spark, f"{landing}/*", SCHEMAS["score_requests"])
+        return scoring.score_requests(arrivals, folder, store, form).catch_up()
 
-    def refit() -> PurchaseModel:
+    def retrain() -> PurchaseModel:
         prospects = load_table(spark, data_dir, "prospects").selectExpr("row_no", LABEL, *FEATURES)
         return PurchaseModel.fit(TrainingSet.of(materialize(clean_rows(prospects))))
 
-    midpoint, *models = concurrently(
-        spark,
-        lambda: requests.selectExpr("percentile_approx(date(received_at), 0.5)").first()[0],
-        lambda: fit_compact_model(spark, data_dir),
-        refit,
+    served, retrained = concurrently(
+        spark, lambda: serve(fit_compact_model(spark, data_dir), "early", requests.where(day < midpoint)), retrain
     )
-    is_early = F.to_date("received_at") < F.lit(midpoint)
-    for model, arrives in zip(models, (is_early, ~is_early)):
-        publish_model(spark, model, store)
-        requests.where(arrives).write.mode("append").parquet(landing)
-        arrivals = read_arrivals(spark, landing, SCHEMAS["score_requests"])
-        outcome = scoring.score_requests(arrivals, f"{folder}/output", store, form).catch_up()
+    last_served = served.select(F.max(day)).scalar()
+    outcome = serve(retrained, "late", requests.where(last_served.isNull() | (day > last_served)))
     return outcome.select("request_id", "model_version", "valid", *VERDICT_COLUMNS)

@@ -4,14 +4,16 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from leadlens.forest.examples import TrainingSet, labelled_rows
 from leadlens.forest.settings import PRODUCTION, draw_candidates
 from leadlens.functions.scores import prediction
 from leadlens.jobs.retrain import Retraining
 from leadlens.jobs.train import train_model
 from leadlens.models import inspection, tuning, validation
-from leadlens.models.purchase_model import PurchaseModel, TrainingSet, labelled_rows
+from leadlens.models.purchase_model import PurchaseModel
 from leadlens.models.store import load_model, publish_model
 from leadlens.operators.encoding import STANDARD_ROLES
+from leadlens.plans.inputs import fit_compact_model
 from leadlens.runtime import concurrently, scratch_folder
 from leadlens.schema import FEATURES, LABEL, PRE_CONTACT_FEATURES
 from leadlens.sources.csv import write_csv
@@ -35,16 +37,11 @@ def _test(spark: SparkSession, data_dir: str) -> DataFrame:
     return load_table(spark, data_dir, "test_leads")
 
 
-def fit_compact_model(spark: SparkSession, data_dir: str) -> PurchaseModel:
-    """A compact, class-balanced model of all features, fitted on train_leads."""
-    return PurchaseModel.fit(TrainingSet.of(_train(spark, data_dir)))
-
-
-def new_store(spark: SparkSession, model: PurchaseModel) -> str:
-    """A new model store in which `model` is published."""
-    store = scratch_folder(spark, "models")
+def _reloaded(spark: SparkSession, model: PurchaseModel, store: str | None) -> PurchaseModel:
+    """Publish `model`, replacing the store's current one, and load it from the stored files."""
+    store = store or scratch_folder(spark, "models")
     publish_model(spark, model, store)
-    return store
+    return load_model(spark, store)
 
 
 def _with_test_size(spark: SparkSession, data_dir: str) -> PurchaseModel:
@@ -64,25 +61,24 @@ def fit_forest(spark: SparkSession, data_dir: str) -> DataFrame:
     return _test_scores(spark, data_dir, model)
 
 
-def model_store(spark: SparkSession, data_dir: str) -> DataFrame:
+def model_store(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The test split as scored by a model that was published and then loaded."""
-    store = new_store(spark, fit_compact_model(spark, data_dir))
-    return _test_scores(spark, data_dir, load_model(spark, store))
+    return _test_scores(spark, data_dir, _reloaded(spark, fit_compact_model(spark, data_dir), output))
 
 
-def model_store_reload(spark: SparkSession, data_dir: str) -> DataFrame:
+def model_store_reload(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The test split as scored by a model before it is stored and after it is loaded again."""
     fitted = _with_test_size(spark, data_dir)
-    loaded = load_model(spark, new_store(spark, fitted))
+    loaded = _reloaded(spark, fitted, output)
     before = fitted.score(_test(spark, data_dir)).withColumnRenamed("probability", "probability_before")
     return loaded.score(before).selectExpr(
         "lead_id", LABEL, "probability_before", "probability AS probability_after", _PREDICTION
     )
 
 
-def model_metadata(spark: SparkSession, data_dir: str) -> DataFrame:
+def model_metadata(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """One row with what a stored model says of itself: target, settings, features, row counts."""
-    metadata = load_model(spark, new_store(spark, _with_test_size(spark, data_dir))).metadata
+    metadata = _reloaded(spark, _with_test_size(spark, data_dir), output).metadata
     return summary_frame(
         spark,
         [metadata | metadata["settings"]],

@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+# The JVM never compiles a longer method, and wide tables can make Spark generate one.
+_COMPILABLE_CODE = {"spark.sql.codegen.hugeMethodLimit": "8000"}
+
 SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
@@ -14,11 +18,19 @@ SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.checkpoint.compress": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    "spark.sql.codegen.cache.maxEntries": "1000",
+    **_COMPILABLE_CODE,
+}
+
+# A stream takes these in any session that does not choose otherwise.
+STREAM_SETTINGS = {
     # Streams remember every id they have seen, which must not live on the executors' heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+    **_COMPILABLE_CODE,
 }
 
 
@@ -26,3 +38,16 @@ def build_session(overrides: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session; the master, memory and `spark.checkpoint.dir` come from the cluster."""
     settings = {**SETTINGS, **(overrides or {})}
     return SparkSession.builder.appName("leadlens").config(map=settings).getOrCreate()
+
+
+@contextmanager
+def default_settings(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
+    """Apply, for the length of the block, those `defaults` that the session does not set itself."""
+    unset = [key for key in defaults if spark.conf.get(key, None) is None]
+    try:
+        for key in unset:
+            spark.conf.set(key, defaults[key])
+        yield
+    finally:
+        for key in unset:
+            spark.conf.unset(key)

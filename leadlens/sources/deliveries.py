@@ -7,13 +7,16 @@ from urllib.parse import urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
 
-from leadlens.functions.sql import derive, named
+from leadlens.functions.sql import derive, literal, named
 from leadlens.operators.joins import lookup
 from leadlens.runtime import materialize
 from leadlens.sources import files
 
 LINES_PER_PART = 100_000
 
+# Readers skip one byte order mark, so a header that really starts with this character gets two.
+_BOM = literal("\ufeff")
+
 
 class Deliveries(NamedTuple):
     """`headers` has file_id and header_text; `lines` has file_id, line_id and line_text."""
@@ -35,7 +38,7 @@ def write_deliveries(deliveries: Deliveries, path: str, part_lines: int = LINES_
         "file_id",
         "explode(sequence(0, parts - 1)) AS part",
         "bigint(NULL) AS line_id",
-        "header_text AS line_text",
+        f"IF(startswith(header_text, {_BOM}), concat({_BOM}, header_text), header_text) AS line_text",
     )
     later_lines = lookup(lines, layout.select("file_id", "parts"), ["file_id"], "inner").selectExpr(
         "file_id", "pmod(xxhash64(line_id), parts) AS part", "line_id", "line_text"

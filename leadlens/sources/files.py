@@ -46,9 +46,14 @@ def numbered_folders(spark: SparkSession, path: str, key: str) -> list[int]:
     return sorted(int(number) for prefix, _, number in parts if prefix == key)
 
 
+def is_complete(spark: SparkSession, path: str) -> bool:
+    """Whether Spark has finished writing a table to `path`."""
+    return exists(spark, f"{path}/_SUCCESS")
+
+
 def replacing(df: DataFrame, path: str) -> DataFrameWriter:
     """A writer that replaces an earlier output at `path`, but refuses to replace anything else."""
-    if not exists(df.sparkSession, f"{path}/_SUCCESS"):
+    if not is_complete(df.sparkSession, path):
         for name in _entry_names(df.sparkSession, path):
             if not name.startswith(_LEFT_BY_A_FAILED_WRITE):
                 raise FileExistsError(f"{path} holds {name}, which is not part of an earlier output.")

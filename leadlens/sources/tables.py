@@ -19,6 +19,7 @@ SETTING_COLUMNS = (
     "max_features string"
 )
 LEAD_COLUMNS = f"lead_id bigint, prod_taken int, {FEATURE_COLUMNS}"
+ANSWER_COLUMN = "answers array<struct<field_name: string, field_text: string>>"
 
 SCHEMAS = {
     "prospects": (
@@ -33,10 +34,7 @@ SCHEMAS = {
         "request_id bigint, customer_id bigint, submitted_at timestamp_ntz, "
         f"received_at timestamp_ntz, {FEATURE_COLUMNS}"
     ),
-    "form_posts": (
-        "post_id bigint, received_at timestamp_ntz, "
-        "answers array<struct<field_name: string, field_text: string>>"
-    ),
+    "form_posts": f"post_id bigint, received_at timestamp_ntz, {ANSWER_COLUMN}",
     "form_fields": (
         "column_name string, field_name string, min_value double, max_value double, "
         "allowed_numbers array<double>, allowed_texts array<string>, default_text string"

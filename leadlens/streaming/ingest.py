@@ -45,9 +45,8 @@ def clean_prospects(prospects: DataFrame, output: str) -> StreamJob:
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         with held(batch):
-            concurrently(
-                spark, *(lambda n=name: tables[n].append(batch.where(routes[n]), batch_id) for name in routes)
-            )
+            for name, condition in routes.items():
+                tables[name].append(batch.where(condition), batch_id)
 
     def result() -> DataFrame:
         labeled, unlabeled = (derive(tables[name].read(), {"destination": f"'{name}'"}) for name in routes)

@@ -12,8 +12,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from leadlens.runtime import parallelism, scratch_folder
-from leadlens.sources.tables import SCHEMAS, load_table, table_path
+from leadlens.runtime import parallelism
+from leadlens.session import STREAM_SETTINGS, default_settings
+from leadlens.sources import files
 
 REPLAY_BATCHES = 3
 _FILES_PER_CORE = 8
@@ -36,13 +37,14 @@ class StreamJob:
 
     def start(self, **trigger: Any) -> StreamingQuery:
         """Start with a Structured Streaming trigger, such as `processingTime='1 minute'`."""
-        return (
+        writer = (
             self.stream.writeStream.foreachBatch(self.write_batch)
             .outputMode(self.output_mode)
             .option("checkpointLocation", f"{self.output}/checkpoint")
             .trigger(**trigger)
-            .start()
         )
+        with default_settings(self.stream.sparkSession, STREAM_SETTINGS):
+            return writer.start()
 
     def catch_up(self) -> DataFrame:
         """Process all that has arrived, stop, and return the result so far."""
@@ -71,15 +73,17 @@ def read_arrivals(spark: SparkSession, path: str, schema: str, files_per_batch:
     return spark.readStream.schema(schema).option("maxFilesPerTrigger", limit).parquet(path)
 
 
-def replay_table(spark: SparkSession, data_dir: str, name: str, batches: int = REPLAY_BATCHES) -> DataFrame:
-    """A standard table as a stream of at least so many batches, as for a backfill.
+def replay_table(spark: SparkSession, path: str, schema: str, landing: str, batches: int = REPLAY_BATCHES) -> DataFrame:
+    """A Parquet table as a stream of at least so many batches, as for a backfill.
 
-    A table of many files is read where it lies. One with too few is first cut into parts.
+    A table of many files is read where it lies. One with too few is first cut into parts in the
+    folder `landing`, where a later replay finds them again.
     """
-    table, path = load_table(spark, data_dir, name), table_path(data_dir, name)
+    files.require(spark, path, "table")
+    table = spark.read.schema(schema).parquet(path)
     file_count = len(table.inputFiles())
     if file_count < batches:
-        path, file_count = scratch_folder(spark, name), batches * math.ceil(parallelism(spark) / 2)
-        table.repartition(file_count).write.parquet(path)
-    files_per_batch = min(file_count // batches, _FILES_PER_CORE * parallelism(spark))
-    return read_arrivals(spark, path, SCHEMAS[name], files_per_batch)
+        path, file_count = landing, batches * math.ceil(parallelism(spark) / 2)
+        if not files.is_complete(spark, landing):
+            files.replacing(table.repartition(file_count), landing).parquet(landing)
+    return read_arrivals(spark, path, schema, min(file_count // batches, _FILES_PER_CORE * parallelism(spark)))

@@ -8,8 +8,7 @@ from leadlens.functions.scores import priority
 from leadlens.functions.sql import listed, named
 from leadlens.models.scoring import score_valid_requests
 from leadlens.models.store import load_model
-from leadlens.operators.forms import Form, conform_records
-from leadlens.runtime import concurrently
+from leadlens.operators.forms import Form, conform_records, validate_domains
 from leadlens.schema import FEATURES
 from leadlens.streaming.job import StreamJob, first_arrivals
 from leadlens.streaming.tables import AppendTable, KeyedTable, held
@@ -30,15 +29,14 @@ def score_requests(
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         with held(batch):
-            accepted, rejected = score_valid_requests(batch, form, model)
-            concurrently(
-                spark, lambda: scored.append(accepted, batch_id), lambda: quarantine.append(rejected, batch_id)
-            )
+            accepted, rejected = score_valid_requests(batch, model)
+            quarantine.append(rejected, batch_id)
+            scored.append(accepted, batch_id)
 
     def result() -> DataFrame:
         return scored.read().unionByName(quarantine.read(), allowMissingColumns=True)
 
-    return StreamJob(first_arrivals(requests, key), write_batch, output, result)
+    return StreamJob(first_arrivals(validate_domains(requests, form), key), write_batch, output, result)
 
 
 def score_posts(posts: DataFrame, output: str, model_store: str, form: Form) -> StreamJob:

@@ -14,10 +14,9 @@ from leadlens.sources import files
 
 @contextmanager
 def held(batch: DataFrame) -> Iterator[DataFrame]:
-    """Cache a micro-batch for several writes, so that its state is updated only once."""
+    """Cache a micro-batch for several writes in turn, so that its state is updated only once."""
     try:
-        batch.persist().count()
-        yield batch
+        yield batch.persist()
     finally:
         batch.unpersist()
 
@@ -40,7 +39,7 @@ class AppendTable:
     def batch_ids(self) -> list[int]:
         """The completely written batches. They are written in turn, so only the last may not be."""
         found = files.numbered_folders(self.spark, self.path, "batch")
-        complete = not found or files.exists(self.spark, f"{self.folder(found[-1])}/_SUCCESS")
+        complete = not found or files.is_complete(self.spark, self.folder(found[-1]))
         return found if complete else found[:-1]
 
     def read(self) -> DataFrame:

@@ -7,14 +7,15 @@ import pytest
 
 from leadlens.forest.blocks import pack_examples
 from leadlens.forest.blueprint import Binning, Blueprint
-from leadlens.forest.deep import DeepForest, binning_for
+from leadlens.forest.deep import DeepForest
+from leadlens.forest.examples import TrainingSet
 from leadlens.forest.growth import Capacity, grow
+from leadlens.forest.nodes import GROWING_NODE, VOTE
 from leadlens.forest.randomness import poisson
 from leadlens.forest.settings import PRODUCTION, SEARCH_SPACE, ForestSettings, draw_candidates
-from leadlens.forest.splits import GROWING_NODE, VOTE, Splitter
+from leadlens.forest.splits import Splitter
 from leadlens.forest.voting import score_by_shuffle
 from leadlens.forest.walking import Voter
-from leadlens.models.purchase_model import TrainingSet
 from leadlens.operators import joins
 from tests.customers import ROLES, SCHEMA, customers
 from tests.support import frame, tuples
@@ -28,10 +29,13 @@ def training(spark):
     return TrainingSet.of(frame(spark, SCHEMA, rows + rows[:40] + [rows[0]] * 300), ROLES)
 
 
+def blocks_of(training):
+    return pack_examples(training.rows, training.label, training.encoder, training.balance.rows)
+
+
 def scores_of(training, forests, capacity=Capacity()):
-    binning = binning_for(training.encoder)
-    blueprint = Blueprint.of(forests, binning, seed=1)
-    blocks = pack_examples(training.examples(), binning, training.balance.rows)
+    blocks = blocks_of(training)
+    blueprint = Blueprint.of(forests, blocks.binning, seed=1)
     stands = grow(blocks, blueprint, training.balance, capacity=capacity)
     return dict(score_by_shuffle(blocks, stands, blueprint, capacity).select("key", "probabilities").collect())
 
@@ -109,17 +113,16 @@ def test_forests_that_share_trees_score_as_if_grown_alone(training):
         replace(SETTINGS, min_samples_split=60),
         replace(SETTINGS, min_samples_leaf=1, max_depth=1),
     ]
-    assert len(Blueprint.of(forests, binning_for(training.encoder), seed=1).trees) == 9 + 6
+    assert len(Blueprint.of(forests, Binning.of(training.encoder), seed=1).trees) == 9 + 6
     together = scores_of(training, forests)
     for i, forest in enumerate(forests):
         assert {key: [scores[i]] for key, scores in together.items()} == scores_of(training, [forest])
 
 
 def test_extending_equals_growing_at_once_and_both_ways_of_scoring_agree(spark, training, monkeypatch):
-    binning = binning_for(training.encoder)
-    blocks = pack_examples(training.examples(), binning, training.balance.rows)
-    whole = DeepForest.from_blocks(blocks, binning, SETTINGS, training.balance, 1)
-    start = DeepForest.from_blocks(blocks, binning, replace(SETTINGS, n_estimators=2), training.balance, 1)
+    blocks = blocks_of(training)
+    whole = DeepForest.from_blocks(blocks, SETTINGS, training.balance, 1)
+    start = DeepForest.from_blocks(blocks, replace(SETTINGS, n_estimators=2), training.balance, 1)
     extended = start.extended(blocks, training.balance, 4)
     unseen = training.encoder.encode(frame(spark, SCHEMA, [*customers(200, seed=1), {"id": -1, "product": "New"}]))
 

@@ -6,10 +6,11 @@ from collections import Counter
 import pytest
 
 from leadlens.forest.deep import DeepForest
+from leadlens.forest.examples import TrainingSet
 from leadlens.forest.settings import COMPACT, PRODUCTION, ForestSettings
 from leadlens.forest.shallow import ShallowForest
 from leadlens.models import inspection, scoring, tuning, validation
-from leadlens.models.purchase_model import PurchaseModel, TrainingSet
+from leadlens.models.purchase_model import PurchaseModel
 from leadlens.models.store import current_version, load_model, publish_model
 from leadlens.operators.encoding import FeatureRoles
 from tests.customers import ROLES, SCHEMA, customers

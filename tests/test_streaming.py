@@ -7,13 +7,14 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from leadlens.forest.examples import TrainingSet
 from leadlens.forest.settings import ForestSettings
-from leadlens.models.purchase_model import PurchaseModel, TrainingSet
+from leadlens.models.purchase_model import PurchaseModel
 from leadlens.models.scoring import score_valid_requests
 from leadlens.models.store import publish_model
-from leadlens.operators.forms import Form, conform_records
+from leadlens.operators.forms import Form, conform_records, validate_domains
 from leadlens.plans import streams_sql
-from leadlens.plans.requests import load_form
+from leadlens.plans.inputs import load_form
 from leadlens.sources.tables import LEAD_COLUMNS, SCHEMAS, load_table, table_path
 from leadlens.streaming import ingest, monitoring, scoring
 from leadlens.streaming.job import read_arrivals, replay_table
@@ -88,7 +89,7 @@ def test_interrupted_post_scoring_equals_batch_scoring(spark, awkward_dir, tmp_p
         spark, awkward_dir, "form_posts", tmp_path, lambda posts, output: scoring.score_posts(posts, output, store, form)
     )
     posts = conform_records(load_table(spark, awkward_dir, "form_posts"), form).distinct()
-    scored, rejected = score_valid_requests(posts, form, models[0])
+    scored, rejected = score_valid_requests(validate_domains(posts, form), models[0])
     assert scored.count() > 0 < rejected.count()
     assert tuples(result.where("valid").select("post_id", "probability")) == tuples(scored.select("post_id", "probability"))
     faults = ["post_id", "broken_fields"]
@@ -137,7 +138,10 @@ def test_keyed_table_is_unchanged_by_snapshots_and_replays(spark, tmp_path):
 
 
 def test_a_table_of_many_files_is_replayed_in_place(spark, awkward_dir, tmp_path):
-    load_table(spark, awkward_dir, "holdout_scores").repartition(6).write.parquet(table_path(tmp_path, "holdout_scores"))
-    result = monitoring.run_metrics(replay_table(spark, str(tmp_path), "holdout_scores"), str(tmp_path / "out")).catch_up()
+    table, landing = str(tmp_path / "scores"), tmp_path / "landing"
+    load_table(spark, awkward_dir, "holdout_scores").repartition(6).write.parquet(table)
+    scores = replay_table(spark, table, SCHEMAS["holdout_scores"], str(landing))
+    result = monitoring.run_metrics(scores, str(tmp_path / "out")).catch_up()
+    assert not landing.exists()
     assert_matches_sql(result, duck(awkward_dir), streams_sql.STREAM_RUN_METRICS)
     assert len(list((tmp_path / "out" / "checkpoint" / "commits").glob("[0-9]"))) == 3
