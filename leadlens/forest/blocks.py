@@ -9,7 +9,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
 from leadlens.forest.blueprint import Binning
 from leadlens.forest.examples import keyed_examples
@@ -19,7 +19,6 @@ from leadlens.runtime import materialize, parallelism
 
 _BATCHES_PER_BLOCK = 8
 _ROWS_PER_PARTITION = 1_000_000
-_PAIRS_PER_PARTITION = 4_000_000
 _IDS_PER_PARTITION = 2**33
 _NUMPY_TYPES = {"bigint": "i8", "tinyint": "i1", "boolean": "?"}
 
@@ -36,6 +35,7 @@ class Blocks:
     record: np.dtype
     columns: tuple[tuple[str, str], ...]
     row_count: int
+    partitions: int
 
 
 def codes_of(binning: Binning, numbers: pa.Array, categories: pa.Array) -> np.ndarray:
@@ -67,7 +67,7 @@ def pack(encoded: DataFrame, binning: Binning, row_count: int) -> Blocks:
     # Counting across the partitions gives small ids, which can be dealt out to tasks evenly.
     block_id = f"int(monotonically_increasing_id() % {_IDS_PER_PARTITION} * {partitions} + spark_partition_id())"
     table = materialize(blocks.selectExpr(f"{block_id} AS block_id", "data"))
-    return Blocks(table, binning, record, columns, row_count)
+    return Blocks(table, binning, record, columns, row_count, partitions)
 
 
 def pack_examples(
@@ -93,9 +93,3 @@ def parcels_of(records: np.ndarray, bounds: np.ndarray) -> pa.Array:
     offsets = (bounds * records.itemsize).astype(np.int32)
     buffers = [None, pa.py_buffer(offsets), pa.py_buffer(records.view(np.uint8))]
     return pa.Array.from_buffers(pa.binary(), len(bounds) - 1, buffers)
-
-
-def region_partitions(spark: SparkSession, trees: int, rows: int) -> int:
-    """How many tasks should share the work below the trunks of so many trees."""
-    cores = parallelism(spark)
-    return cores * min(max(1, math.ceil(trees * rows / _PAIRS_PER_PARTITION / cores)), 64)

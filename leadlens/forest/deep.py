@@ -18,7 +18,7 @@ from leadlens.functions.sql import derive
 from leadlens.operators import joins
 from leadlens.operators.encoding import CATEGORIES, NUMBERS, FeatureEncoder
 from leadlens.operators.weighting import ClassBalance
-from leadlens.runtime import concurrently, materialize_measured
+from leadlens.runtime import map_concurrently, materialize_measured
 from leadlens.sources import files
 
 _NODE_TABLES = {"trunk": "nodes binary, stand int", "branches": "region int, nodes binary, stand int"}
@@ -58,7 +58,7 @@ class DeepForest:
 
     @cached_property
     def _broadcast_probability(self) -> Column:
-        return score_by_broadcast(self.stands, self.blueprint)
+        return score_by_broadcast([stand.regions() for stand in self.stands], self.blueprint)
 
     def score(self, encoded: DataFrame) -> DataFrame:
         """Add `probability` to encoded rows. Both ways of scoring give identical values."""
@@ -67,7 +67,7 @@ class DeepForest:
         numbered = derive(encoded, {"_row_id": "monotonically_increasing_id()"})
         numbered, size = materialize_measured(numbered, rows="count(*)")
         blocks = pack(numbered.select("_row_id", NUMBERS, CATEGORIES), self.binning, size["rows"])
-        scores = score_by_shuffle(blocks, self.stands, self.blueprint)
+        scores = score_by_shuffle(blocks, map(Stand.regions, self.stands), self.blueprint)
         probabilities = scores.selectExpr("_row_id", "probabilities[0] AS probability")
         # Spark sizes unpacked rows by their few blocks and might otherwise broadcast them.
         return numbered.join(probabilities.hint("merge"), "_row_id").drop("_row_id")
@@ -82,7 +82,7 @@ class DeepForest:
             writer = reduce(DataFrame.unionByName, parts).write.option("parquet.page.size.row.check.min", 1)
             writer.parquet(f"{path}/{name}", partitionBy="stand")
 
-        concurrently(spark, *(lambda name=name: write(name) for name in _NODE_TABLES))
+        map_concurrently(spark, write, _NODE_TABLES)
         description = {
             "settings": asdict(self.settings),
             "seed": self.seed,

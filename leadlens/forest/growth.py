@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -11,18 +11,27 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from leadlens.forest.blocks import Blocks, parcels_of, records_in, region_partitions
+from leadlens.forest.blocks import Blocks, parcels_of, records_in
 from leadlens.forest.blueprint import Blueprint
 from leadlens.forest.histograms import COUNTS, PACKED_LIMIT, Histogram, Slots
-from leadlens.forest.nodes import GROWING_NODE, VOTE, in_batches, pick
+from leadlens.forest.nodes import GROWING_NODE, NODE, VOTE, in_batches, pick
 from leadlens.forest.splits import Splitter
 from leadlens.forest.walking import Router, Walker
 from leadlens.operators.weighting import ClassBalance
-from leadlens.runtime import concurrently, materialize, materialize_measured
+from leadlens.runtime import concurrently, materialize, materialize_measured, parallelism
 from leadlens.sources.tables import summary_frame
 
-_TREES_PER_REGION = 48
-_PAIRS_PER_BRANCH_ROW = 2**18
+# A trunk has a few nodes for every task that its rows fill, since splits are rarely even.
+_TRUNK_NODES_PER_TASK = 8
+
+# Work is measured in (tree, row) pairs.
+_PAIRS_PER_NODE_ARRAY = 2**18
+_PAIRS_PER_TASK = 4_000_000
+_MAX_TASKS_PER_CORE = 64
+
+# How many trees share the rows of a region when it is full, and when it is small.
+_TREES_PER_FULL_REGION = 8
+_TREES_PER_SMALL_REGION = 48
 
 
 @dataclass(frozen=True)
@@ -43,16 +52,63 @@ class Capacity:
             raise ValueError(f"A task can count at most {PACKED_LIMIT} rows.")
 
 
+DEFAULT_CAPACITY = Capacity()
+
+
+class Regions(NamedTuple):
+    """The `trunk` nodes of some trees, and the way to the branches below them.
+
+    `table` has rows of (region, data). A task that holds all rows of one region passes them to
+    `branches` and gets that region's arrays of nodes, which are either read or grown on the spot.
+    """
+
+    trunk: np.ndarray
+    table: DataFrame
+    branches: Callable[[pa.Table], Iterator[np.ndarray]]
+
+    def tasks(self, rows: int) -> int:
+        """How many tasks should share the work of taking so many rows through the branches."""
+        cores, pairs = parallelism(self.table.sparkSession), np.count_nonzero(self.trunk["depth"] == 0) * rows
+        return cores * min(max(1, math.ceil(pairs / _PAIRS_PER_TASK / cores)), _MAX_TASKS_PER_CORE)
+
+
 class Stand(NamedTuple):
-    """Some grown trees: one row with their trunks' `nodes`, and rows of (region, nodes) below."""
+    """Some stored trees: one row with their trunks' `nodes`, and rows of (region, nodes) below."""
 
     trunk: DataFrame
     branches: DataFrame
     size_bytes: int
 
-    def load_trunk(self) -> np.ndarray:
-        """The trunks' nodes, whose number `Capacity.trunk_nodes` bounds."""
-        return np.frombuffer(self.trunk.first()["nodes"], GROWING_NODE)
+    def regions(self) -> Regions:
+        """Fetch the trunks, whose size `Capacity.trunk_nodes` bounds; the branches stay a table."""
+
+        def read(region: pa.Table) -> Iterator[np.ndarray]:
+            return (records_in([nodes], NODE) for nodes in region["data"])
+
+        trunk = np.frombuffer(self.trunk.first()["nodes"], GROWING_NODE)
+        return Regions(trunk, self.branches.selectExpr("region", "nodes AS data"), read)
+
+
+def grow_trunks(
+    blocks: Blocks,
+    blueprint: Blueprint,
+    balance: ClassBalance,
+    first_tree: int = 0,
+    capacity: Capacity = DEFAULT_CAPACITY,
+) -> Iterator[Regions]:
+    """Stand by stand, the trunks of the blueprint's trees from `first_tree` on.
+
+    Their branches are grown by whichever task asks for them. Trees that vote only once, as in
+    cross-validation, therefore never leave the tasks that grew them.
+    """
+    splitter = Splitter(blueprint, balance.weight(1) / balance.weight(0))
+    nodes_per_trunk = _TRUNK_NODES_PER_TASK * math.ceil(blocks.row_count / capacity.task_rows)
+    for tree_nos in in_batches(np.arange(first_tree, len(blueprint.trees)), nodes_per_trunk, capacity.trunk_nodes):
+        roots = np.zeros(len(tree_nos), GROWING_NODE)
+        roots["tree"], roots["vote"], roots["open"] = tree_nos, round(balance.buyer_share * VOTE), True
+        trunk = _split_large_nodes(blocks, splitter, roots, capacity)
+        _assign_regions(trunk, capacity)
+        yield _send_to_regions(blocks, splitter, trunk)
 
 
 def grow(
@@ -60,34 +116,28 @@ def grow(
     blueprint: Blueprint,
     balance: ClassBalance,
     first_tree: int = 0,
-    capacity: Capacity = Capacity(),
+    capacity: Capacity = DEFAULT_CAPACITY,
 ) -> list[Stand]:
     """Grow the blueprint's trees, from `first_tree` on, and store them in the shared folder."""
-    spark = blocks.table.sparkSession
-    splitter = Splitter(blueprint, balance.weight(1) / balance.weight(0))
-    # A trunk has a few nodes for every task that its rows fill, since splits are rarely even.
-    stand_size = max(1, capacity.trunk_nodes // (8 * math.ceil(blocks.row_count / capacity.task_rows)))
-    tree_nos = np.arange(first_tree, len(blueprint.trees))
-    stands = []
-    for start in range(0, len(tree_nos), stand_size):
-        roots = np.zeros(len(tree_nos[start : start + stand_size]), GROWING_NODE)
-        roots["tree"] = tree_nos[start : start + stand_size]
-        roots["vote"], roots["open"] = round(balance.buyer_share * VOTE), True
-        trunk = _grow_trunks(blocks, splitter, roots, capacity)
-        _assign_regions(trunk, capacity)
-        top = summary_frame(spark, [{"nodes": trunk.tobytes()}], "nodes binary")
-        below = _grow_branches(blocks, splitter, trunk, len(roots))
-        stands.append(_store(top, below, trunk.nbytes))
-    return stands
+    stands = grow_trunks(blocks, blueprint, balance, first_tree, capacity)
+    return [_store(regions, blocks.row_count) for regions in stands]
 
 
-def _store(trunk: DataFrame, branches: DataFrame, trunk_bytes: int) -> Stand:
-    stored_trunk, (stored_branches, size) = concurrently(
-        trunk.sparkSession,
-        lambda: materialize(trunk),
-        lambda: materialize_measured(branches, bytes="sum(length(nodes))"),
+def _store(regions: Regions, rows: int) -> Stand:
+    spark, branches_of = regions.table.sparkSession, regions.branches
+
+    def finish(parcels: pa.Table) -> pa.Table:
+        grown = [nodes.tobytes() for nodes in branches_of(parcels)]
+        return pa.table({"region": pa.repeat(parcels["region"][0], len(grown)), "nodes": grown})
+
+    per_region = regions.table.repartitionById(regions.tasks(rows), "region").groupBy("region")
+    grown = per_region.applyInArrow(finish, "region int, nodes binary")
+    trunk, (branches, size) = concurrently(
+        spark,
+        lambda: materialize(summary_frame(spark, [{"nodes": regions.trunk.tobytes()}], "nodes binary")),
+        lambda: materialize_measured(grown, bytes="sum(length(nodes))"),
     )
-    return Stand(stored_trunk, stored_branches, trunk_bytes + (size["bytes"] or 0))
+    return Stand(trunk, branches, regions.trunk.nbytes + (size["bytes"] or 0))
 
 
 def _examples(batches: Iterator[pa.RecordBatch], record: np.dtype) -> Iterator[np.ndarray]:
@@ -98,7 +148,7 @@ def _examples(batches: Iterator[pa.RecordBatch], record: np.dtype) -> Iterator[n
             yield rows.compress(~rows["held_out"])
 
 
-def _grow_trunks(blocks: Blocks, splitter: Splitter, roots: np.ndarray, capacity: Capacity) -> np.ndarray:
+def _split_large_nodes(blocks: Blocks, splitter: Splitter, roots: np.ndarray, capacity: Capacity) -> np.ndarray:
     """Split the roots, and go on until every open node fits a task."""
     trunk = roots
     while True:
@@ -169,14 +219,14 @@ def _assign_regions(trunk: np.ndarray, capacity: Capacity) -> None:
     tips = tips[np.lexsort((trunk["tree"][tips], trunk["path"][tips]))]
     _, first, path_no = np.unique(trunk["path"][tips], return_index=True, return_inverse=True)
     rows = trunk["draws"][tips]
-    sharing = np.clip(8 * capacity.task_rows // rows[first], 1, _TREES_PER_REGION)
+    sharing = np.minimum(_TREES_PER_FULL_REGION * capacity.task_rows // rows[first], _TREES_PER_SMALL_REGION)
     region = np.cumsum((np.arange(len(tips)) - first[path_no]) % sharing[path_no] == 0) - 1
     largest_first = np.argsort(-np.bincount(region, rows), kind="stable")
     trunk["region"][tips] = np.argsort(largest_first)[region]
 
 
-def _grow_branches(blocks: Blocks, splitter: Splitter, trunk: np.ndarray, trees: int) -> DataFrame:
-    """(region, nodes): shuffle the rows to their regions and finish the trees there."""
+def _send_to_regions(blocks: Blocks, splitter: Splitter, trunk: np.ndarray) -> Regions:
+    """Address each block's rows, in one parcel per region, to the tasks that will finish the trees."""
     spark, record = blocks.table.sparkSession, blocks.record
     shared = spark.sparkContext.broadcast(trunk)
 
@@ -186,18 +236,11 @@ def _grow_branches(blocks: Blocks, splitter: Splitter, trunk: np.ndarray, trees:
             for regions, bounds, positions in router.route(np.ascontiguousarray(rows["codes"])):
                 yield pa.record_batch({"region": regions, "data": parcels_of(pick(rows, positions), bounds)})
 
-    def finish(parcels: pa.Table) -> pa.Table:
-        region, nodes = parcels["region"][0], shared.value
-        roots = nodes[nodes["open"] & (nodes["region"] == region.as_py())]
+    def grow_branches(parcels: pa.Table) -> Iterator[np.ndarray]:
+        region, nodes = parcels["region"][0].as_py(), shared.value
         rows = records_in(parcels["data"], record)
         codes = rows["codes"].ravel()
-        batches = in_batches(roots, len(rows), _PAIRS_PER_BRANCH_ROW)
-        grown = [splitter.finish(some, rows, codes).tobytes() for some in batches]
-        return pa.table({"region": pa.repeat(region, len(grown)), "nodes": grown})
-
-    return (
-        blocks.table.mapInArrow(scatter, "region int, data binary")
-        .repartitionById(region_partitions(spark, trees, blocks.row_count), "region")
-        .groupBy("region")
-        .applyInArrow(finish, "region int, nodes binary")
-    )
+        for roots in in_batches(nodes[nodes["open"] & (nodes["region"] == region)], len(rows), _PAIRS_PER_NODE_ARRAY):
+            yield splitter.finish(roots, rows, codes)
+
+    return Regions(trunk, blocks.table.mapInArrow(scatter, "region int, data binary"), grow_branches)

@@ -18,8 +18,11 @@ from leadlens.runtime import materialize, parallelism
 # MLlib holds all nodes in one process, and a dense row of bins for every training row.
 _MAX_NODES = 2**15
 _MAX_WIDTH = 256
+
+# So few rows lie in too few files to keep the cores busy, and are dealt out first.
+_FEW_ROWS = 2_000_000
 _ROWS_PER_SMALL_TASK = 5_000
-_FEW_ROWS = 5_000_000
+
 _TWO_CLASSES = {"ml_attr": {"type": "nominal", "num_vals": 2}}
 
 

@@ -3,16 +3,17 @@
 from __future__ import annotations
 
 import itertools
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark import Broadcast
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from leadlens.forest.blocks import Blocks, codes_of, parcels_of, records_in, region_partitions
+from leadlens.forest.blocks import Blocks, codes_of, parcels_of, records_in
 from leadlens.forest.blueprint import Blueprint
-from leadlens.forest.growth import Capacity, Stand
+from leadlens.forest.growth import DEFAULT_CAPACITY, Capacity, Regions
 from leadlens.forest.nodes import NODE, VOTE, pick
 from leadlens.forest.walking import Router, Voter
 from leadlens.functions.sql import derive, named
@@ -22,7 +23,7 @@ from leadlens.runtime import materialize
 
 
 def score_by_shuffle(
-    blocks: Blocks, stands: Sequence[Stand], blueprint: Blueprint, capacity: Capacity = Capacity()
+    blocks: Blocks, stands: Iterable[Regions], blueprint: Blueprint, capacity: Capacity = DEFAULT_CAPACITY
 ) -> DataFrame:
     """The packed rows' columns and `probabilities`, one per forest of the blueprint."""
     record, forests = blocks.record, len(blueprint.members)
@@ -49,52 +50,90 @@ def _full_votes(blueprint: Blueprint) -> np.ndarray:
     return blueprint.members.sum(axis=1) * VOTE
 
 
+def _visitor(blueprint: Blueprint) -> np.dtype:
+    """A row on its way to a region: its codes and its position in its block."""
+    return np.dtype([blueprint.binning.codes_field, ("position", "i4")])
+
+
 def _ballot(forests: int) -> np.dtype:
+    """What a region's branches add to the votes for the row at a position."""
     return np.dtype([("position", "i4"), ("votes", "i4", (forests,))])
 
 
 def _add_votes(
-    tallies: DataFrame, blocks: Blocks, stand: Stand, blueprint: Blueprint, capacity: Capacity
+    tallies: DataFrame, blocks: Blocks, regions: Regions, blueprint: Blueprint, capacity: Capacity
 ) -> DataFrame:
-    """Send each block's rows to the stand's branches, and add the votes that come back."""
-    spark, record = tallies.sparkSession, blocks.record
-    trunk = stand.load_trunk()
-    shared = spark.sparkContext.broadcast(trunk)
-    traveller = np.dtype([blueprint.binning.codes_field, ("position", "i4")])
+    """Send each block's rows to the branches, and add the votes that come back."""
+    trunk = tallies.sparkSession.sparkContext.broadcast(regions.trunk)
+    parcels, branches = _parcels(blocks, trunk, blueprint), regions.table
+    # Twice a task's training rows, so that a region's fair share of held-out rows fits as well.
+    task_rows = 2 * capacity.task_rows
+    if blocks.row_count > task_rows:
+        parcels, branches = _divide_busy_regions(parcels, branches, task_rows * _visitor(blueprint).itemsize)
+    else:
+        parcels, branches = (derive(df, {"task": "region"}) for df in (parcels, branches))
+    tasks = regions.tasks(blocks.row_count)
+    parcels, branches = (df.repartitionById(tasks, "task").groupBy("task") for df in (parcels, branches))
+    return _count_ballots(tallies, _ballots(parcels, branches, regions.branches, blueprint), blocks, trunk, blueprint)
+
+
+def _parcels(blocks: Blocks, trunk: Broadcast, blueprint: Blueprint) -> DataFrame:
+    """(region, block_id, data): the `_visitor` records that a block sends to a region."""
+    record = blocks.record
 
     def scatter(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        router = Router(shared.value, blueprint)
+        router = Router(trunk.value, blueprint)
         for batch in batches:
             for block_id, data in zip(batch["block_id"], batch["data"]):
                 codes = np.ascontiguousarray(records_in([data], record)["codes"])
-                rows = np.empty(len(codes), traveller)
+                rows = np.empty(len(codes), _visitor(blueprint))
                 rows["codes"], rows["position"] = codes, np.arange(len(codes))
                 for regions, bounds, positions in router.route(codes):
                     origin = pa.repeat(block_id, len(regions))
                     sent = parcels_of(pick(rows, positions), bounds)
                     yield pa.record_batch({"region": regions, "block_id": origin, "data": sent})
 
-    def vote(parcels: pa.Table, branches: pa.Table) -> pa.Table:
-        rows = records_in(parcels["data"], traveller)
+    return blocks.table.mapInArrow(scatter, "region int, block_id int, data binary")
+
+
+def _ballots(
+    parcels: GroupedData,
+    branches: GroupedData,
+    nodes_of: Callable[[pa.Table], Iterator[np.ndarray]],
+    blueprint: Blueprint,
+) -> DataFrame:
+    """(block_id, forests, data): for each parcel, the `_ballot` records of the forests that voted."""
+
+    def vote(arrived: pa.Table, region: pa.Table) -> pa.Table:
+        rows = records_in(arrived["data"], _visitor(blueprint))
         codes = np.ascontiguousarray(rows["codes"])
         sums = np.zeros((len(blueprint.members), len(rows)), np.int64)
-        for nodes in branches["nodes"]:
-            voter = Voter(records_in([nodes], NODE), blueprint, is_branch=True)
+        for nodes in nodes_of(region):
+            voter = Voter(nodes, blueprint, is_branch=True)
             sums[voter.forests] += voter.votes(codes)
         forests = np.flatnonzero(sums.any(axis=1))
         ballots = np.empty(len(rows), _ballot(len(forests)))
         ballots["position"], ballots["votes"] = rows["position"], sums[forests].T
-        bounds = np.cumsum([0, *(data.as_buffer().size // traveller.itemsize for data in parcels["data"])])
+        bounds = np.cumsum([0, *(data.as_buffer().size // rows.itemsize for data in arrived["data"])])
         return pa.table(
             {
-                "block_id": parcels["block_id"],
-                "forests": pa.array([forests.tolist()] * len(parcels), pa.list_(pa.int32())),
+                "block_id": arrived["block_id"],
+                "forests": pa.array([forests.tolist()] * len(arrived), pa.list_(pa.int32())),
                 "data": parcels_of(ballots, bounds),
             }
         )
 
+    return parcels.cogroup(branches).applyInArrow(vote, "block_id int, forests array<int>, data binary")
+
+
+def _count_ballots(
+    tallies: DataFrame, ballots: DataFrame, blocks: Blocks, trunk: Broadcast, blueprint: Blueprint
+) -> DataFrame:
+    """(block_id, data, votes): the tallies with the trunks' votes and the ballots added."""
+    record = blocks.record
+
     def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        voter = Voter(shared.value, blueprint, is_branch=False)
+        voter = Voter(trunk.value, blueprint, is_branch=False)
         entries = (entry for batch in batches for entry in batch.to_pylist())
         for block_id, group in itertools.groupby(entries, lambda entry: entry["block_id"]):
             block = next(group)
@@ -104,48 +143,39 @@ def _add_votes(
             if block["votes"]:
                 sums += np.frombuffer(block["votes"], np.int64).reshape(sums.shape)
             for entry in group:
-                ballots = np.frombuffer(entry["data"], _ballot(len(entry["forests"])))
-                for forest, votes in zip(entry["forests"], ballots["votes"].T):
-                    sums[forest][ballots["position"]] += votes
+                cast = np.frombuffer(entry["data"], _ballot(len(entry["forests"])))
+                for forest, votes in zip(entry["forests"], cast["votes"].T):
+                    sums[forest][cast["position"]] += votes
             origin = pa.array([block_id], pa.int32())
             yield pa.record_batch({"block_id": origin, "data": [block["data"]], "votes": [sums.tobytes()]})
 
-    parcels = blocks.table.mapInArrow(scatter, "region int, block_id int, data binary")
-    branches = stand.branches.select("region", "nodes")
-    if blocks.row_count > capacity.task_rows:
-        parcels, branches = _divide_busy_regions(parcels, branches, capacity.task_rows * traveller.itemsize)
-    partitions = region_partitions(spark, np.count_nonzero(trunk["depth"] == 0), blocks.row_count)
-    parcels, branches = (df.repartitionById(partitions, "region").groupBy("region") for df in (parcels, branches))
-    returned = parcels.cogroup(branches).applyInArrow(vote, "block_id int, forests array<int>, data binary")
     # A block sorts before its ballots, so they stream past it one at a time.
     return (
-        tallies.unionByName(returned, allowMissingColumns=True)
-        .repartitionById(blocks.table.rdd.getNumPartitions(), "block_id")
+        tallies.unionByName(ballots, allowMissingColumns=True)
+        .repartitionById(blocks.partitions, "block_id")
         .sortWithinPartitions("block_id", F.expr("forests IS NOT NULL"))
         .mapInArrow(gather, "block_id int, data binary, votes binary")
     )
 
 
 def _divide_busy_regions(parcels: DataFrame, branches: DataFrame, task_bytes: int) -> tuple[DataFrame, DataFrame]:
-    """Salt the regions that draw more rows than a task should hold, replicating their branches."""
+    """Add `task` to both, salting the regions that draw more rows than a task should hold."""
     shares = parcels.groupBy("region").agg(*named(shares=f"ceil(sum(length(data)) / {task_bytes})"))
     # There are no more regions than trunk nodes, so this window is bounded.
     shares = materialize(derive(shares, {"last": "sum(shares) OVER (ORDER BY region)"}))
     dealt = lookup(parcels, shares, ["region"], "inner").selectExpr(
-        "int(last - block_id % shares) AS region", "block_id", "data"
+        "int(last - block_id % shares) AS task", "block_id", "data"
     )
     replicated = lookup(branches, shares, ["region"], "inner").selectExpr(
-        "explode(sequence(int(last - shares + 1), int(last))) AS region", "nodes"
+        "explode(sequence(int(last - shares + 1), int(last))) AS task", "region", "data"
     )
     return dealt, replicated
 
 
-def score_by_broadcast(stands: Sequence[Stand], blueprint: Blueprint) -> Column:
-    """The first forest's probability, without a shuffle. The caller has checked the stands' size."""
-    context = stands[0].trunk.sparkSession.sparkContext
-    shared = context.broadcast(
-        [(stand.load_trunk(), stand.branches.select("region", "nodes").toArrow()) for stand in stands]
-    )
+def score_by_broadcast(stands: Sequence[Regions], blueprint: Blueprint) -> Column:
+    """The first forest's probability, without a shuffle. The stands are stored ones of a checked size."""
+    context = stands[0].table.sparkSession.sparkContext
+    shared = context.broadcast([(stand.trunk, stand.table.toArrow()) for stand in stands])
 
     def probability(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
         local_stands = [_LocalStand(trunk, branches, blueprint) for trunk, branches in shared.value]
@@ -163,7 +193,7 @@ class _LocalStand:
         self._router = Router(trunk, blueprint)
         self._trunk = Voter(trunk, blueprint, is_branch=False)
         self._branches: dict[int, list[Voter]] = {}
-        for region, nodes in zip(branches["region"].to_pylist(), branches["nodes"]):
+        for region, nodes in zip(branches["region"].to_pylist(), branches["data"]):
             voter = Voter(records_in([nodes], NODE), blueprint, is_branch=True)
             self._branches.setdefault(region, []).append(voter)
 

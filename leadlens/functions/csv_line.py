@@ -17,7 +17,7 @@ _NEEDS_QUOTES = '[",\r\n]'
 
 def is_blank(line: str) -> str:
     """Whether the line holds nothing but spaces and tabs."""
-    return f"(btrim({line}, ' \\t') = '')"
+    return f"({line} < '!' AND btrim({line}, ' \\t') = '')"
 
 
 def split_fields(line: str) -> str:

@@ -10,7 +10,7 @@ from leadlens.functions.text import is_na_token, matches
 # Spark's own cast is more lenient: it also reads "1d", "0x1p3" and "Infinity".
 _NUMBER = r" *+[+-]?(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)? *+"
 _INTEGER = r" *+[+-]?[0-9]++ *+"
-_SHORT_INTEGER = r"-?[0-9]{1,18}"
+_PLAIN_NUMBER = r"-?[0-9]{1,18}+(?:\.[0-9]*+)?"
 _BOOLEAN = r"(?i)true|false"
 
 # What a field can be read as. A column's type follows from the bitwise OR over its fields.
@@ -59,7 +59,7 @@ def field_kind(text: str) -> str:
                     WHEN {text} IS NULL OR {is_na_token(text)} THEN {_MISSING}
                     WHEN {text} >= 'A' THEN IF(
                         octet_length({text}) <= 5 AND {matches(text, _BOOLEAN)}, {_TRUTH}, {_WORD})
-                    WHEN {matches(text, _SHORT_INTEGER)} THEN {_WHOLE}
+                    WHEN {matches(text, _PLAIN_NUMBER)} THEN IF(contains({text}, '.'), {_FRACTIONAL}, {_WHOLE})
                     WHEN {is_number(text)} THEN IF(
                         {matches(text, _INTEGER)} AND try_cast({text} AS bigint) IS NOT NULL,
                         {_WHOLE}, {_FRACTIONAL})

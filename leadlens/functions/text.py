@@ -35,7 +35,9 @@ NA_TOKENS = (
 
 def stripped(text: str) -> str:
     """The text without outer Unicode white space."""
-    return f"btrim({text}, {literal(WHITE_SPACE)})"
+    # Trimming so many characters is slow, and most text plainly starts and ends with none of them.
+    plain = f"{text} BETWEEN '!' AND '~' AND right({text}, 1) BETWEEN '!' AND '~'"
+    return f"IF({plain}, {text}, btrim({text}, {literal(WHITE_SPACE)}))"
 
 
 def recoded(text: str, synonyms: Mapping[str, str]) -> str:

@@ -11,7 +11,7 @@ from leadlens.jobs.prepare import SPLITS
 from leadlens.operators import parsing
 from leadlens.operators.joins import lookup
 from leadlens.operators.splitting import SHUFFLE_ORDER, split_shuffled, with_shuffle_order
-from leadlens.runtime import concurrently, materialize
+from leadlens.runtime import concurrently, map_concurrently, materialize
 from leadlens.schema import CSV_SPEC, SEED, TableSpec
 from leadlens.sources.deliveries import Deliveries, read_deliveries, write_deliveries
 from leadlens.sources.tables import write_report, write_table
@@ -56,10 +56,10 @@ def prepare_files(
     def write_split(name: str) -> None:
         write_deliveries(Deliveries(new_headers, written.where(f"split = '{name}'")), f"{output}/{name}")
 
-    summary, *_ = concurrently(
+    summary, _ = concurrently(
         spark,
         lambda: write_report(_summarize(headers, layouts, tidy, split), f"{output}/summary"),
-        *(lambda name=name: write_split(name) for name in SPLITS),
+        lambda: map_concurrently(spark, write_split, SPLITS),
     )
     return summary
 

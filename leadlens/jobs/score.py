@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
-from functools import partial
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,7 +11,7 @@ from leadlens.models.scoring import score_valid_requests
 from leadlens.models.store import load_model
 from leadlens.operators.cleaning import trim_headers, with_table_names
 from leadlens.operators.forms import STANDARD_FORM, Form, conform_columns, conform_records, validate_domains
-from leadlens.runtime import concurrently
+from leadlens.runtime import map_concurrently
 from leadlens.schema import SchemaError
 from leadlens.sources.customers import read_customers
 from leadlens.sources.tables import ANSWER_COLUMN, summary_frame, write_table
@@ -57,6 +56,6 @@ def _checked_requests(spark: SparkSession, path: str, form: Form) -> DataFrame:
 
 
 def _store(output: str, **tables: DataFrame) -> DataFrame:
-    writes = (partial(write_table, rows, f"{output}/{name}") for name, rows in tables.items())
-    accepted, rejected = concurrently(tables["quarantine"].sparkSession, *writes)
+    spark = tables["quarantine"].sparkSession
+    accepted, rejected = map_concurrently(spark, lambda name: write_table(tables[name], f"{output}/{name}"), tables)
     return accepted.unionByName(rejected, allowMissingColumns=True)

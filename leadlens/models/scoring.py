@@ -27,6 +27,16 @@ def with_priority(df: DataFrame) -> DataFrame:
     )
 
 
+def score_as_entered(requests: DataFrame, model: PurchaseModel) -> DataFrame:
+    """Add `probability` to requests that hold the form's fields.
+
+    A model may have learned from further columns, which the form never asks for. These count as
+    missing values.
+    """
+    unasked = [name for name in model.encoder.names if name not in requests.columns]
+    return model.score(derive(requests, dict.fromkeys(unasked, "NULL"))).drop(*unasked)
+
+
 def score_valid_requests(checked: DataFrame, model: PurchaseModel) -> tuple[DataFrame, DataFrame]:
     """Of the requests that `validate_domains` has checked: the valid ones, scored, and the others.
 
@@ -34,7 +44,7 @@ def score_valid_requests(checked: DataFrame, model: PurchaseModel) -> tuple[Data
     """
     checked = derive(checked, {"model_version": f"int({literal(model.metadata.get('version'))})"})
     accepted = checked.where("valid").drop("broken_count", "broken_fields")
-    return with_priority(model.score(accepted)), checked.where("NOT valid")
+    return with_priority(score_as_entered(accepted, model)), checked.where("NOT valid")
 
 
 def undecided_customers(prospects: DataFrame) -> DataFrame:

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Collection, Mapping, Sequence
+from collections.abc import Collection, Sequence
 from dataclasses import asdict, dataclass, replace
 from itertools import accumulate
 from typing import NamedTuple
@@ -21,10 +21,11 @@ from leadlens.operators.cleaning import require_columns
 from leadlens.operators.distributions import Distribution, number_distributions
 from leadlens.operators.joins import lookup
 from leadlens.operators.ranking import with_sorted_index
+from leadlens.operators.splitting import outside_each_fold
 from leadlens.runtime import concurrently, materialize
 from leadlens.schema import NUMERIC_FEATURES, TEXT_FEATURES, SchemaError
 from leadlens.sources import files
-from leadlens.sources.tables import summary_frame, write_table
+from leadlens.sources.tables import write_table
 
 # The two columns that `FeatureEncoder.encode` adds.
 NUMBERS = "_numbers"
@@ -105,7 +106,7 @@ class TextFeature:
 
     def filled(self) -> str:
         """SQL for the value, with the mode for null."""
-        return f"coalesce({quoted(self.name)}, {literal(self.mode)})"
+        return f"coalesce(string({quoted(self.name)}), {literal(self.mode)})"
 
 
 @dataclass(frozen=True)
@@ -126,7 +127,7 @@ class FeatureEncoder:
     @classmethod
     def fit_outside_folds(cls, folded: DataFrame, roles: FeatureRoles, folds: int) -> list[FeatureEncoder]:
         """One encoder per fold_no, learned from the other folds' rows, all in the same passes."""
-        return _learn(_outside_each_fold(folded, folds), roles, folds)
+        return _learn(outside_each_fold(folded, folds), roles, folds)
 
     @property
     def width(self) -> int:
@@ -233,12 +234,6 @@ class FeatureEncoder:
         )
 
 
-def _outside_each_fold(folded: DataFrame, folds: int) -> DataFrame:
-    """Each row once under every fold_no other than its own."""
-    others = ", ".join(f"(fold_no + {step}) % {folds}" for step in range(1, folds))
-    return derive(folded, {"fold_no": f"explode(array({others}))"})
-
-
 def _learn(folded: DataFrame, roles: FeatureRoles, folds: int) -> list[FeatureEncoder]:
     """One encoder from the rows of each fold_no."""
 
@@ -262,6 +257,7 @@ def _learn(folded: DataFrame, roles: FeatureRoles, folds: int) -> list[FeatureEn
 
 
 def _learn_texts(counts: DataFrame) -> dict[tuple[int, str], TextFeature]:
+    """Measure each vocabulary first, and fetch only those within the bounds for literals."""
     learned = statistics.text_statistics(counts, ["fold_no"]).where("categories > 0").collect()
     large = {
         row.column_name
@@ -283,54 +279,3 @@ def _learn_texts(counts: DataFrame) -> dict[tuple[int, str], TextFeature]:
         return TextFeature(name, row.mode, row.categories, vocabulary=vocabulary)
 
     return {(row.fold_no, row.column_name): feature(row) for row in learned}
-
-
-def _replace_columns(df: DataFrame, names: Sequence[str], dtype: str, learned: Mapping[str, str]) -> DataFrame:
-    return derive(df, {name: learned.get(name, f"CAST(NULL AS {dtype})") for name in names})
-
-
-def impute_median(df: DataFrame, train: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Fill numeric gaps with the exact training median; without one the column is null."""
-    encoder = FeatureEncoder.fit(train, FeatureRoles(tuple(columns), ()))
-    return _replace_columns(df, columns, "double", {n.name: n.filled() for n in encoder.numbers})
-
-
-def standard_scale(df: DataFrame, train: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Fill as `impute_median` does, then centre and divide by the population std, or by 1."""
-    encoder = FeatureEncoder.fit(train, FeatureRoles(tuple(columns), ()))
-    return _replace_columns(df, columns, "double", {n.name: n.scaled() for n in encoder.numbers})
-
-
-def impute_mode(df: DataFrame, train: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Fill null text with the most frequent training value; without one the column is null."""
-    modes = statistics.text_statistics(statistics.text_counts(train, columns)).where("categories > 0")
-    texts = [TextFeature(row.column_name, row.mode, row.categories) for row in modes.collect()]
-    return _replace_columns(df, columns, "string", {text.name: text.filled() for text in texts})
-
-
-def fold_feature_stats(folded: DataFrame, roles: FeatureRoles, folds: int) -> DataFrame:
-    """Per fold_no and feature, what an encoder would learn from the other folds' rows."""
-    spark, outside = folded.sparkSession, _outside_each_fold(folded, folds)
-    numbers, texts = concurrently(
-        spark,
-        lambda: number_distributions(outside, roles.numeric, "fold_no"),
-        statistics.text_statistics(statistics.text_counts(outside, roles.text, ["fold_no"]), ["fold_no"]).collect,
-    )
-    learned = {}
-    for key, values in numbers.items():
-        figures = (values.median, *values.filled_moments()) if values.count else ()
-        learned[key] = {"fit_rows": values.row_count, **dict(zip(("fill_number", "mean", "std"), figures))}
-    for row in texts:
-        figures = {"fit_rows": row.row_count, "fill_text": row.mode, "categories": row.categories or None}
-        learned[row.fold_no, row.column_name] = figures
-    rows = [
-        {"fold_no": fold, "column_name": name, **learned.get((fold, name), {"fit_rows": 0})}
-        for fold in range(folds)
-        for name in roles.numeric + roles.text
-    ]
-    return summary_frame(
-        spark,
-        rows,
-        "fold_no int, column_name string, fit_rows bigint, fill_number double, mean double, std double, "
-        "fill_text string, categories bigint",
-    )

@@ -186,7 +186,7 @@ def typed_records(classified: DataFrame, fields: Sequence[Field] = REQUIRED_FIEL
 def faulty_lines(classified: DataFrame, fields: Sequence[Field] = REQUIRED_FIELDS) -> DataFrame:
     """The lines that would break a load or turn a number column into text, with the reason."""
     numeric = one_of("n", [field.csv_name for field in fields if field.dtype != "string"])
-    spoiled = f"{numeric} AND NOT {is_na_token('fields[i]')} AND NOT {numbers.is_number('fields[i]')}"
+    spoiled = f"{numeric} AND NOT {numbers.is_number('fields[i]')} AND NOT {is_na_token('fields[i]')}"
     faults = f"""CASE kind WHEN 'blank' THEN NULL
                            WHEN 'record' THEN nullif(array_join(filter(names, (n, i) -> {spoiled}), ','), '')
                            ELSE '' END"""

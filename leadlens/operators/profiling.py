@@ -30,10 +30,11 @@ def duplicate_count(df: DataFrame) -> DataFrame:
     )
 
 
-def label_counts(df: DataFrame, label: str) -> DataFrame:
-    """(label, row_count) for every label, null included."""
-    labels = nan_to_null(df.selectExpr(f"{quoted(label)} AS label"))
-    return labels.groupBy("label").agg(*named(row_count="count(*)"))
+def label_counts(df: DataFrame, label: str) -> dict[str, int]:
+    """The rows of each class, the largest first. Those without a label count under 'missing'."""
+    classes = nan_to_null(df.selectExpr(f"{quoted(label)} AS label")).groupBy("label").count()
+    sizes = classes.selectExpr("coalesce(string(label), 'missing')", "count").collect()
+    return dict(sorted(sizes, key=lambda size: (-size[1], size[0])))
 
 
 def missing_counts(df: DataFrame) -> DataFrame:

@@ -105,3 +105,9 @@ def stratified_folds(df: DataFrame, label: str, row_id: str | None, folds: int =
         order = [quoted(row_id)]
     folded = cut_groups(with_ranges(df, order), [label], order, plan_cuts, "fold_no")
     return folded.drop("_content", "_copy")
+
+
+def outside_each_fold(folded: DataFrame, folds: int) -> DataFrame:
+    """Each row once under every fold_no other than its own."""
+    others = ", ".join(f"(fold_no + {step}) % {folds}" for step in range(1, folds))
+    return derive(folded, {"fold_no": f"explode(array({others}))"})

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from leadlens.operators import encoding, splitting, statistics, weighting
+from leadlens.operators import encoding, imputation, splitting, statistics, weighting
 from leadlens.operators.encoding import STANDARD_ROLES, FeatureEncoder, FeatureRoles
 from leadlens.runtime import scratch_folder, spread
 from leadlens.schema import FOLDS, LABEL, NUMERIC_FEATURES, TEXT_FEATURES
@@ -47,19 +47,19 @@ def balanced_weights(spark: SparkSession, data_dir: str) -> DataFrame:
 def impute_median(spark: SparkSession, data_dir: str) -> DataFrame:
     """The numeric features of both splits, with gaps filled by the training median."""
     rows = _both_splits(spark, data_dir, "lead_id", *NUMERIC_FEATURES)
-    return encoding.impute_median(rows, _train(spark, data_dir), NUMERIC_FEATURES)
+    return imputation.impute_median(rows, _train(spark, data_dir), NUMERIC_FEATURES)
 
 
 def standard_scale(spark: SparkSession, data_dir: str) -> DataFrame:
     """The numeric features of both splits, filled and standardised by training statistics."""
     rows = _both_splits(spark, data_dir, "lead_id", *NUMERIC_FEATURES)
-    return encoding.standard_scale(rows, _train(spark, data_dir), NUMERIC_FEATURES)
+    return imputation.standard_scale(rows, _train(spark, data_dir), NUMERIC_FEATURES)
 
 
 def impute_mode(spark: SparkSession, data_dir: str) -> DataFrame:
     """The text features of both splits, with gaps filled by the most frequent training value."""
     rows = _both_splits(spark, data_dir, "lead_id", *TEXT_FEATURES)
-    return encoding.impute_mode(rows, _train(spark, data_dir), TEXT_FEATURES)
+    return imputation.impute_mode(rows, _train(spark, data_dir), TEXT_FEATURES)
 
 
 def one_hot(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -82,7 +82,7 @@ def assemble_features(spark: SparkSession, data_dir: str, output: str | None = N
 def fold_feature_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fill values, scaling statistics and category counts, relearned outside each fold."""
     folded = splitting.stratified_folds(_train(spark, data_dir), LABEL, "lead_id")
-    return encoding.fold_feature_stats(folded, STANDARD_ROLES, FOLDS)
+    return imputation.fold_feature_stats(folded, STANDARD_ROLES, FOLDS)
 
 
 def approx_feature_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,10 +9,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from leadlens.functions.sql import derive, literal, named
 from leadlens.operators.joins import lookup
-from leadlens.runtime import materialize
+from leadlens.runtime import materialize, shuffle_width
 from leadlens.sources import files
 
-LINES_PER_PART = 100_000
+# Parts stay near the smaller size until there is one for every task, and never grow beyond the larger.
+LINES_PER_SMALL_PART = 10_000
+LINES_PER_PART = 1_000_000
 
 # Readers skip one byte order mark, so a header that really starts with this character gets two.
 _BOM = literal("\ufeff")
@@ -32,7 +34,8 @@ def write_deliveries(deliveries: Deliveries, path: str, part_lines: int = LINES_
     Within a part, lines are in line_id order.
     """
     headers, lines = deliveries
-    sizes = lines.groupBy("file_id").agg(*named(parts=f"ceil(count(*) / {part_lines})"))
+    small_parts = f"least(ceil(count(*) / {LINES_PER_SMALL_PART}), {shuffle_width(lines.sparkSession)})"
+    sizes = lines.groupBy("file_id").agg(*named(parts=f"greatest({small_parts}, ceil(count(*) / {part_lines}))"))
     layout = materialize(headers.join(sizes, "file_id", "left").fillna({"parts": 1}))
     first_lines = layout.selectExpr(
         "file_id",

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from leadlens.functions.scores import priority
 from leadlens.functions.sql import listed, named
-from leadlens.models.scoring import score_valid_requests
+from leadlens.models.scoring import score_as_entered, score_valid_requests
 from leadlens.models.store import load_model
 from leadlens.operators.forms import Form, conform_records, validate_domains
 from leadlens.schema import FEATURES
@@ -60,7 +60,7 @@ def customer_priority(requests: DataFrame, output: str, model_store: str) -> Str
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         request = f"max_by(struct(requested_at, request_id, {listed(FEATURES)}), {recency})"
         reduced = batch.groupBy("customer_id").agg(*named(requests="count(*)", request=request))
-        scored = model.score(reduced.select("customer_id", "requests", "request.*"))
+        scored = score_as_entered(reduced.select("customer_id", "requests", "request.*"), model)
         customers.upsert(scored.selectExpr("*", f"{priority('probability')} AS priority"), batch_id)
 
     known = requests.where("customer_id IS NOT NULL").selectExpr(

@@ -9,7 +9,7 @@ from leadlens.forest.blocks import pack_examples
 from leadlens.forest.blueprint import Binning, Blueprint
 from leadlens.forest.deep import DeepForest
 from leadlens.forest.examples import TrainingSet
-from leadlens.forest.growth import Capacity, grow
+from leadlens.forest.growth import DEFAULT_CAPACITY, Capacity, Stand, grow, grow_trunks
 from leadlens.forest.nodes import GROWING_NODE, VOTE
 from leadlens.forest.randomness import poisson
 from leadlens.forest.settings import PRODUCTION, SEARCH_SPACE, ForestSettings, draw_candidates
@@ -33,10 +33,13 @@ def blocks_of(training):
     return pack_examples(training.rows, training.label, training.encoder, training.balance.rows)
 
 
-def scores_of(training, forests, capacity=Capacity()):
+def scores_of(training, forests, capacity=DEFAULT_CAPACITY, stored=False):
     blocks = blocks_of(training)
     blueprint = Blueprint.of(forests, blocks.binning, seed=1)
-    stands = grow(blocks, blueprint, training.balance, capacity=capacity)
+    if stored:
+        stands = map(Stand.regions, grow(blocks, blueprint, training.balance, capacity=capacity))
+    else:
+        stands = grow_trunks(blocks, blueprint, training.balance, capacity=capacity)
     return dict(score_by_shuffle(blocks, stands, blueprint, capacity).select("key", "probabilities").collect())
 
 
@@ -95,10 +98,11 @@ def test_bootstrap_draws_have_the_poisson_mean_and_variance(mean):
     assert (draws == 0).mean() == pytest.approx(np.exp(-mean), abs=0.005)
 
 
-def test_forest_is_the_same_wherever_trunks_end(training):
+@pytest.mark.parametrize("stored", [False, True])
+def test_forest_is_the_same_wherever_trunks_end(training, stored):
     shallow = [replace(SETTINGS, n_estimators=4, max_depth=7)]
     cramped = Capacity(task_rows=150, trunk_nodes=112, pass_nodes=3)
-    assert scores_of(training, shallow, cramped) == scores_of(training, shallow)
+    assert scores_of(training, shallow, cramped, stored) == scores_of(training, shallow)
 
 
 def test_forest_is_the_same_however_rows_are_stored(training):
