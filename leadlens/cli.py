@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import json
-from argparse import ArgumentParser, ArgumentTypeError, Namespace
+from argparse import ArgumentParser, ArgumentTypeError, Namespace, RawDescriptionHelpFormatter
 from collections.abc import Callable, Sequence
 from typing import Any
 
@@ -186,7 +186,9 @@ def _parser() -> ArgumentParser:
     predict = command("predict", _predict, "models", form=True)
     predict.add_argument("answers", nargs="*", type=_answer, metavar="FIELD=VALUE")
     query = command("query", _query)
-    query.add_argument("name", choices=QUERIES, metavar="name", help="one of: %(choices)s")
+    query.formatter_class = RawDescriptionHelpFormatter
+    query.epilog = "\n".join(f"{name:26}{function.__doc__.splitlines()[0]}" for name, function in QUERIES.items())
+    query.add_argument("name", choices=QUERIES, metavar="name", help="one of those listed below")
     query.add_argument("data_dir")
     query.add_argument("--save", help="store the whole result as a Parquet table here")
     stream("stream-lines", _stream_lines, "headers")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections import defaultdict
 from collections.abc import Collection, Sequence
 from dataclasses import asdict, dataclass, replace
@@ -77,17 +78,22 @@ class NumberFeature:
         quantiles = sorted({float(values.cells.low.iloc[0]), *values.quantiles(_QUANTILE_BINS)})
         return cls(name, values.median, *values.filled_moments(), quantiles)
 
+    @property
+    def scale(self) -> float:
+        """What values are divided by: the standard deviation, or 1 if that is 0 or has overflowed."""
+        return self.std if 0 < self.std < math.inf else 1.0
+
     def filled(self) -> str:
         """SQL for the value as a double, with the median for null, NaN and infinities."""
         return f"coalesce({finite(quoted(self.name))}, {literal(self.median)})"
 
     def scaled(self) -> str:
         """SQL for the filled value in standard deviations from the mean."""
-        return f"({self.filled()} - {literal(self.mean)}) / {literal(self.std or 1.0)}"
+        return f"({self.filled()} - {literal(self.mean)}) / {literal(self.scale)}"
 
     def bin_edges(self) -> list[float]:
         """The quantiles, scaled likewise."""
-        return [(value - self.mean) / (self.std or 1.0) for value in self.quantiles]
+        return [(value - self.mean) / self.scale for value in self.quantiles]
 
 
 @dataclass(frozen=True)

@@ -83,7 +83,8 @@ def replay_table(spark: SparkSession, path: str, schema: str, landing: str, batc
     table = spark.read.schema(schema).parquet(path)
     file_count = len(table.inputFiles())
     if file_count < batches:
-        path, file_count = landing, batches * math.ceil(parallelism(spark) / 2)
+        parts_per_batch = max(math.ceil(parallelism(spark) / 2), table.rdd.getNumPartitions())
+        path, file_count = landing, batches * parts_per_batch
         if not files.is_complete(spark, landing):
             files.replacing(table.repartition(file_count), landing).parquet(landing)
     return read_arrivals(spark, path, schema, min(file_count // batches, _FILES_PER_CORE * parallelism(spark)))

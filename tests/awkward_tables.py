@@ -13,8 +13,8 @@ from tests.support import write_rows
 
 TEXTS = [
     *["Male", "Female", "Single", "Basic", "Salaried"] * 3,
-    *[None, "", " ", "NA", " NA ", "null", "Fe Male", "\tFe Male ", "fe male", "FeMale", "Unmarried　"],
-    *["​Male", "Étudiant", "Étudiant", "～", "\U0001f3d6", "it's ${x} 100%", "back\\slash\\"],
+    *[None, "", " ", "NA", " NA ", "null", "Fe Male", "\tFe Male\u00a0", "fe male", "FeMale", "Unmarried\u3000"],
+    *["\u200bMale", "Étudiant", "E\u0301tudiant", "～", "\U0001f3d6", "it's ${x} 100%", "back\\slash\\"],
     *['say "hi", twice', "two\nlines", "cr\r\nlf\r", "#hash"],
 ]
 WHOLE = [*range(6), *range(4), None, -1, 17, 18, 100, 101, 2**31 - 1]
@@ -157,7 +157,7 @@ def _deliveries(rng):
     }
     names = {
         1: ["", *required, "Active", "a,b"],
-        2: [f"　{name} " for name in reversed(required)],
+        2: [f"\u3000{name} " for name in reversed(required)],
         3: required,
         4: ["ProdTaken", "Gender", "Age", "Fax", "", "customerid", "Active"],
         5: ["Age", "prodtaken"],

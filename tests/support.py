@@ -1,5 +1,9 @@
 """Helpers for building small tables and comparing results."""
 
+import contextlib
+import csv
+import io
+import json
 import math
 from pathlib import Path
 
@@ -25,7 +29,35 @@ def write_rows(path, schema, rows):
     return str(path)
 
 
+def write_csv_file(path, rows):
+    """Write dicts as one headered CSV file."""
+    with open(path, "w", newline="") as file:
+        writer = csv.DictWriter(file, list(rows[0]))
+        writer.writeheader()
+        writer.writerows(rows)
+    return str(path)
+
+
+def csv_rows(folder):
+    """The rows of all CSV parts under a folder, as the standard library reads them."""
+    parts = sorted(folder.glob("**/part-*"))
+    return [row for part in parts for row in csv.DictReader(part.read_text().splitlines(keepends=True))]
+
+
+def json_rows(folder):
+    """The records of all JSON parts in a folder."""
+    return [json.loads(line) for part in folder.glob("part-*") for line in part.read_text().splitlines()]
+
+
+def plan_of(df):
+    """The physical plan as text."""
+    with contextlib.redirect_stdout(io.StringIO()) as printed:
+        df.explain("formatted")
+    return printed.getvalue()
+
+
 def records(df):
+    """The rows as dicts."""
     return df.toArrow().to_pylist()
 
 

@@ -46,7 +46,8 @@ def test_repeats_go_before_identifiers_and_padding_do(spark):
 
 
 def test_text_is_stripped_like_python_strips_it_and_then_recoded(spark):
-    texts = {f"{WHITE_SPACE}Fe Male{WHITE_SPACE}": "Female", "fe male": "fe male", "​x ": "​x", " ": "", None: None}
+    padded = f"{WHITE_SPACE}Fe Male{WHITE_SPACE}"
+    texts = {padded: "Female", "fe male": "fe male", "\u200bx ": "\u200bx", "x\u00a0": "x", " ": "", None: None}
     df = frame(spark, "id int, Gender string, MaritalStatus int", [(i, text, 1) for i, text in enumerate(texts)])
     assert len(WHITE_SPACE) == 29
     assert [row[1] for row in tuples(cleaning.tidy_text(df, CSV_SPEC))] == list(texts.values())

@@ -10,12 +10,12 @@ from hypothesis import strategies as st
 from leadlens.functions.csv_line import join_fields, split_fields
 from leadlens.functions.text import NA_TOKENS
 from leadlens.operators.parsing import parse_columns
-from leadlens.schema import Field
+from leadlens.schema import Field, SchemaError
 from leadlens.sources.csv import read_csv, write_csv
 from leadlens.sources.deliveries import Deliveries, read_deliveries, write_deliveries
 from tests.support import frame, records, tuples
 
-TRICKY = ['"', '""', '"a"', "\\", '\\"', "\r", "a\rb", "\r\n", "\n", " ", "#", "\x00", "a\x00", "﻿", "x" * 70_000]
+TRICKY = ['"', '""', '"a"', "\\", '\\"', "\r", "a\rb", "\r\n", "\n", " ", "#", "\x00", "a\x00", "\ufeff", "x" * 70_000]
 TEXT = st.text(st.sampled_from('",\\\r\n \t#aé\x00\U0001f3d6'), max_size=8) | st.sampled_from(NA_TOKENS)
 
 
@@ -60,10 +60,17 @@ def test_absent_files_and_wrong_headers_fail(spark, tmp_path):
         read_csv(spark, str(tmp_path / "t.csv"), "a int, b int").collect()
 
 
+def test_a_value_beyond_the_header_is_not_dropped_silently(spark, tmp_path):
+    (tmp_path / "t.csv").write_text("name,income\na,100\nb,21,500\n")
+    with pytest.raises(SchemaError, match="1 line"):
+        read_csv(spark, str(tmp_path / "t.csv"))
+
+
 @given(st.lists(st.lists(st.text(st.sampled_from('",\\ a'), max_size=5), min_size=2, max_size=4), min_size=20))
 @example([['"' * 100_001, "," * 100_000]])
 def test_lines_are_joined_and_split_like_the_standard_library_does(spark, rows):
-    lines = frame(spark, "fields array<string>", [(row,) for row in rows]).selectExpr("*", f"{join_fields('fields')} AS line")
+    table = frame(spark, "fields array<string>", [(row,) for row in rows])
+    lines = table.selectExpr("*", f"{join_fields('fields')} AS line")
     for fields, line, parsed in lines.selectExpr("*", split_fields("line")).collect():
         assert fields == parsed == next(csv.reader(io.StringIO(line)))
 
@@ -88,7 +95,7 @@ def test_numbers_must_be_plain_whole_and_in_range(spark):
 def test_large_deliveries_are_written_in_headered_parts_and_read_in_splits(spark, tmp_path, settings_override):
     lines = [(i, 1, f"{i},x") for i in range(300)] + [(300, 1, "a,b"), (301, 1, ""), (302, 1, "cr\r"), (303, 9, "lost")]
     deliveries = Deliveries(
-        frame(spark, "file_id int, header_text string", [(1, "a,b"), (2, "no,lines")]),
+        frame(spark, "file_id int, header_text string", [(1, "a,b"), (2, "\ufeffno,lines")]),
         frame(spark, "line_id bigint, file_id int, line_text string", lines),
     )
     folder = tmp_path / "with space"
@@ -98,12 +105,12 @@ def test_large_deliveries_are_written_in_headered_parts_and_read_in_splits(spark
 
     settings_override({"spark.sql.files.maxPartitionBytes": "128"})
     headers, stored = read_deliveries(spark, str(folder))
-    assert tuples(headers) == [("1", "a,b"), ("2", "no,lines")]
+    assert tuples(headers) == [("1", "a,b"), ("2", "\ufeffno,lines")]
     assert sorted(row["line_text"] for row in records(stored)) == sorted(text for _, _, text in lines[:-1])
 
 
 def test_plain_files_are_deliveries_named_after_themselves(spark, tmp_path):
-    (tmp_path / "north é+1.csv").write_text("﻿a,b\n1,2\n")
+    (tmp_path / "north é+1.csv").write_text("\ufeffa,b\n1,2\n")
     (tmp_path / "south.csv").write_text("c\n3")
     headers, lines = read_deliveries(spark, str(tmp_path))
     assert tuples(headers) == [("north é+1.csv", "a,b"), ("south.csv", "c")]

@@ -1,13 +1,11 @@
 """The batch jobs, judged by the files they leave. All customers and CSV faults are made up."""
 
-import csv
 import json
 from collections import Counter
 
 import pyarrow.parquet as pq
 import pytest
 
-from leadlens import cli
 from leadlens.forest.settings import ForestSettings
 from leadlens.jobs import retrain
 from leadlens.jobs.prepare import clean_table, prepare_table
@@ -19,30 +17,13 @@ from leadlens.models.store import current_version
 from leadlens.operators.forms import Form, Question
 from leadlens.schema import CSV_SPEC, Field, SchemaError, TableSpec
 from tests.customers import SCHEMA, customers
-from tests.support import tuples, write_rows
+from tests.support import csv_rows, json_rows, tuples, write_csv_file, write_rows
 
 SPEC = TableSpec("prod_taken", ("id",), ("id", "prod_taken", "age"), {"product": {"Deluxe": "Basic"}})
 FORM_FIELDS = [Field("age", "int", "Age"), Field("income", "double", "Income"), Field("passport", "int", "Passport")]
 CANDIDATES = [ForestSettings(1, max_depth=1), ForestSettings(12, min_samples_split=10)]
 
 
-def csv_rows(folder):
-    parts = sorted(folder.glob("**/part-*"))
-    return [row for part in parts for row in csv.DictReader(part.read_text().splitlines(keepends=True))]
-
-
-def json_rows(folder):
-    return [json.loads(line) for part in folder.glob("part-*") for line in part.read_text().splitlines()]
-
-
-def write_csv_file(path, rows):
-    with open(path, "w", newline="") as file:
-        writer = csv.DictWriter(file, list(rows[0]))
-        writer.writeheader()
-        writer.writerows(rows)
-    return str(path)
-
-
 @pytest.fixture
 def raw_path(spark, tmp_path):
     rows = [row | {"campaign": "coast"} for row in customers(500)]
@@ -63,6 +44,14 @@ def test_jobs_name_the_columns_they_miss_and_write_nothing(spark, tmp_path, raw_
     assert not (tmp_path / "out").exists()
 
 
+def test_registration_stores_every_row_and_reports_labels_and_gaps(spark, tmp_path, raw_path):
+    summary = register_table(spark, raw_path, str(tmp_path), SPEC)
+    raw = pq.read_table(raw_path).to_pandas(integer_object_nulls=True)
+    assert len(pq.read_table(tmp_path / "data")) == summary["row_count"] == len(raw)
+    assert summary["label_counts"] == Counter("missing" if label is None else str(label) for label in raw.prod_taken)
+    assert summary["missing_values"] == {name: gaps for name, gaps in raw.isna().sum().items() if gaps}
+
+
 def test_cleaned_table_is_stored_without_identifiers_and_constants(spark, tmp_path, raw_path):
     clean_table(spark, raw_path, str(tmp_path), SPEC)
     stored = pq.read_table(tmp_path / "clean")
@@ -120,7 +109,8 @@ def test_each_delivery_is_prepared_into_its_own_csv_files(spark, tmp_path, deliv
 
     train, test = run()
     assert list(train[0]) == ["prod_taken", "age", "product"]
-    assert [Counter(float(row["prod_taken"]) for row in rows) for rows in (train, test)] == [{0: 12, 1: 4}, {0: 3, 1: 1}]
+    labels = [Counter(float(row["prod_taken"]) for row in rows) for rows in (train, test)]
+    assert labels == [{0: 12, 1: 4}, {0: 3, 1: 1}]
     assert Counter(row["product"] for row in train + test) == {"Basic": 19, "King": 1}
     summaries = {row["file_id"]: row for row in json_rows(tmp_path / "summary")}
     assert sorted(summaries["good.csv"]["test_labels"].values()) == [1, 3]
@@ -146,7 +136,8 @@ def test_training_from_csv_writes_all_reports_and_a_model_that_scoring_loads(spa
     summary = train_model(spark, train, test, str(out), store, row_id="id", candidates=CANDIDATES)
     assert summary["n_estimators"] == 12 and summary["roc_auc"] > 0.85
     metrics, report, metadata = (
-        json.loads((out / f"{name}.json").read_text()) for name in ("metrics", "classification_report", "model_metadata")
+        json.loads((out / f"{name}.json").read_text())
+        for name in ("metrics", "classification_report", "model_metadata")
     )
     assert metrics.items() <= summary.items() and len(metrics) == 6
     assert [entry["entry"] for entry in report] == ["0", "1", "macro avg", "weighted avg"]
@@ -191,10 +182,3 @@ def test_retraining_resumes_after_a_failure_and_publishes_only_when_complete(spa
     with pytest.raises(OSError):
         job.run()
     assert current_version(spark, store) == stages["train"]["model_version"]
-
-
-def test_command_line_prepares_a_csv_file_under_its_csv_names(spark, tmp_path, capsys):
-    rows = [{"": i, "CustomerID": i, "ProdTaken": i % 2, "Gender": ["Male", "Fe Male"][i % 3 == 0]} for i in range(20)]
-    cli.main(["prepare", write_csv_file(tmp_path / "customers.csv", rows), str(tmp_path)])
-    assert json.loads(capsys.readouterr().out)["removed_identifiers"] == ["Unnamed: 0", "CustomerID"]
-    assert {row["Gender"] for row in csv_rows(tmp_path / "train")} == {"Male", "Female"}

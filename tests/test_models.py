@@ -74,7 +74,8 @@ def test_model_with_a_large_vocabulary_survives_storage(spark, tmp_path):
     fitted = PurchaseModel.fit(TrainingSet.of(train, ROLES), SHALLOW)
     assert isinstance(fitted.forest, DeepForest) and fitted.encoder.width > 300
     fitted.save(spark, str(tmp_path))
-    before, after = (m.score(train).select("id", "probability") for m in (fitted, PurchaseModel.load(spark, str(tmp_path))))
+    loaded = PurchaseModel.load(spark, str(tmp_path))
+    before, after = (each.score(train).select("id", "probability") for each in (fitted, loaded))
     assert tuples(before) == tuples(after)
 
 
@@ -86,6 +87,13 @@ def test_a_single_class_is_predicted_for_everyone(spark, unseen, settings, label
     assert tuples(fitted.score(unseen).select("probability").distinct()) == [(float(label),)]
 
 
+@BOTH_LEARNERS
+def test_an_outlier_that_overflows_the_variance_does_not_spoil_the_model(spark, unseen, settings):
+    rows = [row | {"income": 1e300 if row["id"] == 0 else 1e4} for row in customers(400)]
+    fitted = PurchaseModel.fit(TrainingSet.of(frame(spark, SCHEMA, rows), ROLES), settings)
+    assert pairwise_auc(fitted.score(unseen).select("prod_taken", "probability").collect()) > 0.85
+
+
 def test_training_without_labels_or_values_is_refused(spark):
     with pytest.raises(ValueError, match="no training row"):
         TrainingSet.of(frame(spark, SCHEMA, [{"id": 1, "prod_taken": 2, "age": 30}]), ROLES)
@@ -112,6 +120,7 @@ def test_cross_validation_equals_fitting_each_fold_on_its_own(train):
         rows = records(PurchaseModel.fit(TrainingSet.of(outside, ROLES), DEEP).score(fold.rows))
         inside = [row for row in rows if row["fold_no"] == fold.fold_no]
         assert (score.valid_rows, score.fit_rows) == (len(inside), 700 - len(inside))
+        assert score.fit_seconds > 0 and score.score_seconds > 0
         assert score.valid_f1 == pytest.approx(f1_of(inside))
         assert score.train_f1 == pytest.approx(f1_of([row for row in rows if row["fold_no"] != fold.fold_no]))
 
@@ -198,7 +207,8 @@ def test_what_if_marks_the_first_of_the_best_products(train, unseen):
     waiting = unseen.where("passport = 0").selectExpr("id AS customer_id", "id AS row_no", "*")
 
     def best_of(products):
-        return Counter(row.product for row in scoring.what_if_products(waiting, fitted, products).collect() if row.is_best)
+        offers = scoring.what_if_products(waiting, fitted, products).collect()
+        return Counter(offer.product for offer in offers if offer.is_best)
 
     assert best_of(["Basic", "King"])["King"] > 0.9 * waiting.count()
     assert best_of(["Unknown B", "Unknown A"]) == {"Unknown B": waiting.count()}

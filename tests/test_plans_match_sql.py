@@ -1,20 +1,22 @@
 """Every query that SQL can state returns what that SQL returns, on ordinary, awkward and empty tables."""
 
 import importlib
-import inspect
+import re
 
 import pytest
 
-from tests.support import assert_matches_sql, duck
+from leadlens.plans.catalog import QUERIES
+from tests.support import assert_matches_sql, duck, plan_of
 
-TOPICS = ("deliveries", "preparation", "features", "requests", "evaluation", "searches", "streams")
+TOPICS_WITH_SQL = ("deliveries", "preparation", "features", "requests", "evaluation", "searches", "streams")
+SLOW_AT_SCALE = re.compile("CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython")
 
 
 def queries_with_sql():
-    for topic in TOPICS:
-        plans, statements = (importlib.import_module(f"leadlens.plans.{topic}{end}") for end in ("", "_sql"))
-        for name, query in inspect.getmembers(plans, inspect.isfunction):
-            if not name.startswith("_") and hasattr(statements, name.upper()):
+    for topic in TOPICS_WITH_SQL:
+        statements = importlib.import_module(f"leadlens.plans.{topic}_sql")
+        for name, query in QUERIES.items():
+            if query.__module__.endswith(topic) and hasattr(statements, name.upper()):
                 yield pytest.param(query, getattr(statements, name.upper()), id=name)
 
 
@@ -22,4 +24,6 @@ def queries_with_sql():
 @pytest.mark.parametrize("tables", ["tiny_dir", "awkward_dir", "empty_dir"])
 def test_query_matches_its_sql(spark, request, tables, query, sql):
     data_dir = request.getfixturevalue(tables)
-    assert_matches_sql(query(spark, data_dir), duck(data_dir), sql)
+    result = query(spark, data_dir)
+    assert not SLOW_AT_SCALE.search(plan_of(result))
+    assert_matches_sql(result, duck(data_dir), sql)

@@ -23,7 +23,8 @@ def auc_of(df, probability="probability"):
 @pytest.mark.parametrize("query", [training.fit_forest, training.model_store])
 def test_models_rank_the_test_split_well(spark, small_dir, query):
     scores = query(spark, small_dir)
-    assert_matches_sql(scores.select("lead_id", "prod_taken"), duck(small_dir), "SELECT lead_id, prod_taken FROM test_leads")
+    test_rows = "SELECT lead_id, prod_taken FROM test_leads"
+    assert_matches_sql(scores.select("lead_id", "prod_taken"), duck(small_dir), test_rows)
     assert auc_of(scores) > 0.8
 
 
@@ -39,7 +40,8 @@ def test_metadata_lists_the_features_that_had_values(spark, awkward_dir):
 
 def test_out_of_fold_scores_are_good_but_not_memorised(spark, small_dir):
     scores = training.out_of_fold_scores(spark, small_dir)
-    assert_matches_sql(scores.select("lead_id", "prod_taken", "fold_no"), duck(small_dir), features_sql.STRATIFIED_FOLDS)
+    folds = scores.select("lead_id", "prod_taken", "fold_no")
+    assert_matches_sql(folds, duck(small_dir), features_sql.STRATIFIED_FOLDS)
     assert 0.8 < auc_of(scores) < 0.95
 
 

@@ -5,6 +5,7 @@ from types import SimpleNamespace
 import pytest
 
 from leadlens.runtime import concurrently, materialize_measured, scratch_folder
+from leadlens.session import default_settings
 
 
 def session_on(master, settings):
@@ -37,3 +38,10 @@ def test_concurrent_actions_keep_their_order_and_their_errors(spark):
     assert concurrently(spark, spark.range(3).count, spark.range(1).count) == [3, 1]
     with pytest.raises(ZeroDivisionError):
         concurrently(spark, spark.range(3).count, lambda: 1 / 0)
+
+
+def test_default_settings_yield_to_the_session_and_leave_no_trace(spark):
+    chosen, unset = "spark.sql.shuffle.partitions", "spark.sql.files.maxRecordsPerFile"
+    with default_settings(spark, {chosen: "99", unset: "99"}):
+        assert (spark.conf.get(chosen), spark.conf.get(unset)) == ("8", "99")
+    assert (spark.conf.get(chosen), spark.conf.get(unset, None)) == ("8", None)

@@ -13,7 +13,7 @@ from leadlens.models.purchase_model import PurchaseModel
 from leadlens.models.scoring import score_valid_requests
 from leadlens.models.store import publish_model
 from leadlens.operators.forms import Form, conform_records, validate_domains
-from leadlens.plans import streams_sql
+from leadlens.plans import streams, streams_sql
 from leadlens.plans.inputs import load_form
 from leadlens.sources.tables import LEAD_COLUMNS, SCHEMAS, load_table, table_path
 from leadlens.streaming import ingest, monitoring, scoring
@@ -86,13 +86,13 @@ def test_interrupted_stream_equals_the_batch_answer(spark, awkward_dir, tmp_path
 def test_interrupted_post_scoring_equals_batch_scoring(spark, awkward_dir, tmp_path, models, store):
     form = load_form(spark, awkward_dir)
     result = run_with_interruptions(
-        spark, awkward_dir, "form_posts", tmp_path, lambda posts, output: scoring.score_posts(posts, output, store, form)
+        spark, awkward_dir, "form_posts", tmp_path, lambda posts, out: scoring.score_posts(posts, out, store, form)
     )
     posts = conform_records(load_table(spark, awkward_dir, "form_posts"), form).distinct()
     scored, rejected = score_valid_requests(validate_domains(posts, form), models[0])
     assert scored.count() > 0 < rejected.count()
-    assert tuples(result.where("valid").select("post_id", "probability")) == tuples(scored.select("post_id", "probability"))
-    faults = ["post_id", "broken_fields"]
+    scores, faults = ["post_id", "probability"], ["post_id", "broken_fields"]
+    assert tuples(result.where("valid").select(scores)) == tuples(scored.select(scores))
     assert tuples(result.where("NOT valid AND priority IS NULL").select(faults)) == tuples(rejected.select(faults))
 
 
@@ -145,3 +145,21 @@ def test_a_table_of_many_files_is_replayed_in_place(spark, awkward_dir, tmp_path
     assert not landing.exists()
     assert_matches_sql(result, duck(awkward_dir), streams_sql.STREAM_RUN_METRICS)
     assert len(list((tmp_path / "out" / "checkpoint" / "commits").glob("[0-9]"))) == 3
+
+
+def test_a_replay_that_was_cut_short_resumes_from_its_output(spark, awkward_dir, tmp_path, monkeypatch):
+    upsert, attempts = KeyedTable.upsert, []
+
+    def fail_once(table, rows, batch_id):
+        attempts.append(batch_id)
+        if attempts == [0, 1]:
+            raise OSError("lost the cluster")
+        upsert(table, rows, batch_id)
+
+    monkeypatch.setattr(KeyedTable, "upsert", fail_once)
+    with pytest.raises(StreamingQueryException, match="lost the cluster"):
+        streams.stream_request_quality(spark, awkward_dir, str(tmp_path))
+    result = streams.stream_request_quality(spark, awkward_dir, str(tmp_path))
+    assert attempts == [0, 1, 1, 2]
+    assert_matches_sql(result, duck(awkward_dir), streams_sql.STREAM_REQUEST_QUALITY)
+    assert "RocksDB" in (tmp_path / "checkpoint" / "offsets" / "0").read_text()
