@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import logging
 from argparse import ArgumentParser, ArgumentTypeError, Namespace, RawDescriptionHelpFormatter
 from collections.abc import Callable, Sequence
 from typing import Any
@@ -52,7 +53,8 @@ def _arrivals(spark: SparkSession, args: Namespace, table: str) -> DataFrame:
 def _run(job: StreamJob, args: Namespace) -> DataFrame:
     if args.every:
         job.start(processingTime=args.every).awaitTermination()
-    return job.catch_up()
+    result = job.catch_up()
+    return write_table(result, args.save) if args.save else result
 
 
 def _register(spark: SparkSession, args: Namespace) -> Summary:
@@ -170,7 +172,9 @@ def _parser() -> ArgumentParser:
     def stream(name: str, job: Command, *paths: str, form: bool = False) -> None:
         arguments = command(name, job, "input", "output", *paths, form=form)
         arguments.add_argument("--files-per-batch", type=int, help="default: a few per core")
-        arguments.add_argument("--every", help="keep running with a batch per interval, such as '1 minute'")
+        ending = arguments.add_mutually_exclusive_group()
+        ending.add_argument("--every", help="keep running with a batch per interval, such as '1 minute'")
+        ending.add_argument("--save", help="once caught up, store the whole result as a plain Parquet table here")
 
     command("register", _register, "input", "output")
     command("register-files", _register_files, "input", "output")
@@ -205,6 +209,8 @@ def _parser() -> ArgumentParser:
 def main(argv: Sequence[str] | None = None) -> None:
     """Run the job that the arguments name. A wrong path or column ends with a message and status 1."""
     args = _parser().parse_args(argv)
+    logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
+    logging.getLogger("leadlens").setLevel(logging.INFO)
     try:
         summary = args.job(build_session(), args)
     except (FileNotFoundError, FileExistsError, SchemaError) as error:

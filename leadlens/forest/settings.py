@@ -40,6 +40,9 @@ PRODUCTION = ForestSettings(n_estimators=300, max_depth=20, min_samples_leaf=2)
 # A forest whose size does not grow with the data, for jobs that score very many rows.
 COMPACT = ForestSettings(n_estimators=32, max_depth=8, min_samples_leaf=2)
 
+# What a forest gains at a time while it is grown until its validation score is stable.
+GROWTH_STEP = ForestSettings(n_estimators=25, max_depth=12, min_samples_leaf=2)
+
 # The values that tuning tries for each setting.
 SEARCH_SPACE = {
     "n_estimators": (100, 200, 300, 400),

@@ -73,15 +73,25 @@ def _score_counts(scores: DataFrame, by: Sequence[str]) -> DataFrame:
     return scores.groupBy(*by, "probability").agg(*named(**CLASS_COUNTS))
 
 
-def score_metrics(scores: DataFrame, by: Sequence[str] = (), like: DataFrame | None = None) -> DataFrame:
+def ranged_counts(scores: DataFrame, by: Sequence[str], like: DataFrame | None = None) -> DataFrame:
+    """Per group and distinct probability: buyers, non_buyers and RANGE, sketched from `like` if given."""
+    return with_ranges(_score_counts(scores, by), ["probability"], scores if like is None else like)
+
+
+def score_metrics(scores: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """row_count, buyers, the confusion counts, their metrics and the exact roc_auc.
 
     roc_auc is the share of (buyer, non-buyer) pairs in which the buyer scores higher, ties
-    counting half; it is null without both classes. Pairs are counted, never formed: first
-    within each range of scores, then between ranges. `like` is passed on to `with_ranges`.
+    counting half; it is null without both classes.
+    """
+    return metrics_of_counts(ranged_counts(scores, by), by)
+
+
+def metrics_of_counts(ranged: DataFrame, by: Sequence[str]) -> DataFrame:
+    """`score_metrics` from `ranged_counts`.
+
+    Pairs are counted, never formed: first within each range of scores, then between ranges.
     """
-    sketched = scores if like is None else like
-    ranged = with_ranges(_score_counts(scores, by), ["probability"], sketched)
     beaten = f"sum(non_buyers) {over([*by, RANGE], ['probability'])} - non_buyers / 2"
     ranges = (
         ranged.selectExpr("*", f"buyers * ({beaten}) AS wins")
@@ -160,7 +170,7 @@ def campaign_gains(scores: DataFrame, by: Sequence[str], row_id: str) -> DataFra
 
     order = [*_BEST_FIRST, row_id]
     deciles = (
-        cut_groups(with_ranges(scores, order), by, order, plan_cuts, "tenth")
+        cut_groups(with_ranges(scores, order), by, order, 10, plan_cuts, "tenth")
         .groupBy(*by, "tenth")
         .agg(*named(row_count="count(*)", buyers=CLASS_COUNTS["buyers"], lowest="min(probability)"))
     )

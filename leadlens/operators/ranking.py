@@ -130,10 +130,11 @@ def cut_groups(
     ranged: DataFrame,
     keys: Sequence[str],
     order: Sequence[str],
+    pieces: int,
     plan_cuts: Callable[[DataFrame], DataFrame],
     output: str,
 ) -> DataFrame:
-    """Cut each group into consecutive pieces of exact sizes, numbered from 0 in `output`.
+    """Cut each group into consecutive `pieces` of exact sizes, numbered from 0 in `output`.
 
     `plan_cuts` is given one row per group (keys, size, and lowest: the least of the first order
     expression) and adds `cuts`: for each later piece, how many rows come before it. Keys must
@@ -169,7 +170,7 @@ def cut_groups(
         .groupBy(*keys)
         .agg(*named(_starts="collect_list(_place)"))
     )
-    piece = f"coalesce(array_size(filter(_starts, s -> s <= {place})), 0)"
+    piece = " + ".join(f"IF({place} >= get(_starts, {i}), 1, 0)" for i in range(pieces - 1))
     placed = derive(lookup(ranged, starts, keys), {output: piece})
     return placed.selectExpr(*(quoted(c) for c in ranged.columns if c != RANGE), quoted(output))
 

@@ -8,9 +8,11 @@ from pyspark.sql import DataFrame
 
 from leadlens.functions.scores import METRICS, prediction
 from leadlens.functions.sql import named, over
-from leadlens.operators.evaluation import PREDICTED, score_metrics
+from leadlens.operators.evaluation import CLASS_COUNTS, PREDICTED, metrics_of_counts, ranged_counts, score_metrics
 from leadlens.operators.joins import lookup, salted_join
 from leadlens.operators.profiling import segments
+from leadlens.operators.ranking import RANGE
+from leadlens.runtime import shuffle_width
 
 
 def run_reports(runs: DataFrame, scores: DataFrame) -> DataFrame:
@@ -31,11 +33,14 @@ def metrics_by_segment(scores: DataFrame, customers: DataFrame, columns: Sequenc
     """
     needed = scores.select("run_id", "customer_id", "score_id", "prod_taken", "probability")
     described = salted_join(needed, customers, ["customer_id"])
-    cells = described.selectExpr("run_id", "prod_taken", "probability", segments(columns))
+    # Rows reach their range's task before they multiply, so the copies are never shuffled.
+    counts = ranged_counts(described, ["run_id", *columns], like=scores)
+    counts = counts.repartition(shuffle_width(scores.sparkSession), "run_id", RANGE)
+    cells = counts.selectExpr("run_id", RANGE, "probability", *CLASS_COUNTS, segments(columns))
     by = ["run_id", "column_name", "segment"]
-    return score_metrics(cells, by, like=scores).select(
-        *by, "row_count", "buyers", "precision", "recall", "f1_score", "roc_auc"
-    )
+    merged = cells.groupBy(*by, RANGE, "probability").agg(*named(**{name: f"sum({name})" for name in CLASS_COUNTS}))
+    measures = ("row_count", "buyers", "precision", "recall", "f1_score", "roc_auc")
+    return metrics_of_counts(merged, by).select(*by, *measures)
 
 
 def compare_runs(runs: DataFrame, scores: DataFrame) -> DataFrame:

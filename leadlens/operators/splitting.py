@@ -50,7 +50,7 @@ def split_shuffled(
         )
 
     ranged = with_hash_ranges(shuffled, SHUFFLE_ORDER[0])
-    pieces = cut_groups(ranged, [*by, label], SHUFFLE_ORDER, plan_cuts, output)
+    pieces = cut_groups(ranged, [*by, label], SHUFFLE_ORDER, 2, plan_cuts, output)
     return derive(pieces, {output: f"IF({quoted(output)} = 0, 'train', 'test')"})
 
 
@@ -103,7 +103,7 @@ def stratified_folds(df: DataFrame, label: str, row_id: str | None, folds: int =
         df = materialize(derive(df, {"_content": content, "_copy": "monotonically_increasing_id()"}))
     else:
         order = [quoted(row_id)]
-    folded = cut_groups(with_ranges(df, order), [label], order, plan_cuts, "fold_no")
+    folded = cut_groups(with_ranges(df, order), [label], order, folds, plan_cuts, "fold_no")
     return folded.drop("_content", "_copy")
 
 

@@ -17,6 +17,7 @@ from leadlens.session import STREAM_SETTINGS, default_settings
 from leadlens.sources import files
 
 REPLAY_BATCHES = 3
+_PARTS_PER_REPLAYED_BATCH = 6
 _FILES_PER_CORE = 8
 
 
@@ -81,10 +82,11 @@ def replay_table(spark: SparkSession, path: str, schema: str, landing: str, batc
     """
     files.require(spark, path, "table")
     table = spark.read.schema(schema).parquet(path)
-    file_count = len(table.inputFiles())
-    if file_count < batches:
-        parts_per_batch = max(math.ceil(parallelism(spark) / 2), table.rdd.getNumPartitions())
-        path, file_count = landing, batches * parts_per_batch
+    if len(table.inputFiles()) < batches:
         if not files.is_complete(spark, landing):
-            files.replacing(table.repartition(file_count), landing).parquet(landing)
-    return read_arrivals(spark, path, schema, min(file_count // batches, _FILES_PER_CORE * parallelism(spark)))
+            part_rows = math.ceil(table.count() / batches / _PARTS_PER_REPLAYED_BATCH)
+            files.replacing(table, landing).option("maxRecordsPerFile", part_rows).parquet(landing)
+        path, table = landing, spark.read.schema(schema).parquet(landing)
+    file_count = len(table.inputFiles())
+    even_share = min(math.ceil(file_count / batches), (file_count - 1) // max(1, batches - 1))
+    return read_arrivals(spark, path, schema, min(max(1, even_share), _FILES_PER_CORE * parallelism(spark)))

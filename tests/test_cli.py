@@ -78,5 +78,7 @@ def test_streams_catch_up_with_a_landing_folder(awkward_dir, store, tmp_path, co
     landing.mkdir()
     pq.write_table(pq.read_table(table_path(awkward_dir, table)), landing / "first.parquet")
     paths = {"headers": table_path(awkward_dir, "csv_files"), "models": store}
-    cli.main([command, str(landing), str(tmp_path / "out"), *(paths[name] for name in needs)])
+    arguments = [str(landing), str(tmp_path / "out"), *(paths[name] for name in needs)]
+    cli.main([command, *arguments, "--save", str(tmp_path / "plain")])
+    assert len(pq.read_table(tmp_path / "plain")) > 0
     assert len(pq.read_table(tmp_path / "out" / written)) > 0
