@@ -6,12 +6,17 @@ and takes a pass over all rows per level, which rules it out for deep trees.
 
 `deep` covers those settings in the manner of PLANET (Panda et al., VLDB 2009):
 
-* The *trunk* of a tree, its nodes with too many rows for one task, is split level by level
-  from histograms that Spark sums over all partitions.
-* The rows are then shuffled by the *region* of feature space in which a trunk leaves them, and
-  one task per region grows the *branches* below.
-* The branches stay in a table. To be scored, rows are shuffled to them, unless the whole forest
-  measures small enough to broadcast.
+1. `blocks`: equal rows are merged by an aggregation, binned and packed.
+2. `growth`: the *trunk* of a tree, its nodes with too many rows for one task, is split level by
+   level from histograms that Spark sums over all partitions. The trees that share these passes
+   are a *stand*.
+3. `growth`: rows are shuffled by the *region* of feature space in which a trunk leaves them, and
+   one task per region grows the *branches* below. A block's rows for one region are a *parcel*.
+4. `voting`: the branches stay in a table. To be scored, rows are shuffled to them and their votes
+   are shuffled back, unless the whole forest measures small enough to broadcast.
+
+`histograms`, `splits` and `walking` hold the array arithmetic that these jobs' tasks run, and
+`blueprint` lets the candidates of a search share trees.
 
 Every random choice is a hash of the seed and of the row or node concerned. So a forest does not
 depend on partitioning, on where trunks end, or on tasks being run again.

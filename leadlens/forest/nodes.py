@@ -40,7 +40,7 @@ def pick(values: np.ndarray, indices: np.ndarray, axis: int | None = None) -> np
     return values.take(indices, axis, mode="wrap")
 
 
-def in_batches(trees: np.ndarray, rows: int, pairs: int = PAIRS_AT_ONCE) -> Iterator[np.ndarray]:
-    """Slices of `trees` that make about so many `pairs` with this many rows."""
-    step = max(1, pairs // max(1, rows))
+def in_batches(trees: np.ndarray, size_each: int, batch_size: int = PAIRS_AT_ONCE) -> Iterator[np.ndarray]:
+    """Slices of `trees` whose sizes add up to about `batch_size`, with at least one tree each."""
+    step = max(1, batch_size // max(1, size_each))
     return (trees[start : start + step] for start in range(0, len(trees), step))

@@ -1,4 +1,4 @@
-"""Queries that judge earlier training runs by their hold-out scores (model_runs, holdout_scores)."""
+"""Queries that assess earlier training runs by their hold-out scores (model_runs, holdout_scores)."""
 
 from __future__ import annotations
 

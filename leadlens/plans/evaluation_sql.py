@@ -1,4 +1,4 @@
-"""DuckDB SQL for the queries that judge earlier training runs."""
+"""DuckDB SQL for the queries that assess earlier training runs."""
 
 from leadlens.plans.common_sql import CONFUSION_COUNTS, COUNT_METRICS, IS_PROBABILITY, TIDY_PROSPECTS, union
 from leadlens.schema import TEXT_FEATURES

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import threading
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
@@ -33,6 +34,9 @@ STREAM_SETTINGS = {
     **_COMPILABLE_CODE,
 }
 
+# Otherwise one thread could take the defaults of another for the session's own choice.
+_SETTINGS_LOCK = threading.RLock()
+
 
 def build_session(overrides: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session; the master, memory and `spark.checkpoint.dir` come from the cluster."""
@@ -43,11 +47,12 @@ def build_session(overrides: Mapping[str, str] | None = None) -> SparkSession:
 @contextmanager
 def default_settings(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
     """Apply, for the length of the block, those `defaults` that the session does not set itself."""
-    unset = [key for key in defaults if spark.conf.get(key, None) is None]
-    try:
-        for key in unset:
-            spark.conf.set(key, defaults[key])
-        yield
-    finally:
-        for key in unset:
-            spark.conf.unset(key)
+    with _SETTINGS_LOCK:
+        unset = [key for key in defaults if spark.conf.get(key, None) is None]
+        try:
+            for key in unset:
+                spark.conf.set(key, defaults[key])
+            yield
+        finally:
+            for key in unset:
+                spark.conf.unset(key)

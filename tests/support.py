@@ -87,8 +87,12 @@ def _same(left, right):
 
 
 def assert_matches_sql(df, connection, sql):
-    """The same column names, types and rows, in any order."""
-    actual, expected = df.toArrow(), connection.sql(sql).to_arrow_table()
+    """The DataFrame holds what the SQL returns."""
+    assert_same_rows(df.toArrow(), connection.sql(sql).to_arrow_table())
+
+
+def assert_same_rows(actual, expected):
+    """Two Arrow tables have the same column names, types and rows, in any order."""
     assert actual.column_names == expected.column_names
     assert actual.schema.types == expected.schema.types
     assert len(actual) == len(expected)

@@ -1,29 +1,53 @@
 """Every query that SQL can state returns what that SQL returns, on ordinary, awkward and empty tables."""
 
-import importlib
 import re
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
+from leadlens.plans import (
+    deliveries_sql,
+    evaluation_sql,
+    features_sql,
+    preparation_sql,
+    requests_sql,
+    searches_sql,
+    streams_sql,
+)
 from leadlens.plans.catalog import QUERIES
-from tests.support import assert_matches_sql, duck, plan_of
-
-TOPICS_WITH_SQL = ("deliveries", "preparation", "features", "requests", "evaluation", "searches", "streams")
+from tests.support import assert_same_rows, duck, plan_of
+
+SQL_MODULES = (deliveries_sql, preparation_sql, features_sql, requests_sql, evaluation_sql, searches_sql, streams_sql)
+SQL = {
+    name: getattr(module, name.upper())
+    for module in SQL_MODULES
+    for name, query in QUERIES.items()
+    if module.__name__ == f"{query.__module__}_sql" and hasattr(module, name.upper())
+}
 SLOW_AT_SCALE = re.compile("CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython")
 
 
-def queries_with_sql():
-    for topic in TOPICS_WITH_SQL:
-        statements = importlib.import_module(f"leadlens.plans.{topic}_sql")
-        for name, query in QUERIES.items():
-            if query.__module__.endswith(topic) and hasattr(statements, name.upper()):
-                yield pytest.param(query, getattr(statements, name.upper()), id=name)
+@pytest.fixture(scope="module", params=["tiny_dir", "awkward_dir", "empty_dir"])
+def data_dir(request):
+    return request.getfixturevalue(request.param)
+
+
+@pytest.fixture(scope="module")
+def outcomes(request, spark, data_dir):
+    """The selected queries' results, as futures. Small queries leave cores idle, so several run at once."""
+
+    def run(name):
+        result = QUERIES[name](spark, data_dir)
+        return result, result.toArrow()
+
+    selected = [item.callspec.params["name"] for item in request.session.items if item.module is request.module]
+    with ThreadPoolExecutor(6) as pool:
+        yield {name: pool.submit(run, name) for name in dict.fromkeys(selected)}
+        pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize("query, sql", list(queries_with_sql()))
-@pytest.mark.parametrize("tables", ["tiny_dir", "awkward_dir", "empty_dir"])
-def test_query_matches_its_sql(spark, request, tables, query, sql):
-    data_dir = request.getfixturevalue(tables)
-    result = query(spark, data_dir)
+@pytest.mark.parametrize("name", SQL)
+def test_query_matches_its_sql(outcomes, data_dir, name):
+    result, rows = outcomes[name].result()
+    assert_same_rows(rows, duck(data_dir).sql(SQL[name]).to_arrow_table())
     assert not SLOW_AT_SCALE.search(plan_of(result))
-    assert_matches_sql(result, duck(data_dir), sql)
