@@ -149,11 +149,11 @@ def _examples(batches: Iterator[pa.RecordBatch], record: np.dtype) -> Iterator[n
 
 
 def _split_large_nodes(blocks: Blocks, splitter: Splitter, roots: np.ndarray, capacity: Capacity) -> np.ndarray:
-    """Split the roots, and go on until every open node fits a task."""
+    """Count and split the roots, and go on until every open node fits a task."""
     trunk = roots
     while True:
-        too_large = (trunk["depth"] == 0) | (trunk["draws"] > capacity.task_rows)
-        waiting = np.flatnonzero(trunk["open"] & too_large)
+        uncounted = trunk["draws"] == 0
+        waiting = np.flatnonzero(trunk["open"] & (uncounted | (trunk["draws"] > capacity.task_rows)))
         if not len(waiting):
             return trunk
         frontier = waiting[np.argsort(trunk["tree"][waiting], kind="stable")][: capacity.pass_nodes]

@@ -39,6 +39,7 @@ INLINE_BYTES = 2**18
 _QUANTILE_BINS = 64
 _DENSE_WIDTH = 256
 _VOCABULARY_COLUMNS = "category string, category_no int"
+_BYTES_PER_VOCABULARY_ROW = 32
 
 
 class FeatureRoles(NamedTuple):
@@ -109,6 +110,7 @@ class TextFeature:
     size: int
     categories: Sequence[str] | None = None
     vocabulary: DataFrame | None = None
+    vocabulary_bytes: int | None = None
 
     def filled(self) -> str:
         """SQL for the value, with the mode for null."""
@@ -163,7 +165,8 @@ class FeatureEncoder:
                 category_nos.append(f"int(array_position({literal(text.categories)}, {text.filled()})) - 1")
             else:
                 keyed = derive(joined, {f"_category{i}": text.filled()})
-                joined = lookup(keyed, text.vocabulary.toDF(f"_category{i}", f"_no{i}"), [f"_category{i}"])
+                vocabulary = text.vocabulary.toDF(f"_category{i}", f"_no{i}")
+                joined = lookup(keyed, vocabulary, [f"_category{i}"], table_bytes=text.vocabulary_bytes)
                 category_nos.append(f"coalesce(_no{i}, -1)")
         scaled = ", ".join(number.scaled() for number in self.numbers)
         return joined.selectExpr(
@@ -282,6 +285,7 @@ def _learn_texts(counts: DataFrame) -> dict[tuple[int, str], TextFeature]:
         own = values.where(f"fold_no = {fold} AND column_name = {literal(name)}").select("value")
         numbered = with_sorted_index(own, ["value"], "no")
         vocabulary = materialize(numbered.selectExpr("value AS category", "int(no) AS category_no"))
-        return TextFeature(name, row.mode, row.categories, vocabulary=vocabulary)
+        size_bytes = row.category_bytes + row.categories * _BYTES_PER_VOCABULARY_ROW
+        return TextFeature(name, row.mode, row.categories, vocabulary=vocabulary, vocabulary_bytes=size_bytes)
 
     return {(row.fold_no, row.column_name): feature(row) for row in learned}

@@ -16,10 +16,17 @@ BROADCAST_BYTES = 32 * 2**20
 HOT_SHARE = 0.002
 
 
-def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
-    """Join a table that is usually small: broadcast if it measures small, otherwise salted."""
-    table, size = materialize_measured(table, bytes="sum(octet_length(to_json(struct(*))))")
-    if (size["bytes"] or 0) <= BROADCAST_BYTES:
+def lookup(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left", table_bytes: int | None = None
+) -> DataFrame:
+    """Join a table that is usually small: broadcast if it measures small, otherwise salted.
+
+    The table is stored and measured first, unless `table_bytes` gives its size.
+    """
+    if table_bytes is None:
+        table, size = materialize_measured(table, bytes="sum(octet_length(to_json(struct(*))))")
+        table_bytes = size["bytes"] or 0
+    if table_bytes <= BROADCAST_BYTES:
         return rows.join(F.broadcast(table), list(keys), how)
     # A stream cannot be searched for hot keys ahead of time.
     return rows.join(table, list(keys), how) if rows.isStreaming else salted_join(rows, table, keys, how)

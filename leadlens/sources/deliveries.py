@@ -63,28 +63,29 @@ def read_deliveries(spark: SparkSession, path: str) -> Deliveries:
     read in splits. The parts of one delivery must share their header.
     """
     files.require(spark, path, "delivery")
-    depth = urlsplit(files.full_uri(spark, path)).path.rstrip("/").count("/")
     scan = spark.read.text(path, lineSep="\n", recursiveFileLookup=True).selectExpr(
-        "_metadata.file_path AS part",
-        "_metadata.file_block_start = 0 AS in_first_split",
         "monotonically_increasing_id() AS line_id",
+        f"{_delivery_name('_metadata.file_path', files.full_uri(spark, path))} AS file_id",
         r"IF(endswith(value, '\r'), left(value, length(value) - 1), value) AS line_text",
+        "IF(_metadata.file_block_start = 0, _metadata.file_path, NULL) AS opening_part",
     )
     # Headers are recognised by their line_id, which must not change if a task runs again.
     numbered = materialize(scan)
-    steps = "split(parse_url(part, 'PATH'), '/')"
-    name = f"coalesce(get({steps}, {depth + 1}), get({steps}, {depth}))"
-    parts = materialize(
-        numbered.where("in_first_split")
-        .groupBy("part")
-        .agg(*named(header_id="min(line_id)", header_text="min_by(line_text, line_id)"))
-        .selectExpr(
-            "*", f"regexp_replace(url_decode(replace({name}, '+', '%2B')), '^file_id=', '') AS file_id"
-        )
+    first_lines = materialize(
+        numbered.where("opening_part IS NOT NULL")
+        .groupBy("file_id", "opening_part")
+        .agg(*named(line_id="min(line_id)", header_text="min_by(line_text, line_id)"))
     )
     conflict = "raise_error(concat('The parts of delivery ', file_id, ' have different headers.'))"
-    headers = parts.groupBy("file_id").agg(
+    headers = first_lines.groupBy("file_id").agg(
         *named(header_text=f"IF(min(header_text) = max(header_text), min(header_text), {conflict})")
     )
-    lines = lookup(numbered, parts.drop("header_text"), ["part"], "inner").where("line_id != header_id")
-    return Deliveries(headers, lines.select("line_id", "file_id", "line_text"))
+    lines = lookup(numbered.drop("opening_part"), first_lines.select("line_id"), ["line_id"], "anti")
+    return Deliveries(headers, lines)
+
+
+def _delivery_name(file_uri: str, root_uri: str) -> str:
+    """SQL for the step of a file's path just below the root, or for the root's name if it is the file."""
+    depth = urlsplit(root_uri).path.rstrip("/").count("/")
+    pattern = f"^[^/]*+(?://[^/]*+)?+(?:/[^/]++){{0,{depth}}}/(?:file_id=)?([^/]++)"
+    return f"url_decode(replace(regexp_extract({file_uri}, {literal(pattern)}), '+', '%2B'))"

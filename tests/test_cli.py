@@ -14,7 +14,7 @@ from leadlens.operators.encoding import FeatureRoles
 from leadlens.plans.catalog import QUERIES
 from leadlens.sources.tables import LEAD_COLUMNS, table_path
 from tests.customers import customers, with_all_features
-from tests.support import csv_rows, frame, write_csv_file
+from tests.support import csv_rows, frame, tuples, write_csv_file
 
 
 @pytest.fixture(scope="module")
@@ -35,6 +35,16 @@ def test_a_csv_file_is_prepared_under_its_csv_names(spark, tmp_path, capsys):
     assert {row["Gender"] for row in csv_rows(tmp_path / "train")} == {"Male", "Female"}
 
 
+def test_files_with_different_headers_are_loaded_into_one_table(spark, tmp_path):
+    (tmp_path / "in").mkdir()
+    (tmp_path / "in" / "north.csv").write_text("CustomerID,Age\n1,30\n2,31,too many\n")
+    (tmp_path / "in" / "south.csv").write_text("Gender,CustomerID\nMale,3\n")
+    cli.main(["load-files", str(tmp_path / "in"), str(tmp_path)])
+    loaded = spark.read.parquet(str(tmp_path / "records")).select("file_id", "customer_id", "age", "gender")
+    assert tuples(loaded) == [("north.csv", 1, 30, None), ("south.csv", 3, None, "Male")]
+    assert pq.read_table(tmp_path / "quarantine")["line_text"].to_pylist() == ["2,31,too many"]
+
+
 def test_one_customer_is_scored_with_the_defaults_of_the_form(store, capsys):
     def predict(*answers):
         cli.main(["predict", store, *answers])

@@ -116,3 +116,11 @@ def test_plain_files_are_deliveries_named_after_themselves(spark, tmp_path):
     assert tuples(headers) == [("north é+1.csv", "a,b"), ("south.csv", "c")]
     assert tuples(lines.drop("line_id")) == [("north é+1.csv", "1,2"), ("south.csv", "3")]
     assert tuples(read_deliveries(spark, str(tmp_path / "south.csv")).headers) == [("south.csv", "c")]
+
+
+def test_parts_of_one_delivery_must_share_their_header(spark, tmp_path):
+    (tmp_path / "north").mkdir()
+    (tmp_path / "north" / "1.csv").write_text("a,b\n1,2\n")
+    (tmp_path / "north" / "2.csv").write_text("b,a\n2,1\n")
+    with pytest.raises(Exception, match="delivery north have different headers"):
+        read_deliveries(spark, str(tmp_path)).headers.collect()
