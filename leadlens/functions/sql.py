@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import math
 import re
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -42,6 +42,12 @@ def literal(value: object) -> str:
     raise TypeError(f"No SQL literal for {type(value).__name__}.")
 
 
+def number_array(values: Sequence[int] | Sequence[float]) -> str:
+    """A constant array of one or more numbers. Unlike `literal`, it is quick to plan however long it is."""
+    dtype = "bigint" if isinstance(values[0], int) else "double"
+    return f"CAST(split('{','.join(map(str, values))}', ',') AS array<{dtype}>)"
+
+
 def one_of(value: str, choices: Iterable[object]) -> str:
     """Whether `value` equals one of `choices`; false if there are none."""
     members = ", ".join(literal(choice) for choice in choices if choice is not None)

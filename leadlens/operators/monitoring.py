@@ -15,7 +15,6 @@ from leadlens.functions.sql import derive, listed, literal, named, quoted, stack
 from leadlens.operators.distributions import number_distributions
 from leadlens.operators.encoding import CATEGORIES, FeatureEncoder, FeatureRoles
 from leadlens.operators.joins import lookup
-from leadlens.operators.ranking import locate
 from leadlens.operators.statistics import text_counts
 from leadlens.runtime import concurrently, materialize, materialize_measured
 
@@ -63,11 +62,12 @@ def _bin_counts(numbers: DataFrame, roles: FeatureRoles, deciles: Sequence[Seque
     values = f"array({listed(roles.numeric + roles.text)})"
     cells = numbers.selectExpr(*by, f"posexplode_outer({values}) AS (column_no, value)")
     edges = f"get(CAST({literal(deciles)} AS array<array<double>>), column_no)"
+    passed = " + ".join(f"IF(get(edges, {i}) < value, 1, 0)" for i in range(_DRIFT_BINS - 1))
     own_bin = f"""CASE WHEN value IS NULL THEN {_MISSING_BIN}
-                       WHEN column_no < {len(deciles)} THEN place div 2
+                       WHEN column_no < {len(deciles)} THEN {passed}
                        ELSE int(value) END"""
     return (
-        locate(cells, "value", edges, _DRIFT_BINS - 1, "place")
+        derive(cells, {"edges": edges})
         .groupBy(*by, "column_no", *named(bin=own_bin))
         .agg(*named(row_count="count(*)"))
     )

@@ -9,12 +9,11 @@ totals tells each range what lies before it.
 
 from __future__ import annotations
 
-import math
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from leadlens.functions.sql import derive, literal, named, over, quoted
+from leadlens.functions.sql import derive, literal, named, number_array, over, quoted
 from leadlens.operators.joins import lookup
 from leadlens.runtime import materialize, shuffle_width
 
@@ -30,7 +29,7 @@ def range_count(spark: SparkSession) -> int:
 
 def quantile_edges(value: str, ranges: int) -> str:
     """An aggregate: ascending distinct values that cut `value` into about equal `ranges`."""
-    fractions = literal([step / ranges for step in range(1, ranges)])
+    fractions = number_array([step / ranges for step in range(1, ranges)])
     return f"array_distinct(percentile_approx({value}, {fractions}, {4 * ranges}))"
 
 
@@ -38,19 +37,13 @@ def locate(df: DataFrame, value: str, edges: str, most_edges: int, output: str)
     """Add the range of `value` among an ascending array of `edges`.
 
     Even numbers lie between edges. Odd numbers equal an edge, so a value that fills a large
-    share of the rows has a range to itself. The search is unrolled to stay in generated code:
-    each step narrows the place down to an eighth.
+    share of the rows has a range to itself. The binary search is a fold with one step per bit.
+    Unrolled into a column per step, it would grow exponentially wherever a filter is pushed past it.
     """
-    columns = [f"{value} AS _value", f"{edges} AS _edges", "0 AS _below0"]
-    steps = math.ceil(most_edges.bit_length() / 3)
-    for step in range(steps):
-        below, stride = f"_below{step}", 8 ** (steps - step - 1)
-        probes = range(stride - 1, min(7 * stride, most_edges), stride)
-        passed = (f"IF(get(_edges, {below} + {probe}) < _value, {stride}, 0)" for probe in probes)
-        columns.append(f"{' + '.join([below, *passed])} AS _below{step + 1}")
-    found = f"2 * _below{steps} + IF(get(_edges, _below{steps}) = _value, 1, 0)"
-    searched = df.selectExpr("*", *columns)
-    return searched.selectExpr(*map(quoted, df.columns), f"{found} AS {quoted(output)}")
+    bits = literal([2**step for step in reversed(range(most_edges.bit_length()))])
+    step = f"(_below, _bit) -> IF(get({edges}, _below + _bit - 1) < {value}, _below + _bit, _below)"
+    finish = f"_below -> 2 * _below + IF(get({edges}, _below) = {value}, 1, 0)"
+    return derive(df, {output: f"aggregate({bits}, 0, {step}, {finish})"})
 
 
 def with_ranges(df: DataFrame, order: Sequence[str], like: DataFrame | None = None) -> DataFrame:
@@ -63,7 +56,7 @@ def with_ranges(df: DataFrame, order: Sequence[str], like: DataFrame | None = No
     sketched = df if like is None else like
     sketches = sketched.selectExpr(*(quantile_edges(value, ranges) for value in order)).first()
     for level, (value, edges) in enumerate(zip(order, sketches)):
-        df = locate(df, value, literal(edges or [0]), len(edges or [0]), "_place")
+        df = locate(df, value, number_array(edges or [0]), len(edges or [0]), "_place")
         finer = f"{RANGE} * {2 * ranges}L + IF({RANGE} % 2 = 1, _place, 0)"
         df = derive(df, {RANGE: finer if level else "_place"}).drop("_place")
     return df
