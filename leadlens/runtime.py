@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
-import json
+import atexit
+import shutil
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from functools import partial
 from typing import Any, TypeVar
 
@@ -14,17 +16,20 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 from leadlens.functions.sql import named
+from leadlens.sources import files
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 Item = TypeVar("Item")
 Result = TypeVar("Result")
+Store = Callable[[DataFrame], DataFrame]
 
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named by `spark.checkpoint.dir`.
 
-    Only a single-machine session may leave the setting out; it gets a temporary folder.
+    Only a single-machine session may leave the setting out; it gets a temporary folder that
+    lasts as long as the process.
     """
     context = spark.sparkContext
     folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
@@ -32,6 +37,7 @@ def shared_folder(spark: SparkSession) -> str:
         if not context.master.startswith("local"):
             raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share.")
         folder = tempfile.mkdtemp(prefix="leadlens-")
+        atexit.register(shutil.rmtree, folder, ignore_errors=True)
     if not context.getCheckpointDir():
         context.setCheckpointDir(folder)
     return folder.rstrip("/")
@@ -49,12 +55,31 @@ def materialize(df: DataFrame) -> DataFrame:
 
 
 def materialize_measured(df: DataFrame, **aggregates: str) -> tuple[DataFrame, dict[str, Any]]:
-    """Like `materialize`, also returning numeric aggregates that are taken during the same pass."""
-    # An `Observation` object would make the session unserializable, and with it every MLlib
-    # model fitted in that session, so the metrics are read from the finished query instead.
-    observed = df.observe("measures", *named(**aggregates))
-    stored = materialize(observed)
-    return stored, json.loads(observed._jdf.queryExecution().observedMetrics().apply("measures").json())
+    """Like `materialize`, also returning aggregates of the stored rows."""
+    stored = materialize(df)
+    return stored, stored.select(*named(**aggregates)).collect()[0].asDict()
+
+
+def stage(df: DataFrame, folder: str | None = None) -> DataFrame:
+    """Compute `df` once into a new Parquet table under `folder`, by default the shared one.
+
+    Unlike a checkpoint, the table is compressed, has a known size, and is read by column.
+    """
+    path = f"{folder or shared_folder(df.sparkSession)}/stage-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+@contextmanager
+def workspace(spark: SparkSession, purpose: str) -> Iterator[Store]:
+    """A function like `stage`, whose tables lie in a new folder that is removed when the block ends."""
+    folder = scratch_folder(spark, purpose)
+    file_system, location = files.locate(spark, folder)
+    file_system.mkdirs(location)
+    try:
+        yield partial(stage, folder=folder)
+    finally:
+        file_system.delete(location, True)
 
 
 def parallelism(spark: SparkSession) -> int:

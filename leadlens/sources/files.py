@@ -11,14 +11,15 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 _LEFT_BY_A_FAILED_WRITE = ("_temporary", "part-", ".part-", "file_id=")
 
 
-def _locate(spark: SparkSession, path: str):
+def locate(spark: SparkSession, path: str):
+    """The Hadoop file system that holds `path`, and the path as that system takes it."""
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at `path`."""
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     return file_system.exists(location)
 
 
@@ -30,12 +31,12 @@ def require(spark: SparkSession, path: str, what: str) -> None:
 
 def full_uri(spark: SparkSession, path: str) -> str:
     """The absolute, percent-encoded URI of `path`."""
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     return file_system.makeQualified(location).toUri().toString()
 
 
 def _entry_names(spark: SparkSession, path: str) -> Iterator[str]:
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     if file_system.exists(location):
         yield from (status.getPath().getName() for status in file_system.listStatus(location))
 
@@ -62,13 +63,13 @@ def replacing(df: DataFrame, path: str) -> DataFrameWriter:
 
 def touch(spark: SparkSession, path: str) -> bool:
     """Create an empty marker file; false if it was there already."""
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     return file_system.createNewFile(location)
 
 
 def write_document(spark: SparkSession, path: str, document: Any) -> None:
     """Write one small JSON document."""
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     stream = file_system.create(location, True)
     try:
         stream.write(json.dumps(document, indent=2).encode())
@@ -79,7 +80,7 @@ def write_document(spark: SparkSession, path: str, document: Any) -> None:
 def read_document(spark: SparkSession, path: str) -> Any:
     """Read what `write_document` wrote."""
     require(spark, path, "JSON document")
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     stream = file_system.open(location)
     try:
         return json.loads(stream.readAllBytes())
