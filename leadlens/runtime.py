@@ -71,17 +71,24 @@ def stage(df: DataFrame, folder: str | None = None) -> DataFrame:
 
 
 @contextmanager
-def workspace(spark: SparkSession, purpose: str) -> Iterator[Store]:
-    """A function like `stage`, whose tables lie in a new folder that is removed when the block ends."""
+def temporary_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
+    """Make a new folder in the shared one, and remove it again when the block ends."""
     folder = scratch_folder(spark, purpose)
     file_system, location = files.locate(spark, folder)
     file_system.mkdirs(location)
     try:
-        yield partial(stage, folder=folder)
+        yield folder
     finally:
         file_system.delete(location, True)
 
 
+@contextmanager
+def workspace(spark: SparkSession, purpose: str) -> Iterator[Store]:
+    """A function like `stage`, whose tables last only until the block ends."""
+    with temporary_folder(spark, purpose) as folder:
+        yield partial(stage, folder=folder)
+
+
 def parallelism(spark: SparkSession) -> int:
     """How many tasks the cluster runs at once."""
     return spark.sparkContext.defaultParallelism
