@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import atexit
+import pickle
 import shutil
 import tempfile
 import uuid
@@ -12,7 +13,7 @@ from contextlib import contextmanager
 from functools import partial
 from typing import Any, TypeVar
 
-from pyspark import inheritable_thread_target
+from pyspark import Broadcast, cloudpickle, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 from leadlens.functions.sql import named
@@ -89,6 +90,21 @@ def workspace(spark: SparkSession, purpose: str) -> Iterator[Store]:
         yield partial(stage, folder=folder)
 
 
+class _WithItsCode:
+    """Unpickles as the wrapped value, even where this package is not installed."""
+
+    def __init__(self, value: Any) -> None:
+        self._pickled = cloudpickle.dumps(value)
+
+    def __reduce__(self) -> tuple:
+        return pickle.loads, (self._pickled,)
+
+
+def share(spark: SparkSession, value: Any) -> Broadcast:
+    """Send an object of bounded size to each Python worker once. Only tasks may read its `value`."""
+    return spark.sparkContext.broadcast(_WithItsCode(value))
+
+
 def parallelism(spark: SparkSession) -> int:
     """How many tasks the cluster runs at once."""
     return spark.sparkContext.defaultParallelism
