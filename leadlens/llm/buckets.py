@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from leadlens.functions.sql import derive, named, one_of
 from leadlens.llm.batches import Group
+from leadlens.operators.joins import lookup
 from leadlens.runtime import Store, shuffle_width
 
 TILE = ("key", "low_block", "high_block")
@@ -68,30 +69,53 @@ def all_tiles(rows: DataFrame, store: Store, block_rows: int) -> DataFrame:
     return _deal(derive(rows.join(sizes, "key"), {"settled": "false", "settled_rows": "0"}), block_rows)
 
 
-def mixed_tiles(members: DataFrame, party: str, store: Store, block_rows: int, also_mixing: str = "id") -> DataFrame:
+def mixed_tiles(members: DataFrame, party: str, store: Store, block_rows: int) -> DataFrame:
     """Like `all_tiles`, for when rows of the same `party` need not meet.
 
-    A bucket with one party, or with one value of `also_mixing`, is left out. In a large bucket the
-    largest party faces only the others, so its cost is linear in its size.
+    A bucket with one party is left out. In a large bucket the largest party faces only the others,
+    so its cost is linear in its size.
     """
+    buckets = _mixed_buckets(members, party, "id", f"size > {block_rows}", store)
+    return _deal(derive(members.join(buckets, "key"), {"settled": f"{party} <=> crowd"}).drop("crowd"), block_rows)
+
+
+def visiting_tiles(
+    members: DataFrame, everyone: DataFrame, party: str, also_mixing: str, store: Store, block_rows: int
+) -> DataFrame:
+    """Like `mixed_tiles`, but a party that crowds buckets is dealt once and not once per bucket.
+
+    Such a party leaves its buckets and is taken from `everyone`, which has each id once. The rows
+    that shared a bucket with it visit it, in tiles that are `hosted` and have the party as their key.
+    A bucket with a single value of `also_mixing` is left out as well.
+    """
+    buckets = _mixed_buckets(members, party, also_mixing, f"4 * top.size > {block_rows}", store)
+    others = store(members.join(buckets, "key").where(f"NOT {party} <=> crowd"))
+    crowds = others.where("crowd IS NOT NULL").selectExpr("crowd AS key", *everyone.columns).distinct()
+    hosts = everyone.selectExpr(f"{party} AS key", "*").join(buckets.selectExpr("crowd AS key"), "key", "semi")
+    visits = store(derive(crowds, {"settled": "false"}).unionByName(derive(hosts, {"settled": "true"})))
+    sizes = visits.groupBy("key").agg(*named(open_rows="count_if(NOT settled)", settled_rows="count_if(settled)"))
+    hosted = derive(lookup(visits, sizes, ["key"], "inner"), {"hosted": "1"})
+    plain = derive(others.where("open_rows > 1"), {"hosted": "0", "settled": "false", "settled_rows": "0"})
+    return _deal(plain.drop("crowd").unionByName(hosted), block_rows)
+
+
+def _mixed_buckets(members: DataFrame, party: str, also_mixing: str, crowded: str, store: Store) -> DataFrame:
+    """Per bucket with several parties: the largest as its `crowd` if `crowded`, and the rows in and outside that."""
     parties = members.groupBy("key", party).agg(
         *named(size="count(*)", least=f"min({also_mixing})", greatest=f"max({also_mixing})")
     )
-    buckets = (
-        parties.groupBy("key")
-        .agg(
-            *named(
-                size="sum(size)",
-                top=f"max(struct(size, {party}))",
-                mixed="count(*) > 1 AND min(least) < max(greatest)",
-            )
-        )
-        .where("mixed")
-        .selectExpr("key", "size", f"top.{party} AS largest", f"IF(size > {block_rows}, top.size, 0) AS settled_rows")
+    buckets = parties.groupBy("key").agg(
+        *named(size="sum(size)", top=f"max(struct(size, {party}))", mixed="count(*) > 1 AND min(least) < max(greatest)")
     )
-    roles = {"settled": f"settled_rows > 0 AND {party} = largest", "open_rows": "size - settled_rows"}
     # Joining a stored table, not an aggregate, lets Spark split the partitions of hot keys.
-    return _deal(derive(members.join(store(buckets), "key"), roles).drop("size", "largest"), block_rows)
+    return store(
+        buckets.where("mixed").selectExpr(
+            "key",
+            f"IF({crowded}, top.{party}, NULL) AS crowd",
+            f"IF({crowded}, top.size, 0) AS settled_rows",
+            "size - settled_rows AS open_rows",
+        )
+    )
 
 
 def _deal(rows: DataFrame, block_rows: int) -> DataFrame:

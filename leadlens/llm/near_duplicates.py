@@ -6,8 +6,8 @@
 3. Those documents gather in *rooms* of bounded size around their home. A room confirms its close
    pairs on full shingle sets, skipping pairs that are connected already. The home's own document
    visits each of its rooms, so a group of near copies is united in time linear in its size.
-4. Buckets that still mix components and rooms are searched in full. The close pairs found there
-   are confirmed likewise, in one meeting per two rooms.
+4. Buckets that still mix components and rooms are searched in full, a large component only once.
+   The close pairs found there are confirmed likewise, in one meeting per two rooms.
 """
 
 from __future__ import annotations
@@ -124,12 +124,12 @@ class _HammingJoin:
         at_home = store(self._confirm(guests.withColumn("component", F.col("id")), wanted))
 
         placed = rooms.join(connected_components(at_home, store), "id", "left")
-        placed = placed.selectExpr("id", "room", "coalesce(component, id) AS component")
+        placed = store(placed.selectExpr("id", "room", "coalesce(component, id) AS component"))
         placed_members = store(members.drop("pivot").join(placed, "id"))
-        tiles = buckets.mixed_tiles(placed_members, "component", store, self.block_rows, also_mixing="room")
+        tiles = buckets.visiting_tiles(placed_members, placed, "component", "room", store, self.block_rows)
         visits = map_groups(
             tiles.join(sets.select("id", "signature"), "id"),
-            buckets.TILE,
+            ["hosted", *buckets.TILE],
             self._search_tile,
             "low_room bigint, high_room bigint, id bigint, component bigint",
         )
@@ -158,7 +158,10 @@ class _HammingJoin:
         def unmet(left: np.ndarray, right: np.ndarray) -> np.ndarray:
             close = self._distances(signatures[left], signatures[right]) <= self.scheme.radius
             close &= (rooms[left, None] != rooms[right]) & (components[left, None] != components[right])
-            if close.any():
+            if tile["hosted"][0]:
+                is_host = components == tile["key"][0]
+                close &= is_host[left, None] | is_host[right]
+            elif close.any():
                 # A pair is reported under the first key that it shares.
                 keys = self.scheme.keys(signatures)
                 earlier = keys[:, : (keys == tile["key"][0]).any(axis=0).argmax()]
