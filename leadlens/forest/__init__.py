@@ -1,23 +1,14 @@
 """Random forests over encoded features.
 
-`shallow` is MLlib's forest and is used whenever it can express the settings. It cannot express
-a minimum node size for splitting or unlimited depth, and it keeps every node in one process
-and takes a pass over all rows per level, which rules it out for deep trees.
+Every forest learns from `examples`: a seeded, stratified sample of at most `max_rows` training rows.
+That bounds the cost of a fit and the size of a model, so scoring never needs a shuffle. Feature
+statistics, validation and scoring use every row.
 
-`deep` covers those settings in the manner of PLANET (Panda et al., VLDB 2009):
+The settings name the learner; it never depends on the data.
 
-1. `blocks`: equal rows are merged by an aggregation, binned and packed.
-2. `growth`: the *trunk* of a tree, its nodes with too many rows for one task, is split level by
-   level from histograms that Spark sums over all partitions. The trees that share these passes
-   are a *stand*.
-3. `growth`: rows are shuffled by the *region* of feature space in which a trunk leaves them, and
-   one task per region grows the *branches* below. A block's rows for one region are a *parcel*.
-4. `voting`: the branches stay in a table. To be scored, rows are shuffled to them and their votes
-   are shuffled back, unless the whole forest measures small enough to broadcast.
+- `shallow` is MLlib's forest, for models whose size is open. It scores inside the JVM.
+- `deep` adds what MLlib lacks: unlimited depth and a least node size for splitting. Spark bins the
+  examples, draws their bootstrap counts and deals them to tasks, each of which grows a few `trees`.
 
-`histograms`, `splits` and `walking` hold the array arithmetic that these jobs' tasks run, and
-`blueprint` lets the candidates of a search share trees.
-
-Every random choice is a hash of the seed and of the row or node concerned. So a forest does not
-depend on partitioning, on where trunks end, or on tasks being run again.
+Neither depends on how the rows are stored, on the number of cores, or on tasks being run again.
 """

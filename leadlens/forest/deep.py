@@ -1,102 +1,158 @@
-"""A forest of any depth, whose nodes stay in tables."""
+"""A forest of any depth, whose trees are grown side by side and scored from a broadcast."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from dataclasses import asdict, dataclass, replace
-from functools import cached_property, reduce
+import math
+from collections.abc import Iterable, Iterator, Sequence
+from dataclasses import asdict, dataclass
+from functools import cached_property, partial
+from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import numpy as np
+import pyarrow as pa
+from pyspark import Broadcast
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from leadlens.forest.blocks import Blocks, pack, pack_examples
-from leadlens.forest.blueprint import Binning, Blueprint
-from leadlens.forest.examples import TrainingSet
-from leadlens.forest.growth import Stand, grow
+from leadlens.forest.examples import Examples
 from leadlens.forest.settings import ForestSettings
-from leadlens.forest.voting import score_by_broadcast, score_by_shuffle
-from leadlens.functions.sql import derive
-from leadlens.operators import joins
+from leadlens.forest.trees import PAIRS_AT_ONCE, Slots, Trees, grow
+from leadlens.functions.sql import derive, number_array
 from leadlens.operators.encoding import CATEGORIES, NUMBERS, FeatureEncoder
-from leadlens.operators.weighting import ClassBalance
-from leadlens.runtime import map_concurrently, materialize_measured
+from leadlens.runtime import materialize
 from leadlens.sources import files
 
-_NODE_TABLES = {"trunk": "nodes binary, stand int", "branches": "region int, nodes binary, stand int"}
+# No forest is grown that could exceed this, since it is broadcast.
+MAX_MODEL_BYTES = 2**30
+
+_NODE_COLUMNS = "first_tree int, slot array<int>, cut array<smallint>, left array<int>, share array<float>"
+_NODE_BYTES = 14
+
+# A task grows about as many trees as make this many (tree, row) pairs, but at least a few.
+_PAIRS_PER_TASK = 2**20
+_MIN_TREES_PER_TASK = 20
+
+# The distribution function of a Poisson count with mean 1: how often a bootstrap draws a row.
+_BOOTSTRAP_STEPS = list(accumulate(math.exp(-1) / math.factorial(count) for count in range(10)))
+
+
+@dataclass(frozen=True)
+class BinnedExamples:
+    """Examples as `label`, `codes` (a bin or category per feature) and the bootstrap `draws` of each tree."""
+
+    examples: Examples
+    edges: Sequence[Sequence[float]]
+    rows: DataFrame
+
+    @classmethod
+    def of(cls, examples: Examples, max_bins: int, trees: int) -> BinnedExamples:
+        """Bin numbers at the examples' quantiles, and draw for so many trees."""
+        fractions = number_array([step / (max_bins - 1) for step in range(max_bins - 1)])
+        numbers = range(len(examples.encoder.numbers))
+        quantiles = ", ".join(f"array_distinct(percentile({NUMBERS}[{i}], {fractions}))" for i in numbers)
+        edges = examples.rows.selectExpr(f"array({quantiles})", "count(*)").collect()[0][0]
+        lots = f"transform(sequence(0, {trees - 1}), tree -> xxhash64(_key, tree))"
+        steps = (f"WHEN lot < {int((p - 0.5) * 2**64)}L THEN {count}Y" for count, p in enumerate(_BOOTSTRAP_STEPS))
+        draws = f"transform({lots}, lot -> CASE {' '.join(steps)} ELSE {len(_BOOTSTRAP_STEPS)}Y END)"
+        rows = examples.rows.selectExpr("_label AS label", f"{_codes(edges)} AS codes", f"{draws} AS draws")
+        return cls(examples, edges, materialize(rows))
 
 
 @dataclass(frozen=True)
 class DeepForest:
-    """The stands of trees that make up one forest."""
+    """Bin edges, and a table of `nodes` with a few trees in each row."""
 
     settings: ForestSettings
-    binning: Binning
-    seed: int
-    stands: Sequence[Stand]
+    encoder: FeatureEncoder
+    edges: Sequence[Sequence[float]]
+    nodes: pa.Table
 
     @classmethod
-    def fit(cls, training: TrainingSet, settings: ForestSettings, seed: int) -> DeepForest:
+    def fit(cls, examples: Examples, settings: ForestSettings) -> DeepForest:
         """Grow a forest whose rows are weighted by class."""
-        blocks = pack_examples(training.rows, training.label, training.encoder, training.balance.rows)
-        return cls.from_blocks(blocks, settings, training.balance, seed)
+        return cls.from_binned(BinnedExamples.of(examples, settings.max_bins, settings.n_estimators), settings)
 
     @classmethod
-    def from_blocks(cls, blocks: Blocks, settings: ForestSettings, balance: ClassBalance, seed: int) -> DeepForest:
-        """Grow a forest on rows that are packed already."""
-        stands = grow(blocks, Blueprint.of([settings], blocks.binning, seed), balance)
-        return cls(settings, blocks.binning, seed, stands)
-
-    def extended(self, blocks: Blocks, balance: ClassBalance, trees: int) -> DeepForest:
-        """This forest with more trees, the same as if all had been grown at once."""
-        grown = self.settings.n_estimators
-        larger = replace(self, settings=replace(self.settings, n_estimators=grown + trees))
-        return replace(larger, stands=[*self.stands, *grow(blocks, larger.blueprint, balance, grown)])
-
-    @cached_property
-    def blueprint(self) -> Blueprint:
-        """The plan of this forest's trees."""
-        return Blueprint.of([self.settings], self.binning, self.seed)
+    def from_binned(cls, binned: BinnedExamples, settings: ForestSettings) -> DeepForest:
+        """Like `fit`, on examples that several forests share."""
+        examples, trees = binned.examples, settings.n_estimators
+        leaves = min(math.ceil(examples.count / settings.min_samples_leaf), 2 ** (settings.max_depth or 62))
+        # A bootstrap holds under 70% of the rows, and a tree has fewer than two nodes per leaf.
+        if trees * 2 * min(leaves, 0.7 * examples.count) * _NODE_BYTES > MAX_MODEL_BYTES:
+            raise ValueError(f"This forest could exceed {MAX_MODEL_BYTES} bytes; lower its max_rows: {settings}.")
+        tasks = math.ceil(trees / max(_MIN_TREES_PER_TASK, _PAIRS_PER_TASK // examples.count))
+        each = math.ceil(trees / tasks)
+        dealt = derive(binned.rows, {"first_tree": f"explode(sequence(0, {trees - 1}, {each}))"})
+        dealt = derive(dealt, {"draws": f"slice(draws, first_tree + 1, least({each}, {trees} - first_tree))"})
+        weight = examples.balance.weight(1) / examples.balance.weight(0)
+        work = partial(_grow_task, _slots(examples.encoder, binned.edges), settings, weight, examples.seed)
+        grown = dealt.repartitionById(tasks, F.expr(f"int(first_tree DIV {each})")).mapInArrow(work, _NODE_COLUMNS)
+        return cls(settings, examples.encoder, binned.edges, grown.toArrow().sort_by("first_tree"))
 
     @cached_property
-    def _broadcast_probability(self) -> Column:
-        return score_by_broadcast([stand.regions() for stand in self.stands], self.blueprint)
+    def _shared_nodes(self) -> Broadcast:
+        return SparkSession.active().sparkContext.broadcast(self.nodes)
 
     def score(self, encoded: DataFrame) -> DataFrame:
-        """Add `probability` to encoded rows. Both ways of scoring give identical values."""
-        if sum(stand.size_bytes for stand in self.stands) <= joins.BROADCAST_BYTES:
-            return encoded.withColumn("probability", self._broadcast_probability)
-        numbered = derive(encoded, {"_row_id": "monotonically_increasing_id()"})
-        numbered, size = materialize_measured(numbered, rows="count(*)")
-        blocks = pack(numbered.select("_row_id", NUMBERS, CATEGORIES), self.binning, size["rows"])
-        scores = score_by_shuffle(blocks, map(Stand.regions, self.stands), self.blueprint)
-        probabilities = scores.selectExpr("_row_id", "probabilities[0] AS probability")
-        # Spark sizes unpacked rows by their few blocks and might otherwise broadcast them.
-        return numbered.join(probabilities.hint("merge"), "_row_id").drop("_row_id")
+        """Add `probability` to encoded rows, without a shuffle."""
+        nodes, slots, count = self._shared_nodes, _slots(self.encoder, self.edges), self.settings.n_estimators
+
+        def probability(rows: pa.Array) -> pa.Array:
+            codes, votes = _matrix(rows).astype(slots.low.dtype), np.zeros(len(rows))
+            for columns in zip(*(nodes.value[name] for name in Trees._fields)):
+                votes += Trees(*(column.values.to_numpy() for column in columns)).votes(codes, slots)
+            return pa.array(votes / count)
+
+        return encoded.withColumn("probability", F.arrow_udf(probability, "double")(F.expr(_codes(self.edges))))
+
+    def release(self) -> None:
+        """Free the broadcast, after which the results of earlier calls to `score` cannot be computed."""
+        if shared := self.__dict__.pop("_shared_nodes", None):
+            shared.destroy()
 
     def save(self, path: str) -> None:
-        """Write the forest as two Parquet tables and a JSON description."""
-        spark = self.stands[0].trunk.sparkSession
-
-        def write(name: str) -> None:
-            parts = (derive(getattr(stand, name), {"stand": str(i)}) for i, stand in enumerate(self.stands))
-            # Rows are large, so Parquet must check its page size after each one.
-            writer = reduce(DataFrame.unionByName, parts).write.option("parquet.page.size.row.check.min", 1)
-            writer.parquet(f"{path}/{name}", partitionBy="stand")
-
-        map_concurrently(spark, write, _NODE_TABLES)
-        description = {
-            "settings": asdict(self.settings),
-            "seed": self.seed,
-            "stand_bytes": [stand.size_bytes for stand in self.stands],
-        }
-        files.write_document(spark, f"{path}/forest.json", description)
+        """Write the nodes as Parquet, and the settings and bin edges as JSON."""
+        spark = SparkSession.active()
+        # Rows are large, so Parquet must check its page size after each one.
+        writer = spark.createDataFrame(self.nodes).write.option("parquet.page.size.row.check.min", 1)
+        writer.parquet(f"{path}/nodes")
+        files.write_document(spark, f"{path}/forest.json", {"settings": asdict(self.settings), "edges": self.edges})
 
     @classmethod
     def load(cls, spark: SparkSession, path: str, encoder: FeatureEncoder) -> DeepForest:
-        """Open what `save` wrote; no nodes are read yet."""
+        """Read what `save` wrote."""
         description = files.read_document(spark, f"{path}/forest.json")
-        tables = [spark.read.schema(schema).parquet(f"{path}/{name}") for name, schema in _NODE_TABLES.items()]
-        stands = [
-            Stand(*(table.where(f"stand = {i}").drop("stand") for table in tables), size_bytes)
-            for i, size_bytes in enumerate(description["stand_bytes"])
-        ]
-        return cls(ForestSettings(**description["settings"]), Binning.of(encoder), description["seed"], stands)
+        nodes = spark.read.schema(_NODE_COLUMNS).parquet(f"{path}/nodes").toArrow().sort_by("first_tree")
+        return cls(ForestSettings(**description["settings"]), encoder, description["edges"], nodes)
+
+
+def _codes(edges: Sequence[Sequence[float]]) -> str:
+    """SQL for an encoded row's codes: how many edges each number exceeds, and then its categories."""
+    bins = [f"size(filter({number_array(own)}, edge -> edge < {NUMBERS}[{i}]))" for i, own in enumerate(edges)]
+    return f"concat(CAST(array({', '.join(bins)}) AS array<int>), {CATEGORIES})"
+
+
+def _slots(encoder: FeatureEncoder, edges: Sequence[Sequence[float]]) -> Slots:
+    return Slots.of([len(own) for own in edges], [text.size for text in encoder.texts])
+
+
+def _matrix(rows: pa.Array) -> np.ndarray:
+    return rows.flatten().to_numpy().reshape(len(rows), -1)
+
+
+def _grow_task(
+    slots: Slots, settings: ForestSettings, buyer_weight: float, seed: int, batches: Iterable[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """Grow the trees whose draws a task was dealt. The order of the rows does not matter."""
+    batches = [batch for batch in batches if len(batch)]
+    if not batches:
+        return
+    first_tree = batches[0]["first_tree"][0].as_py()
+    labels = np.concatenate([batch["label"] for batch in batches])
+    codes, draws = (np.concatenate([_matrix(batch[name]) for batch in batches]) for name in ("codes", "draws"))
+    codes, step = codes.astype(slots.low.dtype), math.ceil(PAIRS_AT_ONCE / len(labels))
+    for tree in range(0, draws.shape[1], step):
+        random = np.random.default_rng([seed % 2**64, first_tree + tree])
+        trees = grow(codes, labels, draws[:, tree : tree + step].T.copy(), slots, settings, buyer_weight, random)
+        lists = [pa.ListArray.from_arrays([0, len(values)], values) for values in trees]
+        yield pa.record_batch([pa.array([first_tree + tree], pa.int32()), *lists], ["first_tree", *Trees._fields])

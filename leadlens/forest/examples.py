@@ -2,17 +2,20 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+import math
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 
-from leadlens.functions.sql import derive, listed, quoted
+from leadlens.functions.sql import derive, listed, literal, named, quoted
 from leadlens.operators.cleaning import require_columns
-from leadlens.operators.encoding import STANDARD_ROLES, FeatureEncoder, FeatureRoles
+from leadlens.operators.encoding import CATEGORIES, NUMBERS, STANDARD_ROLES, FeatureEncoder, FeatureRoles
 from leadlens.operators.weighting import ClassBalance
-from leadlens.runtime import concurrently
+from leadlens.runtime import concurrently, materialize
 from leadlens.schema import LABEL
 
+_EXAMPLES_PER_TASK = 5_000
+
 
 def labelled_rows(df: DataFrame, label: str = LABEL) -> DataFrame:
     """The rows labelled 0 or 1, with the label as an int."""
@@ -23,16 +26,6 @@ def labelled_rows(df: DataFrame, label: str = LABEL) -> DataFrame:
     return derive(df.where(f"{number} IN (0, 1)"), {label: f"int({number})"})
 
 
-def keyed_examples(rows: DataFrame, label: str, encoder: FeatureEncoder, *others: str) -> DataFrame:
-    """The filled features with `_label`, `others` (SQL) and `_key`, which seeds a row's random draws.
-
-    The key hashes the filled values and not the scaled ones, whose last bits depend on the order
-    in which the mean was summed. Identifiers have no part in it.
-    """
-    filled = encoder.fill(rows).selectExpr(*map(quoted, encoder.names), f"tinyint({quoted(label)}) AS _label", *others)
-    return derive(filled, {"_key": f"xxhash64({listed(['_label', *encoder.names])})"})
-
-
 @dataclass(frozen=True)
 class TrainingSet:
     """Labelled rows with what must be learned from them before any tree is grown."""
@@ -56,3 +49,50 @@ class TrainingSet:
             train.sparkSession, lambda: FeatureEncoder.fit(rows, roles), lambda: ClassBalance.of(rows, label)
         )
         return cls(rows, label, encoder, balance)
+
+    def examples(self, max_rows: int, seed: int) -> Examples:
+        """A seeded sample of the whole set with its class shares: `max_rows` rows, or all if there are fewer.
+
+        A row's lot hashes its filled values and which of their copies it is, so identifiers and
+        storage have no part in it. Equal rows are counted before any is drawn, so a flood of them
+        gets its fair share and no task gets the flood.
+        """
+        count = min(max_rows, self.balance.rows)
+        buyers = round(count * self.balance.buyers / self.balance.rows)
+        # Even a very rare class keeps a row.
+        buyers = min(max(buyers, self.balance.buyers > 0), count - (self.balance.non_buyers > 0))
+        balance = replace(self.balance, non_buyers=count - buyers, buyers=int(buyers))
+        quota = f"{literal([balance.non_buyers, balance.buyers])}[_label]"
+        # Somewhat more rows than needed are drawn, and the exact quota is cut from those.
+        rate = f"least(1, (1.2D * {quota} + 200) / {literal([self.balance.non_buyers, self.balance.buyers])}[_label])"
+        names = [*map(quoted, self.encoder.names)]
+        filled = self.encoder.fill(self.rows).selectExpr(*names, f"tinyint({quoted(self.label)}) AS _label")
+        content = f"xxhash64({seed}L, {listed(filled.columns)})"
+        drawn = (
+            filled.groupBy(*names, "_label")
+            .agg(*named(_copies=f"floor(count(*) * {rate} + pmod({content}, {2**30}) / {2**30}D)"))
+            .where("_copies > 0")
+            .selectExpr("*", "explode(sequence(1, _copies)) AS _copy")
+            .selectExpr(*names, "_label", f"xxhash64({content}, _copy) AS _key")
+            .selectExpr("*", "row_number() OVER (PARTITION BY _label ORDER BY _key) AS _place")
+            .where(f"_place <= {quota}")
+        )
+        # MLlib draws bootstrap samples by position, so positions follow from the sample alone.
+        encoded = self.encoder.encode(drawn).select("_key", "_label", NUMBERS, CATEGORIES)
+        placed = encoded.repartition(math.ceil(count / _EXAMPLES_PER_TASK), "_key").sortWithinPartitions("_key")
+        return Examples(materialize(placed), self.encoder, balance, seed)
+
+
+@dataclass(frozen=True)
+class Examples:
+    """The stored sample that a forest learns from: encoded rows with `_label` and a random `_key`."""
+
+    rows: DataFrame
+    encoder: FeatureEncoder
+    balance: ClassBalance
+    seed: int
+
+    @property
+    def count(self) -> int:
+        """The number of rows."""
+        return self.balance.rows

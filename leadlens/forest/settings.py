@@ -14,13 +14,20 @@ from leadlens.schema import SEED
 
 @dataclass(frozen=True)
 class ForestSettings:
-    """The size of a forest of Gini trees on bootstrap samples; a max_depth of None is unlimited."""
+    """The size of a forest of Gini trees on bootstrap samples; a max_depth of None is unlimited.
+
+    `learner` is "deep", which honours any settings, or "mllib". Numbers are split at quantiles that
+    make at most `max_bins` bins. The trees learn from a sample of at most `max_rows` training rows.
+    """
 
     n_estimators: int = 100
     max_depth: int | None = None
     min_samples_split: int = 2
     min_samples_leaf: int = 1
     max_features: str = "sqrt"
+    learner: str = "deep"
+    max_bins: int = 64
+    max_rows: int = 100_000
 
     def __post_init__(self) -> None:
         if self.max_features not in ("sqrt", "log2"):
@@ -28,6 +35,13 @@ class ForestSettings:
         depth = 1 if self.max_depth is None else self.max_depth
         if min(self.n_estimators, depth, self.min_samples_split - 1, self.min_samples_leaf) < 1:
             raise ValueError(f"These settings allow no tree: {self}.")
+        if not (2 <= self.max_bins <= 2**15 and 2 <= self.max_rows <= 2_000_000):
+            raise ValueError("max_bins must lie from 2 to 32,768, and max_rows from 2 to 2,000,000.")
+        if self.learner not in ("deep", "mllib"):
+            raise ValueError(f"learner must be 'deep' or 'mllib', not {self.learner!r}.")
+        beyond_mllib = (self.max_depth or 31) > 30 or self.min_samples_split > 2 * self.min_samples_leaf
+        if self.learner == "mllib" and beyond_mllib:
+            raise ValueError("MLlib needs a max_depth of at most 30, and has no min_samples_split.")
 
     def slots_per_split(self, width: int) -> int:
         """How many of the `width` slots of the feature vector a split tries, rounded down."""
@@ -37,11 +51,11 @@ class ForestSettings:
 # The settings that tuning chose for the production forest.
 PRODUCTION = ForestSettings(n_estimators=300, max_depth=20, min_samples_leaf=2)
 
-# A forest whose size does not grow with the data, for jobs that score very many rows.
-COMPACT = ForestSettings(n_estimators=32, max_depth=8, min_samples_leaf=2)
+# A small forest that scores inside the JVM, for jobs that score very many rows.
+COMPACT = ForestSettings(n_estimators=32, max_depth=8, min_samples_leaf=2, learner="mllib")
 
 # What a forest gains at a time while it is grown until its validation score is stable.
-GROWTH_STEP = ForestSettings(n_estimators=25, max_depth=12, min_samples_leaf=2)
+GROWTH_STEP = ForestSettings(n_estimators=25, max_depth=8, min_samples_leaf=2, learner="mllib")
 
 # The values that tuning tries for each setting.
 SEARCH_SPACE = {

@@ -1,85 +1,74 @@
-"""A forest of bounded size, fitted and scored by MLlib."""
+"""A forest of limited depth, fitted and scored by MLlib."""
 
 from __future__ import annotations
 
-import math
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 
-from leadlens.forest.examples import TrainingSet, keyed_examples
+from leadlens.forest.examples import Examples
 from leadlens.forest.settings import ForestSettings
 from leadlens.functions.sql import literal
 from leadlens.operators.encoding import FeatureEncoder
-from leadlens.runtime import materialize, parallelism
-
-# MLlib holds all nodes in one process, and a dense row of bins for every training row.
-_MAX_NODES = 2**15
-_MAX_WIDTH = 256
-
-# So few rows lie in too few files to keep the cores busy, and are dealt out first.
-_FEW_ROWS = 2_000_000
-_ROWS_PER_SMALL_TASK = 5_000
+from leadlens.sources import files
 
 _TWO_CLASSES = {"ml_attr": {"type": "nominal", "num_vals": 2}}
 
+# Whole multiples of this add up exactly, so the order in which tasks finish cannot tip a split.
+_WEIGHT_STEP = 2**-20
+
 
 @dataclass(frozen=True)
 class ShallowForest:
-    """An MLlib forest and the encoder that lays out its feature vectors."""
+    """MLlib forests of equal size that vote together, and the encoder that lays out their vectors."""
 
-    model: RandomForestClassificationModel
+    parts: Sequence[RandomForestClassificationModel]
     encoder: FeatureEncoder
 
-    @staticmethod
-    def suits(settings: ForestSettings, width: int) -> bool:
-        """Whether MLlib honours these settings, with a model that is small for any data."""
-        return (
-            settings.min_samples_split <= 2 * settings.min_samples_leaf
-            and settings.max_depth is not None
-            and settings.n_estimators * 2 ** (settings.max_depth + 1) <= _MAX_NODES
-            and width <= _MAX_WIDTH
-        )
-
     @classmethod
-    def fit(cls, training: TrainingSet, settings: ForestSettings, seed: int) -> ShallowForest:
-        """Fit a forest whose rows are weighted by class."""
-        encoder, balance = training.encoder, training.balance
-        rows = keyed_examples(training.rows, training.label, encoder)
-        if balance.rows <= _FEW_ROWS:
-            tasks = min(parallelism(rows.sparkSession), math.ceil(balance.rows / _ROWS_PER_SMALL_TASK))
-            rows = rows.repartition(tasks, "_key")
-        # MLlib draws bootstrap samples by position, so the positions are fixed and stored.
-        vectors = encoder.vectorize(encoder.encode(rows.sortWithinPartitions("_key")), "_features")
-        weight = f"IF(_label = 1, {literal(balance.weight(1))}, {literal(balance.weight(0))})"
-        stored = materialize(vectors.selectExpr("_features", "_label AS label", f"{weight} AS weight"))
+    def fit(cls, examples: Examples, settings: ForestSettings, part: int = 0) -> ShallowForest:
+        """Fit a forest whose rows are weighted by class. Each `part` number gives other trees."""
+        encoder = examples.encoder
+        weights = [round(examples.balance.weight(label) / _WEIGHT_STEP) * _WEIGHT_STEP for label in (0, 1)]
+        rows = encoder.vectorize(examples.rows, "_features").selectExpr(
+            "_features", "_label AS label", f"{literal(weights)}[_label] AS weight"
+        )
         classifier = RandomForestClassifier(
             featuresCol="_features",
             weightCol="weight",
-            probabilityCol="_classes",
+            probabilityCol=f"_classes{part}",
             numTrees=settings.n_estimators,
             maxDepth=settings.max_depth,
+            maxBins=settings.max_bins,
             minInstancesPerNode=settings.min_samples_leaf,
             # MLlib's own "sqrt" and "log2" round up.
             featureSubsetStrategy=str(settings.slots_per_split(encoder.width)),
-            seed=seed,
+            # MLlib adds the partition's number to the seed, so neighbouring seeds would share draws.
+            seed=examples.seed + part * 2**20,
         )
-        fitted = classifier.fit(stored.withMetadata("label", _TWO_CLASSES))
+        fitted = classifier.fit(rows.withMetadata("label", _TWO_CLASSES))
         # A copy leaves the training summary behind, which would travel to every scoring task.
-        return cls(fitted.copy().setRawPredictionCol("").setPredictionCol(""), encoder)
+        return cls([fitted.copy().setRawPredictionCol("").setPredictionCol("")], encoder)
 
     def score(self, encoded: DataFrame) -> DataFrame:
         """Add `probability` to encoded rows, inside the JVM and without a shuffle."""
-        scored = self.model.transform(self.encoder.vectorize(encoded, "_features"))
-        return scored.withColumn("probability", vector_to_array("_classes")[1]).drop("_features", "_classes")
+        scored = self.encoder.vectorize(encoded, "_features")
+        for part in self.parts:
+            scored = part.transform(scored)
+        columns = [part.getProbabilityCol() for part in self.parts]
+        probability = sum(vector_to_array(name)[1] for name in columns) / len(columns)
+        return scored.withColumn("probability", probability).drop("_features", *columns)
 
     def save(self, path: str) -> None:
-        """Write the forest in MLlib's format."""
-        self.model.save(path)
+        """Write each part in MLlib's format."""
+        for number, part in enumerate(self.parts):
+            part.save(f"{path}/part={number}")
 
     @classmethod
     def load(cls, spark: SparkSession, path: str, encoder: FeatureEncoder) -> ShallowForest:
         """Read what `save` wrote."""
-        return cls(RandomForestClassificationModel.read().session(spark).load(path), encoder)
+        reader = RandomForestClassificationModel.read().session(spark)
+        return cls([reader.load(f"{path}/part={n}") for n in files.numbered_folders(spark, path, "part")], encoder)

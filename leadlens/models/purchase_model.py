@@ -16,7 +16,7 @@ from leadlens.schema import SEED
 from leadlens.sources import files
 
 Forest = ShallowForest | DeepForest
-_LEARNERS = {learner.__name__: learner for learner in (ShallowForest, DeepForest)}
+_LEARNERS = {"mllib": ShallowForest, "deep": DeepForest}
 
 
 @dataclass(frozen=True)
@@ -28,17 +28,10 @@ class PurchaseModel:
     metadata: dict[str, Any]
 
     @classmethod
-    def fit(
-        cls,
-        training: TrainingSet,
-        settings: ForestSettings = COMPACT,
-        seed: int = SEED,
-        learner: type[Forest] | None = None,
-    ) -> PurchaseModel:
-        """Fit a forest: with MLlib if that suits the settings, unless a `learner` is named."""
-        if learner is None:
-            learner = ShallowForest if ShallowForest.suits(settings, training.encoder.width) else DeepForest
-        return cls.from_forest(training, learner.fit(training, settings, seed), settings)
+    def fit(cls, training: TrainingSet, settings: ForestSettings = COMPACT, seed: int = SEED) -> PurchaseModel:
+        """Fit a forest with the learner that the settings name."""
+        forest = _LEARNERS[settings.learner].fit(training.examples(settings.max_rows, seed), settings)
+        return cls.from_forest(training, forest, settings)
 
     @classmethod
     def from_forest(cls, training: TrainingSet, forest: Forest, settings: ForestSettings) -> PurchaseModel:
@@ -46,12 +39,12 @@ class PurchaseModel:
         metadata = {
             "target": training.label,
             "model_type": "random_forest",
-            "learner": type(forest).__name__,
             "settings": asdict(settings),
             "class_weighting": "balanced" if training.balance.balanced else "none",
             "numeric_features": [number.name for number in training.encoder.numbers],
             "text_features": [text.name for text in training.encoder.texts],
             "training_rows": training.balance.rows,
+            "sampled_rows": min(training.balance.rows, settings.max_rows),
         }
         return cls(training.encoder, forest, metadata)
 
@@ -75,4 +68,5 @@ class PurchaseModel:
         files.require(spark, f"{path}/metadata.json", "saved model")
         metadata = files.read_document(spark, f"{path}/metadata.json")
         encoder = FeatureEncoder.load(spark, f"{path}/encoder")
-        return cls(encoder, _LEARNERS[metadata["learner"]].load(spark, f"{path}/forest", encoder), metadata)
+        forest = _LEARNERS[metadata["settings"]["learner"]].load(spark, f"{path}/forest", encoder)
+        return cls(encoder, forest, metadata)

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from leadlens.functions.numbers import finite
-from leadlens.functions.sql import named, quoted, stacked
+from leadlens.functions.sql import literal, named, quoted, stacked
 from leadlens.sources.tables import summary_frame
 
 # Cells about 1.6% wide, so small whole numbers have one each.
@@ -28,6 +28,10 @@ _CUTS_OF_A_CROWDED_CELL = 64
 _CROWDED_SHARE = 1 / 16
 _CELL_MEASURES = {"low": "min(value)", "high": "max(value)", "n": "count(*)"}
 
+# The moments of the outermost cells, and of the one around zero, are taken in units that keep
+# their squares within the range of a double. Powers of two change no digit.
+_CELL_UNIT = f"CASE WHEN abs(cell) > 15000 THEN {literal(2.0**600)} WHEN cell = 0 THEN {literal(2.0**-450)} ELSE 1D END"
+
 
 @dataclass(frozen=True)
 class Distribution:
@@ -36,16 +40,17 @@ class Distribution:
     row_count: int
     cells: pd.DataFrame
     centre: float
-    squares: float
+    spread: float
 
     @classmethod
     def of(cls, histogram: pd.DataFrame) -> Distribution:
-        """From cells with their mean and variance; the cell of missing values has no bounds."""
+        """From cells with their mean and deviation; the cell of missing values has no bounds."""
         cells = histogram.dropna(subset="low").sort_values("low")
         means = cells["mean"].clip(cells.low, cells.high)
         centre = (means * (cells.n / cells.n.sum())).sum()
-        squares = (cells.n * (cells.variance + (means - centre) ** 2)).sum()
-        return cls(int(histogram.n.sum()), cells[list(_CELL_MEASURES)], float(centre), float(squares))
+        roots = np.sqrt(cells.n / cells.n.sum())
+        spread = math.hypot(*(roots * cells.deviation), *(roots * means - roots * centre))
+        return cls(int(histogram.n.sum()), cells[list(_CELL_MEASURES)], float(centre), spread)
 
     @property
     def count(self) -> int:
@@ -61,8 +66,8 @@ class Distribution:
     def filled_moments(self) -> tuple[float, float]:
         """Mean and population standard deviation once the gaps hold the median."""
         gap_share, shift = 1 - self.count / self.row_count, self.median - self.centre
-        squares = self.squares + self.count * gap_share * shift * shift
-        return self.centre + gap_share * shift, math.sqrt(squares / self.row_count)
+        spread = math.sqrt(1 - gap_share) * math.hypot(self.spread, math.sqrt(gap_share) * shift)
+        return self.centre + gap_share * shift, spread
 
     def quantiles(self, parts: int) -> list[float]:
         """The distinct values at ranks ceil(k * count / parts), 0 < k < parts.
@@ -96,8 +101,9 @@ def number_distributions(
 ) -> dict[tuple[int, str], Distribution]:
     """Per value of the expression `fold`, which has few, and per column: its distribution."""
     everything = _cells(df, dict(enumerate(columns)), fold)
-    coarse = everything.groupBy("fold", "column_no", *named(cell=_COARSE_CELL)).agg(
-        *named(**_CELL_MEASURES, mean="avg(value)", variance="var_pop(value)")
+    placed = everything.selectExpr("*", f"{_COARSE_CELL} AS cell", f"{_CELL_UNIT} AS unit")
+    coarse = placed.groupBy("fold", "column_no", "cell", "unit").agg(
+        *named(**_CELL_MEASURES, mean="avg(value / unit) * unit", deviation="stddev_pop(value / unit) * unit")
     )
     found = {key: Distribution.of(cells) for key, cells in _by_series(coarse).items()}
     while cuts := {key: c for key, d in found.items() if (c := d.cuts_needed(exact_parts)).any()}:

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import math
 from collections import defaultdict
 from collections.abc import Collection, Sequence
 from dataclasses import asdict, dataclass, replace
@@ -36,7 +35,6 @@ CATEGORIES = "_categories"
 INLINE_CATEGORIES = 128
 INLINE_BYTES = 2**18
 
-_QUANTILE_BINS = 64
 _DENSE_WIDTH = 256
 _VOCABULARY_COLUMNS = "category string, category_no int"
 _BYTES_PER_VOCABULARY_ROW = 32
@@ -71,18 +69,16 @@ class NumberFeature:
     median: float
     mean: float
     std: float
-    quantiles: Sequence[float]
 
     @classmethod
     def of(cls, name: str, values: Distribution) -> NumberFeature:
         """From training values, of which there must be some."""
-        quantiles = sorted({float(values.cells.low.iloc[0]), *values.quantiles(_QUANTILE_BINS)})
-        return cls(name, values.median, *values.filled_moments(), quantiles)
+        return cls(name, values.median, *values.filled_moments())
 
     @property
     def scale(self) -> float:
-        """What values are divided by: the standard deviation, or 1 if that is 0 or has overflowed."""
-        return self.std if 0 < self.std < math.inf else 1.0
+        """What values are divided by: the standard deviation, or 1 if all values are equal."""
+        return self.std or 1.0
 
     def filled(self) -> str:
         """SQL for the value as a double, with the median for null, NaN and infinities."""
@@ -92,10 +88,6 @@ class NumberFeature:
         """SQL for the filled value in standard deviations from the mean."""
         return f"({self.filled()} - {literal(self.mean)}) / {literal(self.scale)}"
 
-    def bin_edges(self) -> list[float]:
-        """The quantiles, scaled likewise."""
-        return [(value - self.mean) / self.scale for value in self.quantiles]
-
 
 @dataclass(frozen=True)
 class TextFeature:

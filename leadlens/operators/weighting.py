@@ -42,8 +42,3 @@ class ClassBalance:
         if not (self.balanced and self.buyers and self.non_buyers):
             return 1.0
         return self.rows / (2 * (self.buyers if label else self.non_buyers))
-
-    @property
-    def buyer_share(self) -> float:
-        """The buyers' share of the total weight."""
-        return self.buyers * self.weight(1) / max(self.rows, 1)

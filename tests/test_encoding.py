@@ -31,6 +31,13 @@ def test_number_statistics_equal_numpy(spark, values):
     assert found.quantiles(10) == sorted({known[math.ceil(k * len(known) / 10) - 1] for k in range(1, 10)})
 
 
+@pytest.mark.parametrize("unit", [1e300, 1e-200])
+def test_scaling_survives_squares_beyond_the_range_of_a_double(spark, unit):
+    df = frame(spark, "id int, x double", enumerate([-unit, -unit, 3 * unit, 3 * unit]))
+    found = vectors(FeatureEncoder.fit(df, FeatureRoles(("x",), ())), df)
+    assert [found[row][0] for row in range(4)] == pytest.approx([-1, -1, 1, 1])
+
+
 def test_approximate_quantiles_are_within_a_thousandth_of_their_rank(spark):
     df = spark.range(0, 300_000, 1, 16).selectExpr("id * 7919 % 300000 AS x", "double('nan') AS empty")
     for name, percent, count, estimate in statistics.approx_quantiles(df, ["x", "empty"], [1, 50, 99]).collect():

@@ -1,46 +1,27 @@
-"""Deep forests: their splits against brute force, and their independence of how work is divided."""
+"""Forests: their splits against brute force, their bounded samples, and their independence of layout."""
 
+from collections import Counter
 from dataclasses import replace
 
 import numpy as np
 import pytest
 
-from leadlens.forest.blocks import pack_examples
-from leadlens.forest.blueprint import Binning, Blueprint
-from leadlens.forest.deep import DeepForest
+from leadlens.forest import deep
+from leadlens.forest.deep import BinnedExamples, DeepForest
 from leadlens.forest.examples import TrainingSet
-from leadlens.forest.growth import DEFAULT_CAPACITY, Capacity, Stand, grow, grow_trunks
-from leadlens.forest.nodes import GROWING_NODE, VOTE
-from leadlens.forest.randomness import poisson
 from leadlens.forest.settings import PRODUCTION, SEARCH_SPACE, ForestSettings, draw_candidates
-from leadlens.forest.splits import Splitter
-from leadlens.forest.voting import score_by_shuffle
-from leadlens.forest.walking import Voter
-from leadlens.operators import joins
+from leadlens.forest.trees import Slots, grow
+from leadlens.models.purchase_model import PurchaseModel
 from tests.customers import ROLES, SCHEMA, customers
-from tests.support import frame, tuples
+from tests.support import frame, plan_of, tuples
 
 SETTINGS = ForestSettings(n_estimators=6, min_samples_split=5, min_samples_leaf=2)
 
 
 @pytest.fixture(scope="module")
 def training(spark):
-    rows = customers(600)
-    return TrainingSet.of(frame(spark, SCHEMA, rows + rows[:40] + [rows[0]] * 300), ROLES)
-
-
-def blocks_of(training):
-    return pack_examples(training.rows, training.label, training.encoder, training.balance.rows)
-
-
-def scores_of(training, forests, capacity=DEFAULT_CAPACITY, stored=False):
-    blocks = blocks_of(training)
-    blueprint = Blueprint.of(forests, blocks.binning, seed=1)
-    if stored:
-        stands = map(Stand.regions, grow(blocks, blueprint, training.balance, capacity=capacity))
-    else:
-        stands = grow_trunks(blocks, blueprint, training.balance, capacity=capacity)
-    return dict(score_by_shuffle(blocks, stands, blueprint, capacity).select("key", "probabilities").collect())
+    rows = customers(6000)
+    return TrainingSet.of(frame(spark, SCHEMA, rows + rows[:40] + [rows[0]] * 3000), ROLES)
 
 
 def gini(labels, weights):
@@ -48,93 +29,86 @@ def gini(labels, weights):
     return weights.sum() * share * (1 - share)
 
 
+@pytest.mark.parametrize("tries", [6, 2])
 @pytest.mark.parametrize("max_depth, min_split, min_leaf", [(None, 2, 1), (4, 2, 1), (None, 10, 2), (None, 2, 4)])
-def test_every_node_is_split_as_brute_force_would(max_depth, min_split, min_leaf):
-    rng = np.random.default_rng(0)
-    binning = Binning(edges=[range(9), range(2)], categories=[4])
-    rows = np.zeros(300, [binning.codes_field, ("key", "i8"), ("label", "i1"), ("copies", "i8")])
-    rows["codes"] = rng.integers(0, [10, 3, 4], (300, 3))
-    rows["key"], rows["copies"] = rng.integers(2**62, size=300), rng.choice([1, 1, 1, 3, 50], 300)
-    rows["label"] = rng.random(300) < rows["codes"][:, 0] / 12
-    blueprint = Blueprint.of([ForestSettings(1, max_depth, min_split, min_leaf)], binning, seed=3)
-    blueprint.trees["slots"] = binning.width
-    root = np.zeros(1, GROWING_NODE)
-    root["open"] = True
-    codes, labels = np.ascontiguousarray(rows["codes"]), rows["label"]
-    nodes = Splitter(blueprint, buyer_weight=2.5).finish(root, rows, codes.ravel())
-
-    draws = poisson(rows["key"].view(np.uint64) ^ blueprint.trees["seed"][0], rows["copies"])
-    weights, sizes = draws * np.where(labels == 1, 2.5, 1), np.minimum(draws, rows["copies"])
+def test_every_node_is_split_as_brute_force_would(monkeypatch, max_depth, min_split, min_leaf, tries):
+    monkeypatch.setattr(ForestSettings, "slots_per_split", lambda self, width: tries)
+    rng, slots = np.random.default_rng(0), Slots.of([9, 2], [4])
+    codes = rng.integers(0, [10, 3, 4], (300, 3)).astype(np.uint8)
+    labels, all_draws = (rng.random(300) < codes[:, 0] / 12).astype(np.int8), rng.poisson(1, (3, 300))
+    trees = grow(codes, labels, all_draws, slots, ForestSettings(3, max_depth, min_split, min_leaf), 2.5, rng)
     tests = [codes[:, c] <= edge for c in (0, 1) for edge in range(10)] + [codes[:, 2] == v for v in range(4)]
     expected = np.zeros(300)
 
-    def check(index, reached, depth):
-        node, inside = nodes[index], reached & (draws > 0)
+    def check(node, draws, reached, depth):
+        inside, weights = reached & (draws > 0), draws * np.where(labels == 1, 2.5, 1)
 
         def cost(left):
             return sum(gini(labels[side], weights[side]) for side in (inside & left, inside & ~left))
 
-        allowed = [t for t in tests if min(sizes[inside & t].sum(), sizes[inside & ~t].sum()) >= min_leaf]
-        may_split = len(set(labels[inside])) == 2 and sizes[inside].sum() >= min_split and depth != max_depth
-        assert bool(node["left"]) == bool(may_split and allowed)
-        if not node["left"]:
-            expected[reached] = weights[inside & (labels == 1)].sum() / weights[inside].sum()
+        allowed = [t for t in tests if min((inside & t).sum(), (inside & ~t).sum()) >= min_leaf]
+        may_split = len(set(labels[inside])) == 2 and inside.sum() >= min_split and depth != max_depth
+        assert bool(trees.left[node]) == bool(may_split and allowed)
+        if not trees.left[node]:
+            expected[reached] += weights[inside & (labels == 1)].sum() / weights[inside].sum()
             return
-        column = codes[:, node["column"]]
-        left = (column >= node["low"]) & (column <= node["low"] + node["span"])
-        assert cost(left) == pytest.approx(min(map(cost, allowed)))
-        check(node["left"], reached & left, depth + 1)
-        check(node["left"] + 1, reached & ~left, depth + 1)
-
-    check(0, np.ones(300, bool), 0)
-    assert Voter(nodes, blueprint, is_branch=False).votes(codes)[0] / VOTE == pytest.approx(expected, abs=1e-7)
-
-
-@pytest.mark.parametrize("mean", [1, 2, 32, 33, 10**9])
-def test_bootstrap_draws_have_the_poisson_mean_and_variance(mean):
-    draws = poisson(np.arange(200_000, dtype=np.uint64), np.full(200_000, mean))
-    assert draws.mean() == pytest.approx(mean, rel=0.01)
-    assert draws.var() == pytest.approx(mean, rel=0.02)
-    assert (draws == 0).mean() == pytest.approx(np.exp(-mean), abs=0.005)
-
-
-@pytest.mark.parametrize("stored", [False, True])
-def test_forest_is_the_same_wherever_trunks_end(training, stored):
-    shallow = [replace(SETTINGS, n_estimators=4, max_depth=7)]
-    cramped = Capacity(task_rows=150, trunk_nodes=112, pass_nodes=3)
-    assert scores_of(training, shallow, cramped, stored) == scores_of(training, shallow)
-
-
-def test_forest_is_the_same_however_rows_are_stored(training):
+        slot = trees.slot[node]
+        column, low = codes[:, slots.column[slot]], slots.low[slot]
+        left = (column >= low) & (column <= low + trees.cut[node])
+        assert tries < 6 or cost(left) == pytest.approx(min(map(cost, allowed)))
+        check(trees.left[node], draws, reached & left, depth + 1)
+        check(trees.left[node] + 1, draws, reached & ~left, depth + 1)
+
+    for root, draws in enumerate(all_draws):
+        check(root, draws, np.ones(300, bool), 0)
+    assert trees.votes(codes, slots) == pytest.approx(expected, abs=1e-6)
+
+
+def test_bootstrap_draws_are_poisson_even_among_copies_of_one_row(training):
+    binned = BinnedExamples.of(training.examples(10_000, seed=1), max_bins=16, trees=30)
+    draws = np.stack(binned.rows.toArrow()["draws"].to_numpy())
+    assert draws.shape == (9040, 30) and 10 <= max(map(len, binned.edges)) < 16
+    assert (draws.mean(), draws.var(), (draws == 0).mean()) == pytest.approx((1, 1, np.exp(-1)), rel=0.02)
+    assert draws.sum(axis=0).std() < 2 * np.sqrt(9040)
+
+
+def test_the_sample_is_stratified_and_gives_a_flood_of_copies_its_share(training):
+    examples = training.examples(900, seed=1)
+    rows = examples.rows.selectExpr("_label", "string(_numbers)").collect()
+    assert len(rows) == examples.count == 900
+    assert sum(label for label, _ in rows) == round(900 * training.balance.buyers / 9040)
+    assert 250 < max(Counter(rows).values()) < 350
+    assert tuples(examples.rows.select("_key")) != tuples(training.examples(900, seed=2).rows.select("_key"))
+
+
+def test_model_and_dealt_rows_stop_growing_beyond_the_bound(spark, monkeypatch):
+    def sizes(count):
+        rows = frame(spark, SCHEMA, customers(count, noise=0.2))
+        binned = BinnedExamples.of(TrainingSet.of(rows, ROLES).examples(500, seed=1), 64, SETTINGS.n_estimators)
+        return binned, DeepForest.from_binned(binned, SETTINGS).nodes.nbytes
+
+    (small, small_bytes), (large, large_bytes) = sizes(1000), sizes(20_000)
+    assert small.rows.count() == large.rows.count() == 500
+    assert large_bytes == pytest.approx(small_bytes, rel=0.25)
+    monkeypatch.setattr(deep, "MAX_MODEL_BYTES", large_bytes)
+    with pytest.raises(ValueError, match="lower its max_rows"):
+        DeepForest.from_binned(large, SETTINGS)
+
+
+@pytest.mark.parametrize("settings", [SETTINGS, ForestSettings(6, 5, learner="mllib", max_rows=7000)])
+def test_forest_is_the_same_however_rows_are_stored_and_scores_without_a_shuffle(
+    spark, training, settings, monkeypatch, settings_override
+):
+    unseen = frame(spark, SCHEMA, [*customers(200, seed=1), {"id": -1, "product": "New"}])
+    model = PurchaseModel.fit(training, settings)
+    expected = model.score(unseen).select("id", "probability")
+    assert "Exchange" not in plan_of(expected)
+    assert model.score(unseen.where("id < -1")).count() == 0
+
+    monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 3)
+    settings_override({"spark.sql.shuffle.partitions": "3"})
     reordered = replace(training, rows=training.rows.repartition(5).sortWithinPartitions("income"))
-    assert scores_of(reordered, [SETTINGS]) == scores_of(training, [SETTINGS])
-
-
-def test_forests_that_share_trees_score_as_if_grown_alone(training):
-    forests = [
-        SETTINGS,
-        replace(SETTINGS, n_estimators=9, max_depth=3),
-        replace(SETTINGS, min_samples_split=60),
-        replace(SETTINGS, min_samples_leaf=1, max_depth=1),
-    ]
-    assert len(Blueprint.of(forests, Binning.of(training.encoder), seed=1).trees) == 9 + 6
-    together = scores_of(training, forests)
-    for i, forest in enumerate(forests):
-        assert {key: [scores[i]] for key, scores in together.items()} == scores_of(training, [forest])
-
-
-def test_extending_equals_growing_at_once_and_both_ways_of_scoring_agree(spark, training, monkeypatch):
-    blocks = blocks_of(training)
-    whole = DeepForest.from_blocks(blocks, SETTINGS, training.balance, 1)
-    start = DeepForest.from_blocks(blocks, replace(SETTINGS, n_estimators=2), training.balance, 1)
-    extended = start.extended(blocks, training.balance, 4)
-    unseen = training.encoder.encode(frame(spark, SCHEMA, [*customers(200, seed=1), {"id": -1, "product": "New"}]))
-
-    expected = tuples(whole.score(unseen).select("id", "probability"))
-    assert tuples(extended.score(unseen).select("id", "probability")) == expected
-    monkeypatch.setattr(joins, "BROADCAST_BYTES", 0)
-    assert tuples(extended.score(unseen).select("id", "probability")) == expected
-    assert extended.score(unseen.where("id < -1")).count() == 0
+    assert tuples(PurchaseModel.fit(reordered, settings).score(unseen).select("id", "probability")) == tuples(expected)
 
 
 def test_candidates_are_distinct_repeatable_and_from_the_space():

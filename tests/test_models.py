@@ -1,11 +1,12 @@
 """Fitting, storing, validating and examining purchase models."""
 
 import math
+import time
 from collections import Counter
+from dataclasses import replace
 
 import pytest
 
-from leadlens.forest.deep import DeepForest
 from leadlens.forest.examples import TrainingSet
 from leadlens.forest.settings import COMPACT, PRODUCTION, ForestSettings
 from leadlens.forest.shallow import ShallowForest
@@ -16,7 +17,7 @@ from leadlens.operators.encoding import FeatureRoles
 from tests.customers import ROLES, SCHEMA, customers
 from tests.support import frame, pairwise_auc, records, tuples
 
-SHALLOW = ForestSettings(n_estimators=12, max_depth=6)
+SHALLOW = ForestSettings(n_estimators=12, max_depth=6, learner="mllib")
 DEEP = ForestSettings(n_estimators=12, min_samples_split=10)
 BOTH_LEARNERS = pytest.mark.parametrize("settings", [SHALLOW, DEEP], ids=["shallow", "deep"])
 
@@ -48,10 +49,10 @@ def f1_of(rows):
 
 
 def test_mllib_is_used_only_where_it_honours_the_settings():
-    assert ShallowForest.suits(COMPACT, 48) and ShallowForest.suits(SHALLOW, 48)
-    assert not ShallowForest.suits(PRODUCTION, 48)
-    assert not ShallowForest.suits(ForestSettings(4, max_depth=4, min_samples_split=5), 48)
-    assert not ShallowForest.suits(COMPACT, 100_000)
+    assert (COMPACT.learner, PRODUCTION.learner) == ("mllib", "deep")
+    for beyond in ({"max_depth": None}, {"min_samples_split": 5}):
+        with pytest.raises(ValueError, match="MLlib"):
+            replace(COMPACT, **beyond)
 
 
 @BOTH_LEARNERS
@@ -68,11 +69,12 @@ def test_model_learns_the_rule_and_scores_identically_once_loaded(spark, trainin
     assert tuples(loaded.score(unseen).select("id", "prod_taken", "probability")) == scores
 
 
-def test_model_with_a_large_vocabulary_survives_storage(spark, tmp_path):
+@BOTH_LEARNERS
+def test_model_with_a_large_vocabulary_keeps_its_learner_and_survives_storage(spark, tmp_path, settings):
     rows = [row | {"product": f"note {row['id']}"} if row["product"] == "Basic" else row for row in customers(700)]
     train = frame(spark, SCHEMA, rows)
-    fitted = PurchaseModel.fit(TrainingSet.of(train, ROLES), SHALLOW)
-    assert isinstance(fitted.forest, DeepForest) and fitted.encoder.width > 300
+    fitted = PurchaseModel.fit(TrainingSet.of(train, ROLES), settings)
+    assert isinstance(fitted.forest, ShallowForest) == (settings is SHALLOW) and fitted.encoder.width > 300
     fitted.save(spark, str(tmp_path))
     loaded = PurchaseModel.load(spark, str(tmp_path))
     before, after = (each.score(train).select("id", "probability") for each in (fitted, loaded))
@@ -125,6 +127,19 @@ def test_cross_validation_equals_fitting_each_fold_on_its_own(train):
         assert score.train_f1 == pytest.approx(f1_of([row for row in rows if row["fold_no"] != fold.fold_no]))
 
 
+def test_each_fit_is_timed_by_itself(train, monkeypatch):
+    grow = validation.DeepForest.from_binned
+
+    def slow_for_stumps(binned, settings):
+        time.sleep(4 if settings.max_depth == 1 else 0)
+        return grow(binned, settings)
+
+    monkeypatch.setattr(validation.DeepForest, "from_binned", slow_for_stumps)
+    folds = validation.make_folds(train, ROLES, "prod_taken", "id")
+    (slow,), (quick,) = validation.cross_validate(folds[:1], [replace(DEEP, max_depth=1), DEEP])
+    assert slow.fit_seconds > max(4, quick.fit_seconds) and slow.score_seconds != quick.score_seconds
+
+
 def test_out_of_fold_scores_do_not_know_their_own_labels(spark):
     noise = frame(spark, SCHEMA, customers(600, noise=0.5))
     folds = validation.make_folds(noise, ROLES, "prod_taken", "id")

@@ -49,7 +49,7 @@ def test_learned_values_reach_the_rows_without_a_shuffle(spark, tiny_dir, query)
 
 def test_a_compact_model_scores_posts_in_one_stage_inside_the_jvm(spark, tiny_dir):
     training = TrainingSet.of(load_table(spark, tiny_dir, "train_leads"))
-    model = PurchaseModel.fit(training, ForestSettings(n_estimators=2, max_depth=2))
+    model = PurchaseModel.fit(training, ForestSettings(n_estimators=2, max_depth=2, learner="mllib"))
     posts = conform_records(load_table(spark, tiny_dir, "form_posts"), STANDARD_FORM)
     scored, _ = score_valid_requests(validate_domains(posts, STANDARD_FORM), model)
     assert shuffles(scored) == 0

@@ -4,8 +4,9 @@ from types import SimpleNamespace
 
 import pytest
 
-from leadlens.runtime import concurrently, materialize_measured, scratch_folder
+from leadlens.runtime import concurrently, materialize_measured, scratch_folder, workspace
 from leadlens.session import default_settings
+from leadlens.sources import files
 
 
 def session_on(master, settings):
@@ -34,6 +35,14 @@ def test_measures_are_taken_while_checkpointing(spark, rows):
     assert stored.count() == rows and measures == {"rows": rows, "top": rows - 1 if rows else None}
 
 
+def test_a_workspace_removes_its_own_tables(spark):
+    with workspace(spark, "trial") as store:
+        table = store(spark.range(5).coalesce(1))
+        (file,) = table.inputFiles()
+        assert table.count() == 5 and files.exists(spark, file)
+    assert not files.exists(spark, file)
+
+
 def test_concurrent_actions_keep_their_order_and_their_errors(spark):
     assert concurrently(spark, spark.range(3).count, spark.range(1).count) == [3, 1]
     with pytest.raises(ZeroDivisionError):
