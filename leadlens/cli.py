@@ -6,6 +6,7 @@ import json
 import logging
 from argparse import ArgumentParser, ArgumentTypeError, Namespace, RawDescriptionHelpFormatter
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -32,7 +33,7 @@ Command = Callable[[SparkSession, Namespace], Summary]
 
 
 def _spec(args: Namespace) -> TableSpec:
-    return CSV_SPEC if is_csv(args.input) else TABLE_SPEC
+    return replace(CSV_SPEC, multi_line=args.multi_line) if is_csv(args.input) else TABLE_SPEC
 
 
 def _form(spark: SparkSession, args: Namespace) -> Form:
@@ -84,7 +85,8 @@ def _prepare_files(spark: SparkSession, args: Namespace) -> Summary:
 
 def _train(spark: SparkSession, args: Namespace) -> Summary:
     """Tune, evaluate and publish a model from two CSV splits."""
-    return train_model(spark, args.train, args.test, args.output, args.models, label=args.label, row_id=args.row_id)
+    options = {"label": args.label, "row_id": args.row_id, "multi_line": args.multi_line}
+    return train_model(spark, args.train, args.test, args.output, args.models, **options)
 
 
 def _retrain(spark: SparkSession, args: Namespace) -> Summary:
@@ -95,7 +97,7 @@ def _retrain(spark: SparkSession, args: Namespace) -> Summary:
 
 def _score(spark: SparkSession, args: Namespace) -> Summary:
     """Score a table of requests with the published model."""
-    outcome = score_requests(spark, args.input, args.output, args.models, _form(spark, args))
+    outcome = score_requests(spark, args.input, args.output, args.models, _form(spark, args), args.multi_line)
     return outcome.groupBy("valid", "priority").count()
 
 
@@ -160,13 +162,15 @@ def _parser() -> ArgumentParser:
     parser = ArgumentParser(prog="leadlens", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
-    def command(name: str, job: Command, *paths: str, form: bool = False) -> ArgumentParser:
+    def command(name: str, job: Command, *paths: str, form: bool = False, csv: bool = False) -> ArgumentParser:
         arguments = commands.add_parser(name, help=job.__doc__, description=job.__doc__)
         arguments.set_defaults(job=job)
         for path in paths:
             arguments.add_argument(path)
         if form:
             arguments.add_argument("--form", help="a Parquet table that defines the form (default: the standard form)")
+        if csv:
+            arguments.add_argument("--multi-line", action="store_true", help="CSV values may hold line breaks")
         return arguments
 
     def stream(name: str, job: Command, *paths: str, form: bool = False) -> None:
@@ -176,17 +180,17 @@ def _parser() -> ArgumentParser:
         ending.add_argument("--every", help="keep running with a batch per interval, such as '1 minute'")
         ending.add_argument("--save", help="once caught up, store the whole result as a plain Parquet table here")
 
-    command("register", _register, "input", "output")
+    command("register", _register, "input", "output", csv=True)
     command("register-files", _register_files, "input", "output")
     command("load-files", _load_files, "input", "output")
-    command("prepare", _prepare, "input", "output")
+    command("prepare", _prepare, "input", "output", csv=True)
     command("prepare-files", _prepare_files, "input", "output")
-    train = command("train", _train, "train", "test", "output", "models")
+    train = command("train", _train, "train", "test", "output", "models", csv=True)
     train.add_argument("--label", default=LABEL, help="the label column (default: %(default)s)")
     train.add_argument("--row-id", help="a unique column that orders the rows and is no feature")
-    retrain = command("retrain", _retrain, "input", "output", "models")
+    retrain = command("retrain", _retrain, "input", "output", "models", csv=True)
     retrain.add_argument("--stage", choices=STAGES, help="run this stage alone")
-    command("score", _score, "input", "output", "models", form=True)
+    command("score", _score, "input", "output", "models", form=True, csv=True)
     predict = command("predict", _predict, "models", form=True)
     predict.add_argument("answers", nargs="*", type=_answer, metavar="FIELD=VALUE")
     query = command("query", _query)

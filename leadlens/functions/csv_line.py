@@ -12,6 +12,8 @@ from leadlens.functions.text import matches
 # Possessive quantifiers keep matching linear and off the stack, however long a field is.
 _FIELD = r'"(?:[^"]++|"")*+"|[^",]*+'
 _LINE = f"(?:{_FIELD})(?:,(?:{_FIELD}))*+"
+_INSIDE = r'(?:[^"]++|"")*+'
+_OPENING = f'(?:(?:{_FIELD}),)*+"{_INSIDE}'
 _NEEDS_QUOTES = '[",\r\n]'
 
 
@@ -20,6 +22,21 @@ def is_blank(line: str) -> str:
     return f"({line} < '!' AND btrim({line}, ' \\t') = '')"
 
 
+def quoting(line: str) -> str:
+    """What a line's quotes allow it to be, where values may span lines.
+
+    'whole' is a record by itself. 'opens' and 'closes' begin and end a value that spans lines, and
+    'either' may do one or the other. 'inside' starts and ends within such a value. 'bad' fits nowhere.
+    """
+    opens, closes = matches(line, _OPENING), matches(line, f'{_INSIDE}"(?:,{_LINE})?')
+    inside = matches(line, f'{_INSIDE}(?:",{_OPENING})?')
+    return f"""CASE WHEN NOT contains({line}, '"') OR {matches(line, _LINE)} THEN 'whole'
+                    WHEN {opens} THEN IF({closes}, 'either', 'opens')
+                    WHEN {closes} THEN 'closes'
+                    WHEN {inside} THEN 'inside'
+                    ELSE 'bad' END"""
+
+
 def split_fields(line: str) -> str:
     """The unquoted fields of the line, or null if a quote is unclosed or misplaced."""
     raw_fields = f"regexp_extract_all(concat({line}, ','), {literal(f'({_FIELD}),')}, 1)"

@@ -23,21 +23,25 @@ def prepare_files(
     """Clean, prune and split each delivery under `input_path` on its own, and return the summary.
 
     `output` gets `train` and `test` (a CSV folder per file_id), `quarantine` and `summary` (a
-    JSON record per delivery). A delivery without the label column is refused.
+    JSON record per delivery). A delivery without the label column is refused, and `unreadable`
+    lists those refused for a broken header.
     """
     deliveries = read_deliveries(spark, input_path)
     headers = parsing.parse_headers(deliveries.headers)
     headers = materialize(headers.selectExpr("file_id", "names", f"{parsing.position_of(spec.label)} AS label_at"))
     accepted = headers.where("label_at >= 0")
-    lines = parsing.classify_lines(deliveries.lines, accepted)
+    lines = parsing.stage_lines(parsing.classify_lines(deliveries.lines, accepted))
     records = lines.where(parsing.IS_RECORD)
 
     def clean() -> DataFrame:
         distinct = parsing.distinct_records(records, parsing.profile_columns(records, accepted))
         return materialize(_tidy(with_shuffle_order(distinct, ["fields"], seed), accepted, spec))
 
-    tidy, _ = concurrently(
-        spark, clean, lambda: write_table(parsing.malformed_lines(lines), f"{output}/quarantine")
+    tidy, *_ = concurrently(
+        spark,
+        clean,
+        lambda: write_table(parsing.malformed_lines(lines), f"{output}/quarantine"),
+        lambda: write_report(parsing.unreadable_files(deliveries.headers, headers), f"{output}/unreadable"),
     )
     labelled = tidy.where("label IS NOT NULL")
     layouts, split = concurrently(

@@ -7,33 +7,38 @@ from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
-from leadlens.models.scoring import score_valid_requests
+from leadlens.functions.sql import derive, literal, named, quoted
+from leadlens.models.scoring import score_as_entered, score_valid_requests, with_priority
 from leadlens.models.store import load_model
 from leadlens.operators.cleaning import trim_headers, with_table_names
 from leadlens.operators.forms import STANDARD_FORM, Form, conform_columns, conform_records, validate_domains
-from leadlens.runtime import map_concurrently
 from leadlens.schema import SchemaError
 from leadlens.sources.customers import read_customers
 from leadlens.sources.tables import ANSWER_COLUMN, summary_frame, write_table
 
 
 def validate_requests(spark: SparkSession, requests_path: str, output: str, form: Form = STANDARD_FORM) -> DataFrame:
-    """Replace the tables `valid` and `quarantine` under `output`, and return their rows together."""
-    checked = _checked_requests(spark, requests_path, form)
-    return _store(output, valid=checked.where("valid"), quarantine=checked.where("NOT valid"))
+    """Replace the table `requests` under `output`, whose parts are `outcome=valid` and `outcome=quarantine`."""
+    return _store(_checked_requests(spark, requests_path, form), output, "valid")
 
 
 def score_requests(
-    spark: SparkSession, requests_path: str, output: str, model_store: str, form: Form = STANDARD_FORM
+    spark: SparkSession,
+    requests_path: str,
+    output: str,
+    model_store: str,
+    form: Form = STANDARD_FORM,
+    multi_line: bool = False,
 ) -> DataFrame:
-    """Score a table of requests with the store's current model.
+    """Score a table of requests with the store's current model, in one pass.
 
-    Replaces the tables `scored` and `quarantine` under `output`, both of which keep the
-    requests' own columns, and returns their rows together.
+    Replaces and returns the table `requests` under `output`, whose parts are `outcome=scored` and
+    `outcome=quarantine`. Both keep the requests' own columns.
     """
     model = load_model(spark, model_store)
-    scored, rejected = score_valid_requests(_checked_requests(spark, requests_path, form), model)
-    return _store(output, scored=scored, quarantine=rejected)
+    scored = score_as_entered(_checked_requests(spark, requests_path, form, multi_line), model)
+    verdicts = {"model_version": literal(model.metadata["version"]), "probability": "IF(valid, probability, NULL)"}
+    return _store(with_priority(derive(scored, verdicts)), output, "scored")
 
 
 def score_answers(
@@ -49,13 +54,20 @@ def score_answers(
     return (rejected.first() or scored.first()).asDict()
 
 
-def _checked_requests(spark: SparkSession, path: str, form: Form) -> DataFrame:
-    """The distinct requests, validated. A feature column that they lack takes the form's default."""
-    requests = with_table_names(trim_headers(read_customers(spark, path))).distinct()
+def _checked_requests(spark: SparkSession, path: str, form: Form, multi_line: bool = False) -> DataFrame:
+    """The requests, validated. A feature column that they lack takes the form's default.
+
+    Equal rows are redeliveries only if they have a request_id. Without one they are different
+    customers who gave the same answers.
+    """
+    requests = with_table_names(trim_headers(read_customers(spark, path, multi_line)))
+    if "request_id" in requests.columns:
+        counted = requests.groupBy(*map(quoted, requests.columns)).agg(*named(_copies="count(*)"))
+        copies = "explode(sequence(1, IF(request_id IS NULL, _copies, 1)))"
+        requests = derive(counted, {"_copy": copies}).drop("_copies", "_copy")
     return validate_domains(conform_columns(requests, form), form)
 
 
-def _store(output: str, **tables: DataFrame) -> DataFrame:
-    spark = tables["quarantine"].sparkSession
-    accepted, rejected = map_concurrently(spark, lambda name: write_table(tables[name], f"{output}/{name}"), tables)
-    return accepted.unionByName(rejected, allowMissingColumns=True)
+def _store(checked: DataFrame, output: str, accepted: str) -> DataFrame:
+    routed = derive(checked, {"outcome": f"IF(valid, '{accepted}', 'quarantine')"})
+    return write_table(routed, f"{output}/requests", partition_by="outcome")

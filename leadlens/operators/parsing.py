@@ -15,6 +15,7 @@ from leadlens.functions.csv_line import is_blank, split_fields
 from leadlens.functions.sql import derive, literal, named, one_of, over, quoted
 from leadlens.functions.text import is_na_token, na_to_null, stripped
 from leadlens.operators.joins import lookup
+from leadlens.runtime import stage
 from leadlens.schema import CSV_SPEC, REQUIRED_FIELDS, Field, TableSpec
 
 IS_RECORD = "kind = 'record'"
@@ -34,6 +35,11 @@ def parse_headers(headers: DataFrame) -> DataFrame:
     )
 
 
+def unreadable_files(headers: DataFrame, parsed: DataFrame) -> DataFrame:
+    """The file_id and header_text of the deliveries that `parse_headers` left out."""
+    return headers.join(parsed, "file_id", "anti").select("file_id", "header_text")
+
+
 def check_headers(files: DataFrame, required: Sequence[str]) -> DataFrame:
     """Add admitted, and the sorted, comma-joined missing_columns and unexpected_columns."""
     absent = f"array_except({literal(required)}, names)"
@@ -63,9 +69,20 @@ def classify_lines(lines: DataFrame, files: DataFrame) -> DataFrame:
     return derive(joined, {"kind": kind, "fields": padded})
 
 
+def stage_lines(classified: DataFrame) -> DataFrame:
+    """Store classified lines for several passes: the fields of records, and the text of malformed lines."""
+    kept = [f"IF({IS_RECORD}, fields, NULL) AS fields", f"IF({IS_MALFORMED}, line_text, NULL) AS line_text"]
+    return stage(classified.where(f"{IS_RECORD} OR {IS_MALFORMED}").selectExpr(*_origin(classified), "kind", *kept))
+
+
+def _origin(lines: DataFrame) -> list[str]:
+    """The columns that trace a line to where it came from."""
+    return [name for name in ("line_id", "file_id", "source_file") if name in lines.columns]
+
+
 def malformed_lines(classified: DataFrame) -> DataFrame:
     """The lines that are no records, with their reason, as they go to quarantine."""
-    return classified.where(IS_MALFORMED).selectExpr("line_id", "file_id", "kind AS reason", "line_text")
+    return classified.where(IS_MALFORMED).selectExpr(*_origin(classified), "kind AS reason", "line_text")
 
 
 def position_of(name: str) -> str:
@@ -180,7 +197,7 @@ def with_positions(files: DataFrame, names: Sequence[str]) -> DataFrame:
 def typed_records(classified: DataFrame, fields: Sequence[Field] = REQUIRED_FIELDS) -> DataFrame:
     """One typed row per record. The files must carry the `positions` of the fields' CSV names."""
     texts = {field: na_to_null(f"get(fields, positions[{i}])") for i, field in enumerate(fields)}
-    return parse_columns(classified.where(IS_RECORD), texts, ["line_id", "file_id"])
+    return parse_columns(classified.where(IS_RECORD), texts, _origin(classified))
 
 
 def faulty_lines(classified: DataFrame, fields: Sequence[Field] = REQUIRED_FIELDS) -> DataFrame:

@@ -12,8 +12,11 @@ from leadlens.functions.text import recoded, stripped
 from leadlens.operators.cleaning import columns_of_type, deduplicate, is_constant, nan_to_null
 from leadlens.operators.statistics import text_counts, value_counts
 from leadlens.runtime import materialize
+from leadlens.schema import SchemaError
 from leadlens.sources.tables import summary_frame
 
+MAX_CLASSES = 1000
+
 # 2**14 registers give distinct counts a standard error of 0.8%.
 _SKETCH_BITS = 14
 
@@ -31,9 +34,14 @@ def duplicate_count(df: DataFrame) -> DataFrame:
 
 
 def label_counts(df: DataFrame, label: str) -> dict[str, int]:
-    """The rows of each class, the largest first. Those without a label count under 'missing'."""
+    """The rows of each class, the largest first. Those without a label count under 'missing'.
+
+    More than MAX_CLASSES raise `SchemaError`: such a column is no label, as when columns have shifted.
+    """
     classes = nan_to_null(df.selectExpr(f"{quoted(label)} AS label")).groupBy("label").count()
-    sizes = classes.selectExpr("coalesce(string(label), 'missing')", "count").collect()
+    sizes = classes.selectExpr("coalesce(string(label), 'missing')", "count").take(MAX_CLASSES + 1)
+    if len(sizes) > MAX_CLASSES:
+        raise SchemaError(f"{label} has more than {MAX_CLASSES} different values, so it is no label.")
     return dict(sorted(sizes, key=lambda size: (-size[1], size[0])))
 
 

@@ -157,7 +157,7 @@ def prepare_train_test(spark: SparkSession, data_dir: str, output: str | None =
 def _through_csv(df: DataFrame, output: str | None) -> DataFrame:
     folder = output or scratch_folder(df.sparkSession, "handover")
     write_csv(df, folder)
-    return read_csv(df.sparkSession, folder, df.schema)
+    return read_csv(df.sparkSession, folder, df.schema, multi_line=True)
 
 
 def csv_round_trip(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

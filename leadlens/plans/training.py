@@ -56,7 +56,7 @@ def _test_scores(spark: SparkSession, data_dir: str, model: PurchaseModel) -> Da
 
 
 def fit_forest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Refit the production forest on all training rows, and score the test split."""
+    """Refit the production forest on the training rows, and score the test split."""
     model = PurchaseModel.fit(TrainingSet.of(_train(spark, data_dir)), PRODUCTION)
     return _test_scores(spark, data_dir, model)
 
@@ -131,7 +131,7 @@ def train_tuned_model(spark: SparkSession, data_dir: str, output: str | None = N
     concurrently(
         spark, lambda: write_csv(_train(spark, data_dir), train), lambda: write_csv(_test(spark, data_dir), test)
     )
-    summary = train_model(spark, train, test, reports, store, row_id="lead_id", schema=LEAD_COLUMNS)
+    summary = train_model(spark, train, test, reports, store, row_id="lead_id", schema=LEAD_COLUMNS, multi_line=True)
     return summary_frame(
         spark,
         [summary],

@@ -69,12 +69,16 @@ FOLDS = 3
 
 @dataclass(frozen=True)
 class TableSpec:
-    """What the jobs must know about a customer table; every other column is a feature."""
+    """What the jobs must know about a customer table; every other column is a feature.
+
+    `multi_line` says that, delivered as CSV, its values may hold line breaks.
+    """
 
     label: str
     identifiers: tuple[str, ...] = ()
     required: tuple[str, ...] = ()
     synonyms: Mapping[str, Mapping[str, str]] = field(default_factory=dict)
+    multi_line: bool = False
 
 
 TABLE_SPEC = TableSpec(

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from leadlens.functions.sql import derive, literal, named
 from leadlens.operators.joins import lookup
-from leadlens.runtime import materialize, shuffle_width
+from leadlens.runtime import materialize, shuffle_width, stage
 from leadlens.sources import files
 
 # Parts stay near the smaller size until there is one for every task, and never grow beyond the larger.
@@ -60,28 +60,31 @@ def read_deliveries(spark: SparkSession, path: str) -> Deliveries:
     """Read one CSV file, or a folder in which each file or sub-folder of parts is a delivery.
 
     file_id is the name of that file or sub-folder, less a leading `file_id=`. Large files are
-    read in splits. The parts of one delivery must share their header.
+    read in splits. The parts of one delivery must share their header. Each line also has its
+    `source_file`, and its line_id is its line number there, the header being line 1.
     """
     files.require(spark, path, "delivery")
     scan = spark.read.text(path, lineSep="\n", recursiveFileLookup=True).selectExpr(
-        "monotonically_increasing_id() AS line_id",
-        f"{_delivery_name('_metadata.file_path', files.full_uri(spark, path))} AS file_id",
+        "_metadata.file_path AS source_file",
+        "_metadata.file_block_start AS split",
+        "monotonically_increasing_id() AS place",
         r"IF(endswith(value, '\r'), left(value, length(value) - 1), value) AS line_text",
-        "IF(_metadata.file_block_start = 0, _metadata.file_path, NULL) AS opening_part",
     )
-    # Headers are recognised by their line_id, which must not change if a task runs again.
-    numbered = materialize(scan)
-    first_lines = materialize(
-        numbered.where("opening_part IS NOT NULL")
-        .groupBy("file_id", "opening_part")
-        .agg(*named(line_id="min(line_id)", header_text="min_by(line_text, line_id)"))
+    # Places are consecutive within a split, and must not change if a task runs again.
+    placed = stage(scan)
+    splits = placed.groupBy("source_file", "split").agg(*named(first="min(place)", size="count(*)"))
+    shifts = splits.selectExpr(
+        "source_file",
+        "split",
+        f"{_delivery_name('source_file', files.full_uri(spark, path))} AS file_id",
+        "sum(size) OVER (PARTITION BY source_file ORDER BY split) - size - first + 1 AS shift",
     )
-    conflict = "raise_error(concat('The parts of delivery ', file_id, ' have different headers.'))"
-    headers = first_lines.groupBy("file_id").agg(
-        *named(header_text=f"IF(min(header_text) = max(header_text), min(header_text), {conflict})")
+    numbered = lookup(placed, shifts, ["source_file", "split"], "inner").selectExpr(
+        "place + shift AS line_id", "file_id", "line_text", "source_file"
     )
-    lines = lookup(numbered.drop("opening_part"), first_lines.select("line_id"), ["line_id"], "anti")
-    return Deliveries(headers, lines)
+    conflict = "raise_error(concat('The parts of delivery ', file_id, ' have different headers.'))"
+    header = named(header_text=f"IF(min(line_text) = max(line_text), min(line_text), {conflict})")
+    return Deliveries(numbered.where("line_id = 1").groupBy("file_id").agg(*header), numbered.where("line_id > 1"))
 
 
 def _delivery_name(file_uri: str, root_uri: str) -> str:

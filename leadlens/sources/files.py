@@ -8,7 +8,7 @@ from typing import Any
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
-_LEFT_BY_A_FAILED_WRITE = ("_temporary", "part-", ".part-", "file_id=")
+_LEFT_BY_A_FAILED_WRITE = ("_temporary", "part-", ".part-", "file_id=", "outcome=")
 
 
 def locate(spark: SparkSession, path: str):
@@ -47,6 +47,12 @@ def numbered_folders(spark: SparkSession, path: str, key: str) -> list[int]:
     return sorted(int(number) for prefix, _, number in parts if prefix == key)
 
 
+def size_bytes(spark: SparkSession, path: str) -> int:
+    """The size of all files under `path`."""
+    file_system, location = locate(spark, path)
+    return file_system.getContentSummary(location).getLength()
+
+
 def is_complete(spark: SparkSession, path: str) -> bool:
     """Whether Spark has finished writing a table to `path`."""
     return exists(spark, f"{path}/_SUCCESS")

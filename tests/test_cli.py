@@ -24,7 +24,7 @@ def store(spark, tmp_path_factory):
     roles = FeatureRoles(("age", "passport", "newsletter"), ("product_pitched",))
     training = TrainingSet.of(frame(spark, f"{LEAD_COLUMNS}, newsletter int", rows), roles)
     folder = str(tmp_path_factory.mktemp("models"))
-    publish_model(spark, PurchaseModel.fit(training, ForestSettings(12, max_depth=6)), folder)
+    publish_model(spark, PurchaseModel.fit(training, ForestSettings(12, max_depth=6, learner="mllib")), folder)
     return folder
 
 

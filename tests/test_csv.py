@@ -2,6 +2,8 @@
 
 import csv
 import io
+from pathlib import Path
+from urllib.parse import unquote, urlsplit
 
 import pytest
 from hypothesis import example, given
@@ -26,7 +28,8 @@ def test_every_value_survives_a_round_trip(spark, tmp_path, rows):
     df = frame(spark, "text string, number double", rows)
     write_csv(df, str(tmp_path))
     expected = [(None if text in NA_TOKENS else text, None if x != x else x) for text, x in rows]
-    assert tuples(read_csv(spark, str(tmp_path), df.schema)) == tuples(frame(spark, "a string, b double", expected))
+    stored = read_csv(spark, str(tmp_path), df.schema, multi_line=True)
+    assert tuples(stored) == tuples(frame(spark, "a string, b double", expected))
 
 
 @pytest.mark.parametrize("line_end", ["\n", "\r\n"])
@@ -60,6 +63,29 @@ def test_absent_files_and_wrong_headers_fail(spark, tmp_path):
         read_csv(spark, str(tmp_path / "t.csv"), "a int, b int").collect()
 
 
+@pytest.mark.parametrize("multi_line", [False, True])
+@pytest.mark.parametrize("strays", [{10: '10,"unclosed'}, {10: '10,"one', 20: '20,"two'}, {10: '10,in "the" midst'}])
+def test_a_stray_quote_stops_the_read(spark, tmp_path, multi_line, strays):
+    (tmp_path / "t.csv").write_text("\n".join(["id,note", *(strays.get(n, f"{n},fine") for n in range(100))]))
+    with pytest.raises(SchemaError, match="t.csv has a quote"):
+        read_csv(spark, str(tmp_path / "t.csv"), multi_line=multi_line)
+
+
+def test_parts_with_reordered_columns_are_refused(spark, tmp_path):
+    (tmp_path / "1.csv").write_text("Age,ProdTaken\n30,1\n")
+    (tmp_path / "2.csv").write_text("ProdTaken,Age\n1,30\n")
+    with pytest.raises(SchemaError, match="different headers"):
+        read_csv(spark, str(tmp_path))
+
+
+def test_one_large_file_is_read_by_several_tasks(spark, tmp_path, settings_override):
+    (tmp_path / "t.csv").write_text("\n".join(["id,note", *(f'{n},"a, ""b"""' for n in range(2000))]))
+    settings_override({"spark.sql.files.maxPartitionBytes": "4096"})
+    rows = read_csv(spark, str(tmp_path / "t.csv")).selectExpr("*", "spark_partition_id() AS task").collect()
+    assert sorted(row[:2] for row in rows) == [(n, 'a, "b"') for n in range(2000)]
+    assert len({row.task for row in rows}) > 4
+
+
 def test_a_value_beyond_the_header_is_not_dropped_silently(spark, tmp_path):
     (tmp_path / "t.csv").write_text("name,income\na,100\nb,21,500\n")
     with pytest.raises(SchemaError, match="1 line"):
@@ -107,6 +133,9 @@ def test_large_deliveries_are_written_in_headered_parts_and_read_in_splits(spark
     headers, stored = read_deliveries(spark, str(folder))
     assert tuples(headers) == [("1", "a,b"), ("2", "\ufeffno,lines")]
     assert sorted(row["line_text"] for row in records(stored)) == sorted(text for _, _, text in lines[:-1])
+    for row in records(stored):
+        source = Path(unquote(urlsplit(row["source_file"]).path))
+        assert source.read_bytes().decode().split("\r\n")[row["line_id"] - 1] == row["line_text"]
 
 
 def test_plain_files_are_deliveries_named_after_themselves(spark, tmp_path):
@@ -114,7 +143,7 @@ def test_plain_files_are_deliveries_named_after_themselves(spark, tmp_path):
     (tmp_path / "south.csv").write_text("c\n3")
     headers, lines = read_deliveries(spark, str(tmp_path))
     assert tuples(headers) == [("north é+1.csv", "a,b"), ("south.csv", "c")]
-    assert tuples(lines.drop("line_id")) == [("north é+1.csv", "1,2"), ("south.csv", "3")]
+    assert tuples(lines.select("file_id", "line_text")) == [("north é+1.csv", "1,2"), ("south.csv", "3")]
     assert tuples(read_deliveries(spark, str(tmp_path / "south.csv")).headers) == [("south.csv", "c")]
 
 

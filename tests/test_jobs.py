@@ -13,8 +13,9 @@ from leadlens.jobs.prepare_files import prepare_files
 from leadlens.jobs.register import register_files, register_table
 from leadlens.jobs.score import score_requests
 from leadlens.jobs.train import train_model
-from leadlens.models.store import current_version
+from leadlens.models.store import current_version, history_folder
 from leadlens.operators.forms import Form, Question
+from leadlens.plans import evaluation, searches
 from leadlens.schema import CSV_SPEC, Field, SchemaError, TableSpec
 from tests.customers import SCHEMA, customers
 from tests.support import csv_rows, json_rows, tuples, write_csv_file, write_rows
@@ -83,6 +84,7 @@ def deliveries(tmp_path):
     lines += ['19,0,NA,"a, ""b""", King', '19.0,0,,"a, ""b""", King', "20,,1", "", '21,1,"cut', "22,1,1,1,1,1"]
     (folder / "good.csv").write_text("\n".join(["id, prod_taken ,age,note,product", *lines]))
     (folder / "poor.csv").write_text("id,Age\n1,30\n")
+    (folder / "twice.csv").write_text("id,id\n1,2\n")
     return str(folder)
 
 
@@ -96,7 +98,10 @@ def test_registration_stores_admitted_files_and_refuses_the_others(spark, tmp_pa
     stored = {row["id"]: row for row in pq.read_table(out / "data").to_pylist()}
     assert len(stored) == 22 and stored["19"]["age"] is None
     assert dict(stored["19"]["other_fields"]) == {"note": 'a, "b"', "product": " King"}
-    assert sorted(pq.read_table(out / "quarantine")["reason"].to_pylist()) == ["bad_quoting", "too_many_fields"]
+    quarantine = pq.read_table(out / "quarantine").to_pylist()
+    assert {row["line_id"]: row["reason"] for row in quarantine} == {25: "bad_quoting", 26: "too_many_fields"}
+    assert all(row["source_file"].endswith("/in/good.csv") for row in quarantine)
+    assert json_rows(out / "unreadable") == [{"file_id": "twice.csv", "header_text": "id,id"}]
     assert sorted(row["row_count"] for row in json_rows(out / "label_counts")) == [1, 5, 16]
     gaps = sorted(json_rows(out / "missing_values"), key=lambda row: row["place"])
     assert [row["column_name"] for row in gaps] == ["age", "prod_taken", "note", "product"]
@@ -126,8 +131,9 @@ def test_training_from_csv_writes_all_reports_and_a_model_that_scoring_loads(spa
     test = write_csv_file(tmp_path / "test.csv", finite(customers(200, seed=1)))
     out, store = tmp_path / "out", str(tmp_path / "models")
     form = Form({"age": Question("Age", "35", 18.0, 100.0), "passport": Question("Passport", "1")}, FORM_FIELDS)
-    requests = [{"id": 1, "age": 20, "product": "Basic"}] * 2 + [{"id": 2, "age": 60}, {"id": 3, "age": 17}]
-    requests_path = write_rows(tmp_path / "requests.parquet", "id int, age int, product string", requests)
+    answers = [(1, 20, "Basic"), (1, 20, "Basic"), (2, 60, None), (3, 17, None)]
+    requests = [dict(zip(("request_id", "age", "product"), answer)) for answer in answers]
+    requests_path = write_rows(tmp_path / "requests.parquet", "request_id int, age int, product string", requests)
     with pytest.raises(FileNotFoundError, match="test split"):
         train_model(spark, train, str(tmp_path / "nothing"), str(out), store)
     with pytest.raises(FileNotFoundError, match="No model"):
@@ -149,9 +155,20 @@ def test_training_from_csv_writes_all_reports_and_a_model_that_scoring_loads(spa
 
     for _ in range(2):
         outcome = score_requests(spark, requests_path, str(out), store, form)
-        verdicts = tuples(outcome.select("id", "passport", "priority", "broken_fields"))
-        assert verdicts == [(1, 1, "high", None), (2, 1, "low", None), (3, 1, None, "age")]
-    assert pq.read_table(out / "quarantine")["age"].to_pylist() == [17]
+        verdicts = tuples(outcome.select("request_id", "passport", "priority", "broken_fields"))
+        assert verdicts == [(1, 1, "high", ""), (2, 1, "low", ""), (3, 1, None, "age")]
+    assert pq.read_table(out / "requests" / "outcome=quarantine")["age"].to_pylist() == [17]
+    for columns in ("age int, product string", "age int, product string, request_id int"):
+        nameless = write_rows(tmp_path / "nameless.parquet", columns, [{"age": 20}, {"age": 60}] * 2)
+        assert score_requests(spark, nameless, str(out), store, form).where("valid").count() == 4
+
+    train_model(spark, train, test, str(out), store, row_id="id", candidates=CANDIDATES[:1])
+    history = history_folder(store)
+    (change,) = evaluation.compare_runs(spark, history).collect()
+    assert (change.run_id, change.previous_run_id, change.shared_customers) == (2, 1, summary["testing_rows"])
+    assert change.spoiled > change.corrected
+    assert dict(evaluation.roc_auc(spark, history).collect())[1] == pytest.approx(summary["roc_auc"])
+    assert tuples(searches.best_candidates(spark, history).select("search_id", "n_estimators")) == [(1, 12), (2, 1)]
 
 
 def test_retraining_resumes_after_a_failure_and_publishes_only_when_complete(spark, tmp_path, raw_path, monkeypatch):
