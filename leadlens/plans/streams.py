@@ -6,20 +6,17 @@ A query that is run again on the same `output` resumes from its checkpoint there
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from leadlens.forest.examples import TrainingSet
-from leadlens.models.purchase_model import PurchaseModel
+from leadlens.forest.settings import PRODUCTION
+from leadlens.jobs.retrain import Retraining
 from leadlens.models.scoring import VERDICT_COLUMNS
-from leadlens.models.store import publish_model
-from leadlens.operators.cleaning import clean_rows
-from leadlens.plans.inputs import fit_compact_model, load_form, stock_store
-from leadlens.runtime import concurrently, materialize, scratch_folder
+from leadlens.plans.inputs import load_form, stock_store
+from leadlens.runtime import concurrently, scratch_folder
 from leadlens.schema import FEATURES, LABEL
 from leadlens.sources import files
-from leadlens.sources.tables import SCHEMAS, load_table, table_path, write_table
+from leadlens.sources.tables import SCHEMAS, load_table, table_path
 from leadlens.streaming import ingest, monitoring, scoring
-from leadlens.streaming.job import read_arrivals, replay_table
+from leadlens.streaming.job import land_table, read_arrivals, replay_table
 
 
 def _replay(spark: SparkSession, data_dir: str, name: str, folder: str) -> DataFrame:
@@ -93,29 +90,23 @@ def stream_model_rollover(spark: SparkSession, data_dir: str, output: str | None
     """Every distinct request with its verdict and the model_version that gave it.
 
     The earlier half of the requests arrives under a model of train_leads. The job is stopped, a
-    model of the cleaned prospects is published, and the job restarts from its checkpoint for
-    the later half.
+    retraining on prospects publishes the production forest, and the job restarts from its
+    checkpoint for the later half.
     """
-    requests, form = load_table(spark, data_dir, "score_requests"), load_form(spark, data_dir)
-    folder = output or scratch_folder(spark, "rollover")
-    landing, store = f"{folder}/landing", f"{folder}/models"
-    midpoint = requests.selectExpr("percentile_approx(date(received_at), 0.5)").first()[0]
-    day = F.to_date("received_at")
-
-    def serve(model: PurchaseModel, half: str, arriving: DataFrame) -> DataFrame:
-        if not files.is_complete(spark, f"{landing}/{half}"):
-            publish_model(spark, model, store)
-            write_table(arriving, f"{landing}/{half}")
-        arrivals = read_arrivals(spark, f"{landing}/*", SCHEMAS["score_requests"])
+    folder, form = output or scratch_folder(spark, "rollover"), load_form(spark, data_dir)
+    requests, schema = table_path(data_dir, "score_requests"), SCHEMAS["score_requests"]
+    store, day = stock_store(spark, data_dir, f"{folder}/models"), "coalesce(unix_date(date(received_at)), 0)"
+    # The halves must stay the same on a restart, even if the table has grown.
+    if not files.exists(spark, f"{folder}/midpoint.json"):
+        median = load_table(spark, data_dir, "score_requests").selectExpr(f"percentile_approx({day}, 0.5)")
+        files.write_document(spark, f"{folder}/midpoint.json", median.first()[0] or 0)
+    midpoint = files.read_document(spark, f"{folder}/midpoint.json")
+
+    def serve(half: str, arriving: str) -> DataFrame:
+        land_table(spark, requests, schema, f"{folder}/landing/{half}", rows=arriving)
+        arrivals = read_arrivals(spark, f"{folder}/landing/*/*", schema)
         return scoring.score_requests(arrivals, folder, store, form).catch_up()
 
-    def retrain() -> PurchaseModel:
-        prospects = load_table(spark, data_dir, "prospects").selectExpr("row_no", LABEL, *FEATURES)
-        return PurchaseModel.fit(TrainingSet.of(materialize(clean_rows(prospects))))
-
-    served, retrained = concurrently(
-        spark, lambda: serve(fit_compact_model(spark, data_dir), "early", requests.where(day < midpoint)), retrain
-    )
-    last_served = served.select(F.max(day)).scalar()
-    outcome = serve(retrained, "late", requests.where(last_served.isNull() | (day > last_served)))
-    return outcome.select("request_id", "model_version", "valid", *VERDICT_COLUMNS)
+    serve("early", f"{day} < {midpoint}")
+    Retraining(spark, table_path(data_dir, "prospects"), f"{folder}/retraining", store, candidates=[PRODUCTION]).run()
+    return serve("late", f"{day} >= {midpoint}").select("request_id", "model_version", "valid", *VERDICT_COLUMNS)

@@ -12,6 +12,7 @@ from pyspark.sql.types import StructType
 
 from leadlens.schema import FEATURE_FIELDS
 from leadlens.sources import files
+from leadlens.sources.keyed import Manifest
 
 FEATURE_COLUMNS = ", ".join(f"{f.name} {f.dtype}" for f in FEATURE_FIELDS)
 SETTING_COLUMNS = (
@@ -62,9 +63,10 @@ def load_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def read_table(spark: SparkSession, path: str) -> DataFrame:
-    """Any Parquet table, with the columns it really has."""
+    """Any Parquet table, with the columns it really has. A stream's keyed table has one row per key."""
     files.require(spark, path, "table")
-    return spark.read.parquet(path)
+    manifest = Manifest.latest(spark, path)
+    return manifest.read(spark, path) if manifest else spark.read.parquet(path)
 
 
 def write_table(df: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:

@@ -6,6 +6,7 @@ import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from typing import Any
+from urllib.parse import unquote
 
 import numpy as np
 import pyarrow as pa
@@ -74,19 +75,33 @@ def read_arrivals(spark: SparkSession, path: str, schema: str, files_per_batch:
     return spark.readStream.schema(schema).option("maxFilesPerTrigger", limit).parquet(path)
 
 
-def replay_table(spark: SparkSession, path: str, schema: str, landing: str, batches: int = REPLAY_BATCHES) -> DataFrame:
-    """A Parquet table as a stream of at least so many batches, as for a backfill.
+def land_table(spark: SparkSession, path: str, schema: str, landing: str, parts: int = 1, rows: str = "true") -> str:
+    """Copy the files of a Parquet table that have not been landed yet, as a load of at least so many `parts`.
 
-    A table of many files is read where it lies. One with too few is first cut into parts in the
-    folder `landing`, where a later replay finds them again.
+    Only rows that meet the condition `rows` are copied. Each load is a folder under `landing` that
+    lists its sources, and one that was cut short is made again. Returns the latest load.
     """
     files.require(spark, path, "table")
-    table = spark.read.schema(schema).parquet(path)
-    if len(table.inputFiles()) < batches:
-        if not files.is_complete(spark, landing):
-            part_rows = math.ceil(table.count() / batches / _PARTS_PER_REPLAYED_BATCH)
-            files.replacing(table, landing).option("maxRecordsPerFile", part_rows).parquet(landing)
-        path, table = landing, spark.read.schema(schema).parquet(landing)
-    file_count = len(table.inputFiles())
+    loads = [f"{landing}/load={number}" for number in files.numbered_folders(spark, landing, "load")]
+    loads = [load for load in loads if files.exists(spark, f"{load}/_LANDED")]
+    landed = {source for load in loads for source in files.read_document(spark, f"{load}/_sources.json")}
+    sources = sorted(set(spark.read.schema(schema).parquet(path).inputFiles()) - landed)
+    if sources or not loads:
+        loads.append(load := f"{landing}/load={len(loads)}")
+        new = spark.read.schema(schema).parquet(*map(unquote, sources)).where(rows)
+        files.replacing(new, load).option("maxRecordsPerFile", math.ceil(new.count() / parts)).parquet(load)
+        files.write_document(spark, f"{load}/_sources.json", sources)
+        files.touch(spark, f"{load}/_LANDED")
+    return loads[-1]
+
+
+def replay_table(spark: SparkSession, path: str, schema: str, landing: str, batches: int = REPLAY_BATCHES) -> DataFrame:
+    """A Parquet table as a stream of at least so many batches, however many files it has.
+
+    Each call lands the table's new files in `landing` first, so a stream that is started again
+    also sees what has been added. A folder that is too large to copy is read by `read_arrivals`.
+    """
+    load = land_table(spark, path, schema, landing, batches * _PARTS_PER_REPLAYED_BATCH)
+    file_count = len(spark.read.schema(schema).parquet(load).inputFiles())
     even_share = min(math.ceil(file_count / batches), (file_count - 1) // max(1, batches - 1))
-    return read_arrivals(spark, path, schema, min(max(1, even_share), _FILES_PER_CORE * parallelism(spark)))
+    return read_arrivals(spark, f"{landing}/*", schema, min(max(1, even_share), _FILES_PER_CORE * parallelism(spark)))

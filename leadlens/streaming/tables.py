@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from leadlens.functions.sql import derive, named
+from leadlens.functions.sql import derive
 from leadlens.sources import files
+from leadlens.sources.keyed import Manifest
+from leadlens.sources.tables import read_table
 
 
 @contextmanager
@@ -44,7 +46,9 @@ class AppendTable:
 
     def read(self) -> DataFrame:
         """All rows so far."""
-        return _read_folders(self.spark, self.path, [self.folder(i) for i in self.batch_ids()])
+        if not (batch_ids := self.batch_ids()):
+            raise FileNotFoundError(f"No batch has been written to {self.path} yet.")
+        return self.spark.read.parquet(*map(self.folder, batch_ids))
 
 
 @dataclass(frozen=True)
@@ -52,55 +56,48 @@ class KeyedTable:
     """A table with one current row per `key`, into which every batch is merged.
 
     `merge` gives, per other column, the aggregate that combines a key's versions; `newest`
-    builds one that lets the latest batch win. A batch stores only the keys it changes, so it
-    costs the same however large the table is. Every `snapshot_every` batches the changes are
-    folded into a full snapshot, after which older folders are no longer read.
+    builds one that lets the latest batch win. A batch stores only the keys it changes, as a new
+    layer, and publishes a manifest through which `read_table` gives any job one row per key.
+
+    Beyond `max_layers`, the newest layers are folded into one. A layer is folded only once the newer
+    ones together are half its size, so small batches never rewrite a large table.
     """
 
     spark: SparkSession
     path: str
     key: str
     merge: Mapping[str, str]
-    snapshot_every: int = 16
+    max_layers: int = 16
 
     def upsert(self, rows: DataFrame, batch_id: int) -> None:
         """Merge one batch's rows, which may repeat a key, into the table."""
+        current = Manifest.latest(self.spark, self.path)
+        if current and current.batch_id >= batch_id:
+            if current.batch_id > batch_id:
+                raise FileExistsError(f"{self.path} is ahead of this stream's checkpoint.")
+            # The table has this batch already, but the stream's state advances only if it is computed.
+            rows.write.format("noop").mode("overwrite").save()
+            return
+        layers = current.layers if current else []
+        kept = self._layers_to_keep(layers)
         versions = derive(rows, {"_batch": f"{batch_id}L"})
-        target = self._changes
-        if (batch_id + 1) % self.snapshot_every == 0:
-            target = self._snapshots
-            if earlier := self._live_folders(batch_id):
-                versions = versions.unionByName(self.spark.read.parquet(*earlier), allowMissingColumns=True)
-        target.append(self._merged(versions), batch_id)
+        if folded := [f"{self.path}/{layer}" for layer in layers[kept:]]:
+            versions = versions.unionByName(self.spark.read.parquet(*folded), allowMissingColumns=True)
+        manifest = Manifest(batch_id, self.key, dict(self.merge), [*layers[:kept], f"batch={batch_id}"])
+        AppendTable(self.spark, self.path).append(manifest.merged(versions), batch_id)
+        manifest.publish(self.spark, self.path)
 
     def read(self) -> DataFrame:
         """The current row of every key."""
-        return self._merged(_read_folders(self.spark, self.path, self._live_folders())).drop("_batch")
-
-    @property
-    def _changes(self) -> AppendTable:
-        return AppendTable(self.spark, f"{self.path}/changes")
-
-    @property
-    def _snapshots(self) -> AppendTable:
-        return AppendTable(self.spark, f"{self.path}/snapshots")
+        return read_table(self.spark, self.path)
 
-    def _merged(self, versions: DataFrame) -> DataFrame:
-        return versions.groupBy(self.key).agg(*named(**self.merge, _batch="max(_batch)"))
-
-    def _live_folders(self, before: float = float("inf")) -> list[str]:
-        """The last snapshot and the changes after it, among the batches before a given one."""
-        snapshot = [i for i in self._snapshots.batch_ids() if i < before][-1:]
-        changes = [i for i in self._changes.batch_ids() if max(snapshot, default=-1) < i < before]
-        return [*map(self._snapshots.folder, snapshot), *map(self._changes.folder, changes)]
+    def _layers_to_keep(self, layers: Sequence[str]) -> int:
+        if len(layers) < self.max_layers:
+            return len(layers)
+        sizes = [files.size_bytes(self.spark, f"{self.path}/{layer}") for layer in layers]
+        return next((n for n, size in enumerate(sizes) if size <= 2 * sum(sizes[n + 1 :])), len(layers) - 1)
 
 
 def newest(*columns: str) -> dict[str, str]:
     """A `KeyedTable.merge` under which the latest batch's values replace earlier ones."""
     return {name: f"max_by(`{name}`, _batch)" for name in columns}
-
-
-def _read_folders(spark: SparkSession, table: str, folders: list[str]) -> DataFrame:
-    if not folders:
-        raise FileNotFoundError(f"No batch has been written to {table} yet.")
-    return spark.read.parquet(*folders)

@@ -9,13 +9,14 @@ from pyspark.errors import StreamingQueryException
 
 from leadlens.forest.examples import TrainingSet
 from leadlens.forest.settings import ForestSettings
+from leadlens.jobs.retrain import Retraining
 from leadlens.models.purchase_model import PurchaseModel
 from leadlens.models.scoring import score_valid_requests
 from leadlens.models.store import publish_model
 from leadlens.operators.forms import Form, conform_records, validate_domains
 from leadlens.plans import streams, streams_sql
 from leadlens.plans.inputs import load_form
-from leadlens.sources.tables import LEAD_COLUMNS, SCHEMAS, load_table, table_path
+from leadlens.sources.tables import LEAD_COLUMNS, SCHEMAS, load_table, read_table, table_path
 from leadlens.streaming import ingest, monitoring, scoring
 from leadlens.streaming.job import read_arrivals, replay_table
 from leadlens.streaming.tables import KeyedTable, newest
@@ -26,7 +27,7 @@ from tests.support import assert_matches_sql, duck, frame, tuples, write_rows
 @pytest.fixture(scope="module")
 def models(spark):
     training = TrainingSet.of(frame(spark, LEAD_COLUMNS, with_all_features(customers(400))))
-    return [PurchaseModel.fit(training, settings) for settings in (ForestSettings(8, max_depth=5), ForestSettings(8))]
+    return [PurchaseModel.fit(training, each) for each in (ForestSettings(8, 5, learner="mllib"), ForestSettings(8))]
 
 
 @pytest.fixture(scope="module")
@@ -79,6 +80,9 @@ def test_interrupted_stream_equals_the_batch_answer(spark, awkward_dir, tmp_path
     result = run_with_interruptions(spark, awkward_dir, name, tmp_path, build)
     connection, sql = duck(awkward_dir), getattr(streams_sql, f"STREAM_{job.upper()}")
     assert_matches_sql(result.select(connection.sql(sql).columns), connection, sql)
+    if job == "upsert_prospects":
+        retraining = Retraining(spark, f"{tmp_path}/out/customers", f"{tmp_path}/run", f"{tmp_path}/models")
+        assert retraining.run_stage("register")["row_count"] == result.count()
     if job == "register_counts":
         assert len(pq.read_table(tmp_path / "out" / "quarantine")) == result.groupBy().sum("malformed_lines").first()[0]
 
@@ -127,24 +131,31 @@ def test_restart_moves_to_the_new_model_and_still_knows_old_requests(spark, tmp_
     assert tuples(result.select("request_id", "model_version")) == [(1, 1), (2, 1), (3, 2)]
 
 
-def test_keyed_table_is_unchanged_by_snapshots_and_replays(spark, tmp_path):
-    table = KeyedTable(spark, str(tmp_path), "key", {"total": "sum(total)", **newest("note")}, snapshot_every=2)
+def test_keyed_table_is_unchanged_by_folding_and_replays(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), "key", {"total": "sum(total)", **newest("note")}, max_layers=2)
     for batch_id in range(5):
         rows = frame(spark, "key int, total bigint, note string", [(-1, 1, f"batch {batch_id}"), (batch_id, 1, None)])
         expected = [(-1, batch_id + 1, f"batch {batch_id}"), *((key, 1, None) for key in range(batch_id + 1))]
         for _ in range(2):
             table.upsert(rows, batch_id)
-            assert tuples(table.read()) == expected
+            assert tuples(read_table(spark, str(tmp_path))) == expected
 
 
-def test_a_table_of_many_files_is_replayed_in_place(spark, awkward_dir, tmp_path):
-    table, landing = str(tmp_path / "scores"), tmp_path / "landing"
-    load_table(spark, awkward_dir, "holdout_scores").repartition(6).write.parquet(table)
-    scores = replay_table(spark, table, SCHEMAS["holdout_scores"], str(landing))
-    result = monitoring.run_metrics(scores, str(tmp_path / "out")).catch_up()
-    assert not landing.exists()
-    assert_matches_sql(result, duck(awkward_dir), streams_sql.STREAM_RUN_METRICS)
-    assert len(list((tmp_path / "out" / "checkpoint" / "commits").glob("[0-9]"))) == 3
+def test_small_batches_never_rewrite_a_large_keyed_table(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), "id", newest("value"), max_layers=2)
+    for batch_id, size in enumerate([50_000, 1, 1, 1, 1]):
+        table.upsert(spark.range(size).selectExpr("id", f"{batch_id} AS value"), batch_id)
+        assert len(pq.read_table(tmp_path / f"batch={batch_id}")) == size
+    assert tuples(table.read().groupBy("value").count()) == [(0, 49_999), (4, 1)]
+
+
+def test_a_table_that_grows_between_runs_has_every_row_counted_once(spark, tmp_path):
+    data_dir, output = tmp_path / "with space", tmp_path / "out"
+    for part in (1, 2, 3):
+        rows = [{"score_id": 100 * part + n, "run_id": 1, "prod_taken": 1, "probability": 0.9} for n in range(90)]
+        write_rows(data_dir / "holdout_scores.parquet" / f"{part}.parquet", SCHEMAS["holdout_scores"], rows)
+        assert streams.stream_run_metrics(spark, str(data_dir), str(output)).first().tp == 90 * part
+        assert len(list((output / "checkpoint" / "commits").glob("[0-9]"))) == 3 * part
 
 
 def test_a_replay_that_was_cut_short_resumes_from_its_output(spark, awkward_dir, tmp_path, monkeypatch):
