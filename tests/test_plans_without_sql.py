@@ -8,7 +8,10 @@ import pytest
 from leadlens.plans import features, features_sql, preparation, requests_sql, scoring, streams, training
 from leadlens.plans.evaluation import approx_roc_auc, f1_confidence_interval
 from leadlens.plans.evaluation_sql import F1_SCORE, ROC_AUC
+from leadlens.plans.requests import conform_records
+from leadlens.runtime import map_concurrently
 from leadlens.schema import PRODUCTS
+from leadlens.sources.tables import load_table
 from tests.support import assert_matches_sql, duck, pairwise_auc, records, tuples
 
 UNDECIDED = """
@@ -63,11 +66,37 @@ def test_tuned_model_is_the_winner_of_the_search(spark, small_dir):
     assert tuned["tp"] + tuned["fp"] + tuned["fn"] + tuned["tn"] == tuned["testing_rows"]
 
 
-def test_cheaper_searches_finish_with_one_outcome(spark, tiny_dir):
-    halving = records(training.halving_search(spark, tiny_dir))
+def test_cheaper_searches_finish_with_one_good_outcome(spark, small_dir):
+    halving = records(training.halving_search(spark, small_dir))
     assert Counter(row["round_no"] for row in halving if row["kept"]) == {1: 4, 2: 2, 3: 1}
-    *earlier, last = records(training.grow_forest_until_stable(spark, tiny_dir))
+    assert all(row["mean_valid_f1"] >= 0.45 for row in halving if row["round_no"] == 3 and row["kept"])
+    *earlier, last = records(training.grow_forest_until_stable(spark, small_dir))
     assert all(row["gain"] >= 0.001 for row in earlier[1:]) and (last["gain"] < 0.001 or last["trees"] == 400)
+    assert last["valid_auc"] >= 0.75
+
+
+def test_retraining_gives_a_model_that_ranks_well(spark, small_dir):
+    (summary,) = records(training.retrain_end_to_end(spark, small_dir))
+    assert summary["training_rows"] >= 2000 and summary["roc_auc"] >= 0.75
+
+
+def test_passport_holders_score_higher_wherever_scores_are_served(spark, small_dir):
+    requests, prospects = (load_table(spark, small_dir, name) for name in ("score_requests", "prospects"))
+    cases = [
+        (scoring.batch_score_requests, requests, "request_id"),
+        (streams.stream_customer_priority, requests, "request_id"),
+        (streams.stream_score_posts, conform_records(spark, small_dir), "post_id"),
+        (scoring.pre_contact_call_list, prospects, "row_no"),
+        (scoring.what_if_products, prospects, "row_no"),
+    ]
+
+    def lead_of_holders(case):
+        query, source, key = case
+        scores = query(spark, small_dir).select(key, "probability").join(source.select(key, "passport"), key)
+        means = dict(scores.groupBy("passport").avg("probability").collect())
+        return means[1] - means[0]
+
+    assert min(map_concurrently(spark, lead_of_holders, cases)) > 0.1
 
 
 def test_retraining_counts_only_distinct_rows_labelled_0_or_1(spark, awkward_dir):
