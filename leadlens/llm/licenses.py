@@ -14,17 +14,16 @@ from collections.abc import Sequence
 from fractions import Fraction
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from leadlens.functions.sql import derive, literal, named, quoted
 from leadlens.llm.license_templates import TEMPLATES, Template
 from leadlens.operators.joins import lookup
-from leadlens.runtime import materialize_measured, spread
-from leadlens.sources.tables import summary_frame
+from leadlens.runtime import materialize_measured
 
 MIN_DICE = 0.8
 
 _WORD = literal(r"[\p{L}\p{N}]+")
+_LINE_END = literal("\n")
 
 
 def license_matches(
@@ -43,7 +42,8 @@ def license_matches(
     if not 0 < min_dice <= 1 or not templates:
         raise ValueError("There must be a template, and min_dice must lie in (0, 1].")
     needed, whole = Fraction(str(min_dice)).as_integer_ratio()
-    known = summary_frame(docs.sparkSession, map(Template._asdict, templates), "license string, text string")
+    wordings = ", ".join(f"({literal(name)}, {literal(text)})" for name, text in templates)
+    known = docs.sparkSession.sql(f"SELECT * FROM VALUES {wordings} AS templates(license, text)")
     known = _with_bigrams(known.selectExpr("license", f"{_words(_normalised('text'))} AS words"))
     least, most = f"ceil(size * {needed} / {2 * whole - needed})", f"floor(size * {2 * whole - needed} / {needed})"
     candidates, measured = materialize_measured(
@@ -54,7 +54,7 @@ def license_matches(
         bytes="coalesce(sum(8 * size(template) + 64), 0)",
     )
     paragraphs = max(len(re.split(r"\n\W*\n", template.text)) for template in templates)
-    texts = spread(docs.selectExpr(f"{quoted(id_column)} AS id", f"string({quoted(text_column)}) AS text"))
+    texts = docs.selectExpr(f"{quoted(id_column)} AS id", f"string({quoted(text_column)}) AS text")
     passages = _with_bigrams(_passages(texts, paragraphs, measured["largest"] + 1))
     matches = (
         lookup(passages, candidates, ["size"], "inner", measured["bytes"])
@@ -103,7 +103,7 @@ def _words(text: str) -> str:
 
 def _passages(texts: DataFrame, max_paragraphs: int, max_words: int) -> DataFrame:
     """Every line and every run of paragraphs whose number of words some template allows."""
-    split = f"split({_normalised('text')}, {literal(chr(10))})"
+    split = f"split({_normalised('text')}, {_LINE_END})"
     lines = texts.selectExpr("id", f"transform({split}, line -> {_words('line')}) AS by_line")
     numbers, blank = "sequence(0, size(by_line) - 1)", "coalesce(array_size(get(by_line, {})), 0) = 0".format
     bounded = lines.selectExpr(
