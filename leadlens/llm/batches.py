@@ -9,14 +9,18 @@ from operator import itemgetter
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from leadlens.functions.sql import quoted
+
 Group = dict[str, np.ndarray]
 Columns = Sequence[np.ndarray]
 
 _OUTPUT_ROWS = 2**14
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+_BATCH_BYTES = 2**21
 
 
 def scramble(values: np.ndarray) -> np.ndarray:
@@ -26,8 +30,23 @@ def scramble(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> np.uint64(31))
 
 
-def text_slices(batches: Iterable[pa.RecordBatch], slice_bytes: int) -> Iterator[pa.RecordBatch]:
-    """The same rows in batches whose `text` column holds `slice_bytes`, give or take one text."""
+def limit_batch_bytes(spark: SparkSession) -> None:
+    """Limit the session's Arrow batches to 2 MB from now on, unless it has a limit of its own.
+
+    Spark's limit of 10,000 rows lets documents take hundreds of megabytes outside each executor's heap.
+    """
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, _BATCH_BYTES)
+
+
+def texts_of(docs: DataFrame, id_column: str, text_column: str) -> DataFrame:
+    """The `id` and `text` of documents that are bound for Python tasks, in batches of limited size."""
+    limit_batch_bytes(docs.sparkSession)
+    return docs.selectExpr(f"{quoted(id_column)} AS id", f"string({quoted(text_column)}) AS text")
+
+
+def text_slices(batches: Iterable[pa.RecordBatch], slice_bytes: int = 2 * _BATCH_BYTES) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches whose `text` column holds at most `slice_bytes` and one more text."""
     for batch in filter(len, batches):
         ends = np.cumsum(pc.binary_length(batch["text"]).fill_null(0).to_numpy(), dtype=np.int64)
         cuts = np.flatnonzero(np.diff(ends // slice_bytes)) + 1

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from leadlens.functions.sql import literal, named, quoted
-from leadlens.llm.batches import utf8_texts
+from leadlens.llm.batches import limit_batch_bytes, texts_of, utf8_texts
 from leadlens.runtime import spread
 from leadlens.sources.tables import summary_frame
 
@@ -59,6 +59,7 @@ class LanguageIdentifier:
         The id serves only to draw the sample. Rows with a null text or language are ignored, and
         so is a language without any word. More than `max_languages` are refused.
         """
+        limit_batch_bytes(docs.sparkSession)
         labelled = docs.selectExpr(
             f"string({quoted(language_column)}) AS lang",
             f"string({quoted(text_column)}) AS text",
@@ -108,7 +109,7 @@ class LanguageIdentifier:
         self, docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", min_margin: float = MIN_MARGIN
     ) -> DataFrame:
         """The id and the `verdict` of every row, repeated ones and those with a null id included."""
-        texts = spread(docs.selectExpr(f"{quoted(id_column)} AS id", f"string({quoted(text_column)}) AS text"))
+        texts = spread(texts_of(docs, id_column, text_column))
         judged = texts.withColumn("verdict", self.verdict("text", min_margin))
         return judged.select(F.col("id").alias(id_column), "verdict.*")
 

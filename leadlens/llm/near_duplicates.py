@@ -24,13 +24,12 @@ from pyspark.sql import functions as F
 
 from leadlens.functions.sql import listed, named, quoted
 from leadlens.llm import buckets
-from leadlens.llm.batches import Columns, Group, map_groups, rows_as_binaries, text_slices
+from leadlens.llm.batches import Columns, Group, map_groups, rows_as_binaries, text_slices, texts_of
 from leadlens.llm.components import connected_components
 from leadlens.llm.minhash import SignatureScheme, agreements, shingle_sets
 from leadlens.operators.joins import lookup
 from leadlens.runtime import Store, materialize, spread, workspace
 
-_SLICE_BYTES = 2**21
 _ROOM_BYTES = 2**23
 
 
@@ -51,7 +50,7 @@ def find_near_duplicates(
     with one id are one document that has the links of all its texts, and each of them is returned.
     A row without an id has no component and is kept. An empty table gives no rows.
     """
-    texts = docs.selectExpr(f"bigint({quoted(id_column)}) AS id", f"string({quoted(text_column)}) AS text")
+    texts = texts_of(docs, id_column, text_column).selectExpr("bigint(id) AS id", "text")
     with workspace(docs.sparkSession, "near-duplicates") as store:
         join = _HammingJoin(shingle_words, scheme, block_rows)
         signed = store(join.sign(spread(texts)))
@@ -99,7 +98,7 @@ class _HammingJoin:
         """Per document: the size of its text, and the size, fingerprint and signature of its set."""
 
         def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in text_slices(batches, _SLICE_BYTES):
+            for batch in text_slices(batches):
                 sets = shingle_sets(batch["text"], self.shingle_words)
                 yield pa.record_batch(
                     {

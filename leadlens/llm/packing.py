@@ -16,14 +16,12 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from leadlens.functions.sql import listed, quoted
-from leadlens.llm.batches import cut_bytes, text_slices
+from leadlens.functions.sql import listed
+from leadlens.llm.batches import cut_bytes, text_slices, texts_of
 from leadlens.llm.tokenizing import ID_TYPE, TextEncoder
 from leadlens.operators.ranking import with_hash_ranges, with_row_numbers
 from leadlens.runtime import share, spread, stage
 
-_SLICE_BYTES = 2**22
-
 # A sequence id holds its bucket above this many bits of position.
 POSITION_BITS = 48
 
@@ -49,7 +47,7 @@ def decompose(
     encoder = share(docs.sparkSession, TextEncoder(tokenizer_file))
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_slices(batches, _SLICE_BYTES):
+        for batch in text_slices(batches):
             ids, offsets = encoder.value.encode(batch["text"])
             ids, tokens = np.insert(ids, offsets[1:], end_id), np.diff(offsets) + 1
             rows, lengths = piece_lengths(tokens, max_length)
@@ -64,7 +62,7 @@ def decompose(
                 }
             )
 
-    texts = docs.selectExpr(f"bigint({quoted(id_column)}) AS id", f"string({quoted(text_column)}) AS text")
+    texts = texts_of(docs, id_column, text_column).selectExpr("bigint(id) AS id", "text")
     pieces = spread(texts).mapInArrow(cut, "id bigint, start bigint, length bigint, doc_tokens bigint, ids binary")
     return pieces.withColumnRenamed("id", id_column)
 

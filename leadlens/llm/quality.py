@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from leadlens.functions.sql import quoted
-from leadlens.llm.batches import utf8_texts
+from leadlens.llm.batches import texts_of, utf8_texts
 from leadlens.llm.boosting import BoostedTrees, BoostingSettings
 from leadlens.runtime import spread
 
@@ -105,7 +105,7 @@ class QualityClassifier:
         of one document count as their mean, and a repeated document counts once. Without any
         example, every text scores 0.5.
         """
-        texts = docs.selectExpr(f"{quoted(id_column)} AS id", f"string({quoted(text_column)}) AS text")
+        texts = texts_of(docs, id_column, text_column)
         outcomes = labels.selectExpr(f"{quoted(id_column)} AS id", f"try_cast({quoted(label_column)} AS double) AS y")
         draw = F.xxhash64(F.lit(seed), "id")
         known = outcomes.where("y IN (0, 1)").groupBy("id").agg(F.avg("y").alias("y")).join(texts, "id", "semi")
@@ -132,6 +132,6 @@ class QualityClassifier:
         self, docs: DataFrame, threshold: float = 0.5, id_column: str = "doc_id", text_column: str = "text"
     ) -> DataFrame:
         """The id, `score` and `predicted` (1 from `threshold` on) of every row, repeats and null ids included."""
-        texts = spread(docs.selectExpr(f"{quoted(id_column)} AS id", f"string({quoted(text_column)}) AS text"))
+        texts = spread(texts_of(docs, id_column, text_column))
         scored = texts.select(F.col("id").alias(id_column), self.score("text").alias("score"))
         return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
