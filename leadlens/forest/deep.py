@@ -27,10 +27,7 @@ MAX_MODEL_BYTES = 2**30
 
 _NODE_COLUMNS = "first_tree int, slot array<int>, cut array<smallint>, left array<int>, share array<float>"
 _NODE_BYTES = 14
-
-# A task grows about as many trees as make this many (tree, row) pairs, but at least a few.
-_PAIRS_PER_TASK = 2**20
-_MIN_TREES_PER_TASK = 20
+_TREES_PER_TASK = 50
 
 # The distribution function of a Poisson count with mean 1: how often a bootstrap draws a row.
 _BOOTSTRAP_STEPS = list(accumulate(math.exp(-1) / math.factorial(count) for count in range(10)))
@@ -80,7 +77,7 @@ class DeepForest:
         # A bootstrap holds under 70% of the rows, and a tree has fewer than two nodes per leaf.
         if trees * 2 * min(leaves, 0.7 * examples.count) * _NODE_BYTES > MAX_MODEL_BYTES:
             raise ValueError(f"This forest could exceed {MAX_MODEL_BYTES} bytes; lower its max_rows: {settings}.")
-        tasks = math.ceil(trees / max(_MIN_TREES_PER_TASK, _PAIRS_PER_TASK // examples.count))
+        tasks = math.ceil(trees / _TREES_PER_TASK)
         each = math.ceil(trees / tasks)
         dealt = derive(binned.rows, {"first_tree": f"explode(sequence(0, {trees - 1}, {each}))"})
         dealt = derive(dealt, {"draws": f"slice(draws, first_tree + 1, least({each}, {trees} - first_tree))"})
@@ -95,15 +92,18 @@ class DeepForest:
 
     def score(self, encoded: DataFrame) -> DataFrame:
         """Add `probability` to encoded rows, without a shuffle."""
-        nodes, slots, count = self._shared_nodes, _slots(self.encoder, self.edges), self.settings.n_estimators
+        nodes, edges, count = self._shared_nodes, self.edges, self.settings.n_estimators
+        slots = _slots(self.encoder, edges)
 
-        def probability(rows: pa.Array) -> pa.Array:
-            codes, votes = _matrix(rows).astype(slots.low.dtype), np.zeros(len(rows))
+        def probability(numbers: pa.Array, categories: pa.Array) -> pa.Array:
+            bins = map(np.searchsorted, edges, _matrix(numbers).T)
+            codes = np.column_stack([*bins, _matrix(categories)]).astype(slots.low.dtype, order="C")
+            votes = np.zeros(len(codes))
             for columns in zip(*(nodes.value[name] for name in Trees._fields)):
                 votes += Trees(*(column.values.to_numpy() for column in columns)).votes(codes, slots)
             return pa.array(votes / count)
 
-        return encoded.withColumn("probability", F.arrow_udf(probability, "double")(F.expr(_codes(self.edges))))
+        return encoded.withColumn("probability", F.arrow_udf(probability, "double")(NUMBERS, CATEGORIES))
 
     def release(self) -> None:
         """Free the broadcast, after which the results of earlier calls to `score` cannot be computed."""

@@ -89,7 +89,7 @@ def grow(
     strides = 1 + np.flatnonzero(np.gcd(np.arange(1, width + 1), width) == 1)
     least_rows = max(settings.min_samples_split, 2 * settings.min_samples_leaf)
 
-    # Each drawn row is an entry that lies in one of the current nodes.
+    # Each drawn row is an entry. The entries lie node after node, `sizes` of them in each.
     owner, row = np.nonzero(draws)
     offset = row * codes.shape[1]
     tally = (draws[owner, row].astype(np.int64) << _TALLY_BITS * labels[row].astype(np.int64)) + (1 << 2 * _TALLY_BITS)
@@ -98,6 +98,7 @@ def grow(
     ids, totals = np.arange(size), np.zeros(size, np.int64)
     np.add.at(totals, owner, tally)
     depth, tried, start, stride = np.zeros((4, size), np.intp)
+    sizes, goes_right, right_side = _counts(totals)[2], np.zeros(len(row), bool), np.zeros(size, np.intp)
     unseen_share = _share(np.array([len(labels) - labels.sum() + (labels.sum() << _TALLY_BITS)]), buyer_weight, 0)
 
     while True:
@@ -108,25 +109,24 @@ def grow(
         if not is_open.any():
             return Trees(*(values[:size] for values in trees))
         ids, totals, depth, tried, start, stride = (v[is_open] for v in (ids, totals, depth, tried, start, stride))
-        entries = np.flatnonzero(_pick(is_open, owner))
-        owner = _pick(is_open.cumsum() - 1, _pick(owner, entries))
-        offset, tally = _pick(offset, entries), _pick(tally, entries)
+        left_open, right_open = is_open[: len(sizes)].repeat(sizes), is_open[right_side].repeat(sizes)
+        entries = np.concatenate([np.flatnonzero(left_open & ~goes_right), np.flatnonzero(right_open & goes_right)])
+        offset, tally, sizes = _pick(offset, entries), _pick(tally, entries), rows[is_open]
 
         start = np.where(tried, start, random.integers(width, size=len(ids)))
         stride = np.where(tried, stride, _pick(strides, random.integers(len(strides), size=len(ids))))
         tested = (start + (tried + np.arange(tries)[:, None]) * stride) % width
-        histogram, firsts = _histogram(codes, owner, offset, tally, slots, tested)
+        histogram, firsts = _histogram(codes, sizes, offset, tally, slots, tested)
         parents, test, cut, left = _best_cuts(histogram, firsts, totals, settings.min_samples_leaf, buyer_weight)
         trees.slot[ids[parents]], trees.cut[ids[parents]] = tested.ravel()[test], cut
         trees.left[ids[parents]] = children = size + 2 * np.arange(len(parents))
         size += 2 * len(parents)
 
         # A node's left side takes its place, and the right sides are appended.
-        limit, sibling = np.full(len(ids), np.iinfo(codes.dtype).max, codes.dtype), np.zeros(len(ids), np.intp)
-        limit[parents], sibling[parents] = cut, len(ids) + np.arange(len(parents)) - parents
+        limit, right_side = np.full(len(ids), np.iinfo(codes.dtype).max, codes.dtype), np.zeros(len(ids), np.intp)
+        limit[parents], right_side[parents] = cut, len(ids) + np.arange(len(parents))
         column, low = (_pick(values, trees.slot[ids]) for values in slots[:2])
-        goes_right = _pick(codes, _pick(column, owner) + offset) - _pick(low, owner) > _pick(limit, owner)
-        owner += _pick(sibling, owner) * goes_right
+        goes_right = _pick(codes, column.repeat(sizes) + offset) - low.repeat(sizes) > limit.repeat(sizes)
         tried += tries
         right = totals[parents] - left
         ids[parents], totals[parents], depth[parents], tried[parents] = children, left, depth[parents] + 1, 0
@@ -135,15 +135,15 @@ def grow(
 
 
 def _histogram(
-    codes: np.ndarray, owner: np.ndarray, offset: np.ndarray, tally: np.ndarray, slots: Slots, tested: np.ndarray
+    codes: np.ndarray, sizes: np.ndarray, offset: np.ndarray, tally: np.ndarray, slots: Slots, tested: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray]:
     """The tally of every bin of the slots that each node (a column of `tested`) tries, and each test's first cell."""
     column, low, top = (_pick(values, tested) for values in slots)
     firsts = np.concatenate([[0], np.cumsum(top.ravel().astype(np.intp) + 1)])
     histogram = np.zeros(firsts[-1], np.int64)
     for turn, first in enumerate(firsts[:-1].reshape(tested.shape)):
-        bins = _pick(codes, _pick(column[turn], owner) + offset) - _pick(low[turn], owner)
-        np.add.at(histogram, _pick(first, owner) + np.minimum(bins, _pick(top[turn], owner)), tally)
+        bins = _pick(codes, column[turn].repeat(sizes) + offset) - low[turn].repeat(sizes)
+        np.add.at(histogram, first.repeat(sizes) + np.minimum(bins, top[turn].repeat(sizes)), tally)
     return histogram, firsts
 
 
