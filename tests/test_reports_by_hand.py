@@ -36,15 +36,17 @@ def test_best_f1_threshold(scores):
 
 
 def test_campaign_gains(spark):
-    ranked = frame(spark, SCHEMAS["holdout_scores"], [(n, 1, n, int(n in (0, 1, 2, 19)), 1 - n / 32) for n in range(20)])
-    gains = rows_of(evaluation.campaign_gains(ranked, ["run_id"], "score_id"))
-    assert gains[:3] == [(1, 1, 2, 2, 31 / 32, 0.5, 5), (1, 2, 2, 1, 29 / 32, 0.75, 2.5), (1, 3, 2, 0, 27 / 32, 0.75, 0)]
+    rows = [(n, 1, n, int(n in (0, 1, 2, 19)), 1 - n / 32) for n in range(20)]
+    gains = rows_of(evaluation.campaign_gains(frame(spark, SCHEMAS["holdout_scores"], rows), ["run_id"], "score_id"))
+    assert gains[:2] == [(1, 1, 2, 2, 31 / 32, 0.5, 5), (1, 2, 2, 1, 29 / 32, 0.75, 2.5)]
+    assert gains[2] == (1, 3, 2, 0, 27 / 32, 0.75, 0)
     assert gains[-1] == (1, 10, 2, 1, 13 / 32, 1.0, 2.5)
 
 
 def test_score_calibration(spark):
     rows = frame(spark, "prod_taken int, probability double", [(1, 1.0), (0, 0.9), (0, 0.25)])
-    assert rows_of(evaluation.score_calibration(rows)) == [(2, 1, 0, 0.25, 0, 0.0625), approx((9, 2, 1, 0.95, 0.5, 0.405))]
+    bands = rows_of(evaluation.score_calibration(rows))
+    assert bands == [(2, 1, 0, 0.25, 0, 0.0625), approx((9, 2, 1, 0.95, 0.5, 0.405))]
 
 
 def test_metrics_by_segment(spark, scores):
@@ -82,7 +84,8 @@ def test_feature_drift(train, requests):
     aged = (table.selectExpr("*", "30 AS age") for table in (train, requests))
     drift = monitoring.feature_drift(*aged, FeatureRoles(("age",), ("product_pitched",)))
     moved = sum((now - then) * log(now / then) for now, then in [(0.75, 0.5), (0.0001, 0.5), (0.25, 0.0001)])
-    assert [row[2:] for row in rows_of(drift)] == [approx(row, abs=1e-9) for row in [(2, 0), (2, 0), (4, 0), (4, moved)]]
+    expected = [(2, 0), (2, 0), (4, 0), (4, moved)]
+    assert [row[2:] for row in rows_of(drift)] == [approx(row, abs=1e-9) for row in expected]
 
 
 def test_request_conversion(spark, requests):
