@@ -15,6 +15,9 @@ BROADCAST_BYTES = 32 * 2**20
 # A key is hot from this share of the rows; at most 1 / HOT_SHARE keys can be.
 HOT_SHARE = 0.002
 
+# A stream cannot be searched for hot keys ahead of time, so each of its keys is split this many ways.
+STREAM_SALTS = 16
+
 
 def lookup(
     rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left", table_bytes: int | None = None
@@ -28,24 +31,31 @@ def lookup(
         table_bytes = size["bytes"] or 0
     if table_bytes <= BROADCAST_BYTES:
         return rows.join(F.broadcast(table), list(keys), how)
-    # A stream cannot be searched for hot keys ahead of time.
-    return rows.join(table, list(keys), how) if rows.isStreaming else salted_join(rows, table, keys, how)
+    return salted_join(rows, table, keys, how)
 
 
 def salted_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """A shuffle join that deals the rows of each hot key, null included, over all tasks.
 
     One sketching pass over `rows` finds the hot keys, and only their rows of `table` are
-    replicated. `how` must be inner, left, semi or anti.
+    replicated. For a stream, all are, STREAM_SALTS times. `how` must be inner, left, semi or anti.
     """
     key_types = dict(rows.dtypes)
     table = table.withColumns({key: F.col(key).cast(key_types[key]) for key in keys})
-    key_hash = f"xxhash64({listed(keys)})"
-    hot_hashes = rows.selectExpr(f"{key_hash} AS key").freqItems(["key"], HOT_SHARE).first()[0]
-    salts = f"IF({one_of(key_hash, hot_hashes)}, {shuffle_width(rows.sparkSession)}, 1)"
+    salts = _salt_count(rows, keys)
     # Salting by content sends a row to the same task when its stage is retried. Identical rows
     # stay together, and are left to Spark's adaptive splitting of skewed partitions.
     content = listed(name for name, dtype in rows.dtypes if "map<" not in dtype)
     dealt = derive(rows, {"_salt": f"int(pmod(xxhash64({content}), {salts}))"})
     replicated = derive(table, {"_salt": f"explode(sequence(0, {salts} - 1))"})
     return dealt.join(replicated, [*keys, "_salt"], how).drop("_salt")
+
+
+def _salt_count(rows: DataFrame, keys: Sequence[str]) -> str:
+    """SQL for the number of ways in which the rows of a key are split."""
+    width = shuffle_width(rows.sparkSession)
+    if rows.isStreaming:
+        return str(min(STREAM_SALTS, width))
+    key_hash = f"xxhash64({listed(keys)})"
+    hot_hashes = rows.selectExpr(f"{key_hash} AS key").freqItems(["key"], HOT_SHARE).first()[0]
+    return f"IF({one_of(key_hash, hot_hashes)}, {width}, 1)"

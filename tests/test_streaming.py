@@ -14,12 +14,13 @@ from leadlens.models.purchase_model import PurchaseModel
 from leadlens.models.scoring import score_valid_requests
 from leadlens.models.store import publish_model
 from leadlens.operators.forms import Form, conform_records, validate_domains
+from leadlens.operators.joins import lookup
 from leadlens.plans import streams, streams_sql
 from leadlens.plans.inputs import load_form
 from leadlens.sources.tables import LEAD_COLUMNS, SCHEMAS, load_table, read_table, table_path
 from leadlens.streaming import ingest, monitoring, scoring
-from leadlens.streaming.job import read_arrivals
-from leadlens.streaming.tables import KeyedTable, newest
+from leadlens.streaming.job import StreamJob, read_arrivals
+from leadlens.streaming.tables import AppendTable, KeyedTable, newest
 from tests.customers import customers, with_all_features
 from tests.support import assert_matches_sql, duck, frame, tuples, write_rows
 
@@ -131,6 +132,19 @@ def test_restart_moves_to_the_new_model_and_still_knows_old_requests(spark, tmp_
     assert tuples(result.select("request_id", "model_version")) == [(1, 1), (2, 1), (3, 2)]
 
 
+def test_a_hot_key_of_a_stream_is_joined_by_several_tasks(spark, tmp_path, settings_override):
+    settings_override({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"})
+    schema, keys = "id bigint, key bigint", [*[7] * 300, *range(600), None]
+    write_rows(tmp_path / "landing" / "rows.parquet", schema, ({"id": n, "key": key} for n, key in enumerate(keys)))
+    stream = read_arrivals(spark, str(tmp_path / "landing"), schema)
+    table = spark.range(400).selectExpr("id AS key", "-id AS value")
+    joined = lookup(stream, table, ["key"], table_bytes=2**40).selectExpr("*", "spark_partition_id() AS task")
+    stored = AppendTable(spark, str(tmp_path / "joined"))
+    rows = StreamJob(joined, stored.append, str(tmp_path), stored.read).catch_up().orderBy("id").collect()
+    assert [row.value for row in rows] == [-key if key in range(400) else None for key in keys]
+    assert len({row.task for row in rows if row.key == 7}) > 1
+
+
 def test_keyed_table_is_unchanged_by_folding_and_replays(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path), "key", {"total": "sum(total)", **newest("note")}, max_layers=2)
     for batch_id in range(5):
