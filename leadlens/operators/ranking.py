@@ -21,6 +21,9 @@ RANGE = "_range"
 _SO_FAR = "ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW"
 _MAX_RANGES = 2**14
 
+# A table that has been counted at no more than this is not worth dividing into ranges.
+ONE_TASK_ROWS = 10_000
+
 
 def range_count(spark: SparkSession) -> int:
     """Enough ranges to give every shuffle partition several."""
@@ -68,6 +71,12 @@ def with_hash_ranges(df: DataFrame, hashed: str) -> DataFrame:
     return derive(df, {RANGE: f"shiftright({hashed}, {64 - bits})"})
 
 
+def with_sorted_ranges(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Add RANGE for an order by columns of any sortable type, such as text. This shuffles the rows."""
+    # The range partitioner samples, so its outcome is stored before it is read twice.
+    return materialize(derive(df.repartitionByRange(*map(quoted, columns)), {RANGE: "spark_partition_id()"}))
+
+
 def running_totals(
     ranged: DataFrame, keys: Sequence[str], order: Sequence[str], amounts: Sequence[str]
 ) -> DataFrame:
@@ -91,6 +100,17 @@ def running_totals(
     return summed.where("_carried IS NULL").drop("_carried", RANGE)
 
 
+def sorted_totals(
+    df: DataFrame, keys: Sequence[str], columns: Sequence[str], amounts: Sequence[str], row_count: int
+) -> DataFrame:
+    """Like `running_totals`, along `columns` of any sortable type. `row_count` affects only the plan."""
+    order = list(map(quoted, columns))
+    if row_count > ONE_TASK_ROWS:
+        return running_totals(with_sorted_ranges(df, [*keys, *columns]), keys, order, amounts)
+    sums = {f"{name}_so_far": f"sum({name}) {over(keys, order, _SO_FAR)}" for name in amounts}
+    return derive(df, sums | {f"{name}_total": f"sum({name}) {over(keys)}" for name in amounts})
+
+
 def with_row_numbers(
     ranged: DataFrame, keys: Sequence[str], order: Sequence[str], output: str
 ) -> DataFrame:
@@ -170,7 +190,5 @@ def cut_groups(
 
 def with_sorted_index(df: DataFrame, order: Sequence[str], output: str) -> DataFrame:
     """Number distinct rows from 0 along columns of any sortable type, such as text."""
-    # The range partitioner samples, so its outcome is stored before it is read twice.
-    ranged = materialize(derive(df.repartitionByRange(*order), {RANGE: "spark_partition_id()"}))
-    numbered = with_row_numbers(ranged, [], list(map(quoted, order)), output)
+    numbered = with_row_numbers(with_sorted_ranges(df, order), [], list(map(quoted, order)), output)
     return derive(numbered, {output: f"{quoted(output)} - 1"})

@@ -10,8 +10,8 @@ from pyspark.sql import DataFrame
 
 from leadlens.functions.numbers import row_hash
 from leadlens.functions.sql import derive, over, quoted
-from leadlens.operators.ranking import cut_groups, with_hash_ranges, with_ranges
-from leadlens.runtime import materialize
+from leadlens.operators.ranking import cut_groups, sorted_totals, with_hash_ranges, with_ranges
+from leadlens.runtime import materialize, materialize_measured
 from leadlens.schema import FOLDS, SEED
 
 TRAIN_SHARE = Fraction(4, 5)
@@ -36,18 +36,19 @@ def split_shuffled(
 
     Of the n rows of each `by` group, floor(n * train_share) are train. Each class gets its
     share rounded down, and leftover places go to the largest remainders, smaller label first.
-    Labels must not be null. The input is read three times.
+    Labels must not be null; there may be as many as rows. The input is read three times.
     """
 
     def plan_cuts(classes: DataFrame) -> DataFrame:
-        claim = "CAST(_train AS decimal(19, 0)) * size"
-        turn = f"row_number() {over(by, ['_remainder DESC', quoted(label)])}"
-        return (
-            classes.selectExpr("*", f"sum(size) {over(by)} AS _all")
-            .selectExpr("*", f"_all * {train_share.numerator} div {train_share.denominator} AS _train")
-            .selectExpr("*", f"{claim} div _all AS _quota", f"{claim} % _all AS _remainder")
-            .selectExpr("*", f"array(_quota + int({turn} <= _train - sum(_quota) {over(by)})) AS cuts")
+        classes, measured = materialize_measured(classes.drop("lowest"), count="count(*)")
+        train = f"size_total * {train_share.numerator} div {train_share.denominator}"
+        claim = f"CAST({train} AS decimal(19, 0)) * size"
+        claims = derive(
+            sorted_totals(classes, by, [label], ["size"], measured["count"]),
+            {"_quota": f"{claim} div size_total", "_shortfall": f"size_total - {claim} % size_total", "_turn": "1L"},
         )
+        queue = sorted_totals(claims, by, ["_shortfall", label], ["_turn", "_quota"], measured["count"])
+        return derive(queue, {"cuts": f"array(_quota + int(_turn_so_far <= {train} - _quota_total))"})
 
     ranged = with_hash_ranges(shuffled, SHUFFLE_ORDER[0])
     pieces = cut_groups(ranged, [*by, label], SHUFFLE_ORDER, 2, plan_cuts, output)

@@ -6,6 +6,7 @@ import pytest
 from hypothesis import example, given
 from hypothesis import strategies as st
 
+from leadlens.operators.ranking import ONE_TASK_ROWS
 from leadlens.operators.splitting import stable_split, stratified_folds, stratified_split
 from leadlens.operators.weighting import ClassBalance, balanced_weights
 from tests.support import frame, tuples
@@ -40,6 +41,13 @@ def test_split_has_exact_class_sizes(spark, sizes):
     assert [train[label] for label in range(len(sizes))] == train_quotas(sizes)
 
 
+def test_more_classes_than_one_task_should_sort_get_the_same_exact_sizes(spark):
+    sizes = [2000, *(1 + label % 3 for label in range(ONE_TASK_ROWS))]
+    rows = stratified_split(labelled(spark, sizes), "label", ["id"]).collect()
+    train = Counter(row.label for row in rows if row.split == "train")
+    assert len(rows) == sum(sizes) and [train[label] for label in range(len(sizes))] == train_quotas(sizes)
+
+
 def test_split_depends_on_the_seed_but_not_on_storage_or_position(spark):
     df = labelled(spark, [3000, 1000])
     split = tuples(stratified_split(df, "label", ["id"]))
