@@ -5,11 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from leadlens.functions.csv_line import join_fields
-from leadlens.functions.sql import literal, named, one_of
+from leadlens.functions.sql import derive, literal, named, one_of, over
 from leadlens.functions.text import recoded, stripped
 from leadlens.jobs.prepare import SPLITS
 from leadlens.operators import parsing
 from leadlens.operators.joins import lookup
+from leadlens.operators.profiling import MAX_CLASSES
 from leadlens.operators.splitting import SHUFFLE_ORDER, split_shuffled, with_shuffle_order
 from leadlens.runtime import concurrently, map_concurrently, materialize
 from leadlens.schema import CSV_SPEC, SEED, TableSpec
@@ -22,8 +23,9 @@ def prepare_files(
 ) -> DataFrame:
     """Clean, prune and split each delivery under `input_path` on its own, and return the summary.
 
-    `output` gets `train` and `test` (a CSV folder per file_id), `quarantine` and `summary` (a
-    JSON record per delivery). A delivery without the label column is refused, and `unreadable`
+    `output` gets `train` and `test` (a CSV folder per file_id), `quarantine`, `label_counts` (every
+    label of every split) and `summary` (a JSON record per delivery, which repeats the counts of its
+    MAX_CLASSES commonest labels). A delivery without the label column is refused, and `unreadable`
     lists those refused for a broken header.
     """
     deliveries = read_deliveries(spark, input_path)
@@ -60,11 +62,12 @@ def prepare_files(
     def write_split(name: str) -> None:
         write_deliveries(Deliveries(new_headers, written.where(f"split = '{name}'")), f"{output}/{name}")
 
-    summary, _ = concurrently(
-        spark,
-        lambda: write_report(_summarize(headers, layouts, tidy, split), f"{output}/summary"),
-        lambda: map_concurrently(spark, write_split, SPLITS),
-    )
+    def report() -> DataFrame:
+        classes = split.groupBy("file_id", "split", "label").agg(*named(row_count="count(*)"))
+        classes = write_report(classes, f"{output}/label_counts")
+        return write_report(_summarize(headers, layouts, tidy, classes), f"{output}/summary")
+
+    summary, _ = concurrently(spark, report, lambda: map_concurrently(spark, write_split, SPLITS))
     return summary
 
 
@@ -108,15 +111,18 @@ def _choose_columns(labelled: DataFrame, headers: DataFrame, spec: TableSpec) ->
     )
 
 
-def _summarize(headers: DataFrame, layouts: DataFrame, tidy: DataFrame, split: DataFrame) -> DataFrame:
+def _summarize(headers: DataFrame, layouts: DataFrame, tidy: DataFrame, classes: DataFrame) -> DataFrame:
     raw = tidy.groupBy("file_id").agg(*named(raw="sum(copies)", repeats="sum(copies - 1)"))
-    per_split = {}
-    for name in SPLITS:
-        entry = f"IF(split = '{name}', struct(label, n), NULL)"
-        per_split[name] = f"sum(IF(split = '{name}', n, 0))"
-        per_split[f"{name}_labels"] = f"map_from_entries(sort_array(collect_list({entry})))"
-    classes = split.groupBy("file_id", "split", "label").agg(*named(n="count(*)"))
-    sizes = classes.groupBy("file_id").agg(*named(**per_split))
+    rows_in = {name: f"sum(IF(split = '{name}', row_count, 0))" for name in SPLITS}
+    sizes = classes.groupBy("file_id").agg(*named(**rows_in))
+    place = f"row_number() {over(['file_id', 'split'], ['row_count DESC', 'label'])}"
+    counts_in = "map_from_entries(sort_array(collect_list(IF(split = '{}', struct(label, row_count), NULL))))".format
+    commonest = (
+        derive(classes, {"place": place})
+        .where(f"place <= {MAX_CLASSES}")
+        .groupBy("file_id")
+        .agg(*named(**{f"{name}_labels": counts_in(name) for name in SPLITS}))
+    )
 
     def shape(rows: str, names: str) -> str:
         return f"IF(label_at >= 0, array(coalesce({rows}, 0), size({names})), NULL)"
@@ -125,6 +131,7 @@ def _summarize(headers: DataFrame, layouts: DataFrame, tidy: DataFrame, split: D
         headers.join(layouts, "file_id", "left")
         .join(raw, "file_id", "left")
         .join(sizes, "file_id", "left")
+        .join(commonest, "file_id", "left")
         .selectExpr(
             "file_id",
             "label_at >= 0 AS prepared",

@@ -15,6 +15,7 @@ from leadlens.jobs.score import score_requests
 from leadlens.jobs.train import train_model
 from leadlens.models.store import current_version, history_folder
 from leadlens.operators.forms import Form, Question
+from leadlens.operators.profiling import MAX_CLASSES
 from leadlens.plans import evaluation, searches
 from leadlens.schema import CSV_SPEC, Field, SchemaError, TableSpec
 from tests.customers import SCHEMA, customers
@@ -123,6 +124,17 @@ def test_each_delivery_is_prepared_into_its_own_csv_files(spark, tmp_path, deliv
     assert run() == [train, test]
 
 
+def test_a_delivery_with_shifted_columns_is_split_whole_and_its_summary_stays_small(spark, tmp_path):
+    (tmp_path / "in").mkdir()
+    write_csv_file(tmp_path / "in" / "shifted.csv", [{"prod_taken": n, "age": n % 2} for n in range(1500)])
+    write_csv_file(tmp_path / "in" / "single.csv", [{"prod_taken": 1, "age": 30}])
+    shifted, single = sorted(prepare_files(spark, str(tmp_path / "in"), str(tmp_path), SPEC).collect())
+    assert (shifted.train_shape, shifted.test_shape) == ([1200, 2], [300, 2])
+    assert (len(shifted.train_labels), len(shifted.test_labels)) == (MAX_CLASSES, 300)
+    assert (single.clean_shape, single.train_shape, single.train_labels) == ([1, 1], [0, 1], {})
+    assert Counter(row["row_count"] for row in json_rows(tmp_path / "label_counts")) == {1: 1501}
+
+
 def test_training_from_csv_writes_all_reports_and_a_model_that_scoring_loads(spark, tmp_path):
     def finite(rows):
         return [row for row in rows if row["income"] != float("inf")]
