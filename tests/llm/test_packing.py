@@ -10,6 +10,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
+from leadlens.llm import tokenizing
 from leadlens.llm.packing import bucket_sequences, decompose, piece_lengths
 from leadlens.llm.tokenizing import TextEncoder, tokenizer_path
 from tests.llm.corpus import prose, table
@@ -32,6 +33,24 @@ def test_encoder_gives_the_ids_of_the_plain_tokenizer(name):
     check()
 
 
+def test_ids_stay_exact_once_the_memory_of_words_is_full(monkeypatch):
+    monkeypatch.setattr(tokenizing, "_REMEMBERED_WORDS", 100)
+    path = tokenizer_path("byte_bpe_50k.json")
+    encoder, plain = TextEncoder(path), Tokenizer.from_file(path)
+    for seed, language in enumerate(["north", "north", "east", "south", "north"]):
+        text = f"{prose(seed, 3000, language)} {'long' * 500}"
+        assert encoder.encode(pa.array([text]))[0].tolist() == plain.encode(text, add_special_tokens=False).ids
+
+
+def test_bytes_that_are_not_utf8_count_as_replacement_characters():
+    path = tokenizer_path("byte_bpe_50k.json")
+    # Corrupted on purpose, for this test.
+    broken = [b"one \xff two\xc3", b"\xa9 three four"]
+    ids, offsets = TextEncoder(path).encode(pa.array(broken).view(pa.string()))
+    expected = Tokenizer.from_file(path).encode_batch([text.decode(errors="replace") for text in broken])
+    assert [ids[start:stop].tolist() for start, stop in pairwise(offsets)] == [encoding.ids for encoding in expected]
+
+
 def test_lengths_are_binary_digits_up_to_the_limit():
     rows, lengths = piece_lengths(np.array([1, 8, 23]), 8)
     assert list(zip(rows, lengths)) == [(0, 1), (1, 8), (2, 8), (2, 8), (2, 4), (2, 2), (2, 1)]
