@@ -12,6 +12,7 @@ from leadlens.operators.evaluation import CLASS_COUNTS, PREDICTED, metrics_of_co
 from leadlens.operators.joins import lookup, salted_join
 from leadlens.operators.profiling import segments
 from leadlens.operators.ranking import RANGE
+from leadlens.operators.search_log import SETTINGS, best_candidates
 from leadlens.runtime import shuffle_width
 
 
@@ -82,3 +83,26 @@ def compare_runs(runs: DataFrame, scores: DataFrame) -> DataFrame:
         .agg(*named(**counts, mean_abs_change="avg(abs(p_now - p_before))"))
     )
     return pairs.join(changes, "run_id", "left").fillna(0, list(counts))
+
+
+def run_overview(runs: DataFrame, candidates: DataFrame, fits: DataFrame, scores: DataFrame) -> DataFrame:
+    """Per run: the size and best score of its search, its test results, and whose priority it changed.
+
+    A run's search has the run's id. The first run promotes and demotes nobody, which is null.
+    """
+    attempts = fits.groupBy("candidate_id").agg(*named(fits="count(*)"))
+    searches = (
+        candidates.join(attempts, "candidate_id", "left")
+        .groupBy(*named(run_id="search_id"))
+        .agg(*named(candidates="count(*)", fits="sum(fits)"))
+    )
+    winners = best_candidates(candidates, fits).selectExpr("search_id AS run_id", "best_cv_f1")
+    tested = ["scored_rows", "buyers", "tp", "fp", "f1_score"]
+    return (
+        runs.join(searches, "run_id", "left")
+        .join(winners, "run_id", "left")
+        .join(score_metrics(scores, ["run_id"]).withColumnRenamed("row_count", "scored_rows"), "run_id", "left")
+        .join(compare_runs(runs, scores), "run_id", "left")
+        .select("run_id", "candidates", "fits", *SETTINGS, "best_cv_f1", *tested, "roc_auc", "promoted", "demoted")
+        .fillna(0, ["candidates", "fits", *tested])
+    )

@@ -5,11 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from leadlens.models.scoring import with_priority
-from leadlens.operators import evaluation, run_history, uncertainty
+from leadlens.operators import calibration, evaluation, run_history, uncertainty
 from leadlens.operators.cleaning import latest_rows, tidy_text
 from leadlens.runtime import scratch_folder
 from leadlens.schema import TEXT_FEATURES
-from leadlens.sources.tables import load_table, write_report
+from leadlens.sources.tables import load_table, write_report, write_table
 
 _RUN = ["run_id"]
 
@@ -98,6 +98,13 @@ def score_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluation.score_calibration(_scores(spark, data_dir), _RUN)
 
 
+def recalibrate_scores(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Learn and store each run's correction from its known outcomes, and apply it to all its scores."""
+    scores = load_table(spark, data_dir, "holdout_scores")
+    mappings = write_table(calibration.fit_mappings(scores), output or scratch_folder(spark, "calibration"))
+    return calibration.apply_mappings(scores.select("score_id", "run_id", "probability"), mappings)
+
+
 def metrics_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each run's metrics per customer category, to find groups that a model serves badly."""
     texts = load_table(spark, data_dir, "prospects").selectExpr("customer_id", "row_no", *TEXT_FEATURES)
@@ -110,6 +117,12 @@ def compare_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_history.compare_runs(load_table(spark, data_dir, "model_runs"), _scores(spark, data_dir))
 
 
+def run_overview(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each run's search, winning settings and test results, and how many priorities it changed."""
+    log = (load_table(spark, data_dir, name) for name in ("model_runs", "search_candidates", "fold_scores"))
+    return run_history.run_overview(*log, _scores(spark, data_dir))
+
+
 def approx_roc_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each run's ROC AUC within guaranteed bounds, without shuffling the scores."""
     return uncertainty.approx_roc_auc(_scores(spark, data_dir), _RUN)

@@ -1,6 +1,7 @@
 """DuckDB SQL for the queries that assess earlier training runs."""
 
 from leadlens.plans.common_sql import CONFUSION_COUNTS, COUNT_METRICS, IS_PROBABILITY, TIDY_PROSPECTS, union
+from leadlens.plans.searches_sql import BEST_CANDIDATES
 from leadlens.schema import TEXT_FEATURES
 
 _USABLE = f"WITH usable AS (FROM holdout_scores WHERE prod_taken IN (0, 1) AND {IS_PROBABILITY})"
@@ -132,3 +133,15 @@ SELECT pairs.run_id, previous_run_id, count(earlier.score_id) AS shared_customer
 FROM pairs LEFT JOIN latest later ON later.run_id = pairs.run_id
 LEFT JOIN latest earlier ON earlier.run_id = previous_run_id AND earlier.customer_id = later.customer_id
 GROUP BY ALL"""
+
+RUN_OVERVIEW = f"""{_RUNS},
+search_sizes AS (
+    SELECT search_id AS run_id, count(DISTINCT candidate_id) AS tried, count(fit_id) AS fitted
+    FROM search_candidates LEFT JOIN fold_scores USING (candidate_id) GROUP BY ALL),
+winners AS (SELECT search_id AS run_id, best_cv_f1 FROM ({BEST_CANDIDATES}))
+SELECT run_id, coalesce(tried, 0) AS candidates, coalesce(fitted, 0) AS fits,
+       n_estimators, max_depth, min_samples_split, min_samples_leaf, max_features, best_cv_f1,
+       coalesce(row_count, 0) AS scored_rows, coalesce(buyers, 0) AS buyers, coalesce(tp, 0) AS tp,
+       coalesce(fp, 0) AS fp, coalesce(f1_score, 0) AS f1_score, roc_auc, promoted, demoted
+FROM model_runs LEFT JOIN search_sizes USING (run_id) LEFT JOIN winners USING (run_id)
+LEFT JOIN runs USING (run_id) LEFT JOIN ({COMPARE_RUNS}) USING (run_id)"""
