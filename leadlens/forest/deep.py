@@ -15,16 +15,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leadlens.forest.examples import Examples
-from leadlens.forest.settings import ForestSettings
+from leadlens.forest.settings import MAX_MODEL_BYTES, ForestSettings
 from leadlens.forest.trees import PAIRS_AT_ONCE, Slots, Trees, grow
+from leadlens.functions.matrices import to_lists, to_matrix
 from leadlens.functions.sql import derive, number_array
 from leadlens.operators.encoding import CATEGORIES, NUMBERS, FeatureEncoder
 from leadlens.runtime import materialize
 from leadlens.sources import files
 
-# No forest is grown that could exceed this, since it is broadcast.
-MAX_MODEL_BYTES = 2**30
-
 _NODE_COLUMNS = "first_tree int, slot array<int>, cut array<smallint>, left array<int>, share array<float>"
 _NODE_BYTES = 14
 _TREES_PER_TASK = 50
@@ -96,15 +94,24 @@ class DeepForest:
         slots = _slots(self.encoder, edges)
 
         def probability(numbers: pa.Array, categories: pa.Array) -> pa.Array:
-            bins = map(np.searchsorted, edges, _matrix(numbers).T)
-            codes = np.column_stack([*bins, _matrix(categories)]).astype(slots.low.dtype, order="C")
-            votes = np.zeros(len(codes))
-            for columns in zip(*(nodes.value[name] for name in Trees._fields)):
-                votes += Trees(*(column.values.to_numpy() for column in columns)).votes(codes, slots)
-            return pa.array(votes / count)
+            codes = _code_matrix(numbers, categories, edges, slots)
+            return pa.array(sum(trees.votes(codes, slots) for trees in _unpacked(nodes.value)) / count)
 
         return encoded.withColumn("probability", F.arrow_udf(probability, "double")(NUMBERS, CATEGORIES))
 
+    def explain(self, encoded: DataFrame) -> DataFrame:
+        """Like `score`, also adding `base_probability` and the `contributions` of the encoder's features."""
+        nodes, edges, count = self._shared_nodes, self.edges, self.settings.n_estimators
+        slots = _slots(self.encoder, edges)
+        base = sum(trees.share[: trees.roots].sum(dtype=float) for trees in _unpacked(self.nodes)) / count
+
+        def contributions(numbers: pa.Array, categories: pa.Array) -> pa.Array:
+            codes = _code_matrix(numbers, categories, edges, slots)
+            return to_lists(sum(trees.contributions(codes, slots) for trees in _unpacked(nodes.value)) / count)
+
+        explained = F.arrow_udf(contributions, "array<double>")(NUMBERS, CATEGORIES)
+        return self.score(encoded).withColumns({"base_probability": F.lit(float(base)), "contributions": explained})
+
     def release(self) -> None:
         """Free the broadcast, after which the results of earlier calls to `score` cannot be computed."""
         if shared := self.__dict__.pop("_shared_nodes", None):
@@ -136,8 +143,14 @@ def _slots(encoder: FeatureEncoder, edges: Sequence[Sequence[float]]) -> Slots:
     return Slots.of([len(own) for own in edges], [text.size for text in encoder.texts])
 
 
-def _matrix(rows: pa.Array) -> np.ndarray:
-    return rows.flatten().to_numpy().reshape(len(rows), -1)
+def _code_matrix(numbers: pa.Array, categories: pa.Array, edges: Sequence[Sequence[float]], slots: Slots) -> np.ndarray:
+    bins = map(np.searchsorted, edges, to_matrix(numbers).T)
+    return np.column_stack([*bins, to_matrix(categories)]).astype(slots.low.dtype, order="C")
+
+
+def _unpacked(nodes: pa.Table) -> Iterator[Trees]:
+    for columns in zip(*(nodes[name] for name in Trees._fields)):
+        yield Trees(*(column.values.to_numpy() for column in columns))
 
 
 def _grow_task(
@@ -149,7 +162,7 @@ def _grow_task(
         return
     first_tree = batches[0]["first_tree"][0].as_py()
     labels = np.concatenate([batch["label"] for batch in batches])
-    codes, draws = (np.concatenate([_matrix(batch[name]) for batch in batches]) for name in ("codes", "draws"))
+    codes, draws = (np.concatenate([to_matrix(batch[name]) for batch in batches]) for name in ("codes", "draws"))
     codes, step = codes.astype(slots.low.dtype), math.ceil(PAIRS_AT_ONCE / len(labels))
     for tree in range(0, draws.shape[1], step):
         random = np.random.default_rng([seed % 2**64, first_tree + tree])

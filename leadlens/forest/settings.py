@@ -11,6 +11,9 @@ import numpy as np
 
 from leadlens.schema import SEED
 
+# No forest is grown or explained that could exceed this, since it is broadcast.
+MAX_MODEL_BYTES = 2**30
+
 
 @dataclass(frozen=True)
 class ForestSettings:

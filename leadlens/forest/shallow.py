@@ -4,15 +4,23 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from statistics import fmean
 
+import numpy as np
+import pandas as pd
+import pyarrow as pa
 from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from leadlens.forest.examples import Examples
-from leadlens.forest.settings import ForestSettings
+from leadlens.forest.settings import MAX_MODEL_BYTES, ForestSettings
+from leadlens.functions.matrices import to_lists, to_matrix
+from leadlens.functions.scores import ratio
 from leadlens.functions.sql import literal
 from leadlens.operators.encoding import FeatureEncoder
+from leadlens.runtime import temporary_folder
 from leadlens.sources import files
 
 _TWO_CLASSES = {"ml_attr": {"type": "nominal", "num_vals": 2}}
@@ -62,6 +70,28 @@ class ShallowForest:
         probability = sum(vector_to_array(name)[1] for name in columns) / len(columns)
         return scored.withColumn("probability", probability).drop("_features", *columns)
 
+    def explain(self, encoded: DataFrame) -> DataFrame:
+        """Like `score`, also adding `base_probability` and the `contributions` of the encoder's features.
+
+        A leaf fixes the path to it, so MLlib names each row's leaves and their contributions are looked up.
+        """
+        spark = encoded.sparkSession
+        if sum(part.totalNumNodes for part in self.parts) * len(self.encoder.names) * 8 > MAX_MODEL_BYTES:
+            raise ValueError(f"Explaining this forest could take more than {MAX_MODEL_BYTES} bytes.")
+        trees = (tree for part in self.parts for tree in _node_tables(spark, part))
+        roots, tables = zip(*(_leaf_contributions(tree, self.encoder) for tree in trees))
+        shared = spark.sparkContext.broadcast(tables)
+
+        def contributions(leaves: pa.Array) -> pa.Array:
+            reached = to_matrix(leaves).astype(np.intp).T
+            return to_lists(sum(table[leaf] for table, leaf in zip(shared.value, reached)) / len(reached))
+
+        columns = [f"_leaves{number}" for number in range(len(self.parts))]
+        tracing = ShallowForest([part.copy().setLeafCol(name) for part, name in zip(self.parts, columns)], self.encoder)
+        explained = F.arrow_udf(contributions, "array<double>")(F.concat(*map(vector_to_array, columns)))
+        added = {"base_probability": F.lit(fmean(roots)), "contributions": explained}
+        return tracing.score(encoded).withColumns(added).drop(*columns)
+
     def save(self, path: str) -> None:
         """Write each part in MLlib's format."""
         for number, part in enumerate(self.parts):
@@ -72,3 +102,30 @@ class ShallowForest:
         """Read what `save` wrote."""
         reader = RandomForestClassificationModel.read().session(spark)
         return cls([reader.load(f"{path}/part={n}") for n in files.numbered_folders(spark, path, "part")], encoder)
+
+
+def _node_tables(spark: SparkSession, forest: RandomForestClassificationModel) -> list[pd.DataFrame]:
+    """Each tree's nodes in preorder. MLlib shows them to Python only in a saved model."""
+    with temporary_folder(spark, "forest") as folder:
+        forest.save(f"{folder}/model")
+        nodes = spark.read.parquet(f"{folder}/model/data").selectExpr(
+            "treeID AS tree",
+            "nodeData.id",
+            "nodeData.leftChild AS left",
+            "nodeData.rightChild AS right",
+            "nodeData.split.featureIndex AS slot",
+            f"{ratio('nodeData.impurityStats[1]', 'nodeData.impurityStats[0] + nodeData.impurityStats[1]')} AS share",
+        )
+        return [tree.sort_values("id") for _, tree in nodes.toArrow().to_pandas().groupby("tree")]
+
+
+def _leaf_contributions(tree: pd.DataFrame, encoder: FeatureEncoder) -> tuple[float, np.ndarray]:
+    """The root's share of buyers, and per leaf and feature how the splits above the leaf changed it."""
+    widths = [*[1] * len(encoder.numbers), *(text.size for text in encoder.texts)]
+    feature_of = np.arange(len(widths)).repeat(widths)
+    share, paths = tree["share"].to_numpy(), np.zeros((len(tree), len(widths)))
+    for fork in tree[tree["left"] >= 0].itertuples():
+        for child in (fork.left, fork.right):
+            paths[child] = paths[fork.id]
+            paths[child, feature_of[fork.slot]] += share[child] - share[fork.id]
+    return share[0], paths[tree["left"] < 0]

@@ -50,10 +50,14 @@ class Trees(NamedTuple):
     left: np.ndarray
     share: np.ndarray
 
+    @property
+    def roots(self) -> int:
+        """The number of trees."""
+        return len(self.left) - 2 * np.count_nonzero(self.left)
+
     def votes(self, codes: np.ndarray, slots: Slots) -> np.ndarray:
         """Per row of `codes`, the sum of the shares of the leaves that it reaches."""
-        is_fork = self.left > 0
-        roots = len(is_fork) - 2 * np.count_nonzero(is_fork)
+        is_fork, roots = self.left > 0, self.roots
         # A leaf leads to itself, so that finished rows need not be weeded out at every level.
         left = np.where(is_fork, self.left, np.arange(len(is_fork)))
         cut = np.where(is_fork, self.cut.astype(codes.dtype), np.iinfo(codes.dtype).max)
@@ -70,6 +74,20 @@ class Trees(NamedTuple):
             node, offset, walking = (_pick(values, going_on) for values in (node, offset, walking))
         return _pick(self.share, leaves).reshape(roots, -1).sum(axis=0, dtype=np.float64)
 
+    def contributions(self, codes: np.ndarray, slots: Slots) -> np.ndarray:
+        """Per row and column of `codes`, the summed changes in share at the row's splits on that column."""
+        share, sums = self.share.astype(np.float64), np.zeros(codes.size)
+        node = np.arange(self.roots).repeat(len(codes))
+        offset = np.tile(np.arange(0, codes.size, codes.shape[1]), self.roots)
+        while (at_fork := self.left[node] > 0).any():
+            node, offset = node[at_fork], offset[at_fork]
+            slot = self.slot[node]
+            cell = offset + slots.column[slot]
+            child = self.left[node] + (_pick(codes, cell) - slots.low[slot] > self.cut[node])
+            sums += np.bincount(cell, share[child] - share[node], codes.size)
+            node = child
+        return sums.reshape(codes.shape)
+
 
 def grow(
     codes: np.ndarray,

@@ -56,6 +56,15 @@ class PurchaseModel:
         """Add `probability`, which is never null, to rows that have the model's features."""
         return self.forest.score(self.encoder.encode(df)).drop(NUMBERS, CATEGORIES)
 
+    def explain(self, df: DataFrame) -> DataFrame:
+        """Add `probability`, and split it into `base_probability` and `contributions`, one per encoder name.
+
+        A node's value is the weighted share of buyers among its training rows. The base is the mean
+        value of the roots. A feature contributes the changes in value at the splits on it along the
+        row's path, averaged over the trees.
+        """
+        return self.forest.explain(self.encoder.encode(df)).drop(NUMBERS, CATEGORIES)
+
     def save(self, spark: SparkSession, path: str) -> None:
         """Write everything that `load` needs to a new folder at `path`."""
         self.forest.save(f"{path}/forest")

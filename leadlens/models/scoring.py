@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from leadlens.functions import scores
-from leadlens.functions.sql import derive, literal, over, quoted
+from leadlens.functions.sql import derive, literal, over, quoted, stacked
 from leadlens.models.purchase_model import PurchaseModel
 from leadlens.operators.cleaning import latest_rows, tidy_text
 from leadlens.operators.ranking import with_ranges, with_row_numbers
@@ -61,6 +61,14 @@ def call_list(customers: DataFrame, model: PurchaseModel) -> DataFrame:
     )
 
 
+def explain_scores(customers: DataFrame, model: PurchaseModel, features: Sequence[str]) -> DataFrame:
+    """Per customer and feature, its contribution to the probability; 0 for one that the model never uses."""
+    places = {name: f"contributions[{place}]" for place, name in enumerate(model.encoder.names)}
+    each = stacked({name: [places.get(name, "0D")] for name in features}, "column_name", "contribution")
+    explained = model.explain(customers).selectExpr("customer_id", "probability", "base_probability", each)
+    return explained.select("customer_id", "column_name", "probability", "base_probability", "contribution")
+
+
 def what_if_products(customers: DataFrame, model: PurchaseModel, products: Sequence[str]) -> DataFrame:
     """Each customer's probability under every product; is_best marks the first of the highest."""
     offers = customers.drop("product_pitched").selectExpr(

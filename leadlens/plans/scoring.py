@@ -20,6 +20,12 @@ def _undecided(spark: SparkSession, data_dir: str, features: tuple[str, ...]) ->
     return scoring.undecided_customers(prospects.selectExpr("customer_id", "row_no", LABEL, *features))
 
 
+def _pre_contact_model(spark: SparkSession, data_dir: str) -> PurchaseModel:
+    train = load_table(spark, data_dir, "train_leads")
+    roles = select_features(train, exclude=["lead_id", LABEL, *PITCH_FEATURES])
+    return PurchaseModel.fit(TrainingSet.of(train, roles))
+
+
 def batch_score(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every distinct request's probability and priority, whether or not it keeps the form's rules."""
     requests = load_table(spark, data_dir, "score_requests").selectExpr("request_id", *FEATURES).distinct()
@@ -37,13 +43,16 @@ def batch_score_requests(spark: SparkSession, data_dir: str, output: str | None
 
 def pre_contact_call_list(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store and return the undecided customers in call order, judged without any pitch feature."""
-    train = load_table(spark, data_dir, "train_leads")
-    roles = select_features(train, exclude=["lead_id", LABEL, *PITCH_FEATURES])
-    model = PurchaseModel.fit(TrainingSet.of(train, roles))
-    calls = scoring.call_list(_undecided(spark, data_dir, PRE_CONTACT_FEATURES), model)
+    calls = scoring.call_list(_undecided(spark, data_dir, PRE_CONTACT_FEATURES), _pre_contact_model(spark, data_dir))
     return write_table(calls, output or scratch_folder(spark, "call-list"))
 
 
+def explain_call_list(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Why each customer on the call list got their score: one contribution per feature."""
+    customers = _undecided(spark, data_dir, PRE_CONTACT_FEATURES)
+    return scoring.explain_scores(customers, _pre_contact_model(spark, data_dir), PRE_CONTACT_FEATURES)
+
+
 def what_if_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every undecided customer scored under each product, with the most promising one marked."""
     customers = _undecided(spark, data_dir, FEATURES)
