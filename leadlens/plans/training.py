@@ -8,14 +8,15 @@ from leadlens.forest.examples import TrainingSet, labelled_rows
 from leadlens.forest.settings import PRODUCTION, draw_candidates
 from leadlens.functions.scores import prediction
 from leadlens.jobs.retrain import Retraining
-from leadlens.jobs.train import train_model
+from leadlens.jobs.train import train_model, train_next_run
 from leadlens.models import inspection, tuning, validation
 from leadlens.models.purchase_model import PurchaseModel
-from leadlens.models.store import load_model, publish_model
+from leadlens.models.store import history_folder, load_model, publish_model
 from leadlens.operators.encoding import STANDARD_ROLES
+from leadlens.plans.evaluation import run_overview
 from leadlens.plans.inputs import fit_compact_model
 from leadlens.runtime import concurrently, scratch_folder
-from leadlens.schema import FEATURES, LABEL, PRE_CONTACT_FEATURES
+from leadlens.schema import FEATURES, LABEL, PITCH_FEATURES, PRE_CONTACT_FEATURES
 from leadlens.sources.csv import write_csv
 from leadlens.sources.tables import (
     LEAD_COLUMNS,
@@ -27,6 +28,7 @@ from leadlens.sources.tables import (
 )
 
 _PREDICTION = f"{prediction('probability')} AS prediction"
+_LEADS_AS_CSV = {"row_id": "lead_id", "schema": LEAD_COLUMNS, "multi_line": True}
 
 
 def _train(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,6 +39,15 @@ def _test(spark: SparkSession, data_dir: str) -> DataFrame:
     return load_table(spark, data_dir, "test_leads")
 
 
+def _exported(spark: SparkSession, data_dir: str, folder: str) -> tuple[str, str]:
+    """Write both splits as CSV under `folder`, and return their paths."""
+    train, test = f"{folder}/train", f"{folder}/test"
+    concurrently(
+        spark, lambda: write_csv(_train(spark, data_dir), train), lambda: write_csv(_test(spark, data_dir), test)
+    )
+    return train, test
+
+
 def _reloaded(spark: SparkSession, model: PurchaseModel, store: str | None) -> PurchaseModel:
     """Publish `model`, replacing the store's current one, and load it from the stored files."""
     store = store or scratch_folder(spark, "models")
@@ -127,11 +138,8 @@ def grow_forest_until_stable(spark: SparkSession, data_dir: str, output: str | N
 def train_tuned_model(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Hand both splits to the training job as CSV; one row with the winner and its test metrics."""
     folder = output or scratch_folder(spark, "training")
-    train, test, reports, store = (f"{folder}/{name}" for name in ("train", "test", "reports", "models"))
-    concurrently(
-        spark, lambda: write_csv(_train(spark, data_dir), train), lambda: write_csv(_test(spark, data_dir), test)
-    )
-    summary = train_model(spark, train, test, reports, store, row_id="lead_id", schema=LEAD_COLUMNS, multi_line=True)
+    train, test = _exported(spark, data_dir, folder)
+    summary = train_model(spark, train, test, f"{folder}/reports", f"{folder}/models", **_LEADS_AS_CSV)
     return summary_frame(
         spark,
         [summary],
@@ -141,6 +149,18 @@ def train_tuned_model(spark: SparkSession, data_dir: str, output: str | None = N
     )
 
 
+def train_run_history(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Log a tuned run with the pitch features and one without; compare all runs from the log alone.
+
+    `output` is a model store. If it holds runs already, they stay and these two are added.
+    """
+    store = output or scratch_folder(spark, "models")
+    train, test = _exported(spark, data_dir, scratch_folder(spark, "splits"))
+    for left_out in ((), PITCH_FEATURES):
+        train_next_run(spark, train, test, store, exclude=left_out, **_LEADS_AS_CSV)
+    return run_overview(spark, history_folder(store))
+
+
 def retrain_end_to_end(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Register, prepare and train on the raw table and publish the model; one summary row."""
     folder = output or scratch_folder(spark, "retraining")

@@ -2,6 +2,7 @@
 
 import json
 from collections import Counter
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
@@ -12,12 +13,13 @@ from leadlens.jobs.prepare import clean_table, prepare_table
 from leadlens.jobs.prepare_files import prepare_files
 from leadlens.jobs.register import register_files, register_table
 from leadlens.jobs.score import score_requests
-from leadlens.jobs.train import train_model
-from leadlens.models.store import current_version, history_folder
+from leadlens.jobs.train import train_model, train_next_run
+from leadlens.models.store import current_version, history_folder, load_model, reports_folder
 from leadlens.operators.forms import Form, Question
 from leadlens.operators.profiling import MAX_CLASSES
 from leadlens.plans import evaluation, searches
 from leadlens.schema import CSV_SPEC, Field, SchemaError, TableSpec
+from leadlens.sources.tables import load_table
 from tests.customers import SCHEMA, customers
 from tests.support import csv_rows, json_rows, tuples, write_csv_file, write_rows
 
@@ -183,6 +185,38 @@ def test_training_from_csv_writes_all_reports_and_a_model_that_scoring_loads(spa
     assert tuples(searches.best_candidates(spark, history).select("search_id", "n_estimators")) == [(1, 12), (2, 1)]
 
 
+def test_a_later_run_leaves_the_log_of_earlier_ones_unchanged(spark, tmp_path):
+    train, test = (write_csv_file(tmp_path / f"{seed}.csv", customers(300, seed)) for seed in (0, 1))
+    store = tmp_path / "models"
+    options = {"row_id": "id", "schema": SCHEMA, "candidates": CANDIDATES}
+
+    def stored():
+        return {path: path.read_bytes() for path in store.rglob("*") if path.is_file()}
+
+    first = train_next_run(spark, train, test, str(store), **options)
+    after_first = stored()
+    with pytest.raises(SchemaError, match="pasport"):
+        train_next_run(spark, train, test, str(store), exclude=["pasport"], **options)
+    second = train_next_run(spark, train, test, str(store), exclude=["passport"], **options)
+    assert after_first.items() < stored().items()
+    assert "passport" not in load_model(spark, str(store)).encoder.names
+
+    history = history_folder(str(store))
+    for name, size in {"model_runs": 2, "search_candidates": 4, "fold_scores": 12, "holdout_scores": 600}.items():
+        ids = [row[0] for row in load_table(spark, history, name).collect()]
+        assert len(ids) == len(set(ids)) == size
+    logged = sorted(evaluation.run_overview(spark, history).collect())
+    for row, summary in zip(logged, (first, second), strict=True):
+        shared = ("n_estimators", "best_cv_f1", "tp", "fp", "f1_score", "roc_auc")
+        assert [row[name] for name in shared] == pytest.approx([summary[name] for name in shared])
+        kept = Path(reports_folder(str(store), row.run_id))
+        assert json.loads((kept / "metrics.json").read_text()).items() <= summary.items()
+        assert len(csv_rows(kept / "cv_results")) == row.candidates == row.fits / 3
+    assert logged[0].promoted is None
+    assert logged[1].promoted - logged[1].demoted == second["tp"] + second["fp"] - first["tp"] - first["fp"]
+    assert searches.cv_results(spark, history).count() == 2 * evaluation.evaluation_reports(spark, history).count() == 4
+
+
 def test_retraining_resumes_after_a_failure_and_publishes_only_when_complete(spark, tmp_path, raw_path, monkeypatch):
     store = str(tmp_path / "models")
     job = retrain.Retraining(spark, raw_path, str(tmp_path / "run"), store, SPEC, CANDIDATES)
