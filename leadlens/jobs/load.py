@@ -2,13 +2,22 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
+from leadlens.functions.sql import named
 from leadlens.operators import parsing
-from leadlens.runtime import concurrently
-from leadlens.schema import CSV_SPEC
-from leadlens.sources.deliveries import Deliveries
-from leadlens.sources.tables import write_table
+from leadlens.runtime import concurrently, materialize
+from leadlens.schema import CSV_SPEC, LABEL, SchemaError
+from leadlens.sources.deliveries import Deliveries, read_deliveries
+from leadlens.sources.tables import write_report, write_table
+
+_IS_SOUND = "status = 'loaded'"
+_VERDICT = ("file_id", "status", "error_line", "error_reason")
+_COMPLAINTS = {
+    "unreadable": "{file_id} has a header with bad quoting or a name twice.",
+    "broken": "{file_id} is broken at line {error_line}: {error_reason}.",
+    "missing_columns": "{file_id} lacks required columns: {missing_columns}.",
+}
 
 
 def load_records(deliveries: Deliveries, output: str) -> DataFrame:
@@ -24,3 +33,55 @@ def load_records(deliveries: Deliveries, output: str) -> DataFrame:
         lambda: write_table(parsing.malformed_lines(lines), f"{output}/quarantine"),
     )
     return records
+
+
+def load_sound_files(spark: SparkSession, input_path: str, output: str) -> DataFrame:
+    """Load each delivery under `input_path` whole or not at all; return its status, rows and buyers.
+
+    The status is the first that applies: 'unreadable' for a header with bad quoting or a name twice,
+    'broken' for a malformed line (the first is at error_line), 'missing_columns', or else 'loaded'.
+    Under `output`, this replaces the JSON list `refused` and the table `records`, which holds the
+    required columns of the loaded files, typed as in `load_records`, with each row's file and line.
+    """
+    deliveries = read_deliveries(spark, input_path)
+    return _merge(deliveries.lines, _judge(deliveries), output)
+
+
+def load_or_fail(spark: SparkSession, input_path: str, output: str) -> DataFrame:
+    """Like `load_sound_files`, but raise `SchemaError` and write nothing if any delivery is refused."""
+    deliveries = read_deliveries(spark, input_path)
+    verdicts = _judge(deliveries)
+    if verdicts.isEmpty():
+        raise SchemaError(f"{input_path} is empty.")
+    if refused := verdicts.where(f"NOT {_IS_SOUND}").orderBy("file_id").first():
+        raise SchemaError(_COMPLAINTS[refused.status].format(**refused.asDict()))
+    return _merge(deliveries.lines, verdicts, output)
+
+
+def _judge(deliveries: Deliveries) -> DataFrame:
+    """Per delivery: its verdict, and the names and missing_columns of its header."""
+    delivered = materialize(deliveries.headers)
+    headers = parsing.check_headers(parsing.parse_headers(delivered), CSV_SPEC.required)
+    faults = (
+        parsing.malformed_lines(parsing.classify_lines(deliveries.lines, headers))
+        .groupBy("file_id")
+        .agg(*named(error_line="min(line_no)", error_reason="min_by(reason, line_no)"))
+    )
+    status = """CASE WHEN names IS NULL THEN 'unreadable'
+                     WHEN error_line IS NOT NULL THEN 'broken'
+                     WHEN NOT admitted THEN 'missing_columns'
+                     ELSE 'loaded' END"""
+    judged = delivered.join(headers, "file_id", "left").join(faults, "file_id", "left")
+    return materialize(judged.selectExpr("*", f"{status} AS status").select(*_VERDICT, "missing_columns", "names"))
+
+
+def _merge(lines: DataFrame, verdicts: DataFrame, output: str) -> DataFrame:
+    sound = parsing.with_positions(verdicts.where(_IS_SOUND).select("file_id", "names"), CSV_SPEC.required)
+    records, _ = concurrently(
+        lines.sparkSession,
+        lambda: write_table(parsing.typed_records(parsing.classify_lines(lines, sound)), f"{output}/records"),
+        lambda: write_report(verdicts.where(f"NOT {_IS_SOUND}").drop("names"), f"{output}/refused"),
+    )
+    counts = {"loaded_rows": "count(*)", "buyers": f"count_if({LABEL} = 1)"}
+    loaded = records.groupBy("file_id").agg(*named(**counts))
+    return verdicts.select(*_VERDICT).join(loaded, "file_id", "left").fillna(0, list(counts))

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from leadlens.functions.csv_line import join_fields
+from leadlens.functions.numbers import decimal_to_double
 from leadlens.functions.sql import derive, literal, named, one_of, over
 from leadlens.functions.text import recoded, stripped
 from leadlens.jobs.prepare import SPLITS
@@ -19,14 +20,20 @@ from leadlens.sources.tables import write_report, write_table
 
 
 def prepare_files(
-    spark: SparkSession, input_path: str, output: str, spec: TableSpec = CSV_SPEC, seed: int = SEED
+    spark: SparkSession,
+    input_path: str,
+    output: str,
+    spec: TableSpec = CSV_SPEC,
+    seed: int = SEED,
+    binary_label: bool = False,
 ) -> DataFrame:
     """Clean, prune and split each delivery under `input_path` on its own, and return the summary.
 
     `output` gets `train` and `test` (a CSV folder per file_id), `quarantine`, `label_counts` (every
     label of every split) and `summary` (a JSON record per delivery, which repeats the counts of its
     MAX_CLASSES commonest labels). A delivery without the label column is refused, and `unreadable`
-    lists those refused for a broken header.
+    lists those refused for a broken header. With `binary_label`, labels other than the numbers 0
+    and 1 count as missing.
     """
     deliveries = read_deliveries(spark, input_path)
     headers = parsing.parse_headers(deliveries.headers)
@@ -37,7 +44,7 @@ def prepare_files(
 
     def clean() -> DataFrame:
         distinct = parsing.distinct_records(records, parsing.profile_columns(records, accepted))
-        return materialize(_tidy(with_shuffle_order(distinct, ["fields"], seed), accepted, spec))
+        return materialize(_tidy(with_shuffle_order(distinct, ["fields"], seed), accepted, spec, binary_label))
 
     tidy, *_ = concurrently(
         spark,
@@ -71,7 +78,7 @@ def prepare_files(
     return summary
 
 
-def _tidy(distinct: DataFrame, headers: DataFrame, spec: TableSpec) -> DataFrame:
+def _tidy(distinct: DataFrame, headers: DataFrame, spec: TableSpec, binary_label: bool) -> DataFrame:
     """Strip and recode the fields, and copy out the label. Gaps become null; blank text does not."""
     recodings = " ".join(f"WHEN {literal(n)} THEN {recoded('f', s)}" for n, s in spec.synonyms.items())
     fields = f"transform(fields, f -> IF(f = '', NULL, {stripped('f')}))"
@@ -80,7 +87,10 @@ def _tidy(distinct: DataFrame, headers: DataFrame, spec: TableSpec) -> DataFrame
     tidy = lookup(distinct, headers, ["file_id"]).selectExpr(
         "file_id", "copies", *SHUFFLE_ORDER, "label_at", f"{fields} AS fields"
     )
-    return tidy.selectExpr("* EXCEPT (label_at)", "fields[label_at] AS label")
+    label = "fields[label_at]"
+    if binary_label:
+        label = f"CASE {decimal_to_double(label)} WHEN 0 THEN '0' WHEN 1 THEN '1' END"
+    return tidy.selectExpr("* EXCEPT (label_at)", f"{label} AS label")
 
 
 def _choose_columns(labelled: DataFrame, headers: DataFrame, spec: TableSpec) -> DataFrame:

@@ -77,7 +77,7 @@ def stage_lines(classified: DataFrame) -> DataFrame:
 
 def _origin(lines: DataFrame) -> list[str]:
     """The columns that trace a line to where it came from."""
-    return [name for name in ("line_id", "file_id", "source_file") if name in lines.columns]
+    return [name for name in ("line_id", "file_id", "source_file", "line_no") if name in lines.columns]
 
 
 def malformed_lines(classified: DataFrame) -> DataFrame:

@@ -5,12 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from leadlens.functions.sql import derive
-from leadlens.jobs.load import load_records
+from leadlens.jobs.load import load_records, load_sound_files
 from leadlens.jobs.prepare_files import prepare_files
 from leadlens.jobs.register import register_files
+from leadlens.jobs.train_files import train_files
 from leadlens.operators import parsing
 from leadlens.runtime import scratch_folder, spread
-from leadlens.sources.deliveries import Deliveries, write_deliveries
+from leadlens.sources.deliveries import Deliveries, write_deliveries_in_order
 from leadlens.sources.tables import load_table, write_table
 
 
@@ -31,10 +32,10 @@ def _column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _exported(spark: SparkSession, data_dir: str) -> str:
-    """A folder that holds the deliveries as CSV files."""
+    """A folder that holds the deliveries as CSV files, each with its lines in order."""
     folder = scratch_folder(spark, "deliveries")
     tables = (load_table(spark, data_dir, name) for name in ("csv_files", "csv_lines"))
-    write_deliveries(Deliveries(*tables), folder)
+    write_deliveries_in_order(Deliveries(*tables), folder)
     return folder
 
 
@@ -61,6 +62,27 @@ def prepare_csv_files(spark: SparkSession, data_dir: str, output: str | None = N
     )
 
 
+def train_branch_models(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Train, evaluate and store a model for each file, on whatever columns and types it has."""
+    summary = train_files(spark, _exported(spark, data_dir), output or scratch_folder(spark, "branch-models"))
+    return summary.selectExpr(
+        "bigint(file_id) AS file_id",
+        "trained",
+        "array_join(numeric_features, ',') AS numeric_features",
+        "array_join(text_features, ',') AS text_features",
+        "training_rows",
+        "testing_rows",
+        "f1_score",
+        "roc_auc",
+    )
+
+
+def strict_csv_load(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Merge the sound files into one table by column name; refuse the others whole, saying where they break."""
+    summary = load_sound_files(spark, _exported(spark, data_dir), output or scratch_folder(spark, "loaded"))
+    return derive(summary, {"file_id": "bigint(file_id)"})
+
+
 def csv_scan(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Load the records of all files, whatever their headers, into one stored, typed table."""
     return load_records(_deliveries(spark, data_dir), output or scratch_folder(spark, "records"))

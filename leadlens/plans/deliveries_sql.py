@@ -101,6 +101,22 @@ _TYPED_FIELDS = ", ".join(
 )
 CSV_SCAN = f"{PARSED_LINES} SELECT line_id, file_id, {_TYPED_FIELDS} FROM cells GROUP BY line_id, file_id"
 
+STRICT_CSV_LOAD = f"""{PARSED_LINES},
+faults AS (
+    SELECT file_id, min(line_no) AS error_line, arg_min(kind, line_no) AS error_reason
+    FROM (SELECT *, 1 + row_number() OVER (PARTITION BY file_id ORDER BY line_id) AS line_no FROM lines)
+    WHERE kind IN ('bad_quoting', 'too_many_fields') GROUP BY ALL),
+counts AS (
+    SELECT file_id, count(*) AS records, count(*) FILTER (num = 1) AS ones
+    FROM cells WHERE column_name = 'ProdTaken' GROUP BY ALL)
+SELECT file_id,
+       CASE WHEN names IS NULL THEN 'unreadable' WHEN error_line IS NOT NULL THEN 'broken'
+            WHEN NOT admitted THEN 'missing_columns' ELSE 'loaded' END AS status,
+       error_line, error_reason,
+       if(status = 'loaded', coalesce(records, 0), 0) AS loaded_rows,
+       if(status = 'loaded', coalesce(ones, 0), 0) AS buyers
+FROM csv_files LEFT JOIN files USING (file_id) LEFT JOIN faults USING (file_id) LEFT JOIN counts USING (file_id)"""
+
 CSV_QUARANTINE = f"""{PARSED_LINES},
 spoiled AS (
     SELECT line_id, string_agg(column_name, ',' ORDER BY column_no) AS bad_columns

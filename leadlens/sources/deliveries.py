@@ -7,8 +7,9 @@ from urllib.parse import urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
 
-from leadlens.functions.sql import derive, literal, named
+from leadlens.functions.sql import derive, literal, named, over
 from leadlens.operators.joins import lookup
+from leadlens.operators.ranking import RANGE, with_ranges
 from leadlens.runtime import materialize, shuffle_width, stage
 from leadlens.sources import files
 
@@ -34,22 +35,46 @@ def write_deliveries(deliveries: Deliveries, path: str, part_lines: int = LINES_
     Within a part, lines are in line_id order.
     """
     headers, lines = deliveries
-    small_parts = f"least(ceil(count(*) / {LINES_PER_SMALL_PART}), {shuffle_width(lines.sparkSession)})"
-    sizes = lines.groupBy("file_id").agg(*named(parts=f"greatest({small_parts}, ceil(count(*) / {part_lines}))"))
+    sizes = lines.groupBy("file_id").agg(*named(parts=_part_count(lines.sparkSession, "count(*)", part_lines)))
     layout = materialize(headers.join(sizes, "file_id", "left").fillna({"parts": 1}))
-    first_lines = layout.selectExpr(
+    dealt = lookup(lines, layout.select("file_id", "parts"), ["file_id"], "inner")
+    parts = derive(layout, {"part": "explode(sequence(0, parts - 1))"})
+    _write_parts(parts, derive(dealt, {"part": "pmod(xxhash64(line_id), parts)"}), path)
+
+
+def write_deliveries_in_order(deliveries: Deliveries, path: str, part_lines: int = LINES_PER_PART) -> None:
+    """Like `write_deliveries`, but each part continues the one before it, so every line keeps its line_no.
+
+    This takes one more pass, over line_id, and makes parts of only roughly equal size.
+    """
+    headers, ranged = deliveries.headers, with_ranges(deliveries.lines, ["line_id"])
+    total, before = f"sum(size) {over(['file_id'])}", f"sum(size) {over(['file_id'], [RANGE])} - size"
+    part = f"floor(({before}) / {total} * {_part_count(ranged.sparkSession, total, part_lines)})"
+    sizes = ranged.groupBy("file_id", RANGE).agg(*named(size="count(*)"))
+    ranges = materialize(sizes.join(headers, "file_id", "semi").selectExpr("file_id", RANGE, f"{part} AS part"))
+    parts = headers.join(ranges.select("file_id", "part").distinct(), "file_id", "left").fillna({"part": 0})
+    _write_parts(parts, lookup(ranged, ranges, ["file_id", RANGE], "inner"), path)
+
+
+def _part_count(spark: SparkSession, lines: str, part_lines: int) -> str:
+    """SQL for the number of parts of a delivery with so many `lines`."""
+    small_parts = f"least(ceil({lines} / {LINES_PER_SMALL_PART}), {shuffle_width(spark)})"
+    return f"greatest({small_parts}, ceil({lines} / {part_lines}))"
+
+
+def _write_parts(parts: DataFrame, lines: DataFrame, path: str) -> None:
+    """Write a file for each file_id and part: its header_text, and then its lines."""
+    first_lines = parts.selectExpr(
         "file_id",
-        "explode(sequence(0, parts - 1)) AS part",
+        "part",
         "bigint(NULL) AS line_id",
         f"IF(startswith(header_text, {_BOM}), concat({_BOM}, header_text), header_text) AS line_text",
     )
-    later_lines = lookup(lines, layout.select("file_id", "parts"), ["file_id"], "inner").selectExpr(
-        "file_id", "pmod(xxhash64(line_id), parts) AS part", "line_id", "line_text"
-    )
     # The writer keeps this order only if it has no reason to sort again, and it would re-sort
     # by a nullable text column in order to map empty names to null.
+    names = {"file_id": "coalesce(string(file_id), '')", "part": "coalesce(lpad(part, 8, '0'), '')"}
     ordered = (
-        derive(first_lines.unionByName(later_lines), {"file_id": "coalesce(string(file_id), '')"})
+        derive(first_lines.union(lines.select(*first_lines.columns)), names)
         .repartition("file_id", "part")
         .sortWithinPartitions("file_id", "part", "line_id")
     )
@@ -61,7 +86,8 @@ def read_deliveries(spark: SparkSession, path: str) -> Deliveries:
 
     file_id is the name of that file or sub-folder, less a leading `file_id=`. Large files are
     read in splits. The parts of one delivery must share their header. Each line also has its
-    `source_file`, and its line_id is its line number there, the header being line 1.
+    `source_file`, and its line_id is its line number there, the header being line 1. Its `line_no`
+    counts through the whole delivery, as if the parts were joined in name order under one header.
     """
     files.require(spark, path, "delivery")
     scan = spark.read.text(path, lineSep="\n", recursiveFileLookup=True).selectExpr(
@@ -73,14 +99,15 @@ def read_deliveries(spark: SparkSession, path: str) -> Deliveries:
     # Places are consecutive within a split, and must not change if a task runs again.
     placed = stage(scan)
     splits = placed.groupBy("source_file", "split").agg(*named(first="min(place)", size="count(*)"))
-    shifts = splits.selectExpr(
+    shifts = derive(splits, {"file_id": _delivery_name("source_file", files.full_uri(spark, path))}).selectExpr(
         "source_file",
         "split",
-        f"{_delivery_name('source_file', files.full_uri(spark, path))} AS file_id",
-        "sum(size) OVER (PARTITION BY source_file ORDER BY split) - size - first + 1 AS shift",
+        "file_id",
+        f"sum(size) {over(['file_id', 'source_file'], ['split'])} - size - first + 1 AS shift",
+        f"sum(size - int(split = 0)) {over(['file_id'], ['source_file', 'split'])} - size - first + 2 AS whole_shift",
     )
     numbered = lookup(placed, shifts, ["source_file", "split"], "inner").selectExpr(
-        "place + shift AS line_id", "file_id", "line_text", "source_file"
+        "place + shift AS line_id", "file_id", "line_text", "source_file", "place + whole_shift AS line_no"
     )
     conflict = "raise_error(concat('The parts of delivery ', file_id, ' have different headers.'))"
     header = named(header_text=f"IF(min(line_text) = max(line_text), min(line_text), {conflict})")
