@@ -11,18 +11,23 @@ from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
-from leadlens.jobs.load import load_records
+from leadlens.jobs.load import load_or_fail, load_records, load_sound_files
 from leadlens.jobs.prepare import prepare_table
 from leadlens.jobs.prepare_files import prepare_files
 from leadlens.jobs.register import register_files, register_table
 from leadlens.jobs.retrain import STAGES, Retraining
 from leadlens.jobs.score import score_answers, score_requests
-from leadlens.jobs.train import train_model
+from leadlens.jobs.train import train_model, train_next_run
+from leadlens.jobs.train_files import train_files
+from leadlens.models.scoring import explain_scores
+from leadlens.models.store import load_model
+from leadlens.operators.calibration import apply_mappings, fit_mappings
+from leadlens.operators.cleaning import require_columns, tidy_text, trim_headers, with_table_names
 from leadlens.operators.forms import STANDARD_FORM, Form
 from leadlens.plans.catalog import QUERIES
 from leadlens.schema import CSV_SPEC, LABEL, TABLE_SPEC, SchemaError, TableSpec
 from leadlens.session import build_session
-from leadlens.sources.customers import is_csv
+from leadlens.sources.customers import is_csv, read_customers
 from leadlens.sources.deliveries import read_deliveries
 from leadlens.sources.tables import SCHEMAS, read_table, write_table
 from leadlens.streaming import ingest, monitoring, scoring
@@ -40,6 +45,10 @@ def _form(spark: SparkSession, args: Namespace) -> Form:
     return Form.from_table(read_table(spark, args.form)) if args.form else STANDARD_FORM
 
 
+def _training_options(args: Namespace) -> dict[str, Any]:
+    return {"label": args.label, "row_id": args.row_id, "exclude": args.exclude, "multi_line": args.multi_line}
+
+
 def _answer(argument: str) -> tuple[str, str]:
     name, equals, text = argument.partition("=")
     if not equals:
@@ -73,6 +82,11 @@ def _load_files(spark: SparkSession, args: Namespace) -> Summary:
     return load_records(read_deliveries(spark, args.input), args.output).groupBy("file_id").count()
 
 
+def _load_strict(spark: SparkSession, args: Namespace) -> Summary:
+    """Load CSV deliveries whole or not at all; a faulty one stops the job."""
+    return (load_sound_files if args.skip_refused else load_or_fail)(spark, args.input, args.output)
+
+
 def _prepare(spark: SparkSession, args: Namespace) -> Summary:
     """Clean one customer table and split it into train and test."""
     return prepare_table(spark, args.input, args.output, _spec(args))
@@ -85,8 +99,18 @@ def _prepare_files(spark: SparkSession, args: Namespace) -> Summary:
 
 def _train(spark: SparkSession, args: Namespace) -> Summary:
     """Tune, evaluate and publish a model from two CSV splits."""
-    options = {"label": args.label, "row_id": args.row_id, "multi_line": args.multi_line}
-    return train_model(spark, args.train, args.test, args.output, args.models, **options)
+    return train_model(spark, args.train, args.test, args.output, args.models, **_training_options(args))
+
+
+def _train_run(spark: SparkSession, args: Namespace) -> Summary:
+    """Like train, but keep the reports in the model store, under the run's id."""
+    return train_next_run(spark, args.train, args.test, args.models, **_training_options(args))
+
+
+def _train_files(spark: SparkSession, args: Namespace) -> Summary:
+    """Prepare every CSV delivery in a folder, and train and publish a model for each."""
+    summary = train_files(spark, args.input, args.output)
+    return summary.select("file_id", "refusal", "training_rows", "f1_score", "roc_auc", "model_store")
 
 
 def _retrain(spark: SparkSession, args: Namespace) -> Summary:
@@ -106,6 +130,26 @@ def _predict(spark: SparkSession, args: Namespace) -> Summary:
     return score_answers(spark, dict(args.answers), args.models, _form(spark, args))
 
 
+def _explain(spark: SparkSession, args: Namespace) -> Summary:
+    """Split each customer's score under the published model into one contribution per feature."""
+    model = load_model(spark, args.models)
+    customers = tidy_text(with_table_names(trim_headers(read_customers(spark, args.input, args.multi_line))))
+    require_columns(customers, ["customer_id"])
+    explained = write_table(explain_scores(customers, model, model.encoder.names), args.output)
+    return explained.selectExpr("column_name", "abs(contribution) AS effect").groupBy("column_name").avg("effect")
+
+
+def _calibrate(spark: SparkSession, args: Namespace) -> Summary:
+    """Learn from hold-out scores how to correct each run's probabilities."""
+    return write_table(fit_mappings(read_table(spark, args.scores)), args.mappings).groupBy("run_id").count()
+
+
+def _recalibrate(spark: SparkSession, args: Namespace) -> Summary:
+    """Correct a table of scores with the mappings that calibrate stored."""
+    corrected = apply_mappings(read_table(spark, args.scores), read_table(spark, args.mappings))
+    return write_table(corrected, args.output).groupBy("run_id").avg("probability", "calibrated_probability")
+
+
 def _query(spark: SparkSession, args: Namespace) -> Summary:
     """Run a ready-made query over a folder of the standard tables."""
     result = QUERIES[args.name](spark, args.data_dir)
@@ -173,6 +217,12 @@ def _parser() -> ArgumentParser:
             arguments.add_argument("--multi-line", action="store_true", help="CSV values may hold line breaks")
         return arguments
 
+    def training(name: str, job: Command, *paths: str) -> None:
+        arguments = command(name, job, "train", "test", *paths, csv=True)
+        arguments.add_argument("--label", default=LABEL, help="the label column (default: %(default)s)")
+        arguments.add_argument("--row-id", help="a unique column that orders the rows and is no feature")
+        arguments.add_argument("--exclude", nargs="+", default=[], metavar="COLUMN", help="columns not to learn from")
+
     def stream(name: str, job: Command, *paths: str, form: bool = False) -> None:
         arguments = command(name, job, "input", "output", *paths, form=form)
         arguments.add_argument("--files-per-batch", type=int, help="default: a few per core")
@@ -183,16 +233,21 @@ def _parser() -> ArgumentParser:
     command("register", _register, "input", "output", csv=True)
     command("register-files", _register_files, "input", "output")
     command("load-files", _load_files, "input", "output")
+    strict = command("load-strict", _load_strict, "input", "output")
+    strict.add_argument("--skip-refused", action="store_true", help="list the faulty files and load the others")
     command("prepare", _prepare, "input", "output", csv=True)
     command("prepare-files", _prepare_files, "input", "output")
-    train = command("train", _train, "train", "test", "output", "models", csv=True)
-    train.add_argument("--label", default=LABEL, help="the label column (default: %(default)s)")
-    train.add_argument("--row-id", help="a unique column that orders the rows and is no feature")
+    training("train", _train, "output", "models")
+    training("train-run", _train_run, "models")
+    command("train-files", _train_files, "input", "output")
     retrain = command("retrain", _retrain, "input", "output", "models", csv=True)
     retrain.add_argument("--stage", choices=STAGES, help="run this stage alone")
     command("score", _score, "input", "output", "models", form=True, csv=True)
     predict = command("predict", _predict, "models", form=True)
     predict.add_argument("answers", nargs="*", type=_answer, metavar="FIELD=VALUE")
+    command("explain", _explain, "input", "output", "models", csv=True)
+    command("calibrate", _calibrate, "scores", "mappings")
+    command("recalibrate", _recalibrate, "scores", "output", "mappings")
     query = command("query", _query)
     query.formatter_class = RawDescriptionHelpFormatter
     query.epilog = "\n".join(f"{name:26}{function.__doc__.splitlines()[0]}" for name, function in QUERIES.items())
