@@ -42,6 +42,7 @@ def load_sound_files(spark: SparkSession, input_path: str, output: str) -> DataF
     'broken' for a malformed line (the first is at error_line), 'missing_columns', or else 'loaded'.
     Under `output`, this replaces the JSON list `refused` and the table `records`, which holds the
     required columns of the loaded files, typed as in `load_records`, with each row's file and line.
+    A file of no bytes has no header and is no delivery.
     """
     deliveries = read_deliveries(spark, input_path)
     return _merge(deliveries.lines, _judge(deliveries), output)

@@ -14,7 +14,7 @@ from leadlens.operators.encoding import FeatureRoles
 from leadlens.plans.catalog import QUERIES
 from leadlens.sources.tables import LEAD_COLUMNS, table_path
 from tests.customers import customers, with_all_features
-from tests.support import csv_rows, frame, tuples, write_csv_file
+from tests.support import csv_rows, frame, json_rows, tuples, write_csv_file, write_rows
 
 
 @pytest.fixture(scope="module")
@@ -57,6 +57,30 @@ def test_one_customer_is_scored_with_the_defaults_of_the_form(store, capsys):
     assert predict("Age=17", "Gender=male")["broken_fields"] == "age,gender"
 
 
+def test_a_faulty_file_stops_a_strict_load_unless_it_may_be_skipped(spark, tmp_path):
+    arguments = ["load-strict", write_csv_file(tmp_path / "poor.csv", [{"Age": 30}]), str(tmp_path / "out")]
+    with pytest.raises(SystemExit, match="poor.csv lacks required columns"):
+        cli.main(arguments)
+    cli.main([*arguments, "--skip-refused"])
+    assert [row["status"] for row in json_rows(tmp_path / "out" / "refused")] == ["missing_columns"]
+
+
+def test_the_published_model_explains_a_csv_file(store, tmp_path):
+    customer = {"CustomerID": 7, "Age": 60, "Passport": 0, "newsletter": 1, "ProductPitched": " King"}
+    cli.main(["explain", write_csv_file(tmp_path / "calls.csv", [customer]), str(tmp_path / "out"), store])
+    reasons = pq.read_table(tmp_path / "out").sort_by("contribution")["column_name"].to_pylist()
+    assert len(reasons) == 4 and reasons[-1] == "product_pitched"
+
+
+def test_stored_mappings_correct_later_scores(spark, tmp_path):
+    known = [{"run_id": 1, "prod_taken": int(n == 0), "probability": 0.75} for n in range(4)]
+    known = write_rows(tmp_path / "known.parquet", "run_id bigint, prod_taken int, probability double", known)
+    later = write_rows(tmp_path / "new.parquet", "run_id int, probability double", [{"run_id": 1, "probability": 0.9}])
+    cli.main(["calibrate", known, str(tmp_path / "mappings")])
+    cli.main(["recalibrate", later, str(tmp_path / "out"), str(tmp_path / "mappings")])
+    assert pq.read_table(tmp_path / "out")["calibrated_probability"].to_pylist() == [0.25]
+
+
 def test_mistakes_end_with_a_message(store, tmp_path):
     with pytest.raises(SystemExit, match="no such fields: age"):
         cli.main(["predict", store, "age=30"])

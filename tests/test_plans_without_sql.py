@@ -69,7 +69,7 @@ def test_tuned_model_is_the_winner_of_the_search(spark, small_dir):
 def test_the_run_log_holds_two_whole_searches(spark, tiny_dir):
     first, second = sorted(training.train_run_history(spark, tiny_dir).collect())
     labelled = "SELECT count(*), sum(prod_taken) FROM test_leads WHERE prod_taken IN (0, 1)"
-    tested = duck(tiny_dir).sql(labelled).fetchone()
+    (tested,) = duck(tiny_dir).sql(labelled).fetchall()
     for run_id, run in enumerate((first, second), 1):
         assert (run.run_id, run.candidates, run.fits, run.scored_rows, run.buyers) == (run_id, 12, 36, *tested)
     assert second.promoted - second.demoted == second.tp + second.fp - first.tp - first.fp
