@@ -42,6 +42,9 @@ _NAMES = {
 # How one-line notices begin.
 _OPENINGS = ("Licensed under", "Released under", "Distributed under", "This work is licensed under")
 
+# What notices say before they name a licence.
+LEAD_INS = (*(f"{opening} {article}" for opening in _OPENINGS for article in ("the", "a")), "SPDX-License-Identifier:")
+
 # The standard texts and file headers, as their stewards publish them for copying.
 _MIT = """Permission is hereby granted, free of charge, to any person obtaining a copy of this software and
 associated documentation files (the "Software"), to deal in the Software without restriction, including without

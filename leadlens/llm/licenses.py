@@ -1,30 +1,34 @@
 """Finds licence texts and notices by their Dice coefficient with templates, in Spark SQL alone.
 
 Text is normalised to lower-case words of letters and digits, so case, punctuation, comment markers
-and line wrapping do not matter. A *passage* is a line, or a run of whole paragraphs. Its Dice
-coefficient with a template is 2 * shared / (size + template size), counting word bigrams with their
-repeats. As no more can be shared than the smaller side has, a passage is compared only with
-templates of about its own size.
+and line wrapping do not matter. A *passage* is any run of words, wherever lines and paragraphs break.
+Its Dice coefficient with a template is 2 * shared / (size + template size), counting word bigrams
+with their repeats. A *hit* is a place where a text has one of a template's bigrams. Cutting a passage
+back to its outer hits can only raise its coefficient, so only hits are shuffled and searched.
 """
 
 from __future__ import annotations
 
-import re
 from collections.abc import Sequence
 from fractions import Fraction
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
-from leadlens.functions.sql import derive, literal, named, quoted
-from leadlens.llm.license_templates import TEMPLATES, Template
+from leadlens.functions.sql import derive, literal, named, over, quoted
+from leadlens.llm.license_templates import LEAD_INS, TEMPLATES, Template
 from leadlens.operators.joins import lookup
-from leadlens.runtime import materialize_measured
 
 MIN_DICE = 0.8
 
 _WORD = literal(r"[\p{L}\p{N}]+")
 _LINE_END = literal("\n")
 
+# The passages that start within so many words are searched together, however long the text is.
+_BLOCK_WORDS = 1024
+
+# Rows with one id may hold different texts, which no passage spans.
+_TEXT_KEY = ("id", "text_hash")
+
 
 def license_matches(
     docs: DataFrame,
@@ -33,39 +37,23 @@ def license_matches(
     id_column: str = "doc_id",
     text_column: str = "text",
 ) -> DataFrame:
-    """Each passage that reaches `min_dice`: id, first_line (from 1), lines, license, dice, shared bigrams.
+    """The best passages that reach `min_dice`: id, first_line (from 1), lines, license, dice, shared bigrams.
 
-    A passage takes its best template, and among equals the licence that sorts first. Texts are
-    searched to their end; null and empty ones have no match. Rows with one id, null included,
-    count as one document.
+    Passages are taken by falling coefficient; ties go to more shared bigrams, then to the licence
+    that sorts first. One is left out if those taken before cover half of its words, so a wording is
+    not also reported as the licences that resemble it. A notice's lead-in alone names no licence.
+    Texts are searched to their end; null and empty ones have no match. Rows with one id, null
+    included, count as one document.
     """
     if not 0 < min_dice <= 1 or not templates:
         raise ValueError("There must be a template, and min_dice must lie in (0, 1].")
-    needed, whole = Fraction(str(min_dice)).as_integer_ratio()
-    wordings = ", ".join(f"({literal(name)}, {literal(text)})" for name, text in templates)
-    known = docs.sparkSession.sql(f"SELECT * FROM VALUES {wordings} AS templates(license, text)")
-    known = _with_bigrams(known.selectExpr("license", f"{_words(_normalised('text'))} AS words"))
-    least, most = f"ceil(size * {needed} / {2 * whole - needed})", f"floor(size * {2 * whole - needed} / {needed})"
-    candidates, measured = materialize_measured(
-        known.where("size > 0").selectExpr(
-            "license", "bigrams AS template", f"explode(sequence(int({least}), int({most}))) AS size"
-        ),
-        largest="coalesce(max(size), 0)",
-        bytes="coalesce(sum(8 * size(template) + 64), 0)",
-    )
-    paragraphs = max(len(re.split(r"\n\W*\n", template.text)) for template in templates)
     texts = docs.selectExpr(f"{quoted(id_column)} AS id", f"string({quoted(text_column)}) AS text")
-    passages = _with_bigrams(_passages(texts, paragraphs, measured["largest"] + 1))
-    matches = (
-        lookup(passages, candidates, ["size"], "inner", measured["bytes"])
-        .selectExpr("*", "size(array_intersect(bigrams, template)) AS shared", "size + size(template) AS sizes")
-        .where(f"{2 * whole}L * shared >= {needed}L * sizes")
-        .groupBy("id", "first_line", "lines")
-        .agg(*named(best="min(struct(-2D * shared / sizes AS loss, license, shared))"))
-    )
+    bigrams = _bigrams(derive(texts, {"text_hash": "xxhash64(text)"}))
+    hits = lookup(bigrams, _template_bigrams(docs.sparkSession, templates), ["pair"], "inner")
+    matches = _uncovered(_passages(hits, Fraction(str(min_dice))))
     return matches.selectExpr(
-        f"id AS {quoted(id_column)}", "first_line", "lines", "best.license", "-best.loss AS dice", "best.shared"
-    )
+        f"id AS {quoted(id_column)}", "first_line", "last_line - first_line + 1 AS lines", "license", "dice", "shared"
+    ).distinct()
 
 
 def scan_licenses(
@@ -101,30 +89,86 @@ def _words(text: str) -> str:
     return f"regexp_extract_all({text}, {_WORD}, 0)"
 
 
-def _passages(texts: DataFrame, max_paragraphs: int, max_words: int) -> DataFrame:
-    """Every line and every run of paragraphs whose number of words some template allows."""
+def _bigrams(texts: DataFrame) -> DataFrame:
+    """Replace `text` by a row per bigram: its `position`, its hash as `pair`, and the lines of its two words."""
+    keys = [name for name in texts.columns if name != "text"]
     split = f"split({_normalised('text')}, {_LINE_END})"
-    lines = texts.selectExpr("id", f"transform({split}, line -> {_words('line')}) AS by_line")
-    numbers, blank = "sequence(0, size(by_line) - 1)", "coalesce(array_size(get(by_line, {})), 0) = 0".format
-    bounded = lines.selectExpr(
-        "*",
-        f"filter({numbers}, n -> NOT {blank('n')} AND {blank('n - 1')}) AS starts",
-        f"filter({numbers}, n -> NOT {blank('n')} AND {blank('n + 1')}) AS ends",
+    worded = texts.selectExpr(*keys, f"transform({split}, line -> {_words('line')}) AS by_line").selectExpr(
+        *keys,
+        "flatten(by_line) AS words",
+        "flatten(transform(by_line, (line, n) -> array_repeat(n + 1, size(line)))) AS lines",
+    )
+    bigram = "n AS position, xxhash64(words[n], word) AS pair, lines[n] AS first_line, lines[n + 1] AS last_line"
+    return worded.selectExpr(*keys, f"inline(transform(slice(words, 2, size(words)), (word, n) -> struct({bigram})))")
+
+
+def _template_bigrams(spark: SparkSession, templates: Sequence[Template]) -> DataFrame:
+    """Per template and `pair`: its `copies`, the template's `size`, and whether it is `telling` of the licence."""
+    wordings = ", ".join(f"({n}, {literal(name)}, {literal(text)})" for n, (name, text) in enumerate(templates))
+    known = _bigrams(spark.sql(f"SELECT * FROM VALUES {wordings} AS templates(template, license, text)"))
+    lead_ins = _bigrams(spark.sql(f"SELECT explode({literal(LEAD_INS)}) AS text"))
+    counted = (
+        known.groupBy("template", "license", "pair")
+        .agg(*named(copies="int(count(*))"))
+        .join(lead_ins.selectExpr("pair", "true AS leads_in").distinct(), "pair", "left")
+    )
+    own = over(["template"])
+    telling = f"leads_in IS NULL OR every(leads_in IS NOT NULL) {own}"
+    return derive(counted, {"size": f"sum(copies) {own}", "telling": telling}).drop("leads_in")
+
+
+def _passages(hits: DataFrame, min_dice: Fraction) -> DataFrame:
+    """Per template and `first` word, the passage with the best `last` word, if it reaches `min_dice`."""
+    needed, whole = min_dice.as_integer_ratio()
+    # No more can be shared than the smaller side has, which bounds a passage's size from both sides.
+    longest = f"(size * {2 * whole - needed} DIV {needed})"
+    blocks = f"sequence(greatest(position - {longest} + 1, 0) DIV {_BLOCK_WORDS}, position DIV {_BLOCK_WORDS})"
+    gathered = (
+        derive(hits, {"block": f"explode({blocks})"})
+        .groupBy(*_TEXT_KEY, "template", "license", "size", "block")
+        .agg(*named(by_pair="sort_array(collect_set(struct(pair, position, copies, telling, first_line, last_line)))"))
+        .where(f"{2 * whole - needed}L * size(by_pair) >= {needed}L * size")
+    )
+
+    # A passage that also holds a hit's `earlier` or `later` repeat has the bigram more often than the template.
+    repeat = "IF(get(by_pair, {0}).pair = hit.pair, by_pair[{0}].position, NULL)".format
+    hit = (
+        f"struct(hit.position AS position, {repeat('n - hit.copies')} AS earlier, {repeat('n + hit.copies')} AS later, "
+        "hit.telling AS telling, hit.first_line AS first_line, hit.last_line AS last_line)"
+    )
+    ordered = derive(gathered, {"hits": f"sort_array(transform(by_pair, (hit, n) -> {hit}))"})
+
+    # No passage starts right after a hit that it would gain by.
+    first = "hits[n].position"
+    gains = f"get(hits, n - 1).position <=> {first} - 1 AND coalesce(hits[n - 1].later >= {first} + {longest}, true)"
+    starts = f"filter(sequence(0, size(hits) - 1), n -> {first} DIV {_BLOCK_WORDS} = block AND NOT ({gains}))"
+    shared, tells = f"seen.shared + IF(hit.earlier >= {first}, 0, 1)", "seen.tells OR hit.telling"
+    dice = f"2D * ({shared}) / (hit.position + 1 - {first} + size)"
+    passage = "struct({} AS dice, {} AS shared, {} AS first, {} AS last, {} AS first_line, {} AS last_line)".format
+    longer = passage(dice, shared, first, "hit.position + 1", "hits[n].first_line", "hit.last_line")
+    state = "struct({} AS shared, {} AS tells, {} AS best)".format
+    step = state(shared, tells, f"IF(({tells}) AND {dice} > seen.best.dice, {longer}, seen.best)")
+    best = (
+        f"aggregate(slice(hits, n + 1, int(least({longest}, size(hits)))), "
+        f"{state(0, 'false', passage('0D', 0, 0, 0, 0, 0))}, (seen, hit) -> {step}, seen -> seen.best)"
+    )
+    reaches = f"{2 * whole}L * best.shared >= {needed}L * (best.last - best.first + size)"
+    found = f"filter(transform({starts}, n -> {best}), best -> {reaches})"
+    return ordered.selectExpr(*_TEXT_KEY, "license", f"inline({found})")
+
+
+def _uncovered(passages: DataFrame) -> DataFrame:
+    """The passages, taken best first, of which those taken before cover less than half."""
+    # Each chain of overlapping passages is settled by itself.
+    reached = f"max(last) {over(_TEXT_KEY, ['first'], 'RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING')}"
+    opening = derive(passages, {"opens": f"IF({reached} >= first, NULL, first)"})
+    ranked = "struct(-dice AS loss, -shared AS lack, license, first, last, first_line, last_line, dice, shared)"
+    chains = (
+        derive(opening, {"chain": f"max(opens) {over(_TEXT_KEY, ['first'])}"})
+        .groupBy(*_TEXT_KEY, "chain")
+        .agg(*named(ranked=f"sort_array(collect_set({ranked}))"))
     )
-    allowed = f"passage -> size(passage.words) BETWEEN 2 AND {max_words}"
-    line = "struct(n + 1 AS first_line, 1 AS lines, words AS words)"
-    count = "last - first + 1"
-    run = f"struct(first + 1 AS first_line, {count} AS lines, flatten(slice(by_line, first + 1, {count})) AS words)"
-    # A column that is named only once would be inlined, and then computed anew for every paragraph.
-    run_ends = f"filter(slice(ends, n + 1, least({max_paragraphs}, size(ends))), last -> last > first)"
-    runs = f"flatten(transform(starts, (first, n) -> filter(transform({run_ends}, last -> {run}), {allowed})))"
-    single_lines = f"filter(transform(by_line, (words, n) -> {line}), {allowed})"
-    return bounded.selectExpr("id", f"inline(concat({single_lines}, {runs}))")
-
-
-def _with_bigrams(rows: DataFrame) -> DataFrame:
-    """Replace `words` by hashed `bigrams` and their `size`. Each repeat of a bigram gets a hash of its own."""
-    pairs = "transform(slice(words, 2, size(words)), (word, n) -> xxhash64(words[n], word))"
-    hashed = derive(rows, {"size": "size(words) - 1", "pairs": f"sort_array({pairs})"})
-    repeat = "IF(get(pairs, n - 1) = pair, pair ^ (n + 1 - array_position(pairs, pair)), pair)"
-    return derive(hashed, {"bigrams": f"transform(pairs, (pair, n) -> {repeat})"}).drop("words", "pairs")
+    overlap = "greatest(least(one.last, other.last) - greatest(one.first, other.first) + 1, 0)"
+    covered = f"aggregate(taken, 0, (words, other) -> words + {overlap})"
+    take = f"IF(2 * {covered} < one.last - one.first + 1, concat(taken, array(one)), taken)"
+    return chains.selectExpr("id", f"inline(aggregate(ranked, slice(ranked, 1, 0), (taken, one) -> {take}))")

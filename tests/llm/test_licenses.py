@@ -5,7 +5,9 @@ import re
 import textwrap
 from collections import Counter
 
-from leadlens.llm.license_templates import FULL_TEXTS, TEMPLATES
+import numpy as np
+
+from leadlens.llm.license_templates import FULL_TEXTS, TEMPLATES, Template
 from leadlens.llm.licenses import license_matches, scan_licenses
 from tests.llm.corpus import prose, table
 from tests.support import plan_of
@@ -13,7 +15,27 @@ from tests.support import plan_of
 
 def bigrams(text):
     words = re.findall(r"[^\W_]+", text.lower())
-    return Counter(zip(words, words[1:]))
+    return list(zip(words, words[1:]))
+
+
+def best_of_all_passages(texts, templates):
+    """Per text that reaches 0.8, its best licence and coefficient over every first and last word."""
+    known, best = [(name, Counter(bigrams(text))) for name, text in templates], {}
+    for number, own in enumerate(map(bigrams, texts)):
+        (first, last), scores = np.triu_indices(len(own) + 1, 1), []
+        for name, other in known:
+            if seen := {pair: np.cumsum([0, *(one == pair for one in own)]) for pair in other.keys() & own}:
+                shared = sum(np.minimum(counts[last] - counts[first], other[pair]) for pair, counts in seen.items())
+                dice = 2 * shared / (last - first + other.total())
+                scores.append((-dice.max(), -shared[dice == dice.max()].max(), name))
+        if scores and -min(scores)[0] >= 0.8:
+            best[number] = (min(scores)[2], -min(scores)[0])
+    return best
+
+
+def best_matches(found):
+    worst_first = sorted(((-row.dice, -row.shared, row.license, row.doc_id) for row in found.collect()), reverse=True)
+    return {number: (name, -loss) for loss, _, name, number in worst_first}
 
 
 def test_size_bounds_lose_no_match(spark):
@@ -23,14 +45,41 @@ def test_size_bounds_lose_no_match(spark):
         words = template.text.split()
         change = draw.randint(0, len(words) * 2 // 3)
         lines.append(" ".join(draw.choice([words[change:], words + prose(0, change).split(), words + words[:change]])))
-    known, expected = [(name, bigrams(text)) for name, text in TEMPLATES], {}
-    for number, own in enumerate(map(bigrams, lines)):
-        loss, name = min((-2 * (own & other).total() / (own.total() + other.total()), name) for name, other in known)
-        if -loss >= 0.8:
-            expected[number] = (name, -loss)
-    found = license_matches(table(spark, "documents", enumerate(lines))).collect()
+    expected = best_of_all_passages(lines, TEMPLATES)
     assert 50 < len(expected) < len(lines)
-    assert {row.doc_id: (row.license, row.dice) for row in found} == expected
+    assert best_matches(license_matches(table(spark, "documents", enumerate(lines)))) == expected
+
+
+def test_repeated_bigrams_count_only_as_often_as_the_template_has_them(spark):
+    draw, templates = random.Random(1), [Template("Letters", "a b a b a c a a b c c")]
+    texts = [" ".join(draw.choices("aaabbccd", k=draw.randint(5, 60))) for _ in range(300)]
+    expected = best_of_all_passages(texts, templates)
+    assert 50 < len(expected) < len(texts)
+    assert best_matches(license_matches(table(spark, "documents", enumerate(texts)), templates)) == expected
+
+
+def test_licences_are_found_next_to_prose_and_inside_lines(spark):
+    cases = [(name, text, gap) for name, text in TEMPLATES for gap in ("\n", " ")]
+    rows, expected = [], {}
+    for number, (name, text, gap) in enumerate(cases):
+        before = prose(number, 1015 + number % 12) + gap
+        rows.append((number, before + text + gap + prose(-number, 200)))
+        expected[number] = (name, 1.0, before.count("\n") + 1, name)
+    assert {row[0]: row[1:] for row in scan_licenses(table(spark, "documents", rows)).collect()} == expected
+
+
+def test_adjoining_licences_are_told_apart(spark):
+    pairs = [(one, other) for one in FULL_TEXTS for other in FULL_TEXTS]
+    docs = table(spark, "documents", [(n, f"{one.text} {other.text}") for n, (one, other) in enumerate(pairs)])
+    found = [(row.doc_id, row.license, row.dice) for row in sorted(license_matches(docs).collect())]
+    assert found == [(n, template.license, 1.0) for n, pair in enumerate(pairs) for template in pair]
+
+
+def test_lead_ins_and_halves_in_separate_rows_name_no_licence(spark):
+    # The licence names are made up for the test.
+    rows = [(1, "SPDX-License-Identifier: Teapot"), (2, "This work is licensed under the Teapot Terms.")]
+    rows += [(3, "All rights gone"), (3, "No rights reserved")]
+    assert license_matches(table(spark, "documents", rows)).collect() == []
 
 
 def test_rewrapped_headers_are_found_at_the_end_of_long_files(spark):
