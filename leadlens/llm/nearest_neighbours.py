@@ -11,17 +11,17 @@ Approximate Nearest Neighbor Search" (2024).
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
-from dataclasses import dataclass
+from collections.abc import Iterator, Mapping
+from dataclasses import dataclass, field
 from functools import partial
-from statistics import mode
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from leadlens.functions.sql import derive, quoted
+from leadlens.functions.sql import derive, number_array, quoted
 from leadlens.llm.batches import Columns, Group, map_groups, rows_as_binaries
 from leadlens.llm.vectors import has_direction, unit_rows
 from leadlens.runtime import stage
@@ -73,16 +73,32 @@ def scaled_signs(codes: np.ndarray, scale: np.ndarray) -> np.ndarray:
     return np.where(np.unpackbits(codes, axis=1), scale[:, None], -scale[:, None])
 
 
+@dataclass
+class Quantizers:
+    """A quantizer for every length of vector. A length that has none of the `centres` is centred on the origin."""
+
+    centres: Mapping[int, np.ndarray]
+    min_bits: int
+    seed: int
+    _latest: Quantizer | None = field(default=None, init=False, repr=False)
+
+    def of_length(self, length: int) -> Quantizer:
+        """Rotations are large, so they are made from the seed where needed, and only the latest is kept."""
+        if self._latest is None or len(self._latest.centre) != length:
+            self._latest = Quantizer.around(self.centres.get(length, np.zeros(length)), self.min_bits, self.seed)
+        return self._latest
+
+
 @dataclass(frozen=True)
 class OneBitIndex:
-    """A quantizer and a stored table with every vector, its code and its scalars.
+    """Quantizers and a stored table with every vector, its length, its code and its scalars.
 
-    Rows take no part, in the index or as queries, if their id is null, or if their vector is null
-    or zero, has a null or non-finite component, or differs in length from most. Of several rows
-    with one id, the vector that sorts first counts.
+    A vector's neighbours are those of its own length. Rows take no part, in the index or as queries,
+    if their id is null, or if their vector is null or zero, or has a null or non-finite component.
+    Of several rows with one id, the vector that sorts first counts.
     """
 
-    quantizer: Quantizer
+    quantizers: Quantizers
     entries: DataFrame
 
     @classmethod
@@ -95,20 +111,23 @@ class OneBitIndex:
         sample_rows: int = 4096,
         seed: int = 0,
     ) -> OneBitIndex:
-        """Index every row. The length and the centre come from a seeded sample of `sample_rows`."""
+        """Index every row. The centre of each length comes from a seeded sample of `sample_rows`."""
         vectors = _usable(embeddings, id_column, vector_column)
         drawn = vectors.orderBy(F.xxhash64(F.lit(seed), "id"), "vector").limit(sample_rows).toArrow()
-        sample = list(drawn["vector"].to_numpy()) or [np.ones(1)]
-        length = mode(sorted(map(len, sample)))
-        centre = unit_rows([vector for vector in sample if len(vector) == length]).mean(axis=0)
-        quantizer = Quantizer.around(centre, min_bits, seed)
+        sample = groupby(sorted(drawn["vector"].to_numpy(), key=len), len)
+        quantizers = Quantizers({length: unit_rows(list(own)).mean(axis=0) for length, own in sample}, min_bits, seed)
 
         def encode(batch: pa.Array) -> pa.Array:
-            codes, *scalars = quantizer.encode(unit_rows(batch.to_numpy(zero_copy_only=False)))
-            return pa.StructArray.from_arrays([rows_as_binaries(codes), *scalars], ["code", "scale", "shift", "error"])
+            parts = []
+            for length, run in groupby(batch.to_numpy(zero_copy_only=False), len):
+                codes, *scalars = quantizers.of_length(length).encode(unit_rows(list(run)))
+                columns = [rows_as_binaries(codes), *scalars]
+                parts.append(pa.StructArray.from_arrays(columns, ["code", "scale", "shift", "error"]))
+            return pa.concat_arrays(parts)
 
-        coded = _one_per_id(vectors, length).withColumn("coded", F.arrow_udf(encode, _CODE)("vector"))
-        return cls(quantizer, stage(coded.select("id", "vector", "coded.*")))
+        by_length = _one_per_id(vectors).sortWithinPartitions("length")
+        coded = by_length.withColumn("coded", F.arrow_udf(encode, _CODE)("vector"))
+        return cls(quantizers, stage(coded.select("id", "vector", "length", "coded.*")))
 
     def search(
         self,
@@ -129,22 +148,22 @@ class OneBitIndex:
         """
         if k < 1:
             raise ValueError("k must be at least 1.")
-        asked = _usable(queries, id_column, vector_column)
-        entry_blocks, query_blocks = (max(1, math.ceil(side.count() / block_rows)) for side in (self.entries, asked))
+        asked = _one_per_id(_usable(queries, id_column, vector_column))
+        entry_rows, query_rows = (dict(side.groupBy("length").count().collect()) for side in (self.entries, asked))
+        entry_blocks, query_blocks = (_block_count(rows, block_rows) for rows in (entry_rows, query_rows))
 
-        def tiled(side: DataFrame, own: str, own_blocks: int, other: str, other_blocks: int) -> DataFrame:
+        def tiled(side: DataFrame, own: str, own_blocks: str, other: str, other_blocks: str) -> DataFrame:
             return derive(
-                side, {own: f"pmod(hash(id), {own_blocks})", other: f"explode(sequence(0, {other_blocks - 1}))"}
+                side, {own: f"pmod(hash(id), {own_blocks})", other: f"explode(sequence(0, {other_blocks} - 1))"}
             )
 
-        asked = _one_per_id(asked, len(self.quantizer.centre))
         tiles = tiled(self.entries, "entry_block", entry_blocks, "query_block", query_blocks).unionByName(
             tiled(asked, "query_block", query_blocks, "entry_block", entry_blocks), allowMissingColumns=True
         )
         found = map_groups(
             derive(tiles, {"is_entry": "code IS NOT NULL"}),
-            ["entry_block", "query_block"],
-            partial(_search_tile, self.quantizer, k, skip_own_id, deviations),
+            ["length", "entry_block", "query_block"],
+            partial(_search_tile, self.quantizers, k, skip_own_id, deviations),
             "query_id bigint, vec_id bigint, score double",
         )
         rank = "row_number() OVER (PARTITION BY query_id ORDER BY score DESC, vec_id) AS rank"
@@ -156,14 +175,26 @@ def _usable(df: DataFrame, id_column: str, vector_column: str) -> DataFrame:
     return vectors.where(f"id IS NOT NULL AND {has_direction('vector')}")
 
 
-def _one_per_id(vectors: DataFrame, length: int) -> DataFrame:
-    return vectors.where(f"size(vector) = {length}").groupBy("id").agg(F.min("vector").alias("vector"))
+def _one_per_id(vectors: DataFrame) -> DataFrame:
+    return vectors.groupBy("id").agg(F.min("vector").alias("vector")).withColumn("length", F.size("vector"))
+
+
+def _block_count(rows_by_length: Mapping[int, int], block_rows: int) -> str:
+    """SQL for the number of blocks into which the rows of a `length` are cut."""
+    blocks = {length: math.ceil(rows / block_rows) for length, rows in rows_by_length.items() if rows > block_rows}
+    if not blocks:
+        return "1"
+    by_length = f"map_from_arrays({number_array(list(blocks))}, {number_array(list(blocks.values()))})"
+    return f"int(coalesce(try_element_at({by_length}, bigint(length)), 1))"
 
 
-def _search_tile(quantizer: Quantizer, k: int, skip_own_id: bool, deviations: float, tile: Group) -> Iterator[Columns]:
+def _search_tile(
+    quantizers: Quantizers, k: int, skip_own_id: bool, deviations: float, tile: Group
+) -> Iterator[Columns]:
     is_entry = tile["is_entry"]
     if is_entry.all() or not is_entry.any():
         return
+    quantizer = quantizers.of_length(int(tile["length"][0]))
     entries = {name: column[is_entry] for name, column in tile.items()}
     ids, units = entries["id"], unit_rows(entries["vector"])
     signs = scaled_signs(np.frombuffer(b"".join(entries["code"]), np.uint8).reshape(len(ids), -1), entries["scale"])

@@ -85,6 +85,25 @@ def test_search_in_blocks_recalls_the_true_neighbours_with_exact_scores(spark):
     assert "Broadcast" not in plan_of(search) and "Cartesian" not in plan_of(search)
 
 
+@pytest.mark.parametrize("sample_rows", [4096, 1])
+def test_vectors_of_every_length_find_their_own_neighbours(spark, sample_rows):
+    draw = np.random.RandomState(4)
+    lengths = draw.permutation([16] * 90 + [3] * 30 + [300] * 4 + [7])
+    vectors = [draw.normal(size=length).astype(np.float32) for length in lengths]
+    units, expected = [unit_rows([vector])[0] for vector in vectors], {}
+    for query, unit in enumerate(units):
+        others = sorted((-unit @ other, n) for n, other in enumerate(units) if n != query and len(other) == len(unit))
+        expected |= {(query, rank, n): -loss for rank, (loss, n) in enumerate(others[:5], 1)}
+    rows = table(spark, "embeddings", enumerate(vector.tolist() for vector in vectors))
+    found = OneBitIndex.build(rows, sample_rows=sample_rows).search(rows, block_rows=40).collect()
+    assert {row[:3]: row.score for row in found} == pytest.approx(expected, abs=1e-12)
+
+
+def test_an_empty_index_gives_no_neighbours(spark):
+    rows = table(spark, "embeddings", [(1, [1.0, 0.0])])
+    assert OneBitIndex.build(rows.where("vec_id < 0")).search(rows).collect() == []
+
+
 def test_search_breaks_ties_by_id_and_skips_odd_rows(spark):
     rows = [(10 + n, vector) for n, vector in enumerate([*UNUSABLE, [1.0, 0.0, 0.0]])]
     rows += [(n, [2.0, 0.0]) for n in (3, 2, 2, 1, None)] + [(0, [0.0, 1.0])]
