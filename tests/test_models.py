@@ -166,6 +166,19 @@ def test_halving_gives_ever_fewer_candidates_ever_more_rows(train):
         assert {row["candidate_no"] for row in stage if row["kept"]} == {row["candidate_no"] for row in following}
 
 
+def test_halving_fits_on_ever_more_rows_of_a_table_far_beyond_the_sample_bound(train, monkeypatch):
+    sizes, draw = [], TrainingSet.examples
+
+    def counted(training, max_rows, seed):
+        examples = draw(training, max_rows, seed)
+        sizes.append(examples.rows.count())
+        return examples
+
+    monkeypatch.setattr(TrainingSet, "examples", counted)
+    tuning.halving_search(train, ROLES, "prod_taken", "id", [ForestSettings(n_estimators=3, max_rows=45)])
+    assert sizes == [5] * 3 + [15] * 3 + [45] * 3
+
+
 @pytest.mark.parametrize("min_gain, steps", [(-1.0, 6), (1.0, 2)])
 def test_growing_stops_at_the_first_small_gain_or_at_the_limit(train, unseen, min_gain, steps):
     step = ForestSettings(n_estimators=4, max_depth=6)
