@@ -1,6 +1,9 @@
 """A model per delivery. All customers and CSV faults are made up."""
 
+import os
+
 import pytest
+from pyspark import SparkContext
 
 from leadlens.forest.settings import ForestSettings
 from leadlens.jobs.train_files import train_files
@@ -57,6 +60,22 @@ def test_each_delivery_gets_its_own_model_or_a_reason(spark, tmp_path):
     assert [(row["file_id"], row["model_store"]) for row in json_rows(out / "summary")] == [("rare.csv", None)]
 
 
+def test_forests_are_broadcast_in_pieces_and_freed_once_they_have_scored(spark, tmp_path, monkeypatch):
+    sizes, broadcast = {}, SparkContext.broadcast
+
+    def measured(context, value):
+        shared = broadcast(context, value)
+        sizes[shared._path] = os.path.getsize(shared._path)
+        return shared
+
+    monkeypatch.setattr(SparkContext, "broadcast", measured)
+    rows = [{"ProdTaken": int(n * n % 7 == 2), "Age": n % 53, "MonthlyIncome": n} for n in range(400)]
+    delivery = str(write_csv_file(tmp_path / "noisy.csv", rows))
+    summary = train_files(spark, delivery, str(tmp_path / "out"), settings=ForestSettings(200)).first()
+    assert max(sizes.values()) < load_model(spark, summary.model_store).forest.nodes.nbytes / 2
+    assert not any(map(os.path.exists, sizes))
+
+
 def test_awkward_deliveries_are_trained_or_left_null(spark, awkward_dir):
     rows = train_branch_models(spark, awkward_dir).collect()
     assert {row.trained for row in rows} == {True, False}
