@@ -10,7 +10,7 @@ from leadlens.forest import deep
 from leadlens.forest.deep import BinnedExamples, DeepForest
 from leadlens.forest.examples import TrainingSet
 from leadlens.forest.settings import PRODUCTION, SEARCH_SPACE, ForestSettings, draw_candidates
-from leadlens.forest.trees import Slots, grow
+from leadlens.forest.trees import Slots, _histogram, grow
 from leadlens.models.purchase_model import PurchaseModel
 from tests.customers import ROLES, SCHEMA, customers
 from tests.support import frame, plan_of, tuples
@@ -64,6 +64,28 @@ def test_every_node_is_split_as_brute_force_would(monkeypatch, max_depth, min_sp
     assert trees.votes(codes, slots) == pytest.approx(expected, abs=1e-6)
 
 
+@pytest.mark.parametrize("min_leaf, max_features", [(1, "sqrt"), (2, "sqrt"), (2, "log2")])
+def test_rare_categories_are_passed_over_without_changing_the_trees(monkeypatch, min_leaf, max_features):
+    rng, slots = np.random.default_rng(0), Slots.of([9, 1], [1, 4, 9000])
+    codes = rng.integers([0, 0, -1, -1, -1], [10, 2, 1, 4, 9000], (300, 5)).astype(slots.low.dtype)
+    labels, draws = (rng.random(300) < codes[:, 0] / 12).astype(np.int8), rng.poisson(1, (3, 300))
+    settings, cells = ForestSettings(3, min_samples_leaf=min_leaf, max_features=max_features), []
+
+    def counted(codes, sizes, offset, tally, slots, tested):
+        cells[-1] += len(tally) * len(tested)
+        return _histogram(codes, sizes, offset, tally, slots, tested)
+
+    def grown():
+        cells.append(0)
+        return [own.tolist() for own in grow(codes, labels, draws, slots, settings, 2.5, np.random.default_rng(1))]
+
+    monkeypatch.setattr("leadlens.forest.trees._histogram", counted)
+    trees = grown()
+    monkeypatch.setattr("leadlens.forest.trees._WIDE_SLOTS_PER_FEATURE", np.inf, raising=False)
+    assert trees == grown() and len(trees[0]) > 100
+    assert cells[0] < cells[1] / 10
+
+
 def test_bootstrap_draws_are_poisson_even_among_copies_of_one_row(training):
     binned = BinnedExamples.of(training.examples(10_000, seed=1), max_bins=16, trees=30)
     draws = np.stack(binned.rows.toArrow()["draws"].to_numpy())
