@@ -7,10 +7,11 @@ import numpy as np
 import pytest
 
 from leadlens.forest import deep
-from leadlens.forest.deep import BinnedExamples, DeepForest
+from leadlens.forest.deep import BinnedExamples, BinnedRows, DeepForest
 from leadlens.forest.examples import TrainingSet
+from leadlens.forest.panels import Panel
 from leadlens.forest.settings import PRODUCTION, SEARCH_SPACE, ForestSettings, draw_candidates
-from leadlens.forest.trees import Slots, _histogram, grow
+from leadlens.forest.trees import Slots, Trees, _histogram, grow
 from leadlens.models.purchase_model import PurchaseModel
 from tests.customers import ROLES, SCHEMA, customers
 from tests.support import frame, plan_of, tuples
@@ -86,6 +87,39 @@ def test_rare_categories_are_passed_over_without_changing_the_trees(monkeypatch,
     assert cells[0] < cells[1] / 10
 
 
+@pytest.mark.parametrize("edges, categories", [(9, 4), (255, 255), (300, 70_000)])
+@pytest.mark.parametrize("max_depth", [1, None])
+def test_a_panel_votes_exactly_as_its_trees_do(edges, categories, max_depth):
+    rng, slots = np.random.default_rng(0), Slots.of([edges, 1], [1, categories])
+    codes = rng.integers([0, 0, -1, -1], [edges + 1, 2, 1, categories], (20_003, 4)).astype(slots.low.dtype)
+    labels, settings = rng.integers(2, size=500), ForestSettings(max_depth=max_depth)
+    all_draws = [rng.poisson(1, (3, 500)), np.zeros((1, 500), int), rng.poisson(1, (1, 500))]
+    parts = [grow(codes[:500], labels, draws, slots, settings, 2.5, rng) for draws in all_draws]
+    for rows in (codes[:1], codes):
+        assert np.array_equal(Panel.of(parts).votes(rows, slots), sum(part.votes(rows, slots) for part in parts))
+
+
+@pytest.mark.parametrize(
+    "votes, buys, unasked", [("000000", False, 3), ("111100", True, 2), ("111000", False, 0), ("001111", True, 0)]
+)
+def test_voting_stops_only_when_the_remaining_trees_cannot_tip_the_prediction(votes, buys, unasked):
+    panels = (Panel.of([Trees(*np.zeros((3, 1), "i4"), np.array([vote], "f4"))]) for vote in map(int, votes))
+    assert deep._predictions(panels, 6, np.zeros((1, 1), np.uint8), Slots.of([1], [])).tolist() == [buys]
+    assert len(list(panels)) == unasked
+
+
+def test_predictions_counted_in_blocks_are_those_of_scoring_each_row(training, monkeypatch, settings_override):
+    monkeypatch.setattr(deep, "_BYTES_PER_BLOCK", 1000)
+    settings_override({"spark.sql.execution.arrow.maxRecordsPerBatch": "200"})
+    binned, encoded = BinnedExamples.of(training.examples(900, seed=1), 64, 120), training.encoder.encode(training.rows)
+    forest, rows = DeepForest.from_binned(binned, ForestSettings(120)), BinnedRows.of(encoded, "id % 3", binned, 9040)
+    scored = forest.score(encoded).selectExpr("id % 3 AS third", "1 AS one", "int(probability > 0.5) AS buys")
+    assert tuples(forest.count_predictions(rows)) == tuples(scored.groupBy("third").sum("one", "buys"))
+    assert 20 < rows.blocks.count() < 100
+    forest.release()
+    assert not forest.trees.is_cached
+
+
 def test_bootstrap_draws_are_poisson_even_among_copies_of_one_row(training):
     binned = BinnedExamples.of(training.examples(10_000, seed=1), max_bins=16, trees=30)
     draws = np.stack(binned.rows.toArrow()["draws"].to_numpy())
