@@ -120,6 +120,17 @@ def test_predictions_counted_in_blocks_are_those_of_scoring_each_row(training, m
     assert not forest.trees.is_cached
 
 
+def test_a_loaded_forest_scores_from_panels_exactly_as_its_trees_vote(spark, training, tmp_path):
+    DeepForest.fit(training.examples(900, seed=1), ForestSettings(60)).save(str(tmp_path))
+    forest = DeepForest.load(spark, str(tmp_path), training.encoder)
+    scored = forest.score(training.encoder.encode(training.rows)).toArrow().combine_chunks().to_batches()[0]
+    slots = deep._slots(forest.encoder, forest.edges)
+    codes = deep._code_matrix(scored["_numbers"], scored["_categories"], forest.edges, slots)
+    votes = sum(trees.votes(codes, slots) for trees in deep._unpacked(forest.nodes))
+    assert np.array_equal(scored["probability"], votes / 60)
+    assert "_shared_nodes" not in vars(forest)
+
+
 def test_bootstrap_draws_are_poisson_even_among_copies_of_one_row(training):
     binned = BinnedExamples.of(training.examples(10_000, seed=1), max_bins=16, trees=30)
     draws = np.stack(binned.rows.toArrow()["draws"].to_numpy())
