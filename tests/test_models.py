@@ -179,6 +179,20 @@ def test_halving_fits_on_ever_more_rows_of_a_table_far_beyond_the_sample_bound(t
     assert sizes == [5] * 3 + [15] * 3 + [45] * 3
 
 
+def test_halving_judges_each_row_once_a_round_and_scores_as_a_full_search_does(train, monkeypatch):
+    (trial,) = tuning.random_search(train, ROLES, "prod_taken", "id", [DEEP])
+    judged, count = [], validation.DeepForest.count_predictions
+
+    def counted(forest, rows):
+        counts = count(forest, rows)
+        judged.extend([row.row_count for row in counts.collect()])
+        return counts
+
+    monkeypatch.setattr(validation.DeepForest, "count_predictions", counted)
+    (row,) = tuning.halving_search(train, ROLES, "prod_taken", "id", [DEEP], stages=1).collect()
+    assert (sum(judged), row.mean_valid_f1) == (700, trial.mean_valid_f1)
+
+
 @pytest.mark.parametrize("min_gain, steps", [(-1.0, 6), (1.0, 2)])
 def test_growing_stops_at_the_first_small_gain_or_at_the_limit(train, unseen, min_gain, steps):
     step = ForestSettings(n_estimators=4, max_depth=6)
