@@ -13,6 +13,8 @@ from leadlens.forest.panels import Panel
 from leadlens.forest.settings import ForestSettings
 from leadlens.forest.sieves import POINTS, Sieve, is_worth_sifting, likeness
 from leadlens.forest.trees import Slots, Trees, grow
+from leadlens.jobs.train import train_model
+from leadlens.sources.csv import write_csv
 from tests.customers import ROLES, SCHEMA, customers
 from tests.support import frame, tuples
 
@@ -89,3 +91,32 @@ def test_binned_rows_are_sorted_across_tasks_and_no_task_gets_a_flood(spark, mon
     scored = forest.score(encoded).selectExpr("id % 3 AS third", "1 AS one", "int(probability > 0.5) AS buys")
     assert tuples(forest.count_predictions(rows)) == tuples(scored.groupBy("third").sum("one", "buys"))
     forest.release()
+
+
+def test_the_training_job_judges_every_row_of_its_search_but_walks_few(spark, tmp_path, monkeypatch):
+    train, test = f"{tmp_path}/train", f"{tmp_path}/test"
+    write_csv(frame(spark, SCHEMA, customers(20_000)), train)
+    write_csv(frame(spark, SCHEMA, customers(100, seed=1)), test)
+    walked, judged = spark.sparkContext.accumulator(0), []
+    walk, count = deep._predictions, DeepForest.count_predictions
+
+    def counted_walk(panels, trees, codes, slots):
+        walked.add(len(codes))
+        return walk(panels, trees, codes, slots)
+
+    def compared(forest, rows):
+        with monkeypatch.context() as patch:
+            patch.setattr(deep, "_sifted_predictions", walk, raising=False)
+            expected = tuples(count(forest, rows))
+        with monkeypatch.context() as patch:
+            patch.setattr(deep, "_predictions", counted_walk)
+            assert tuples(count(forest, rows)) == expected
+        judged.append(sum(row_count for _, row_count, _ in expected))
+        return count(forest, rows)
+
+    monkeypatch.setattr("leadlens.models.validation._FITS_AT_ONCE", 1)
+    monkeypatch.setattr(DeepForest, "count_predictions", compared)
+    options = {"row_id": "id", "schema": SCHEMA, "candidates": [ForestSettings(9, 8)]}
+    summary = train_model(spark, train, test, f"{tmp_path}/reports", f"{tmp_path}/models", **options)
+    assert judged == [20_000] * 3 and summary["testing_rows"] == 100
+    assert walked.value < 600
