@@ -6,7 +6,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from leadlens.forest import deep
+from leadlens.forest import deep, sieves
 from leadlens.forest.deep import BinnedExamples, BinnedRows, DeepForest
 from leadlens.forest.examples import TrainingSet
 from leadlens.forest.panels import Panel
@@ -120,3 +120,52 @@ def test_the_training_job_judges_every_row_of_its_search_but_walks_few(spark, tm
     summary = train_model(spark, train, test, f"{tmp_path}/reports", f"{tmp_path}/models", **options)
     assert judged == [20_000] * 3 and summary["testing_rows"] == 100
     assert walked.value < 600
+
+
+def test_the_training_job_puts_rows_together_that_agree_on_what_the_label_depends_on(spark, tmp_path, monkeypatch):
+    noise = [f"string(pmod(xxhash64(id, {i}), 4)) AS noise{i}" for i in range(4)]
+    rows = spark.range(20_000).selectExpr("id", "pmod(xxhash64(id), 60) AS age", "int(age < 15) AS prod_taken", *noise)
+    train, test = f"{tmp_path}/train", f"{tmp_path}/test"
+    write_csv(rows, train)
+    write_csv(rows.where("id < 100"), test)
+    spans, count = [], DeepForest.count_predictions
+
+    def measured(forest, binned):
+        ages = np.frombuffer(b"".join(block.codes for block in binned.blocks.collect()), np.uint8)[::5]
+        spans.append((len(ages), np.median([np.ptp(own) for own in np.array_split(ages, 40)]) <= 15))
+        return count(forest, binned)
+
+    monkeypatch.setattr(DeepForest, "count_predictions", measured)
+    options = {"row_id": "id", "schema": rows.schema, "candidates": [ForestSettings(30)]}
+    summary = train_model(spark, train, test, f"{tmp_path}/reports", f"{tmp_path}/models", **options)
+    assert spans == [(20_000, True)] * 3 and summary["best_cv_f1"] > 0.9
+
+
+def test_rows_answer_once_for_all_the_trees_that_cannot_yet_settle_them(monkeypatch):
+    panels, codes, slots = [Panel.of([leaf(0)])] * 20, np.zeros((50_000, 1), np.uint8), Slots.of([1], [])
+    asked, answer = [], sieves._answers
+    monkeypatch.setattr(sieves, "_answers", lambda rows, slots: asked.append(len(rows)) or answer(rows, slots))
+    assert not deep._sifted_predictions(panels, 20, codes, slots).any()
+    assert len(codes) <= sum(asked) < 1.1 * len(codes)
+
+
+def test_joint_votes_are_whole_with_many_trees_and_little_memory(monkeypatch):
+    monkeypatch.setattr(sieves, "_ANSWER_BYTES", 1)
+    monkeypatch.setattr(sieves, "_DIVISIONS_AT_ONCE", 64)
+    rng, slots = np.random.default_rng(0), Slots.of([20, 3], [6])
+    codes, labels = rng.integers([21, 4, 6], size=(33_000, 3), dtype=np.uint8), rng.integers(2, size=400)
+    settings = ForestSettings(min_samples_leaf=5)
+    parts = [grow(codes[:400], labels, rng.poisson(1, (size, 400)), slots, settings, 2.5, rng) for size in (70, 1)]
+    expected = sum(own._replace(share=np.rint(own.share.astype(float) * POINTS)).votes(codes, slots) for own in parts)
+    assert np.array_equal(sieves.joint_votes([Panel.of([part]) for part in parts], codes, slots), expected)
+
+
+@pytest.mark.parametrize("buyers", [0, 3, 10])
+def test_traits_cope_with_one_label_constant_features_unseen_codes_and_many_columns(buyers):
+    slots = Slots.of([1], [2] * 80)
+    counts = [(0, 0, 20, 2 * buyers)] + [(column, code, 10, buyers) for column in range(1, 81) for code in (0, 1)]
+    with np.errstate(all="raise"):
+        traits = sieves.telling_traits(np.array(counts), slots)
+    assert [trait.column for trait in traits] == [*range(1, 81), 0]
+    zeros, ones, unseen = likeness(np.array([[0], [1], [255]], np.uint8).repeat(81, axis=1), slots, traits)
+    assert 0 == zeros < ones == unseen
